@@ -8,7 +8,8 @@ from bilanlake.functions.numeric import clamp, float_sum, is_finite, percent, su
 from bilanlake.operators.columns import named
 from bilanlake.operators.ranking import with_ranks
 from bilanlake.operators.reports import over_summary
-from bilanlake.plans.mart import amounts_mart, full_mart
+from bilanlake.plans.mart import amounts_mart_at, full_mart
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     CASH_CYCLE_DAYS,
     CUSTOMER_DAYS,
@@ -139,7 +140,7 @@ def bridge_revenue(mart: DataFrame) -> DataFrame:
 
 def sector_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, margins, losses and growth per sector and year of the latest mart."""
-    return summarise_results(amounts_mart(spark, data_dir))
+    return summarise_results(amounts_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def cash_cycle_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +155,9 @@ def top_companies_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated revenue is in each sector and year of the latest mart."""
-    return measure_concentration(amounts_mart(spark, data_dir))
+    return measure_concentration(amounts_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sector's yearly change in revenue came from, in the latest mart."""
-    return bridge_revenue(amounts_mart(spark, data_dir))
+    return bridge_revenue(amounts_mart_at(*latest_inputs(spark, data_dir)))

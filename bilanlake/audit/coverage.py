@@ -17,7 +17,7 @@ from bilanlake.plans.cleaning import (
     valid_companies,
 )
 from bilanlake.plans.mart import closes_in, has_nonnegative_revenue
-from bilanlake.plans.snapshots import latest_snapshot
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     ACTIVITY_CODE,
     CLOSING,
@@ -30,7 +30,6 @@ from bilanlake.schemas import (
     SNAPSHOT,
     STATE,
 )
-from bilanlake.sources.datasets import read_register, read_statements
 
 FUNNEL_STAGES = ("raw", "snapshot", "complete", "deduplicated", "registered", "in_period", "mart")
 
@@ -113,19 +112,16 @@ def measure_coverage(statements: DataFrame, companies: DataFrame) -> DataFrame:
 
 def mart_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's row count, explained stage by stage."""
-    raw = read_statements(spark, data_dir)
-    return funnel(raw, read_register(spark, data_dir), latest_snapshot(raw))
+    return funnel(*latest_inputs(spark, data_dir))
 
 
 def orphan_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filers that the latest mart leaves out for want of a register entry."""
-    raw = read_statements(spark, data_dir)
-    return find_orphans(raw, read_register(spark, data_dir), latest_snapshot(raw))
+    return find_orphans(*latest_inputs(spark, data_dir))
 
 
 def filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the latest mart covers active companies, by sector and headcount."""
-    raw = read_statements(spark, data_dir)
-    snapshot = latest_snapshot(raw)
-    companies = clean_register(read_register(spark, data_dir), snapshot)
-    return measure_coverage(clean_statements(raw, snapshot, through=REVENUE), companies)
+    statements_raw, register_raw, snapshot = latest_inputs(spark, data_dir)
+    statements = clean_statements(statements_raw, snapshot, through=REVENUE)
+    return measure_coverage(statements, clean_register(register_raw, snapshot))

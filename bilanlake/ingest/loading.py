@@ -6,7 +6,8 @@ failed or repeated run can simply be run again.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -75,38 +76,53 @@ def load_batch(
     A request that matches nothing fails; it never falls back to another batch. Every source is
     tried, side by side, even if one fails. ``only`` restricts the load to one source.
     """
-    month = re.match(r"[0-9]{4}-[0-9]{2}", batch_id or date or "")
-    names = read_names(zone.scan(month and month.group()))
-    loadable, own_id = F.isnotnull("batch_ts"), F.col("batch_id")
-    wanted = loadable & (own_id == batch_id if batch_id else own_id.startswith(date or ""))
-    if only is not None:
-        wanted &= F.col("source") == only
-    chosen, malformed, example = names.agg(
-        F.max(F.when(wanted, own_id)), F.count_if(~loadable), F.min(F.when(~loadable, F.col("path")))
-    ).first()
-    if malformed:
-        log.warning("Skipping %d files with a malformed name, such as %s", malformed, example)
+    chosen, paths = _find_batch(zone, batch_id, date, only)
     if chosen is None:
         log.error("No landed batch matches %s", batch_id or date or "the request for the newest")
         return BatchLoad(batch_id=None)
 
-    def load(landed: Row) -> SourceLoad:
+    def load(source: str) -> SourceLoad:
+        history, batch = warehouse.history(source), parse_batch_id(chosen)
         try:
-            batch = parse_batch_id(chosen)
-            load_files(zone, warehouse.history(landed.source), landed.paths, batch)
-            row_count = warehouse.history(landed.source).read(batch).count()
+            load_files(zone, history, paths[source], batch)
+            row_count = history.read(batch).count()
         except Exception as error:
-            log.error("Could not load %s of batch %s: %s", landed.source, chosen, error)
-            return SourceLoad(landed.source, rows_loaded=0, error=str(error))
-        log.info("Loaded %d rows of %s as batch %s", row_count, landed.source, chosen)
-        return SourceLoad(landed.source, row_count)
+            log.error("Could not load %s of batch %s: %s", source, chosen, error)
+            return SourceLoad(source, rows_loaded=0, error=str(error))
+        log.info("Loaded %d rows of %s as batch %s", row_count, source, chosen)
+        return SourceLoad(source, row_count)
+
+    sources = sorted(source for source in paths if only in (None, source))
+    return BatchLoad(chosen, concurrently(zone.spark, load, sources))
 
-    files = names.where(wanted & (own_id == chosen))
-    sources = files.groupBy("source").agg(F.collect_list("path").alias("paths")).collect()
-    return BatchLoad(chosen, concurrently(zone.spark, load, sorted(sources)))
 
+def _find_batch(
+    zone: LandingZone, batch_id: str | None, date: str | None, only: str | None
+) -> tuple[str | None, dict[str, set[str]]]:
+    """The id of the newest batch that meets a request, and its files by source."""
+    month = re.match(r"[0-9]{4}-[0-9]{2}", batch_id or date or "")
+    names = read_names(zone.scan(month and month.group()))
+    loadable, own_id = F.isnotnull("batch_ts"), F.col("batch_id")
+    wanted = own_id == batch_id if batch_id else own_id.startswith(date or "")
+    if only is not None:
+        wanted &= F.col("source") == only
 
-def load_files(zone: LandingZone, history: History, paths: Sequence[str], batch: datetime) -> None:
+    # Malformed names form the group without an id, which sorts ahead of the newest batch.
+    groups = names.where(wanted | ~loadable).groupBy(F.when(loadable, own_id).alias("id"))
+    files = F.collect_list(F.when(loadable, F.struct("source", "path")))
+    summaries = groups.agg(*named(size=F.count("*"), example=F.min("path"), files=files))
+    for group in summaries.orderBy(F.desc_nulls_first("id")).take(2):
+        if group.id is None:
+            log.warning("Skipping %d files with a malformed name, such as %s", group.size, group.example)
+            continue
+        paths = defaultdict(set)
+        for source, path in (*group.files, *zone.uploads_of(group.id)):
+            paths[source].add(path)
+        return group.id, paths
+    return None, {}
+
+
+def load_files(zone: LandingZone, history: History, paths: Iterable[str], batch: datetime) -> None:
     """Store a source's files of one batch as one snapshot, each read in its own format."""
     declared = source_schema(history.source)
     history.load(stack(conform(zone.read(path), declared) for path in sorted(paths)), batch)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bilanlake.operators.columns import keep_columns
 from bilanlake.plans.cleaning import clean_register, clean_statements, filing_totals
 from bilanlake.plans.mart import HEADLINE_COLUMNS, INDICATOR_COLUMNS, full_mart
-from bilanlake.plans.snapshots import latest_snapshot
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     LABELS,
     NET_INCOME_GROWTH,
@@ -29,8 +29,8 @@ from bilanlake.schemas import (
     clean_name,
 )
 from bilanlake.session import concurrently
-from bilanlake.sources.datasets import read_register, read_statements
 from bilanlake.sources.scratch import work_folder
+from bilanlake.sources.tables import Table
 from bilanlake.sources.warehouse import Warehouse
 
 MART_TABLE = "company_mart"
@@ -64,17 +64,19 @@ def store_clean(warehouse: Warehouse, statements: DataFrame, companies: DataFram
     concurrently(warehouse.spark, store, cleaned)
 
 
-def store_mart(warehouse: Warehouse, mart: DataFrame, allowed: Iterable[str] = DASHBOARD_COLUMNS) -> None:
+def store_mart(
+    warehouse: Warehouse, mart: DataFrame, allowed: Iterable[str] = DASHBOARD_COLUMNS
+) -> Table:
     """Replace the exported mart with the allowed columns of this one."""
-    warehouse.table(MART_TABLE).replace(keep_columns(mart, allowed))
+    table = warehouse.table(MART_TABLE)
+    table.replace(keep_columns(mart, allowed))
+    return table
 
 
 def store_clean_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store both clean tables from the latest snapshot, and sum up what they hold on each company."""
     warehouse = Warehouse(work_folder(spark, work_dir))
-    raw = read_statements(spark, data_dir)
-    snapshot = latest_snapshot(raw)
-    register = read_register(spark, data_dir)
+    raw, register, snapshot = latest_inputs(spark, data_dir)
     store_clean(warehouse, clean_statements(raw, snapshot), clean_register(register, snapshot))
 
     filings = filing_totals(warehouse.table(clean_name(STATEMENTS_SOURCE)).read())
@@ -92,6 +94,5 @@ def export_mart(
 ) -> DataFrame:
     """Store the latest mart for the dashboard, and read its headline columns back."""
     warehouse = Warehouse(work_folder(spark, work_dir))
-    store_mart(warehouse, full_mart(spark, data_dir), allowed)
-    stored = warehouse.table(MART_TABLE).read()
+    stored = store_mart(warehouse, full_mart(spark, data_dir), allowed).read()
     return stored.select([name for name in stored.columns if name in HEADLINE_COLUMNS])

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bilanlake.analytics.grains import last_of_year
-from bilanlake.plans.mart import REPORTING_PERIOD, Period, amounts_mart, closes_in
+from bilanlake.plans.mart import REPORTING_PERIOD, Period, amounts_mart_at, closes_in
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import REVENUE, SECTOR, SIREN, YEAR
 from bilanlake.session import ship_with_tasks
 
@@ -70,4 +71,4 @@ def _year_effects(overlap: np.ndarray, deviation: np.ndarray) -> np.ndarray:
 
 def like_for_like_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's underlying revenue trend in the latest mart."""
-    return estimate_revenue_index(amounts_mart(spark, data_dir))
+    return estimate_revenue_index(amounts_mart_at(*latest_inputs(spark, data_dir)))

@@ -15,8 +15,10 @@ from bilanlake.functions.numeric import finite, percent
 from bilanlake.operators.columns import named
 from bilanlake.plans.mart import full_mart
 from bilanlake.schemas import (
+    DEBT,
     OPERATING_MARGIN,
     RATIOS,
+    REPAYMENT_YEARS,
     REVENUE,
     SECTOR,
     STATEMENT_KEY,
@@ -34,13 +36,14 @@ MAX_DEVIATION = 1000.0
 MIN_HALF_RANGE = 0.1
 
 DAYS_PER_PERCENT_OF_REVENUE = 3.6
+UNBOUNDED_RATIOS = (DEBT, "couverture_des_interets", REPAYMENT_YEARS)
 
 
 def score_unusual(mart: DataFrame, review_from: float = REVIEW_DEVIATION) -> DataFrame:
     """Per statement: its greatest deviation of each kind, the greatest of all with the measure
     behind it, and whether that calls for a review."""
     kinds = {
-        "sector": {name: F.col(name) for name in RATIOS},
+        "sector": _levels(),
         "history": _changes(),
         "consistency": _mismatches(),
     }
@@ -66,6 +69,14 @@ def score_unusual(mart: DataFrame, review_from: float = REVIEW_DEVIATION) -> Dat
     )
 
 
+def _levels() -> dict[str, Column]:
+    """Each ratio. Those that explode when their denominator nears zero are damped by a square root."""
+    return {
+        name: F.signum(name) * F.sqrt(F.abs(name)) if name in UNBOUNDED_RATIOS else F.col(name)
+        for name in RATIOS
+    }
+
+
 def _changes() -> dict[str, Column]:
     """Each main figure against the closer of the company's two previous values.
 

@@ -1,8 +1,8 @@
 """Linear models that wild inputs cannot derail.
 
 Each feature is centred on its training median, scaled by its interquartile range and squashed by
-``tanh``, so a value in the wrong unit weighs no more than any large one. Null and NaN count as the
-median. Fitting takes a few aggregating passes whatever the number of rows, and a fitted model is
+``tanh``, so a value in the wrong unit weighs no more than any large one. Null, NaN and infinities
+count as the median. Fitting takes a few aggregating passes whatever the number of rows, and a fitted model is
 a column expression, so scoring is a plain projection.
 """
 
@@ -37,7 +37,7 @@ class _Spread:
     def squashed(self) -> str:
         """SQL that maps the column into the range from -1 to 1."""
         standard = f"(`{self.name}` - ({self.median!r}D)) / {self.half_width!r}D"
-        return f"coalesce(nanvl(tanh({standard}), 0D), 0D)"
+        return f"IF(abs(`{self.name}`) < double('inf'), tanh({standard}), 0D)"
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -49,21 +49,24 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
     spreads, (rows, positives) = _describe(labelled, features, F.count("*"), F.count_if(label))
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
-    log_odds = _fit(labelled, spreads, F.col(label).cast("double"), "binomial", rows)
+    examples = labelled.withColumns({"_label": F.col(label).cast("double"), "_weight": F.lit(1.0)})
+    log_odds = _fit(examples, spreads, "binomial", rows)
     return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_typical_value(training: DataFrame, features: Sequence[str], target: str) -> Column:
-    """A finite estimate of a number, by least squares on its winsorised finite values.
+    """A finite estimate of a number, by least squares on its finite values; zero if there are none.
 
-    Without any such value it is zero.
+    A value outside the usual range is pulled back to it, and weighs less the further out it was.
     """
     known = training.where(is_finite(target)).select(*features, target)
     (usual, *spreads), (rows,) = _describe(known, [target, *features], F.count("*"))
     if not rows:
         return F.lit(0.0)
-    standard = clamp((F.col(target) - usual.median) / usual.half_width, -1.0, 1.0)
-    return _fit(known, spreads, standard, "gaussian", rows) * usual.half_width + usual.median
+    standard = (F.col(target) - usual.median) / usual.half_width
+    weight = F.pow(F.greatest(F.abs(standard), F.lit(1.0)), -2)
+    examples = known.withColumns({"_label": clamp(standard, -1.0, 1.0), "_weight": weight})
+    return _fit(examples, spreads, "gaussian", rows) * usual.half_width + usual.median
 
 
 def _describe(rows: DataFrame, names: Sequence[str], *totals: Column) -> tuple[list[_Spread], list]:
@@ -79,11 +82,13 @@ def _describe(rows: DataFrame, names: Sequence[str], *totals: Column) -> tuple[l
     return spreads, others
 
 
-def _fit(rows: DataFrame, spreads: Sequence[_Spread], label: Column, family: str, row_count: int) -> Column:
+def _fit(rows: DataFrame, spreads: Sequence[_Spread], family: str, row_count: int) -> Column:
     """The fitted linear predictor."""
     vector = array_to_vector(F.array(*(F.expr(spread.squashed) for spread in spreads)))
-    examples = rows.select(vector.alias("features"), label.alias("label"))
+    examples = rows.select(vector.alias("features"), "_label", "_weight")
     penalty = PRIOR_STRENGTH[family] / row_count
-    model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-2).fit(examples)
+    model = GeneralizedLinearRegression(
+        family=family, labelCol="_label", weightCol="_weight", regParam=penalty, tol=1e-2
+    ).fit(examples)
     terms = (f"({weight!r}D) * {spread.squashed}" for weight, spread in zip(model.coefficients.tolist(), spreads))
     return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))

@@ -14,7 +14,7 @@ from bilanlake.functions.labels import company_labels, has_assigned_activity
 from bilanlake.functions.nulls import all_present
 from bilanlake.operators.lineage import at_snapshot, stamped
 from bilanlake.operators.versions import newest_per_key
-from bilanlake.plans.snapshots import latest_snapshot
+from bilanlake.plans.snapshots import latest_inputs, latest_snapshot
 from bilanlake.schemas import (
     ACTIVITY_CODE,
     CLOSING,
@@ -37,7 +37,7 @@ from bilanlake.schemas import (
     STATEMENTS_SCHEMA,
     SURNAME,
 )
-from bilanlake.sources.datasets import read_register, read_statements
+from bilanlake.sources.datasets import read_statements
 
 COMPANY_ATTRIBUTES = (SURNAME, LEGAL_FORM, SEX, SECTOR, HEADCOUNT, SIZE, SOCIAL_ECONOMY, STATE)
 
@@ -123,5 +123,5 @@ def clean_ratios(spark: SparkSession, data_dir: str, *, through: str | None = No
 
 def clean_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled register as of the latest snapshot of statements, one row per company."""
-    snapshot = latest_snapshot(read_statements(spark, data_dir))
-    return clean_register(read_register(spark, data_dir), snapshot)
+    _, register_raw, snapshot = latest_inputs(spark, data_dir)
+    return clean_register(register_raw, snapshot)

@@ -21,7 +21,7 @@ from bilanlake.plans.cleaning import (
     clean_statements,
 )
 from bilanlake.plans.enrichment import ALERT_COUNT, with_indicators
-from bilanlake.plans.snapshots import latest_snapshot
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     ACCOUNT_TYPE,
     CASH_CYCLE_DAYS,
@@ -160,14 +160,7 @@ def amounts_mart_at(
 
 def full_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of the latest snapshot, with all 61 columns."""
-    raw = read_statements(spark, data_dir)
-    return mart_at(raw, read_register(spark, data_dir), latest_snapshot(raw))
-
-
-def amounts_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of the latest snapshot, for jobs that read no ratio and no indicator."""
-    raw = read_statements(spark, data_dir)
-    return amounts_mart_at(raw, read_register(spark, data_dir), latest_snapshot(raw))
+    return mart_at(*latest_inputs(spark, data_dir))
 
 
 def company_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from bilanlake.operators.columns import named
 from bilanlake.operators.lineage import stamped
 from bilanlake.operators.reports import report_rows
 from bilanlake.schemas import SNAPSHOT
-from bilanlake.sources.datasets import read_statements
+from bilanlake.sources.datasets import read_register, read_statements
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,12 @@ def latest_snapshot(history: DataFrame) -> datetime | None:
     return from_unix_micros(history.agg(F.unix_micros(F.max(SNAPSHOT))).first()[0])
 
 
+def latest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, datetime | None]:
+    """A data folder's raw statements, its raw register and the latest snapshot."""
+    statements_raw = read_statements(spark, data_dir)
+    return statements_raw, read_register(spark, data_dir), latest_snapshot(statements_raw)
+
+
 def newest_snapshots(history: DataFrame, count: int) -> list[datetime]:
     """Up to ``count`` loaded instants, newest first."""
     newest = list_snapshots(history).orderBy(F.desc(SNAPSHOT)).limit(count)

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 
 from bilanlake.sources.location import Location
 
-_CSV = {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"}
+_CSV_DIALECT = {"header": "true", "escape": '"'}
 
-# A publisher's export: one record per line, so that a large file is split among tasks.
-_EXPORT_OPTIONS = {"parquet": {}, "csv": _CSV, "json": {"mode": "FAILFAST"}}
+# A publisher's export has one record per line, so that a large file is split among tasks.
+_EXPORT_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
+}
 
 # Landed copies keep outer spaces, line breaks, all-null columns and empty text as opposed to null.
-# The writer leaves null bare and quotes empty text; the reader tells the two apart only if its
+# The CSV writer leaves null bare and quotes empty text; the reader tells the two apart only if its
 # null marker is something else.
 _WRITE_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
     "json": {"ignoreNullFields": "false"},
 }
-_COPY_OPTIONS = {
-    **_EXPORT_OPTIONS,
-    "csv": {**_CSV, "multiLine": "true", "lineSep": "\n", "nullValue": "\x00null"},
-}
+_CSV_COPY_OPTIONS = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0null"}
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,11 @@ def write_copy(rows: DataFrame, location: Location, file_format: str) -> None:
 
 def read_copy(location: Location, file_format: str) -> DataFrame:
     """A folder made by ``write_copy``."""
-    return location.spark.read.load(location.pattern, file_format, **_COPY_OPTIONS[_supported(file_format)])
+    rows = read_export(location, file_format)
+    if file_format != "csv":
+        return rows
+    reader = location.spark.read.options(**_EXPORT_OPTIONS["csv"], **_CSV_COPY_OPTIONS)
+    return reader.csv(location.pattern, rows.schema)
 
 
 def _supported(file_format: str) -> str:

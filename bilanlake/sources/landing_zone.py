@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bilanlake.functions.file_names import RAW_FOLDER, landed_path, snapshot_path
+from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER, landed_path, snapshot_path
 from bilanlake.operators.reports import report_rows
 from bilanlake.sources.datasets import LISTING_SCHEMA
 from bilanlake.sources.formats import read_copy, read_export, write_copy
@@ -40,6 +40,14 @@ class LandingZone:
         read = read_copy if snapshot.is_folder() else read_export
         return read(snapshot, path.rpartition(".")[2])
 
+    def uploads_of(self, batch_id: str) -> list[tuple[str, str]]:
+        """The source and path of a batch's objects in its own month, even those without content.
+
+        An empty upload must fail its batch, which would look complete if the file went unseen.
+        """
+        names = f"{RAW_FOLDER}/{batch_id[:7]}/[^._]*__{batch_id}.{{{','.join(LOADABLE_FORMATS)}}}"
+        return [(path.split("/")[-1].rpartition("__")[0], path) for path in self.root.glob(names)]
+
     def scan(self, month: str | None = None) -> DataFrame:
         """One row per landed object, of all months or of one ``yyyy-MM``. No content is read.
 

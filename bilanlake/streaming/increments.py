@@ -3,11 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from bilanlake.schemas import history_name, history_schema
-from bilanlake.sources.location import Location
+from bilanlake.sources.location import Location, escape_wildcards
 
 # A backlog is worked off in increments of about this size, so a restart repeats no more than one.
 MAX_INCREMENT_BYTES = 2**40
@@ -18,15 +18,26 @@ _MAX_FILE_AGE = "36500d"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of new files with declared columns, however old the files are."""
-    options = {"maxFileAge": _MAX_FILE_AGE, "maxBytesPerTrigger": MAX_INCREMENT_BYTES}
-    return spark.readStream.schema(schema).options(**options)
+def stream_files(
+    folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    """New files that match a glob below a folder, with declared columns, however old they are."""
+    reader = folder.spark.readStream.options(
+        maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_INCREMENT_BYTES
+    )
+    return reader.load(f"{without_wildcards(folder.qualified())}/{names}", file_format, schema)
+
+
+def without_wildcards(name: str) -> str:
+    """The name, if a stream can take it: Spark repeats rows of files with a wildcard in their path."""
+    if escape_wildcards(name) != name:
+        raise ValueError(f"Cannot stream from {name!r}, which contains a wildcard character")
+    return name
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
     """A table of a data folder as a stream. The braces let it be a single file as well as a folder."""
-    return file_stream(spark, schema).parquet(f"{Location(spark, data_dir).pattern}/{{{name}.parquet}}")
+    return stream_files(Location(spark, data_dir), f"{{{name}.parquet}}", schema)
 
 
 def stream_history(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql.types import StructType
 
 from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER, name_parts, snapshot_path
 from bilanlake.functions.instants import batch_id_of, parse_batch_id, timestamp_of
+from bilanlake.ingest.catalog import loadable_files
 from bilanlake.ingest.loading import load_files
+from bilanlake.operators.columns import conform
 from bilanlake.operators.lineage import stamp, stamped
 from bilanlake.operators.reports import stack
 from bilanlake.schemas import LINEAGE, SNAPSHOT, SOURCES, history_name
 from bilanlake.session import concurrently
 from bilanlake.sources.landing_zone import LandingZone
-from bilanlake.sources.location import escape_wildcards
 from bilanlake.sources.warehouse import History, Warehouse
-from bilanlake.streaming.increments import file_stream, start
+from bilanlake.streaming.increments import start, stream_files, without_wildcards
 
 _ANY_MONTH = "9999-99".replace("9", "[0-9]")
 _ANY_BATCH = "9999-99-99_99-99-99".replace("9", "[0-9]")
@@ -25,20 +26,14 @@ _FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content b
 
 
 def start_ingest(
-    zone: LandingZone,
-    warehouse: Warehouse,
-    source: str,
-    *,
-    schema: StructType | None = None,
-    every: str | None = None,
+    zone: LandingZone, warehouse: Warehouse, source: str, every: str | None = None
 ) -> StreamingQuery:
     """Start feeding a source's history from the landing zone, stamping rows from file names.
 
-    ``schema`` declares the columns to read; by default those that the history already has. Files
-    with malformed names are never opened.
+    Files with malformed names are never opened.
     """
     history = warehouse.history(source)
-    rows = _landed_stream(zone, source, schema or history.read().drop(*LINEAGE).schema)
+    rows = _landed_stream(zone, source, _columns(zone, history))
     progress = warehouse.progress(history_name(source))
     return start(rows, lambda increment: _load(zone, history, increment), progress, every=every)
 
@@ -48,16 +43,27 @@ def ingest_new_batches(zone: LandingZone, warehouse: Warehouse, sources: Sequenc
     concurrently(zone.spark, lambda source: start_ingest(zone, warehouse, source).awaitTermination(), sources)
 
 
+def _columns(zone: LandingZone, history: History) -> StructType:
+    """The declared and stored columns, and any that the newest snapshot has gained.
+
+    A stream's columns are fixed while it runs, so it must be restarted to see a later addition.
+    """
+    known = history.read().drop(*LINEAGE).schema
+    own = (F.col("source") == history.source) & F.col("path").endswith(".parquet")
+    (newest,) = loadable_files(zone.scan()).where(own).agg(F.max_by("path", "batch_id")).first()
+    return known if newest is None else conform(zone.read(newest), known).drop(*LINEAGE).schema
+
+
 def _names(source: str, batch_ids: str, formats: Sequence[str]) -> str:
-    return f"{RAW_FOLDER}/{_ANY_MONTH}/{escape_wildcards(source)}__{batch_ids}.{{{','.join(formats)}}}"
+    return f"{RAW_FOLDER}/{_ANY_MONTH}/{without_wildcards(source)}__{batch_ids}.{{{','.join(formats)}}}"
 
 
 def _landed_stream(zone: LandingZone, source: str, schema: StructType) -> DataFrame:
     """The stamped rows of Parquet snapshots, and one row marked ``_text`` for each CSV file."""
 
     def landed(extension: str, reader_format: str, columns: StructType | str) -> DataFrame:
-        pattern = f"{zone.root.pattern}/{_names(source, _ANY_BATCH, [extension])}"
-        files = file_stream(zone.spark, columns).load(pattern, reader_format)
+        names = _names(source, _ANY_BATCH, [extension])
+        files = stream_files(zone.root, names, columns, reader_format)
         batch_id = name_parts(snapshot_path("_metadata.file_path"))["batch_id"]
         return stamped(stamp(files, timestamp_of(batch_id)))
 
