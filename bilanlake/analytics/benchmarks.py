@@ -1,7 +1,7 @@
 """Exact order statistics that place a company among its peers.
 
 Ratios hold NaN, infinities and wrong units, so comparisons rest on ranks of the finite values
-rather than on means. Ranks come from ``with_ranks``, which splits even a dominant sector.
+rather than on means. The ranking operators split even a dominant sector among tasks.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from bilanlake.analytics.grains import with_year
 from bilanlake.functions.numeric import clamp, finite, is_finite
 from bilanlake.operators.clipping import clip_outliers
 from bilanlake.operators.columns import named
-from bilanlake.operators.ranking import with_ranks
+from bilanlake.operators.ranking import rank_values, with_ranks
 from bilanlake.plans.mart import full_mart
 from bilanlake.schemas import (
     DEBT,
@@ -51,16 +51,16 @@ def compute_quartiles(mart: DataFrame) -> DataFrame:
         .count()
     )
     quartiles = {name: _quantile(fraction) for name, fraction in QUARTILES.items()}
-    ranked = with_ranks(value_counts, ["value"], group, weight="count")
+    ranked = rank_values(value_counts, "value", group)
     return ranked.groupBy(group).agg(F.sum("count").alias("value_count"), *named(quartiles))
 
 
 def _quantile(fraction: float) -> Column:
     """The aggregate that picks the two ranked values around a position and interpolates."""
-    value, rank = F.col("value"), F.col("value_rank")
-    position = (rank.total - 1) * fraction
-    low = F.max(F.when(rank.below <= F.floor(position), value))
-    high = F.max(F.when(rank.below <= F.ceil(position), value))
+    value, below = F.col("value"), F.col("below")
+    position = (F.col("total") - 1) * fraction
+    low = F.max(F.when(below <= F.floor(position), value))
+    high = F.max(F.when(below <= F.ceil(position), value))
     weight = F.max(position % 1)
     return clamp(low * (1 - weight) + high * weight, low, high)
 
@@ -94,7 +94,9 @@ def correlate_ratios(mart: DataFrame) -> DataFrame:
         )
         for a, b in combinations(sorted(MAIN_RATIOS), 2)
     ]
-    sectors = ranked.selectExpr(SECTOR, *centred).groupBy(SECTOR).agg(F.array(*pairs).alias("pairs"))
+    sectors = (
+        ranked.selectExpr(SECTOR, *centred).groupBy(SECTOR).agg(F.array(*pairs).alias("pairs"))
+    )
     return sectors.select(SECTOR, F.inline("pairs"))
 
 
@@ -112,7 +114,7 @@ def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each statement of the latest mart stands among its peers by revenue, margin and debt."""
+    """Each statement of the latest mart, placed among its peers by revenue, margin and debt."""
     return place_among_peers(full_mart(spark, data_dir))
 
 

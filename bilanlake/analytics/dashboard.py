@@ -81,5 +81,5 @@ def chart_figures(mart: DataFrame, charts: Mapping[str, tuple[str, ...]] = CHART
 
 
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profitability, solvency, liquidity, working-capital and risk charts of the latest mart."""
+    """The latest mart's charts of profitability, solvency, liquidity, working capital and risk."""
     return chart_figures(full_mart(spark, data_dir))

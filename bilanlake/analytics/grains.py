@@ -23,7 +23,11 @@ def with_year(statements: DataFrame) -> DataFrame:
 def last_of_company(statements: DataFrame) -> DataFrame:
     """Each company's most recent statement."""
     following = F.lead(CLOSING).over(company_timeline())
-    return statements.withColumn("_following", following).where("_following IS NULL").drop("_following")
+    return (
+        statements.withColumn("_following", following)
+        .where("_following IS NULL")
+        .drop("_following")
+    )
 
 
 def last_of_year(statements: DataFrame) -> DataFrame:

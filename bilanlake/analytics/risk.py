@@ -38,9 +38,11 @@ BANDS = [name for name in INDICATOR_COLUMNS if name.startswith(("classe_", "zone
 
 
 def currently_critical(mart: DataFrame) -> DataFrame:
-    """The companies whose most recent statement is critical, with how many critical ones they have."""
+    """The companies whose last statement is critical, with how many critical ones they have."""
     is_critical = F.col(SIGNAL) == CRITICAL
-    counted = mart.withColumn("critical_statements", F.count_if(is_critical).over(company_timeline()))
+    counted = mart.withColumn(
+        "critical_statements", F.count_if(is_critical).over(company_timeline())
+    )
     company = (SURNAME, SECTOR, HEADCOUNT, STATE)
     figures = (SCORE, REVENUE, PREVIOUS_REVENUE, REVENUE_GROWTH, "critical_statements")
     return last_of_company(counted).where(is_critical).select(*STATEMENT_KEY, *company, *figures)
@@ -70,7 +72,9 @@ def cube_risk(mart: DataFrame) -> DataFrame:
     return cells.cube(dimensions).agg(
         *named(
             statement_count=F.sum("statements"),
-            company_count=F.when(F.grouping(YEAR) == 1, F.sum("newcomers")).otherwise(F.sum("companies")),
+            company_count=F.when(F.grouping(YEAR) == 1, F.sum("newcomers")).otherwise(
+                F.sum("companies")
+            ),
             mean_score=F.sum("points") / F.sum("statements"),
             critical_count=F.sum("critical"),
             critical_revenue=F.sum("critical_revenue"),
@@ -110,7 +114,7 @@ def rate_alerts(mart: DataFrame) -> DataFrame:
 
 
 def count_migrations(mart: DataFrame) -> DataFrame:
-    """Moves between risk classes from each year to the next, or to ``ABSENT`` for a missing year."""
+    """Moves between risk classes from year to year, or to ``ABSENT`` if the next is missing."""
     steps = with_next_year(last_of_year(mart), RISK_CLASS, "next_class").selectExpr(
         f"{YEAR} AS from_year",
         f"{RISK_CLASS} AS from_class",
@@ -155,7 +159,7 @@ def follow_cohorts(mart: DataFrame) -> DataFrame:
 
 
 def critical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest mart's watch list: critical companies, their sector and how their revenue moved."""
+    """The latest mart's watch list: critical companies, with their sector and revenue trend."""
     return currently_critical(full_mart(spark, data_dir))
 
 

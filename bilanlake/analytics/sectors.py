@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bilanlake.analytics.grains import company_timeline, last_of_year, with_year
 from bilanlake.functions.numeric import clamp, float_sum, is_finite, percent, sum_if
 from bilanlake.operators.columns import named
-from bilanlake.operators.ranking import with_ranks
+from bilanlake.operators.ranking import rank_values
 from bilanlake.operators.reports import over_summary
 from bilanlake.plans.mart import amounts_mart_at, full_mart
 from bilanlake.plans.snapshots import latest_inputs
@@ -50,9 +50,12 @@ def summarise_results(mart: DataFrame) -> DataFrame:
 
 
 def summarise_cash_cycle(mart: DataFrame) -> DataFrame:
-    """Revenue-weighted days of stock, customer credit and supplier credit, and the resulting cycle."""
+    """Revenue-weighted days of stock, customer credit and supplier credit, and the cash cycle."""
     measured = mart.where(
-        (F.col(REVENUE) > 0) & is_finite(STOCK_DAYS) & is_finite(CUSTOMER_DAYS) & is_finite(SUPPLIER_DAYS)
+        (F.col(REVENUE) > 0)
+        & is_finite(STOCK_DAYS)
+        & is_finite(CUSTOMER_DAYS)
+        & is_finite(SUPPLIER_DAYS)
     )
     days = {
         "stock_days": STOCK_DAYS,
@@ -61,13 +64,17 @@ def summarise_cash_cycle(mart: DataFrame) -> DataFrame:
         "cash_cycle_days": CASH_CYCLE_DAYS,
     }
     means = {
-        name: F.sum(F.col(column) * F.col(REVENUE)) / float_sum(REVENUE) for name, column in days.items()
+        name: F.sum(F.col(column) * F.col(REVENUE)) / float_sum(REVENUE)
+        for name, column in days.items()
     }
     slow_payers = F.count_if(F.col("zone_credit_fournisseurs") == "LONG")
     return (
         with_year(measured)
         .groupBy(SECTOR_YEAR)
-        .agg(F.count("*").alias("statement_count"), *named(means, slow_payer_share=slow_payers / F.count("*")))
+        .agg(
+            F.count("*").alias("statement_count"),
+            *named(means, slow_payer_share=slow_payers / F.count("*")),
+        )
     )
 
 
@@ -96,9 +103,9 @@ def measure_concentration(mart: DataFrame) -> DataFrame:
     subtracted once for each larger one, so exact ranks are enough.
     """
     revenues = last_of_year(mart).groupBy(*SECTOR_YEAR, REVENUE).count()
-    ranked = with_ranks(revenues, [REVENUE], SECTOR_YEAR, weight="count")
-    revenue, companies, rank = F.col(REVENUE).cast("double"), F.col("count"), F.col(f"{REVENUE}_rank")
-    smaller, larger = rank.below, rank.total - rank.below - rank.equal
+    ranked = rank_values(revenues, REVENUE, SECTOR_YEAR)
+    revenue, companies = F.col(REVENUE).cast("double"), F.col("count")
+    smaller, larger = F.col("below"), F.expr("total - below - count")
     total = F.sum(revenue * companies)
     return ranked.groupBy(SECTOR_YEAR).agg(
         *named(
@@ -106,7 +113,9 @@ def measure_concentration(mart: DataFrame) -> DataFrame:
             total_revenue=F.sum(F.col(REVENUE) * companies),
             hhi=F.try_divide(F.sum(revenue * revenue * companies), total * total),
             top4_share=F.try_divide(F.sum(revenue * clamp(4 - larger, 0, companies)), total),
-            gini=F.try_divide(F.sum(revenue * companies * (smaller - larger)), total * F.sum(companies)),
+            gini=F.try_divide(
+                F.sum(revenue * companies * (smaller - larger)), total * F.sum(companies)
+            ),
         )
     )
 
@@ -122,7 +131,9 @@ def bridge_revenue(mart: DataFrame) -> DataFrame:
         "before": F.when(F.lag(year).over(timeline) == year - 1, F.lag(revenue).over(timeline)),
         "stays": F.lead(year).over(timeline).eqNullSafe(year + 1),
     }
-    bookings = last_of_year(mart).withColumns(neighbours).withColumn("shift", F.explode(F.lit([0, 1])))
+    bookings = (
+        last_of_year(mart).withColumns(neighbours).withColumn("shift", F.explode(F.lit([0, 1])))
+    )
     current, before = F.col("shift") == 0, F.col("before")
     bridge = bookings.groupBy(SECTOR, (year + F.col("shift")).alias(YEAR)).agg(
         *named(

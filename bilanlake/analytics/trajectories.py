@@ -13,7 +13,16 @@ from bilanlake.analytics.grains import company_timeline, last_of_year, with_year
 from bilanlake.functions.numeric import float_sum, percent
 from bilanlake.operators.columns import named
 from bilanlake.plans.mart import full_mart
-from bilanlake.schemas import CLOSING, NET_INCOME, REVENUE, SCORE, SECTOR, SIREN, STATEMENT_KEY, YEAR
+from bilanlake.schemas import (
+    CLOSING,
+    NET_INCOME,
+    REVENUE,
+    SCORE,
+    SECTOR,
+    SIREN,
+    STATEMENT_KEY,
+    YEAR,
+)
 
 
 def profile_companies(mart: DataFrame) -> DataFrame:

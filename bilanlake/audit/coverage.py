@@ -37,8 +37,10 @@ FUNNEL_STAGES = ("raw", "snapshot", "complete", "deduplicated", "registered", "i
 ORPHAN_REASONS = ("unknown", "other_snapshot", "incomplete", "unassigned_activity")
 
 
-def funnel(statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None) -> DataFrame:
-    """The statement rows left after each stage between the raw history and the mart, and lost by it."""
+def funnel(
+    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+) -> DataFrame:
+    """The statement rows that each stage from the raw history to the mart leaves, and loses."""
     companies = valid_companies(at_snapshot(register_raw, snapshot)).select(SIREN).distinct()
     statements = clean_statements(statements_raw, snapshot, through=REVENUE)
     per_company = statements.groupBy(SIREN).agg(
@@ -72,13 +74,18 @@ def funnel(statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetim
     )
 
 
-def find_orphans(statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None) -> DataFrame:
+def find_orphans(
+    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+) -> DataFrame:
     """The companies with clean statements but no clean register entry, with the nearest miss."""
     in_snapshot = F.lit(True) if snapshot is None else F.col(SNAPSHOT).eqNullSafe(snapshot)
     closeness = (
         F.when(~in_snapshot, ORPHAN_REASONS.index("other_snapshot"))
         .when(~all_present(REQUIRED_IN_REGISTER), ORPHAN_REASONS.index("incomplete"))
-        .when(~has_assigned_activity(F.col(ACTIVITY_CODE)), ORPHAN_REASONS.index("unassigned_activity"))
+        .when(
+            ~has_assigned_activity(F.col(ACTIVITY_CODE)),
+            ORPHAN_REASONS.index("unassigned_activity"),
+        )
         .otherwise(len(ORPHAN_REASONS))
     )
     best_entries = register_raw.groupBy(SIREN).agg(F.max(closeness).alias("closeness"))
@@ -91,8 +98,26 @@ def find_orphans(statements_raw: DataFrame, register_raw: DataFrame, snapshot: d
     )
 
 
+def repair_sirens(statements: DataFrame, companies: DataFrame) -> DataFrame:
+    """The filers whose id is not nine digits, and whether the obvious repair names a known company.
+
+    The repair removes separators and restores leading zeros. It is only reported, never applied.
+    """
+    digits = F.regexp_replace(SIREN, r"[ \t\xA0.-]", "")
+    repaired = F.when(digits.rlike(r"\A[0-9]{1,9}\z"), F.lpad(digits, 9, "0"))
+    filers = (
+        statements.where(~F.col(SIREN).rlike(r"\A[0-9]{9}\z"))
+        .groupBy(SIREN)
+        .agg(F.count("*").alias("statement_count"))
+        .withColumn("repaired_siren", repaired)
+    )
+    known = companies.select(F.col(SIREN).alias("known"))
+    matches = filers.join(known, F.col("repaired_siren") == F.col("known"), "left")
+    return matches.select(*filers.columns, F.isnotnull("known").alias("registered"))
+
+
 def measure_coverage(statements: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per sector and headcount: the active companies, those in the mart, and those in its last two years."""
+    """Per sector and headcount: active companies, filers, and filers of the mart's last two years."""
     reported = statements.where(closes_in() & has_nonnegative_revenue())
     last_filings = reported.groupBy(SIREN).agg(F.year(F.max(CLOSING)).alias("last_year"))
     cells = (
@@ -120,8 +145,17 @@ def orphan_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(*latest_inputs(spark, data_dir))
 
 
+def malformed_sirens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistyped company ids of the latest snapshot, to send back to the publisher."""
+    return repair_sirens(*_filers_and_companies(spark, data_dir))
+
+
 def filing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the latest mart covers active companies, by sector and headcount."""
+    return measure_coverage(*_filers_and_companies(spark, data_dir))
+
+
+def _filers_and_companies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     statements_raw, register_raw, snapshot = latest_inputs(spark, data_dir)
     statements = clean_statements(statements_raw, snapshot, through=REVENUE)
-    return measure_coverage(statements, clean_register(register_raw, snapshot))
+    return statements, clean_register(register_raw, snapshot)

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bilanlake.functions.instants import batch_id_of, from_unix_micros
+from bilanlake.functions.numeric import flag
 from bilanlake.ingest.catalog import count_files_per_source, loadable_files
 from bilanlake.operators.columns import named
 from bilanlake.operators.lineage import stamped
 from bilanlake.operators.reports import side_by_side, stack
 from bilanlake.plans.mart import amounts_mart_at
-from bilanlake.schemas import SNAPSHOT, SOURCES
+from bilanlake.schemas import RECORD_KEYS, SNAPSHOT, SOURCES
 from bilanlake.sources.datasets import read_history, read_listing, read_register, read_statements
 
+# A snapshot with fewer records than this share of the largest before it was probably cut short.
+MIN_COVERAGE = 0.8
+
 
 def overview(listing: DataFrame, statements_raw: DataFrame, register_raw: DataFrame) -> DataFrame:
-    """One row: landed files per source, rows in both histories and in the mart, and the snapshots."""
+    """One row: files per source, rows in both histories and in the mart, and the snapshots."""
     per_snapshot = statements_raw.groupBy(SNAPSHOT).count()
     statement_rows, snapshot_count, latest_micros = per_snapshot.agg(
         F.zeroifnull(F.sum("count")), F.count(SNAPSHOT), F.unix_micros(F.max(SNAPSHOT))
@@ -70,10 +74,40 @@ def reconcile(listing: DataFrame, histories: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def assess_snapshots(
+    histories: Mapping[str, DataFrame], min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
+    """Per source and snapshot: its rows and distinct records, and three signs of a bad load.
+
+    ``coverage`` compares the records with the source's largest earlier snapshot. A snapshot
+    was ``loaded_twice`` if every record is repeated, and is ``unpaired`` if any source lacks it.
+    """
+    snapshots = stack(
+        stamped(history)
+        .groupBy(SNAPSHOT, *RECORD_KEYS[source])
+        .count()
+        .groupBy(F.lit(source).alias("source"), SNAPSHOT)
+        .agg(*named(row_count=F.sum("count"), record_count=F.count("*"), copies=F.min("count")))
+        for source, history in histories.items()
+    )
+    in_order = Window.partitionBy("source").orderBy(SNAPSHOT)
+    largest_before = F.max("record_count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    coverage = F.col("record_count") / largest_before
+    signs = {
+        "coverage": coverage,
+        "cut_short": flag(coverage < min_coverage),
+        "loaded_twice": F.col("copies") > 1,
+        "unpaired": F.count("*").over(Window.partitionBy(SNAPSHOT)) < len(histories),
+    }
+    return snapshots.withColumns(signs).drop("copies")
+
+
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts that tell an operator whether the last run went well."""
     return overview(
-        read_listing(spark, data_dir), read_statements(spark, data_dir), read_register(spark, data_dir)
+        read_listing(spark, data_dir),
+        read_statements(spark, data_dir),
+        read_register(spark, data_dir),
     )
 
 
@@ -81,3 +115,8 @@ def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed batches were loaded, which were missed, and which have lost their files."""
     histories = {source: read_history(spark, data_dir, source) for source in SOURCES}
     return reconcile(read_listing(spark, data_dir), histories)
+
+
+def snapshot_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which snapshots are unfit to publish: cut short, loaded twice or lacking the other source."""
+    return assess_snapshots({source: read_history(spark, data_dir, source) for source in SOURCES})

@@ -40,7 +40,9 @@ def count_missing(history: DataFrame, required: Sequence[str]) -> DataFrame:
     Rows are first counted by their pattern of nulls, so only the patterns are expanded per column.
     """
     patterns = history.groupBy(SNAPSHOT, missing_mask(required).alias("mask")).count()
-    per_column = patterns.select("*", F.posexplode(F.lit(list(required))).alias("bit", "column_name"))
+    per_column = patterns.select(
+        "*", F.posexplode(F.lit(list(required))).alias("bit", "column_name")
+    )
     rows = F.col("count")
     return per_column.groupBy(SNAPSHOT, "column_name").agg(
         *named(
@@ -52,7 +54,7 @@ def count_missing(history: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def discarded_statements(raw: DataFrame, snapshot: datetime | None) -> DataFrame:
-    """The whole rows that cleaning drops: ``incomplete`` ones with their gaps, and ``duplicate`` ones."""
+    """The whole rows that cleaning drops as ``incomplete``, with their gaps, or as ``duplicate``."""
     rows = at_snapshot(raw, snapshot)
     incomplete = rows.where(~all_present(REQUIRED_IN_STATEMENTS)).withColumns(
         {"reason": F.lit("incomplete"), "missing_columns": missing_names(REQUIRED_IN_STATEMENTS)}
@@ -93,7 +95,9 @@ def completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_statements(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def quarantine_statements(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store the latest snapshot's discarded statement rows whole, and list them with the reason."""
     raw = read_statements(spark, data_dir)
     table = Warehouse(work_folder(spark, work_dir)).table(QUARANTINE_TABLE)
@@ -102,5 +106,5 @@ def quarantine_statements(spark: SparkSession, data_dir: str, work_dir: str | No
 
 
 def conflicting_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the choice between versions of a statement matters, and by how much revenue and risk."""
+    """How far the choice between disagreeing versions of a statement moves revenue and risk."""
     return find_conflicts(read_statements(spark, data_dir))

@@ -71,7 +71,9 @@ def find_heavy_filers(raw: DataFrame, min_percent: float = 1) -> DataFrame:
         sirens.groupBy(suspect.alias(SIREN))
         .agg(F.count("*").alias("row_estimate"))
         .withColumn("total_rows", over_summary(F.sum("row_estimate")))
-        .where(F.isnotnull(SIREN) & (F.col("row_estimate") * 100 >= F.col("total_rows") * min_percent))
+        .where(
+            F.isnotnull(SIREN) & (F.col("row_estimate") * 100 >= F.col("total_rows") * min_percent)
+        )
     )
 
 

@@ -44,10 +44,12 @@ from bilanlake.sources.datasets import read_register, read_statements
 
 
 def diff_statements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The clean statements that were ``added``, ``removed`` or ``changed``, and in which columns."""
+    """The statements that were ``added``, ``removed`` or ``changed``, and in which columns."""
     figures = [name for name in STATEMENTS_SCHEMA.names if name not in STATEMENT_KEY]
     old, new = (with_risk(side).select(*STATEMENT_KEY, *figures, SIGNAL) for side in (old, new))
-    sides = compare(old, new, STATEMENT_KEY, only_new="added", only_old="removed", different="changed")
+    sides = compare(
+        old, new, STATEMENT_KEY, only_new="added", only_old="removed", different="changed"
+    )
     differs = {
         name: F.expr(f"outcome = 'changed' AND NOT old.{name} <=> new.{name}") for name in figures
     }
@@ -65,7 +67,7 @@ def diff_statements(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def trace_revisions(statements_raw: DataFrame) -> DataFrame:
-    """Per statement: when it was first and last seen, how late, and how often its amounts changed."""
+    """Per statement: when it was first and last seen, how late, and how often it was restated."""
     amounts = F.struct(*AMOUNTS)
     sightings = Window.partitionBy(*STATEMENT_KEY).orderBy(SNAPSHOT)
     return (
@@ -164,7 +166,9 @@ def ratios_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_statements(spark, data_dir)
     latest, *earlier = newest_snapshots(raw, 2) or [None]
     new = clean_statements(raw, latest)
-    return diff_statements(clean_statements(raw, earlier[0]) if earlier else new.where("false"), new)
+    return diff_statements(
+        clean_statements(raw, earlier[0]) if earlier else new.where("false"), new
+    )
 
 
 def statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilanlake.audit.loads import overview, reconcile
+from bilanlake.audit.loads import assess_snapshots, overview, reconcile
 from bilanlake.functions.instants import batch_instant
 from bilanlake.ingest.catalog import group_by_batch, loadable_files
 from bilanlake.ingest.landing import UnknownSource, land_sources, landing_report
-from bilanlake.ingest.loading import import_history, load_batch, load_report, summarise_histories
+from bilanlake.ingest.loading import adopt_histories, load_batch, load_report
 from bilanlake.ingest.refresh import refresh
 from bilanlake.jobs import find_jobs
 from bilanlake.maintenance.exports import store_clean, store_mart
@@ -92,8 +92,8 @@ class Commands:
         ingest_new_batches(self._zone, self._warehouse)
 
     def adopt(self) -> None:
-        """Copy the history tables of a data folder into the warehouse."""
-        import_history(self._warehouse, self.options.data_dir)
+        """Start the warehouse from a data folder's history tables, without copying them."""
+        adopt_histories(self._warehouse, self.options.data_dir)
 
     def publish(self) -> None:
         """Pin the views to a snapshot, by default the latest."""
@@ -111,8 +111,8 @@ class Commands:
         self._deliver(group_by_batch(files).orderBy("recency"))
 
     def snapshots(self) -> None:
-        """List the loaded snapshots, newest first."""
-        self._deliver(summarise_histories(self._warehouse).orderBy(F.desc(SNAPSHOT), "table_name"))
+        """List the loaded snapshots, newest first, with any sign of a bad load."""
+        self._deliver(assess_snapshots(self._histories()).orderBy(F.desc(SNAPSHOT), "source"))
 
     def overview(self) -> None:
         """Count landed files, history rows and mart rows."""
@@ -241,7 +241,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(Commands(options))
-    except (CommandFailed, UnknownSnapshot, UnknownSource, FileNotFoundError) as error:
+    except (
+        CommandFailed,
+        UnknownSnapshot,
+        UnknownSource,
+        FileExistsError,
+        FileNotFoundError,
+    ) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -10,12 +10,12 @@ from bilanlake.functions.instants import format_batch_id
 RAW_FOLDER = "raw_data"
 LOADABLE_FORMATS = ("parquet", "csv")
 
+NAME_PARTS = ("folder_year", "folder_month", "source", "batch_id")
 _LOADABLE_NAME = (
-    r"\A[^\r\n]*?/([0-9]{4})-([0-9]{2})/([^\r\n]+)"
+    r"[^\r\n]*?/([0-9]{4})-([0-9]{2})/([^\r\n]+)"
     r"__([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})"
-    rf"\.(?:{'|'.join(LOADABLE_FORMATS)})\z"
+    rf"\.(?:{'|'.join(LOADABLE_FORMATS)})"
 )
-_PARTS = ("folder_year", "folder_month", "source", "batch_id")
 
 
 def landed_path(source: str, batch: datetime, file_format: str) -> str:
@@ -24,12 +24,10 @@ def landed_path(source: str, batch: datetime, file_format: str) -> str:
     return f"{RAW_FOLDER}/{batch_id[:7]}/{source}__{batch_id}.{file_format}"
 
 
-def name_parts(path: Column | str) -> dict[str, Column]:
-    """The folder's year and month, the source and the batch id; all empty for any other shape."""
-    return {
-        part: F.regexp_extract(path, _LOADABLE_NAME, group)
-        for group, part in enumerate(_PARTS, start=1)
-    }
+def name_parts(path: Column | str) -> Column:
+    """The array of a path's ``NAME_PARTS``, which are all empty if it has any other shape."""
+    lines = F.regexp_replace(path, rf"(?s)\A(?:{_LOADABLE_NAME}|.*)\z", "$1\n$2\n$3\n$4")
+    return F.split(lines, "\n")
 
 
 def snapshot_path(file_path: Column | str) -> Column:

@@ -79,7 +79,9 @@ WORKING_CAPITAL_CLASSES = Scale(
 STOCK_ZONES = Scale([(le, 30, "RAPIDE"), (le, 60, "NORMAL")], otherwise="LENT")
 PAYMENT_TERM_ZONES = Scale([(le, 30, "COURT"), (le, 60, "NORMAL")], otherwise="LONG")
 RISK_CLASSES = Scale([(lt, 25, "FAIBLE"), (lt, 60, "MOYEN")], otherwise=HIGH_RISK)
-RISK_SIGNALS = Scale([(above, 70, CRITICAL), (above, 40, "Vigilance")], otherwise="OK", missing="OK")
+RISK_SIGNALS = Scale(
+    [(above, 70, CRITICAL), (above, 40, "Vigilance")], otherwise="OK", missing="OK"
+)
 
 # What the score counts. Debt and equity have wider limits here than in their early-warning flags,
 # and a net loss does not score.

@@ -66,6 +66,5 @@ def batch_id_of(timestamp: Column | str) -> Column:
 
 def timestamp_of(batch_id: Column) -> Column:
     """The instant of a batch id; null if no such date or time exists."""
-    with_zone = F.concat(batch_id, F.lit("Z"))
-    instant = F.try_to_timestamp(F.regexp_replace(with_zone, "_(..)-(..)-(..)", "T$1:$2:$3"))
+    instant = F.try_to_timestamp(F.concat(batch_id, F.lit("Z")), F.lit("yyyy-MM-dd_HH-mm-ssX"))
     return F.when(~batch_id.startswith("0000"), instant)

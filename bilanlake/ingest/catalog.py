@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilanlake.functions.file_names import name_parts
+from bilanlake.functions.file_names import NAME_PARTS, name_parts
 from bilanlake.functions.instants import timestamp_of
 from bilanlake.operators.columns import named
-from bilanlake.operators.ranking import with_ranks
+from bilanlake.operators.ranking import rank_values
 from bilanlake.schemas import REGISTER_SOURCE, STATEMENTS_SOURCE
 from bilanlake.sources.datasets import read_listing
 
@@ -15,8 +15,13 @@ PICKER_SIZE = 20
 
 def read_names(listing: DataFrame) -> DataFrame:
     """Add the parts of each file's name. ``batch_ts`` is null if the file cannot be loaded."""
-    files = listing.where(~F.col("path").endswith("/")).withColumns(name_parts("path"))
-    return files.withColumn("batch_ts", timestamp_of(F.col("batch_id")))
+    # Behind a generator the pattern runs once per row, not once more for every later filter.
+    parsed = F.explode(F.array(name_parts("path"))).alias("parts")
+    files = listing.where(~F.col("path").endswith("/")).select("*", parsed)
+    parts = [f"parts[{position}] AS {name}" for position, name in enumerate(NAME_PARTS)]
+    return files.selectExpr(*listing.columns, *parts).withColumn(
+        "batch_ts", timestamp_of(F.col("batch_id"))
+    )
 
 
 def loadable_files(listing: DataFrame) -> DataFrame:
@@ -31,8 +36,14 @@ def unloadable_files(listing: DataFrame) -> DataFrame:
     return rejected.select("path", reason.alias("reason"), "size_bytes")
 
 
+def with_recency(batches: DataFrame) -> DataFrame:
+    """Number distinct batch ids from 1 for the newest, as ``recency``, and add their ``total``."""
+    ranked = rank_values(batches.withColumn("count", F.lit(1)), "batch_id")
+    return ranked.selectExpr(*batches.columns, "total - below AS recency", "total")
+
+
 def group_by_batch(files: DataFrame) -> DataFrame:
-    """One row per batch of loadable files, with its files and its number counted from the newest."""
+    """One row per batch of loadable files, with its files, numbered from the newest."""
     per_source = files.groupBy("batch_id", "source").agg(
         F.sum("size_bytes").alias("bytes"), F.collect_list("path").alias("paths")
     )
@@ -44,9 +55,7 @@ def group_by_batch(files: DataFrame) -> DataFrame:
             paths=F.sort_array(F.flatten(F.collect_list("paths"))),
         )
     )
-    return with_ranks(batches, ["batch_id"]).select(
-        "batch_id", _recency().alias("recency"), *batches.columns[1:]
-    )
+    return with_recency(batches).select("batch_id", "recency", *batches.columns[1:])
 
 
 def latest_by_period(files: DataFrame) -> DataFrame:
@@ -74,21 +83,23 @@ def suggested_batches(listing: DataFrame, picker_size: int = PICKER_SIZE) -> Dat
     candidate = F.substring_index(F.split_part("path", F.lit("__"), F.lit(2)), ".", 1)
     ids = listing.select(candidate.alias("batch_id"))
     ids = ids.where(F.regexp_count("batch_id", F.lit("_")) == 1).distinct()
-    return with_ranks(ids, ["batch_id"]).select(
+    return with_recency(ids).select(
         "batch_id",
         *named(
             batch_date=_date_part(),
             batch_time=F.translate(_time_part(), "-", ":"),
-            recency=_recency(),
-            in_picker=_recency() <= picker_size,
-            total_batches=F.col("batch_id_rank.total"),
+            recency=F.col("recency"),
+            in_picker=F.col("recency") <= picker_size,
+            total_batches=F.col("total"),
         ),
     )
 
 
 def count_files_per_source(listing: DataFrame) -> DataFrame:
     """One row: how many paths mention the statements, how many others the register, and both."""
-    statements, register = (F.col("path").contains(name) for name in (STATEMENTS_SOURCE, REGISTER_SOURCE))
+    statements, register = (
+        F.col("path").contains(name) for name in (STATEMENTS_SOURCE, REGISTER_SOURCE)
+    )
     return listing.agg(
         *named(
             ratios_files=F.count_if(statements),
@@ -98,10 +109,6 @@ def count_files_per_source(listing: DataFrame) -> DataFrame:
     )
 
 
-def _recency() -> Column:
-    return F.expr("batch_id_rank.total - batch_id_rank.below")
-
-
 def _date_part() -> Column:
     return F.substring_index("batch_id", "_", 1)
 

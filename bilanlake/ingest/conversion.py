@@ -38,15 +38,21 @@ class ConvertedExport:
         return self._table.read().drop(LINE)
 
 
-def convert_csv_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def convert_csv_source(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Convert the register's CSV export, and report what became of each line."""
     export = ConvertedExport(work_folder(spark, work_dir) / "stock_csv")
     export.store(parse_csv_lines(read_table(spark, data_dir, "stock_csv_lines"), REGISTER_SCHEMA))
     return export.outcomes()
 
 
-def convert_json_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def convert_json_source(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Convert the statements' JSON export, and report what became of each line."""
     export = ConvertedExport(work_folder(spark, work_dir) / "ratios_json")
-    export.store(parse_json_lines(read_table(spark, data_dir, "ratios_json_lines"), STATEMENTS_SCHEMA))
+    export.store(
+        parse_json_lines(read_table(spark, data_dir, "ratios_json_lines"), STATEMENTS_SCHEMA)
+    )
     return export.outcomes()

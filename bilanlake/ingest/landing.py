@@ -100,4 +100,6 @@ def land_snapshot(
     settings = read_table(spark, data_dir, "data_sources").collect()
     sources = [Source(**setting.asDict()) for setting in settings]
     zone = LandingZone(work_folder(spark, work_dir))
-    return landing_report(spark, land_sources(zone, sources, batch, only=only, fetch=fetch_delivery))
+    return landing_report(
+        spark, land_sources(zone, sources, batch, only=only, fetch=fetch_delivery)
+    )

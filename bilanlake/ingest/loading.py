@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.functions.instants import parse_batch_id, utc_day
@@ -33,7 +33,7 @@ from bilanlake.schemas import (
     source_schema,
 )
 from bilanlake.session import concurrently
-from bilanlake.sources.datasets import DELIVERY_INSTANT, read_statements, read_table
+from bilanlake.sources.datasets import DELIVERY_INSTANT, read_statements, read_table, table_location
 from bilanlake.sources.landing_zone import LandingZone
 from bilanlake.sources.scratch import work_folder
 from bilanlake.sources.warehouse import History, Warehouse
@@ -113,7 +113,9 @@ def _find_batch(
     summaries = groups.agg(*named(size=F.count("*"), example=F.min("path"), files=files))
     for group in summaries.orderBy(F.desc_nulls_first("id")).take(2):
         if group.id is None:
-            log.warning("Skipping %d files with a malformed name, such as %s", group.size, group.example)
+            log.warning(
+                "Skipping %d files with a malformed name, such as %s", group.size, group.example
+            )
             continue
         paths = defaultdict(set)
         for source, path in (*group.files, *zone.uploads_of(group.id)):
@@ -137,7 +139,7 @@ def load_report(spark: SparkSession, load: BatchLoad) -> DataFrame:
     ]
     return report_rows(
         spark,
-        "source string, batch_id string, rows_loaded bigint, files_loaded bigint, succeeded boolean",
+        "source string, batch_id string, rows_loaded long, files_loaded long, succeeded boolean",
         rows or [(None, None, 0, 0, False)],
     )
 
@@ -161,14 +163,15 @@ def summarise_histories(warehouse: Warehouse) -> DataFrame:
     return count_loaded(rows, "table_name", SNAPSHOT, dated_rows=dated)
 
 
-def import_history(warehouse: Warehouse, data_dir: str, sources: Sequence[str] = SOURCES) -> None:
-    """Move in: copy a data folder's raw tables into a warehouse, split by batch, unshuffled."""
+def adopt_histories(warehouse: Warehouse, data_dir: str, sources: Sequence[str] = SOURCES) -> None:
+    """Start a warehouse from a data folder's raw tables, which are neither copied nor changed."""
 
-    def copy(source: str) -> None:
-        rows = read_table(warehouse.spark, data_dir, history_name(source))
-        warehouse.history(source).load_stamped(rows)
+    def adopt(source: str) -> None:
+        warehouse.history(source).adopt(
+            table_location(warehouse.spark, data_dir, history_name(source))
+        )
 
-    concurrently(warehouse.spark, copy, sources)
+    concurrently(warehouse.spark, adopt, sources)
 
 
 def load_added_column(
@@ -179,20 +182,24 @@ def load_added_column(
 ) -> DataFrame:
     """Load a register delivery that has new columns, and count their values in every snapshot."""
     warehouse = Warehouse(work_folder(spark, work_dir))
-    import_history(warehouse, data_dir, [REGISTER_SOURCE])
+    adopt_histories(warehouse, data_dir, [REGISTER_SOURCE])
     warehouse.history(REGISTER_SOURCE).load(read_table(spark, data_dir, REGISTER_SOURCE), batch)
     history = warehouse.history(REGISTER_SOURCE).read()
     added = history.drop(*source_schema(REGISTER_SOURCE).names, *LINEAGE).columns
     return count_loaded(history, SNAPSHOT, *added)
 
 
-def stamp_lineage(spark: SparkSession, data_dir: str, batch: datetime = DELIVERY_INSTANT) -> DataFrame:
-    """The statement history and the pending delivery, with every unstamped row given to the batch."""
+def stamp_lineage(
+    spark: SparkSession, data_dir: str, batch: datetime = DELIVERY_INSTANT
+) -> DataFrame:
+    """The statement history and the pending delivery, with unstamped rows given to the batch."""
     origins = {
         "history": read_statements(spark, data_dir),
         "delivery": read_table(spark, data_dir, STATEMENTS_SOURCE),
     }
     return stack(
-        stamp_missing(rows, batch).select(F.lit(origin).alias("origin"), *STATEMENT_KEY, REVENUE, *LINEAGE)
+        stamp_missing(rows, batch).select(
+            F.lit(origin).alias("origin"), *STATEMENT_KEY, REVENUE, *LINEAGE
+        )
         for origin, rows in origins.items()
     )

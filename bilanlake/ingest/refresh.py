@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bilanlake.functions.instants import batch_instant, format_batch_id
 from bilanlake.ingest.landing import Landing, land_sources
-from bilanlake.ingest.loading import BatchLoad, import_history, load_batch
+from bilanlake.ingest.loading import BatchLoad, adopt_histories, load_batch
 from bilanlake.operators.columns import named
 from bilanlake.operators.reports import stack
 from bilanlake.plans.mart import HEADLINE_COLUMNS
@@ -52,7 +52,9 @@ class RefreshFailed(RuntimeError):
 class RefreshReport:
     """The status of each stage, what the stages that ran did, and what stopped the run."""
 
-    stages: dict[str, Status] = field(default_factory=lambda: dict.fromkeys(STAGES, Status.NOT_REACHED))
+    stages: dict[str, Status] = field(
+        default_factory=lambda: dict.fromkeys(STAGES, Status.NOT_REACHED)
+    )
     landings: Sequence[Landing] = ()
     load: BatchLoad | None = None
     publication: Publication | None = None
@@ -101,7 +103,9 @@ def refresh(
         batch_id = None if skip_landing else format_batch_id(batch)
         report.load = load_batch(zone, warehouse, batch_id=batch_id, only=only)
         expected = {outcome.source for outcome in (*report.landings, *report.load.sources)}
-        missing = expected - {loaded.source for loaded in report.load.sources if loaded.error is None}
+        missing = expected - {
+            loaded.source for loaded in report.load.sources if loaded.error is None
+        }
         if missing or not expected:
             raise RefreshFailed(f"Could not load {', '.join(sorted(missing)) or 'any batch'}")
 
@@ -122,10 +126,12 @@ def refresh(
     return report
 
 
-def rehearse(folder: Location, data_dir: str, batch: datetime, only: str | None = None) -> Publication:
-    """Refresh a copy of a data folder's history from its pending deliveries, inside ``folder``."""
+def rehearse(
+    folder: Location, data_dir: str, batch: datetime, only: str | None = None
+) -> Publication:
+    """Refresh a data folder's history from its pending deliveries, writing only in ``folder``."""
     warehouse = Warehouse(folder / "warehouse")
-    import_history(warehouse, data_dir, [name for name in SOURCES if not warehouse.history(name).version()])
+    adopt_histories(warehouse, data_dir)
     deliveries = [
         Source(name, table_location(folder.spark, data_dir, name).uri, format="parquet")
         for name in SOURCES
@@ -141,7 +147,7 @@ def full_refresh(
     work_dir: str | None = None,
     batch: datetime = DELIVERY_INSTANT,
 ) -> DataFrame:
-    """The headline columns of the mart once both pending deliveries are landed, loaded and published."""
+    """The mart's headline columns once both pending deliveries are landed, loaded and published."""
     rehearse(work_folder(spark, work_dir), data_dir, batch)
     return spark.table(MART_VIEW).select(*HEADLINE_COLUMNS)
 

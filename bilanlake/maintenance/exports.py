@@ -73,8 +73,10 @@ def store_mart(
     return table
 
 
-def store_clean_tables(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store both clean tables from the latest snapshot, and sum up what they hold on each company."""
+def store_clean_tables(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store both clean tables from the latest snapshot, and sum them up per company."""
     warehouse = Warehouse(work_folder(spark, work_dir))
     raw, register, snapshot = latest_inputs(spark, data_dir)
     store_clean(warehouse, clean_statements(raw, snapshot), clean_register(register, snapshot))

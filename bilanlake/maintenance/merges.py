@@ -61,7 +61,9 @@ class CurrentRegister:
 
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table(f"{REGISTER_SOURCE}_current")
-        self.changes = PartitionedTable(warehouse.location(f"{REGISTER_SOURCE}_changes"), "from_version")
+        self.changes = PartitionedTable(
+            warehouse.location(f"{REGISTER_SOURCE}_changes"), "from_version"
+        )
 
     def start_from(self, history: DataFrame) -> None:
         """Set the table to the latest snapshot of a register history; empty if it has none."""
@@ -84,7 +86,9 @@ class CurrentRegister:
             only_old="deleted",
             different="updated",
         )
-        changed = sides.withColumn("row", F.coalesce("new", "old")).select(SIREN, "row.*", "outcome")
+        changed = sides.withColumn("row", F.coalesce("new", "old")).select(
+            SIREN, "row.*", "outcome"
+        )
         self.changes.replace_partitions(changed, F.lit(version), also=[version])
         self.table.replace(entries)
         return self.changes.read([version])

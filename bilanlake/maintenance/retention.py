@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bilanlake.functions.nulls import all_present
 from bilanlake.operators.versions import newest_per_key
-from bilanlake.schemas import REGISTER_SOURCE, SIREN, STATEMENT_KEY, STATEMENTS_SOURCE
+from bilanlake.schemas import RECORD_KEYS, REGISTER_SOURCE, STATEMENTS_SOURCE
 from bilanlake.sources.datasets import read_history
 from bilanlake.sources.scratch import work_folder
 from bilanlake.sources.tables import Table
 from bilanlake.sources.warehouse import Warehouse
 
-RECORD_KEYS = {STATEMENTS_SOURCE: STATEMENT_KEY, REGISTER_SOURCE: (SIREN,)}
-
 
 def last_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last loaded row of each record, complete or not. A row without its key is no record."""
@@ -23,18 +21,22 @@ def last_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def apply_retention(
     warehouse: Warehouse, source: str, history: DataFrame, *, keep_all: bool = False
 ) -> Table:
-    """Store what the setting retains as ``<source>_retained``. The history itself is not touched."""
+    """Store what the setting retains as ``<source>_retained``. The history is not touched."""
     table = warehouse.table(f"{source}_retained")
     table.replace(history if keep_all else last_versions(history, RECORD_KEYS[source]))
     return table
 
 
-def retain_latest_ratios(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store and return the statement history shrunk to the last loaded version of each statement."""
+def retain_latest_ratios(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store and return the statement history shrunk to each statement's last loaded version."""
     return _retain(spark, data_dir, work_dir, STATEMENTS_SOURCE)
 
 
-def retain_latest_companies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def retain_latest_companies(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Store and return the register history shrunk to the last loaded entry of each company."""
     return _retain(spark, data_dir, work_dir, REGISTER_SOURCE)
 

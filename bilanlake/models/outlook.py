@@ -22,7 +22,9 @@ def project_critical_risk(mart: DataFrame, years: int = 10) -> DataFrame:
     steps = with_next_year(last_of_year(mart), SCORE, "next_score")
     destinations = [*(f"= {score}" for score in START_SCORES), f">= {CRITICAL_SCORE}"]
     matrix = [
-        F.array(*(F.expr(f"count_if({SCORE} = {start} AND next_score {to})") for to in destinations))
+        F.array(
+            *(F.expr(f"count_if({SCORE} = {start} AND next_score {to})") for to in destinations)
+        )
         for start in START_SCORES
     ]
     sectors = steps.groupBy(SECTOR).agg(F.array(*matrix).alias("moves"))
@@ -30,10 +32,15 @@ def project_critical_risk(mart: DataFrame, years: int = 10) -> DataFrame:
     def one_year_more(chances: Column, _year: Column) -> Column:
         from_destination = F.array_append(chances, 1.0)
         return F.transform(
-            "moves", lambda moves: _total(F.zip_with(moves, from_destination, mul)) / F.greatest(_total(moves), F.lit(1))
+            "moves",
+            lambda moves: _total(F.zip_with(moves, from_destination, mul)) / F.greatest(
+                _total(moves), F.lit(1)
+            ),
         )
 
-    chances = F.aggregate(F.sequence(F.lit(1), "horizon"), F.lit([0.0] * len(START_SCORES)), one_year_more)
+    chances = F.aggregate(
+        F.sequence(F.lit(1), "horizon"), F.lit([0.0] * len(START_SCORES)), one_year_more
+    )
     by_start = F.map_from_arrays(F.lit(list(START_SCORES)).cast("array<bigint>"), chances)
     return (
         sectors.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(years))))

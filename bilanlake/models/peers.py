@@ -20,14 +20,20 @@ def financial_profiles(mart: DataFrame) -> DataFrame:
     """
     latest = with_finite_main_ratios(last_of_company(mart)).select(SIREN, SECTOR, *MAIN_RATIOS)
     position = F.array(*(F.expr(f"{name}_rank.below / {name}_rank.total") for name in MAIN_RATIOS))
-    return with_ranks(latest, MAIN_RATIOS, row_key=[SIREN]).select(SIREN, SECTOR, position.alias("position"))
+    return with_ranks(latest, MAIN_RATIOS, groups=[], row_key=[SIREN]).select(
+        SIREN, SECTOR, position.alias("position")
+    )
 
 
 def find_peers(mart: DataFrame, count: int = 5) -> DataFrame:
     """Each company's closest profiles within its sector, exactly."""
     points = financial_profiles(mart).withColumnsRenamed({SIREN: "key", SECTOR: "group"})
     return nearest_neighbours(points, len(MAIN_RATIOS), count).selectExpr(
-        f"key AS {SIREN}", "rank AS peer_rank", f"group AS {SECTOR}", "neighbour AS peer_siren", "distance"
+        f"key AS {SIREN}",
+        "rank AS peer_rank",
+        f"group AS {SECTOR}",
+        "neighbour AS peer_siren",
+        "distance",
     )
 
 

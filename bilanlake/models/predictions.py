@@ -5,7 +5,9 @@ validated as it stands. The split is by company, so no company is on both sides.
 a statement and the company's earlier ones. Every row is scored, held out or not.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.analytics.benchmarks import MAIN_RATIOS
@@ -15,7 +17,8 @@ from bilanlake.functions.labels import CEASED, SECTOR_DIVISIONS
 from bilanlake.functions.numeric import finite
 from bilanlake.operators.columns import named
 from bilanlake.operators.lineage import at_snapshot, stamped
-from bilanlake.operators.regression import fit_probability, fit_typical_value
+from bilanlake.operators.regression import Trainer
+from bilanlake.operators.reports import stack
 from bilanlake.plans.cleaning import clean_ratios
 from bilanlake.plans.enrichment import ALERT_COUNT, with_risk
 from bilanlake.plans.mart import full_mart
@@ -69,17 +72,19 @@ def with_health_features(scored: DataFrame) -> DataFrame:
 
 
 def estimate_high_risk(statements: DataFrame) -> DataFrame:
-    """For each clean statement, the chance that the company's next one is in the high risk class."""
+    """For each clean statement, the chance that the company's next one is of high risk."""
     shown = [*STATEMENT_KEY, SCORE, HELD_OUT, "next_high_risk"]
     label = F.lead(RISK_CLASS).over(company_timeline()) == HIGH_RISK
     examples = with_health_features(with_risk(statements)).withColumn("next_high_risk", label)
     examples = materialize(examples.select(*shown, *HEALTH_FEATURES), "examples")
-    probability = fit_probability(_training(examples), HEALTH_FEATURES, "next_high_risk")
+    probability = _trainer(
+        examples.where("next_high_risk IS NOT NULL"), HEALTH_FEATURES
+    ).probability("next_high_risk", HEALTH_FEATURES)
     return examples.select(*shown, probability.alias("probability"))
 
 
 def estimate_cessation(mart: DataFrame) -> DataFrame:
-    """For each company, the chance that it has ceased trading, judging by its accounts and sector.
+    """For each company, the chance that it has ceased trading, given its accounts and sector.
 
     How recently it filed would give the answer away, and is not used.
     """
@@ -88,14 +93,17 @@ def estimate_cessation(mart: DataFrame) -> DataFrame:
         f"in_sector_{number}": (F.col(SECTOR) == sector).cast("int")
         for number, sector in enumerate(SECTOR_DIVISIONS)
     }
-    companies = last_of_company(with_health_features(mart)).withColumn("ceased", F.col(STATE) == CEASED)
+    companies = last_of_company(with_health_features(mart)).withColumn(
+        "ceased", F.col(STATE) == CEASED
+    )
     examples = materialize(companies.select(*shown, *HEALTH_FEATURES, *named(sectors)), "examples")
-    probability = fit_probability(_training(examples), [*HEALTH_FEATURES, *sectors], "ceased")
+    features = [*HEALTH_FEATURES, *sectors]
+    probability = _trainer(examples, features).probability("ceased", features)
     return examples.select(*shown, probability.alias("probability"))
 
 
 def estimate_next_revenue(statements: DataFrame) -> DataFrame:
-    """For each clean statement with revenue, a forecast for the year after, and the outcome if known.
+    """For each statement with revenue, a forecast for the year after, and the outcome if known.
 
     The model is of logarithmic growth, so large companies do not dominate it.
     """
@@ -109,13 +117,17 @@ def estimate_next_revenue(statements: DataFrame) -> DataFrame:
     }
     examples = (
         with_health_features(with_risk(statements))
-        .withColumns({"next_revenue": F.when(a_year_later & (following > 0), following), **momentum})
+        .withColumns(
+            {"next_revenue": F.when(a_year_later & (following > 0), following), **momentum}
+        )
         .where(F.col(REVENUE) > 0)
     )
     features = [*HEALTH_FEATURES, *momentum]
     examples = materialize(examples.select(*shown, *features), "examples")
-    training = _training(examples).withColumn("growth", F.log("next_revenue") - size)
-    growth = fit_typical_value(training, features, "growth")
+    outcomes = examples.withColumn("growth", F.log("next_revenue") - size)
+    growth = _trainer(outcomes.where("growth IS NOT NULL"), [*features, "growth"]).typical_value(
+        "growth", features
+    )
     return examples.select(*shown, (F.col(REVENUE) * F.exp(growth)).alias("forecast"))
 
 
@@ -127,22 +139,23 @@ def estimate_missing_ratios(raw: DataFrame) -> DataFrame:
     """
     shares = {f"{name}_share": F.try_divide(name, REVENUE) for name in AMOUNTS if name != REVENUE}
     rows = with_held_out(raw.where(F.isnotnull(SIREN))).withColumns(shares)
+    figures = [*RATIOS, *shares]
+    trainer = _trainer(rows, figures)
 
-    def fit(target: str) -> Column:
-        features = [name for name in (*RATIOS, *shares) if name != target]
-        estimate = fit_typical_value(_training(rows), features, target)
-        return F.struct(*named(ratio_name=F.lit(target), reported=finite(target), estimate=estimate))
+    def estimate(target: str) -> DataFrame:
+        model = trainer.typical_value(target, [name for name in figures if name != target])
+        return rows.where(F.col(HELD_OUT) | finite(target).isNull()).select(
+            *STATEMENT_KEY,
+            F.lit(target).alias("ratio_name"),
+            HELD_OUT,
+            *named(reported=finite(target), estimate=model),
+        )
 
-    estimates = F.inline(F.array(*concurrently(raw.sparkSession, fit, IMPUTED_RATIOS)))
-    return (
-        rows.select(*STATEMENT_KEY, HELD_OUT, estimates)
-        .where(f"{HELD_OUT} OR reported IS NULL")
-        .select(*STATEMENT_KEY, "ratio_name", HELD_OUT, "reported", "estimate")
-    )
+    return stack(concurrently(raw.sparkSession, estimate, IMPUTED_RATIOS))
 
 
-def _training(examples: DataFrame) -> DataFrame:
-    return examples.where(~F.col(HELD_OUT))
+def _trainer(examples: DataFrame, columns: Sequence[str]) -> Trainer:
+    return Trainer(examples.where(~F.col(HELD_OUT)), columns)
 
 
 def predict_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 
 def estimate_revenue_index(mart: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Per sector and year: the companies with revenue, and the index, 100 in the sector's last year.
+    """Per sector and year: the companies with revenue, and the index, which ends at 100.
 
     The index is null for a year that no chain of shared companies links to that last year.
     """

@@ -32,7 +32,7 @@ REVIEW_DEVIATION = 8.0
 # The deviation of NaN and of infinities, and the most that any value gets.
 MAX_DEVIATION = 1000.0
 
-# A usual range is never taken to be narrower than this, lest rounding differences look alarming.
+# A usual range is never taken to be narrower than this, lest a last digit look alarming.
 MIN_HALF_RANGE = 0.1
 
 DAYS_PER_PERCENT_OF_REVENUE = 3.6
@@ -50,27 +50,30 @@ def score_unusual(mart: DataFrame, review_from: float = REVIEW_DEVIATION) -> Dat
     measures = {name: measure for kind in kinds.values() for name, measure in kind.items()}
     measured = materialize(mart.select(*STATEMENT_KEY, SECTOR, *named(measures)), "measures")
 
-    ranges = [
-        F.expr(f"percentile_approx({name}, array(0.025, 0.5, 0.975), {QUANTILE_ACCURACY}) AS usual_{name}")
-        for name in measures
-    ]
-    usual = measured.withColumns({name: finite(name) for name in measures}).groupBy(SECTOR).agg(*ranges)
+    quantiles = F.lit([0.025, 0.5, 0.975])
+    ranges = F.array(
+        *(F.percentile_approx(name, quantiles, QUANTILE_ACCURACY) for name in measures)
+    )
+    numbers = measured.withColumns({name: finite(name) for name in measures})
     # There is one row of ranges per sector, and the list of sectors is fixed.
-    compared = measured.join(F.broadcast(usual), SECTOR)
-    deviations = compared.selectExpr(*STATEMENT_KEY, SECTOR, *map(_deviation, measures))
-
-    worst = F.greatest(*measures)
-    culprit = F.element_at(F.lit(list(measures)), F.array_position(F.array(*measures), worst).cast("int"))
-    return deviations.select(
-        *STATEMENT_KEY,
-        SECTOR,
-        *(F.greatest(*names).alias(f"{kind}_score") for kind, names in kinds.items()),
-        *named(unusual_score=worst, main_reason=culprit, needs_review=worst >= review_from),
+    usual = F.broadcast(numbers.groupBy(SECTOR).agg(ranges.alias("usual")))
+    deviations = F.zip_with(F.array(*measures), "usual", _deviation)
+
+    names, worst = list(measures), F.array_max("deviations")
+    by_kind = {
+        f"{kind}_score": F.greatest(*(F.get("deviations", names.index(name)) for name in members))
+        for kind, members in kinds.items()
+    }
+    culprit = F.element_at(F.lit(names), F.array_position("deviations", worst).cast("int"))
+    verdict = named(
+        by_kind, unusual_score=worst, main_reason=culprit, needs_review=worst >= review_from
     )
+    scored = measured.join(usual, SECTOR).withColumn("deviations", deviations)
+    return scored.select(*STATEMENT_KEY, SECTOR, *verdict)
 
 
 def _levels() -> dict[str, Column]:
-    """Each ratio. Those that explode when their denominator nears zero are damped by a square root."""
+    """Each ratio. A square root damps those that explode when their denominator nears zero."""
     return {
         name: F.signum(name) * F.sqrt(F.abs(name)) if name in UNBOUNDED_RATIOS else F.col(name)
         for name in RATIOS
@@ -80,7 +83,7 @@ def _levels() -> dict[str, Column]:
 def _changes() -> dict[str, Column]:
     """Each main figure against the closer of the company's two previous values.
 
-    Taking the closer one keeps the return to normal after an error from looking like a second error.
+    Taking the closer one keeps the return to normal after an error from looking like another.
     """
     figures = {REVENUE: F.log1p(REVENUE), **{name: finite(name) for name in MAIN_RATIOS}}
     changes = {}
@@ -99,10 +102,11 @@ def _mismatches() -> dict[str, Column]:
     }
 
 
-def _deviation(name: str) -> str:
-    low, median, high = (f"usual_{name}[{position}]" for position in range(3))
-    half_range = f"greatest(IF({name} < {median}, {median} - {low}, {high} - {median}), {MIN_HALF_RANGE}D)"
-    return f"IF({name} IS NULL, 0D, least(abs({name} - {median}) / {half_range}, {MAX_DEVIATION}D)) AS {name}"
+def _deviation(measure: Column, usual: Column) -> Column:
+    low, median, high = usual[0], usual[1], usual[2]
+    half_range = F.when(measure < median, median - low).otherwise(high - median)
+    deviation = F.abs(measure - median) / F.greatest(half_range, F.lit(MIN_HALF_RANGE))
+    return F.when(measure.isNull(), 0.0).otherwise(F.least(deviation, F.lit(MAX_DEVIATION)))
 
 
 def detect_unusual_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 # A bin spans 0.1% of its values' size, so the range of a double bounds a group's number of bins.
 BINS_PER_LOG_UNIT = 1000
 
-# A value this close to a limit stays, so that rounding cannot decide its fate.
+# A value this close to a limit stays, so that floating-point noise cannot decide its fate.
 TOLERANCE = 1e-9
 
 _PROGRESS = (
@@ -33,7 +33,9 @@ _PROGRESS = (
 )
 
 
-def clip_outliers(rows: DataFrame, value: str, groups: Sequence[str], sigmas: float = 3) -> DataFrame:
+def clip_outliers(
+    rows: DataFrame, value: str, groups: Sequence[str], sigmas: float = 3
+) -> DataFrame:
     """Per group of finite values: ``value_count``, ``kept_count``, the ``passes`` that removed
     something, and the ``mean``, ``low`` and ``high`` of what is left. Groups must not be null."""
     if sigmas < 1:
@@ -54,7 +56,7 @@ def clip_outliers(rows: DataFrame, value: str, groups: Sequence[str], sigmas: fl
         open_groups = limits.count()
         if not open_groups:
             return stack(settled)
-        limited = join_lookup(values, limits, groups, lookup_rows=open_groups, spread_by="value")
+        limited = join_lookup(values, limits, groups, lookup_rows=open_groups, spread_by=["value"])
         pending = limited.where("value BETWEEN low AND high")
 
 

@@ -30,7 +30,9 @@ def segment_points(points: DataFrame, dimensions: int, segments: int) -> DataFra
     def fit(seed: int) -> tuple[float, list[Centre]]:
         k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
         model = k_means.fit(points.select(array_to_vector("position").alias("features")))
-        return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+        return model.summary.trainingCost, sorted(
+            centre.tolist() for centre in model.clusterCenters()
+        )
 
     _, centres = min(concurrently(points.sparkSession, fit, range(RESTARTS)))
     while True:

@@ -30,6 +30,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     An absent column is null. A value that its type cannot hold fails the job instead of being
     truncated or nulled.
     """
+    wanted = [(field.name, field.dataType.simpleString()) for field in schema]
+    if rows.dtypes[: len(wanted)] == wanted:
+        return rows
     delivered = {field.name.lower(): field for field in rows.schema}
     declared = [_as_declared(delivered.pop(field.name.lower(), None), field) for field in schema]
     return rows.select(*declared, *(quoted(field.name) for field in delivered.values()))

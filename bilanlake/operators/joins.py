@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bilanlake.sources.scratch import materialize
+
 MAX_BROADCAST_ROWS = 200_000
 SALTS = 1024
 
@@ -40,7 +42,7 @@ def join_lookup(
     on: Sequence[str],
     *,
     lookup_rows: int,
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
     """An inner or left join to a narrow lookup table whose keys may be very frequent in ``rows``.
@@ -51,6 +53,7 @@ def join_lookup(
     """
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+    salted = materialize(rows.withColumn("_salt", salt), "salted")
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

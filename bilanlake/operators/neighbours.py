@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bilanlake.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from bilanlake.operators.joins import join_lookup
 from bilanlake.operators.reports import stack
 from bilanlake.session import ship_with_tasks
 from bilanlake.sources.scratch import materialize
@@ -29,14 +29,14 @@ _CUT_OFFSETS = (-0.8, 0.0, 0.8)
 
 @dataclass(frozen=True)
 class _Level:
-    """The cells that one level splits (``cell``, ``axis``, ``cuts``, ``diagonal``), and their number."""
+    """The cells that a level splits (``cell``, ``axis``, ``cuts``, ``diagonal``), and how many."""
 
     splits: DataFrame
     size: int
 
     def join(self, points: DataFrame) -> DataFrame:
         return join_lookup(
-            points, self.splits, ["cell"], lookup_rows=self.size, spread_by="key", how="left"
+            points, self.splits, ["cell"], lookup_rows=self.size, spread_by=["key"], how="left"
         )
 
 
@@ -51,10 +51,13 @@ def nearest_neighbours(
     if cell_size <= count:
         raise ValueError("A cell must have room for a point and its neighbours")
     points = materialize(points.select("key", "group", "position"), "points")
-    copy = F.row_number().over(Window.partitionBy("group", "position").orderBy("key"))
-    searched = points.withColumn("copy", copy).where(F.col("copy") <= count + 1)
-    placed, levels = _place_in_cells(searched, dimensions, cell_size)
-    found = stack([_search(placed, levels, count), _surplus_copies(points, placed, count)])
+    if points.groupBy("group").count().where(F.col("count") > cell_size).isEmpty():
+        found = _search(_in_root_cells(points), [], count)
+    else:
+        copy = F.row_number().over(Window.partitionBy("group", "position").orderBy("key"))
+        searched = points.withColumn("copy", copy).where(F.col("copy") <= count + 1).drop("copy")
+        placed, levels = _place_in_cells(_in_root_cells(searched), dimensions, cell_size)
+        found = stack([_search(placed, levels, count), _surplus_copies(points, placed, count)])
     rank = F.row_number().over(Window.partitionBy("key").orderBy("distance", "neighbour"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -68,9 +71,15 @@ def _child_number(offset: Column | float = 0.0) -> Column:
     return F.array_size(F.filter("cuts", lambda cut: cut < coordinate))
 
 
-def _place_in_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple[DataFrame, list[_Level]]:
-    """Give each point its ``cell``, and a ``reach`` within which it surely has enough neighbours."""
-    placed = points.withColumns({"cell": _root_cell(), "reach": F.lit(np.inf)})
+def _in_root_cells(points: DataFrame) -> DataFrame:
+    """Give each point its ``cell``, and a ``reach`` that surely holds enough neighbours."""
+    return points.withColumns({"cell": _root_cell(), "reach": F.lit(np.inf)})
+
+
+def _place_in_cells(
+    placed: DataFrame, dimensions: int, cell_size: int
+) -> tuple[DataFrame, list[_Level]]:
+    """Split cells until none is crowded. A crowded cell's diagonal bounds its points' reach."""
     levels = []
     while True:
         placed = materialize(placed, "cells")
@@ -79,7 +88,10 @@ def _place_in_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple
         if not level.size:
             return placed, levels
         levels.append(level)
-        moved = {"cell": F.concat_ws("/", "cell", _child_number()), "reach": F.least("reach", "diagonal")}
+        moved = {
+            "cell": F.concat_ws("/", "cell", _child_number()),
+            "reach": F.least("reach", "diagonal"),
+        }
         placed = level.join(placed).withColumns(moved).select(placed.columns)
 
 
@@ -87,20 +99,25 @@ def _split_crowded(placed: DataFrame, dimensions: int, cell_size: int) -> DataFr
     axes = [
         F.expr(
             f"""struct(stddev_pop(position[{axis}]) AS spread, {axis} AS axis,
-                avg(position[{axis}]) AS mean, min(position[{axis}]) AS low, max(position[{axis}]) AS high)"""
+                avg(position[{axis}]) AS mean,
+                min(position[{axis}]) AS low, max(position[{axis}]) AS high)"""
         )
         for axis in range(dimensions)
     ]
     cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.array(*axes).alias("axes"))
     widest = F.array_max("axes")
     cuts = [widest.mean + widest.spread * offset for offset in _CUT_OFFSETS]
-    # A cut outside [low, high) would separate nothing; moving it to low ensures that the cell shrinks.
-    useful_cuts = [F.when((cut >= widest.low) & (cut < widest.high), cut).otherwise(widest.low) for cut in cuts]
+    # A cut outside [low, high) would separate nothing; at low it surely shrinks the cell.
+    useful_cuts = [
+        F.when((cut >= widest.low) & (cut < widest.high), cut).otherwise(widest.low) for cut in cuts
+    ]
     return cells.where(F.col("size") > cell_size).select(
         "cell",
         widest.axis.alias("axis"),
         F.array(*useful_cuts).alias("cuts"),
-        F.expr("sqrt(aggregate(axes, 0D, (total, axis) -> total + pow(axis.high - axis.low, 2))) AS diagonal"),
+        F.expr(
+            "sqrt(aggregate(axes, 0D, (total, a) -> total + pow(a.high - a.low, 2))) AS diagonal"
+        ),
     )
 
 
@@ -115,19 +132,21 @@ def _search(placed: DataFrame, levels: list[_Level], count: int) -> DataFrame:
     def search_home(residents: pd.DataFrame) -> pd.DataFrame:
         return search(residents.assign(reach=np.inf), residents).assign(reach=residents.reach)
 
-    residents = placed.drop("copy").groupBy("cell")
+    residents = placed.groupBy("cell")
     found = residents.applyInPandas(search_home, schema)
     if levels:
         at_home = materialize(found, "neighbours")
         radius = F.coalesce(F.get("distances", count - 1), "reach")
         visits = _visits(at_home.withColumn("reach", radius), levels)
-        found = at_home.unionByName(visits.groupBy("cell").cogroup(residents).applyInPandas(search, schema))
+        found = at_home.unionByName(
+            visits.groupBy("cell").cogroup(residents).applyInPandas(search, schema)
+        )
     pairs = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
     return found.select("key", "group", pairs)
 
 
 def _visits(points: DataFrame, levels: list[_Level]) -> DataFrame:
-    """Send each point down the levels again, into every cell but its own that is within its reach."""
+    """Send each point down the levels again, into every other cell within its reach."""
     reach = F.col("reach")
     visits = points.where(reach > 0).select(
         "key", "group", "position", _root_cell().alias("cell"), reach, F.col("cell").alias("home")
@@ -135,9 +154,9 @@ def _visits(points: DataFrame, levels: list[_Level]) -> DataFrame:
     for level in levels:
         children = F.explode_outer(F.sequence(_child_number(-reach), _child_number(reach)))
         branched = level.join(visits).withColumn("child", children)
-        visits = branched.withColumn("cell", F.concat_ws("/", "cell", "child")).select(visits.columns)
-        if level.size > MAX_BROADCAST_ROWS:
-            visits = materialize(visits, "visits")
+        visits = branched.withColumn("cell", F.concat_ws("/", "cell", "child")).select(
+            visits.columns
+        )
     return visits.where("cell != home").drop("home")
 
 
@@ -170,7 +189,7 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, count: int) -> DataF
     site = ["group", "position"]
     twins = searched.groupBy(site).agg(F.collect_list("key").alias("twins"))
     crowded = materialize(twins.where(F.size("twins") > count), "twins")
-    copies = join_lookup(points, crowded, site, lookup_rows=crowded.count(), spread_by="key")
+    copies = join_lookup(points, crowded, site, lookup_rows=crowded.count(), spread_by=["key"])
     return copies.where("NOT array_contains(twins, key)").select(
         "key", "group", F.explode("twins").alias("neighbour"), F.lit(0.0).alias("distance")
     )

@@ -1,132 +1,117 @@
 """Exact ranks within groups of any size.
 
-A window over a group sorts the whole group in one task. Here the value axis is cut into slices
-of about equal population instead. Each slice is ranked on its own, and the counts of the slices
-before it, a small table, turn those local ranks into exact ones. A value frequent enough to be
-a cut has a slice to itself, which needs no order and is spread over as many tasks as it fills.
+A window sorts a whole group in one task, so it is used directly only on inputs counted to be small.
+Otherwise rows are first reduced to one count per distinct value, which disposes of hot values. The
+value axis is then cut into slices of about equal population. Each slice is ranked on its own, and
+the totals of the slices before it, a small table, turn those local ranks into exact ones.
+
+Values may be numbers other than NaN, or text. Group columns must not be null.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bilanlake.operators.columns import named
+from bilanlake.operators.joins import join_lookup
+from bilanlake.session import concurrently
 from bilanlake.sources.scratch import materialize
 
 ROWS_PER_SLICE = 100_000
-MAX_SLICES = 20_000
+MAX_SLICES = 10_000
 PROBES_PER_SLICE = 20
 
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
+
+def rank_values(counts: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Rank rows that each hold one distinct non-null value of a group, and its ``count``.
+
+    Adds ``below``, the summed counts of the group's smaller values, and the group's ``total``.
+    """
+    counts = materialize(counts, "value-counts")
+    return _rank_counted(counts, counts.count(), value, groups)
+
 
 def with_ranks(
-    rows: DataFrame,
-    values: Sequence[str],
-    groups: Sequence[str] = (),
-    *,
-    row_key: Sequence[str] = (),
-    weight: str | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    rows: DataFrame, values: Sequence[str], groups: Sequence[str], row_key: Sequence[str]
 ) -> DataFrame:
-    """Add a struct ``<value>_rank`` for each of the value columns, which may be numbers or text.
+    """Add a struct ``<value>_rank`` for each value column to rows identified by ``row_key``.
 
     Its fields count the rows of the same group: ``below`` those with a smaller value, ``equal``
     those with the same value, ``total`` those with any value. It is null where the value is.
-    Numbers must not be NaN. ``weight`` names a column that says how many rows each row stands for.
-    ``row_key`` names columns that tell tied rows apart; it is needed when ties can be numerous.
     """
     rows = materialize(rows, "ranking")
-    row_count = rows.count()
-    slices = min(math.ceil(row_count / rows_per_slice), MAX_SLICES)
-    cuts = _choose_cuts(rows, values, row_count, max(slices, 2))
-    weighed = rows.withColumns(
-        {
-            "_group": F.struct(*groups or [F.lit(0)]),
-            "_weight": F.col(weight) if weight else F.lit(1),
-            "_hash": F.xxhash64(*row_key or values),
-        }
-    )
-    ranked = weighed
-    for value in values:
-        totals = _slice_totals(_sliced(weighed, value, cuts[value]))
-        ranked = _rank_in_slices(_sliced(ranked, value, cuts[value]), value, totals)
-    return ranked.select(*rows.columns, *(f"{value}_rank" for value in values))
+    if rows.count() <= ROWS_PER_SLICE:
+        return rows.withColumns({f"{value}_rank": _window_rank(value, groups) for value in values})
 
+    def rank_table(value: str) -> tuple[DataFrame, int]:
+        counts = materialize(
+            rows.where(F.isnotnull(value)).groupBy(*groups, value).count(), "value-counts"
+        )
+        size = counts.count()
+        rank = F.expr(f"struct(below, count AS equal, total) AS {value}_rank")
+        return _rank_counted(counts, size, value, groups).select(*groups, value, rank), size
+
+    ranked = rows
+    for value, (table, size) in zip(values, concurrently(rows.sparkSession, rank_table, values)):
+        ranked = join_lookup(
+            ranked, table, [value, *groups], lookup_rows=size, spread_by=row_key, how="left"
+        )
+    return ranked.select(*rows.columns, *(f"{value}_rank" for value in values))
 
-def _choose_cuts(
-    rows: DataFrame, values: Sequence[str], row_count: int, slices: int
-) -> dict[str, Counter[Any]]:
-    """Per column, ascending cut points and how many slices' worth of rows each one stands for.
 
-    They are estimated from a bounded number of probes. They only balance the work: any cuts give
-    the same ranks.
-    """
-    wanted = slices * PROBES_PER_SLICE
-    fraction = min(1.0, wanted / max(row_count, 1))
-    probes = rows.select(*values).sample(fraction=fraction, seed=0).collect()
-    cuts = {}
-    for value in values:
-        ordered = sorted(probe[value] for probe in probes if probe[value] is not None)
-        cuts[value] = Counter(ordered[PROBES_PER_SLICE::PROBES_PER_SLICE])
-    return cuts
-
-
-def _sliced(rows: DataFrame, value: str, cuts: Counter[Any]) -> DataFrame:
-    """Add ``_slice``, odd on a cut, even between cuts and -1 for null, and ``_piece`` within it."""
-    points = F.lit(list(cuts)).cast(f"array<{rows.schema[value].dataType.simpleString()}>")
-    widths = F.lit(list(cuts.values())).cast("array<int>")
-    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-    own, passed = F.col(value), F.col("_passed")
-    binary_search = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(points, at + step - 1) < own, at + step).otherwise(at)
+def _window_rank(value: str, groups: Sequence[str]) -> Column:
+    in_order = Window.partitionBy(*groups).orderBy(F.asc_nulls_last(value))
+    rank = named(
+        below=F.rank().over(in_order).cast("long") - 1,
+        equal=F.count(value).over(in_order.rangeBetween(0, 0)),
+        total=F.count(value).over(in_order.rowsBetween(_START, _END)),
     )
-    on_cut = F.get(points, passed) == own
-    number = F.when(own.isNull(), -1).when(on_cut, passed * 2 + 1).otherwise(passed * 2)
-    pieces = F.when(own.isNull(), MAX_SLICES).when(on_cut, F.get(widths, passed)).otherwise(1)
+    return F.when(F.isnotnull(value), F.struct(*rank))
+
+
+def _rank_counted(counts: DataFrame, size: int, value: str, groups: Sequence[str]) -> DataFrame:
+    if size <= ROWS_PER_SLICE:
+        return counts.withColumns(_running_counts(groups, value))
+    cell = ["_slice", *groups]
+    sliced = counts.withColumn("_slice", _slice_number(value, _choose_cuts(counts, size, value)))
+    slices = sliced.groupBy(cell).agg(F.sum("count").alias("count"))
+    offsets = slices.withColumns(_running_counts(groups, "_slice")).drop("count")
     return (
-        rows.withColumn("_passed", binary_search)
-        .withColumns({"_slice": number, "_piece": F.pmod("_hash", pieces)})
-        .drop("_passed")
+        sliced.withColumn("_within", _running_counts(cell, value)["below"])
+        .join(offsets, cell)
+        .select(*counts.columns, F.expr("below + _within AS below"), "total")
     )
 
 
-_CELL = ["_slice", "_piece", "_group"]
+def _running_counts(groups: Sequence[str], order: str) -> dict[str, Column]:
+    in_order = Window.partitionBy(*groups).orderBy(order)
+    return {
+        "below": F.sum("count").over(in_order.rowsBetween(_START, 0)) - F.col("count"),
+        "total": F.sum("count").over(in_order.rowsBetween(_START, _END)),
+    }
 
 
-def _slice_totals(sliced: DataFrame) -> DataFrame:
-    """For each piece: the group's weight before its slice, in its slice and in all."""
-    in_order = Window.partitionBy("_group").orderBy("_slice")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    weight = F.sum("_weight")
-    return (
-        sliced.groupBy(*_CELL)
-        .agg(F.expr("sum(IF(_slice < 0, 0, _weight)) AS _weight"))
-        .select(
-            *_CELL,
-            weight.over(in_order.rangeBetween(start, 0)).alias("_through_slice"),
-            weight.over(in_order.rangeBetween(0, 0)).alias("_in_slice"),
-            weight.over(in_order.rangeBetween(start, end)).alias("_total"),
-        )
-    )
+def _choose_cuts(counts: DataFrame, size: int, value: str) -> list[Any]:
+    """Ascending cut points from a bounded number of probes. Any cuts give the same ranks."""
+    slices = min(math.ceil(size / ROWS_PER_SLICE), MAX_SLICES)
+    fraction = min(1.0, slices * PROBES_PER_SLICE / size)
+    probes = sorted(row[0] for row in counts.select(value).sample(fraction, seed=0).collect())
+    return probes[::PROBES_PER_SLICE]
 
 
-def _rank_in_slices(sliced: DataFrame, value: str, totals: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*_CELL).orderBy(value)
-    weight = F.sum("_weight")
-    local = {
-        "_through": weight.over(in_order.rangeBetween(Window.unboundedPreceding, 0)),
-        "_tied": weight.over(in_order.rangeBetween(0, 0)),
-    }
-    rank = F.expr(
-        """IF(_slice < 0, NULL, struct(
-            _through_slice - _in_slice + IF(_slice & 1 = 1, 0, _through - _tied) AS below,
-            IF(_slice & 1 = 1, _in_slice, _tied) AS equal,
-            _total AS total))"""
-    )
-    return (
-        sliced.withColumns(local)
-        .join(totals, _CELL)
-        .select(*sliced.drop("_slice", "_piece").columns, rank.alias(f"{value}_rank"))
-    )
+def _slice_number(value: str, cuts: Sequence[Any]) -> Column:
+    """How many cuts lie below the value, by binary search."""
+    points = F.lit(cuts)
+    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(
+            F.get(points, passed + step - 1) < F.col(value), passed + step
+        ).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -1,9 +1,9 @@
 """Linear models that wild inputs cannot derail.
 
-Each feature is centred on its training median, scaled by its interquartile range and squashed by
-``tanh``, so a value in the wrong unit weighs no more than any large one. Null, NaN and infinities
-count as the median. Fitting takes a few aggregating passes whatever the number of rows, and a fitted model is
-a column expression, so scoring is a plain projection.
+Each column is centred on its training median and confined to a few interquartile ranges around it,
+so a value in the wrong unit weighs no more than any large one. Null, NaN and infinities count as
+the median. Fitting takes a few aggregating passes whatever the number of rows, and a fitted model
+is a column expression, so scoring is a plain projection.
 """
 
 from collections.abc import Sequence
@@ -18,77 +18,89 @@ from bilanlake.functions.numeric import clamp, finite, is_finite
 
 QUANTILE_ACCURACY = 1000
 
-# Features saturate, and targets are winsorised, this many interquartile ranges from the median.
+# A column's usual range reaches this many interquartile ranges from its median.
 USUAL_RANGE = 2.5
+_MIN_SPREAD = 1e-100
 
 # The ridge penalty is this divided by the number of rows, so it fades as evidence grows.
 PRIOR_STRENGTH = {"binomial": 10.0, "gaussian": 0.5}
 
 
 @dataclass(frozen=True)
-class _Spread:
-    """The usual range of a column in the training rows."""
+class _UsualRange:
+    """Where a column's values usually lie in the training rows."""
 
     name: str
     median: float
     half_width: float
 
     @property
-    def squashed(self) -> str:
-        """SQL that maps the column into the range from -1 to 1."""
-        standard = f"(`{self.name}` - ({self.median!r}D)) / {self.half_width!r}D"
-        return f"IF(abs(`{self.name}`) < double('inf'), tanh({standard}), 0D)"
-
-
-def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The chance that a boolean label is true, by logistic regression on the rows that have one.
-
-    Without examples of both outcomes it is the smoothed rate of the label.
-    """
-    labelled = training.where(F.isnotnull(label)).select(*features, label)
-    spreads, (rows, positives) = _describe(labelled, features, F.count("*"), F.count_if(label))
-    if positives in (0, rows):
-        return F.lit((positives + 1) / (rows + 2))
-    examples = labelled.withColumns({"_label": F.col(label).cast("double"), "_weight": F.lit(1.0)})
-    log_odds = _fit(examples, spreads, "binomial", rows)
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def fit_typical_value(training: DataFrame, features: Sequence[str], target: str) -> Column:
-    """A finite estimate of a number, by least squares on its finite values; zero if there are none.
-
-    A value outside the usual range is pulled back to it, and weighs less the further out it was.
-    """
-    known = training.where(is_finite(target)).select(*features, target)
-    (usual, *spreads), (rows,) = _describe(known, [target, *features], F.count("*"))
-    if not rows:
-        return F.lit(0.0)
-    standard = (F.col(target) - usual.median) / usual.half_width
-    weight = F.pow(F.greatest(F.abs(standard), F.lit(1.0)), -2)
-    examples = known.withColumns({"_label": clamp(standard, -1.0, 1.0), "_weight": weight})
-    return _fit(examples, spreads, "gaussian", rows) * usual.half_width + usual.median
-
-
-def _describe(rows: DataFrame, names: Sequence[str], *totals: Column) -> tuple[list[_Spread], list]:
-    """The spread of each column, and some more aggregates from the same pass."""
-    quartiles = F.lit([0.25, 0.5, 0.75])
-    sketches = [F.percentile_approx(name, quartiles, QUANTILE_ACCURACY) for name in names]
-    numbers = rows.withColumns({name: finite(name).cast("double") for name in names})
-    found, *others = numbers.agg(F.array(*sketches), *totals).first()
-    spreads = []
-    for name, quartile_values in zip(names, found):
-        low, median, high = quartile_values or (0.0, 0.0, 0.0)
-        spreads.append(_Spread(name, median, USUAL_RANGE * (high - low or 1.0)))
-    return spreads, others
-
-
-def _fit(rows: DataFrame, spreads: Sequence[_Spread], family: str, row_count: int) -> Column:
-    """The fitted linear predictor."""
-    vector = array_to_vector(F.array(*(F.expr(spread.squashed) for spread in spreads)))
-    examples = rows.select(vector.alias("features"), "_label", "_weight")
-    penalty = PRIOR_STRENGTH[family] / row_count
-    model = GeneralizedLinearRegression(
-        family=family, labelCol="_label", weightCol="_weight", regParam=penalty, tol=1e-2
-    ).fit(examples)
-    terms = (f"({weight!r}D) * {spread.squashed}" for weight, spread in zip(model.coefficients.tolist(), spreads))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+    def offset(self) -> str:
+        """SQL for a value's distance from the median, which is -1 or 1 at the ends of the range."""
+        return f"(`{self.name}` - ({self.median!r}D)) * {1 / self.half_width!r}D"
+
+    @property
+    def confined(self) -> str:
+        """SQL for that distance, held within the range, and 0 for an unusable value."""
+        usable = f"abs(double(`{self.name}`)) < double('inf')"
+        return f"IF({usable}, least(greatest({self.offset}, -1D), 1D), 0D)"
+
+
+class Trainer:
+    """Fits models on training rows, after one pass that finds each given column's usual range."""
+
+    def __init__(self, training: DataFrame, columns: Sequence[str]):
+        self._training = training
+        numbers = training.select(*(finite(name).cast("double").alias(name) for name in columns))
+        quartiles = F.lit([0.25, 0.5, 0.75])
+        sketches = [F.percentile_approx(name, quartiles, QUANTILE_ACCURACY) for name in columns]
+        self._ranges = {}
+        for name, found in zip(columns, numbers.agg(*sketches).first()):
+            low, median, high = found or (0.0, 0.0, 0.0)
+            spread = high - low if _MIN_SPREAD < high - low < 1 / _MIN_SPREAD else 1.0
+            self._ranges[name] = _UsualRange(name, median, USUAL_RANGE * spread)
+
+    def probability(self, label: str, features: Sequence[str]) -> Column:
+        """The chance that a boolean label is true, by logistic regression on labelled rows.
+
+        Without examples of both outcomes it is the smoothed rate of the label.
+        """
+        labelled = self._training.where(F.isnotnull(label))
+        count, positives = labelled.agg(F.count("*"), F.count_if(label)).first()
+        if positives in (0, count):
+            return F.lit((positives + 1) / (count + 2))
+        examples = labelled.selectExpr("*", f"double(`{label}`) AS _label", "1D AS _weight")
+        return 1 / (1 + F.exp(-self._fit(examples, count, features, "binomial")))
+
+    def typical_value(self, target: str, features: Sequence[str]) -> Column:
+        """A finite estimate of one of the columns, by least squares; zero if it is never finite.
+
+        A value outside the usual range is pulled back to it, and weighs less the wilder it was.
+        """
+        known, usual = self._training.where(is_finite(target)), self._ranges[target]
+        count = known.count()
+        if not count:
+            return F.lit(0.0)
+        examples = known.selectExpr(
+            "*",
+            f"{usual.confined} AS _label",
+            f"pow(greatest(abs({usual.offset}), 1D), -2) AS _weight",
+        )
+        offset = clamp(self._fit(examples, count, features, "gaussian"), -1.0, 1.0)
+        return offset * usual.half_width + usual.median
+
+    def _fit(self, examples: DataFrame, count: int, features: Sequence[str], family: str) -> Column:
+        """The fitted linear predictor."""
+        inputs = [self._ranges[name].confined for name in features]
+        vector = array_to_vector(F.array(*map(F.expr, inputs))).alias("features")
+        model = GeneralizedLinearRegression(
+            family=family,
+            labelCol="_label",
+            weightCol="_weight",
+            regParam=PRIOR_STRENGTH[family] / count,
+            tol=1e-2,
+        ).fit(examples.select(vector, "_label", "_weight"))
+        terms = [
+            f"({weight!r}D) * {term}" for weight, term in zip(model.coefficients.tolist(), inputs)
+        ]
+        return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 def report_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A handful of outcomes as a DataFrame of literals, which needs no Python worker to read."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{columns}>>")))
+    return spark.range(1, numPartitions=1).select(
+        F.inline(records.cast(f"array<struct<{columns}>>"))
+    )
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

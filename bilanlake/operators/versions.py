@@ -23,7 +23,9 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     with any number of copies sends at most one row per task.
     """
     ranking = Window.partitionBy(*keys).orderBy(*_preference(rows, keys))
-    return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+    return (
+        rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
+    )
 
 
 def superseded_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,5 @@
 -- Every raw register row and every row of the pending delivery, with its labels and its validity.
+-- uses: code_lists, sector_divisions
 SELECT
     *,
     list_count([
@@ -9,56 +10,34 @@ SELECT
     ]) = 8 AS is_complete,
     is_complete AND activiteprincipaleunitelegale NOT LIKE '00%' AS is_valid,
     coalesce(
-        [
-            'Organisme de placement collectif en valeurs mobilières sans personnalité morale',
-            'Entrepreneur individuel',
-            'Groupement de droit privé non doté de la personnalité morale',
-            'Personne morale de droit étranger',
-            'Personne morale de droit public soumise au droit commercial',
-            'Société commerciale',
-            'Autre personne morale immatriculée au RCS',
-            'Personne morale et organisme soumis au droit administratif',
-            'Organisme privé spécialisé',
-            'Groupement de droit privé'
-        ][1 + try_cast(left(categoriejuridiqueunitelegale::VARCHAR, 1) AS INT)],
+        (
+            SELECT label FROM code_lists
+            WHERE list = 'legal form' AND code = left(categoriejuridiqueunitelegale::VARCHAR, 1)
+        ),
         categoriejuridiqueunitelegale::VARCHAR
     ) AS categoriejuridique,
-    try_cast(regexp_extract(activiteprincipaleunitelegale, '^[0-9]{2}') AS INT) AS division,
-    CASE
-        WHEN coalesce(division, 0) IN (0, 4, 34, 40, 44, 48, 54, 57, 67, 76, 83, 89)
-            THEN 'Non classé'
-        WHEN division <= 9 THEN 'Secteur primaire_Ressources naturelles'
-        WHEN division <= 39 THEN 'Industrie, énergie & environnement'
-        WHEN division <= 43 THEN 'Bâtiment & infrastructures'
-        WHEN division <= 56 THEN 'Commerce, transport & tourisme'
-        WHEN division <= 75 THEN 'Économie de la connaissance, finance & immobilier'
-        WHEN division <= 96 THEN 'Services publics, sociaux & à la population'
-        ELSE 'Économie domestique & extraterritoriale'
-    END AS secteur_activite,
-    CASE
-        WHEN trancheeffectifsunitelegale SIMILAR TO '00' THEN 'Sans salarié'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '0[1-3]' THEN '1 à 9 salariés'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '1[12]' THEN '10 à 49 salariés'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '2[12]' THEN '50 à 199 salariés'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '3[12]' THEN '200 à 499 salariés'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '4[12]' THEN '500 à 1999 salariés'
-        WHEN trancheeffectifsunitelegale SIMILAR TO '5[1-3]' THEN '2000 salariés et plus'
-        ELSE 'Non renseigné'
-    END AS categorie_effectif,
     coalesce(
-        MAP {
-            'PME': 'Petites et Moyennes Entreprises',
-            'ETI': 'Entreprises de Taille Intermédiaire',
-            'GE': 'Grandes Entreprises'
-        }[categorieentreprise],
+        (SELECT sector FROM sector_divisions WHERE division = activiteprincipaleunitelegale[:2]),
+        'Non classé'
+    ) AS secteur_activite,
+    coalesce(
+        (SELECT label FROM code_lists WHERE (list, code) = ('headcount', trancheeffectifsunitelegale)),
+        'Non renseigné'
+    ) AS categorie_effectif,
+    coalesce(
+        (SELECT label FROM code_lists WHERE (list, code) = ('size', categorieentreprise)),
         categorieentreprise
     ) AS categorie_entreprise,
     coalesce(
-        MAP {'N': 'NON', 'O': 'OUI'}[economiesocialesolidaireunitelegale],
+        (
+            SELECT label FROM code_lists
+            WHERE (list, code) = ('social economy', economiesocialesolidaireunitelegale)
+        ),
         economiesocialesolidaireunitelegale
     ) AS ess_recodee,
     coalesce(
-        MAP {'A': 'ACTIF', 'C': 'CESSÉ'}[etatadministratifunitelegale], etatadministratifunitelegale
+        (SELECT label FROM code_lists WHERE (list, code) = ('state', etatadministratifunitelegale)),
+        etatadministratifunitelegale
     ) AS etat_administratif
 FROM (
     SELECT *, false AS is_pending FROM stock_entreprises_raw

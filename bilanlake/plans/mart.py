@@ -145,9 +145,13 @@ def build_mart(
     return mart.select(*own, *INDICATOR_COLUMNS, *GROWTH, *COMPANY_ATTRIBUTES)
 
 
-def mart_at(statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None) -> DataFrame:
+def mart_at(
+    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+) -> DataFrame:
     """The full mart of one snapshot or, for None, of the newest valid version of everything."""
-    return build_mart(clean_statements(statements_raw, snapshot), clean_register(register_raw, snapshot))
+    return build_mart(
+        clean_statements(statements_raw, snapshot), clean_register(register_raw, snapshot)
+    )
 
 
 def amounts_mart_at(

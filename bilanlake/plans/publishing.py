@@ -36,13 +36,17 @@ class Publication:
     versions: dict[str, int]
 
 
-def create_views(statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None) -> None:
+def create_views(
+    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+) -> None:
     """Create or replace the three views in the session. If one cannot be built, none changes."""
     statements = clean_statements(statements_raw, snapshot)
     companies = clean_register(register_raw, snapshot)
     mart = build_mart(statements, companies)
     if at_snapshot(register_raw, snapshot).isEmpty():
-        log.warning("The register lacks snapshot %s, so the companies and the mart are empty", snapshot)
+        log.warning(
+            "The register lacks snapshot %s, so the companies and the mart are empty", snapshot
+        )
     statements.createOrReplaceTempView(STATEMENTS_VIEW)
     companies.createOrReplaceTempView(COMPANIES_VIEW)
     mart.createOrReplaceTempView(MART_VIEW)

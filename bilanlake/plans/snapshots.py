@@ -34,7 +34,9 @@ def latest_snapshot(history: DataFrame) -> datetime | None:
     return from_unix_micros(history.agg(F.unix_micros(F.max(SNAPSHOT))).first()[0])
 
 
-def latest_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, datetime | None]:
+def latest_inputs(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, datetime | None]:
     """A data folder's raw statements, its raw register and the latest snapshot."""
     statements_raw = read_statements(spark, data_dir)
     return statements_raw, read_register(spark, data_dir), latest_snapshot(statements_raw)
@@ -94,7 +96,7 @@ def _latest_and_requested(history: DataFrame, requests: Iterable[str | None]) ->
 
 
 def recent_snapshots(history: DataFrame, count: int = 10) -> DataFrame:
-    """The newest snapshots, numbered and formatted for display, with the number of all snapshots."""
+    """The newest snapshots, numbered and formatted for display, with the number of all."""
     snapshots = list_snapshots(history)
     newest = (
         snapshots.orderBy(F.desc(SNAPSHOT))

@@ -22,7 +22,7 @@ class Settings:
 
 
 def read_settings(path: str | Path) -> Settings:
-    """The settings in a file. A missing or unknown key is an error, so a typo cannot go unnoticed."""
+    """The settings in a file. A missing or unknown key is an error, so that typos are noticed."""
     values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     try:
         sources = [Source(**source) for source in values.pop("sources", [])]

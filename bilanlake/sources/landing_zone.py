@@ -20,7 +20,9 @@ class LandingZone:
         self.root = root
         self.spark = root.spark
 
-    def put(self, rows: DataFrame, source: str, batch: datetime, file_format: str = "parquet") -> str:
+    def put(
+        self, rows: DataFrame, source: str, batch: datetime, file_format: str = "parquet"
+    ) -> str:
         """Land a snapshot and return its relative path. One that is already there is kept.
 
         It is written aside and then renamed, so a failed write leaves nothing at that path.

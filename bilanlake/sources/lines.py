@@ -46,7 +46,10 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     line = F.col(LINE)
     dates = [field.name for field in schema if field.dataType == DateType()]
     record = StructType(
-        [StructField(field.name, StringType()) if field.name in dates else field for field in schema]
+        [
+            StructField(field.name, StringType()) if field.name in dates else field
+            for field in schema
+        ]
     ).add("_seal", LongType())
 
     # from_json stops after the first object and overlooks whatever follows it. So the line goes
@@ -75,7 +78,7 @@ def _checked(
     well_formed: Column,
     texts: dict[str, Column],
 ) -> DataFrame:
-    """Type the fields that are still ``texts``, take the others from ``_record``, and judge the line."""
+    """Type the fields in ``texts``, take the others from ``_record``, and accept or reject."""
     values, checks = {}, [well_formed]
     for field in schema:
         text = texts.get(field.name)

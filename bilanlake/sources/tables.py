@@ -101,6 +101,10 @@ class PartitionedTable(_Versioned):
         super().__init__(location)
         self._partition_name = partition_name
 
+    def create(self, schema: StructType) -> None:
+        """Declare the table's columns ahead of its first rows."""
+        self._finish(self._next_folder(), schema)
+
     def replace_partitions(
         self, rows: DataFrame, by: Column, *, also: Iterable[str] = (), regroup: bool = False
     ) -> None:

@@ -1,20 +1,23 @@
 """The warehouse: one history table per source, and the tables derived from them."""
 
+import json
 from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bilanlake.functions.instants import batch_id_of, format_batch_id, parse_batch_id
 from bilanlake.operators.columns import conform
-from bilanlake.operators.lineage import stamp
+from bilanlake.operators.lineage import at_snapshot, stamp, stamped
 from bilanlake.schemas import SNAPSHOT, history_name, history_schema
 from bilanlake.sources.location import Location
 from bilanlake.sources.tables import LogTable, PartitionedTable, Table
 
 BATCH_PARTITION = "load_batch"
 _UNSTAMPED = "unstamped"
+_ADOPTION_NOTE = "_adopted.json"
 
 
 class History:
@@ -32,32 +35,71 @@ class History:
         """The number of the last finished write, 0 before the first."""
         return max(self.table.versions(), default=0)
 
+    def adopt(self, existing: Location) -> None:
+        """Take an existing raw table as the start of the history, without copying it.
+
+        The table must stay as it is. It is only ever read: a later load of one of its batches hides
+        its rows of that batch. Adopting the same table again does nothing.
+        """
+        if self._adopted().get("uri") == existing.qualified():
+            return
+        if self._adopted() or self.table.partitions():
+            raise FileExistsError(f"{self.table.location.uri} already has a history")
+        rows = existing.spark.read.parquet(existing.pattern)
+        conformed = self._conformed(rows)
+        batches = stamped(conformed).select(SNAPSHOT).distinct().select(batch_id_of(SNAPSHOT))
+        note = {
+            "uri": existing.qualified(),
+            "schema": rows.schema.jsonValue(),
+            "batch_ids": [row[0] for row in batches.collect()],
+        }
+        self.table.create(conformed.schema)
+        (self.table.location / _ADOPTION_NOTE).create_text(json.dumps(note))
+
     def snapshots(self) -> list[datetime]:
-        """The instants of the snapshots that have rows, oldest first, from folder names alone."""
+        """The instants of the snapshots that have rows, oldest first. No rows are read."""
+        has_rows = dict.fromkeys(self._adopted().get("batch_ids", ()), True)
+        has_rows |= {
+            name: not folder.is_empty() for name, folder in self.table.partitions().items()
+        }
         return sorted(
-            parse_batch_id(batch_id)
-            for batch_id, folder in self.table.partitions().items()
-            if batch_id != _UNSTAMPED and not folder.is_empty()
+            parse_batch_id(name) for name in has_rows if has_rows[name] and name != _UNSTAMPED
         )
 
     def read(self, snapshot: datetime | None = None, version: int | None = None) -> DataFrame:
         """One snapshot or the whole history, as of a write. Empty before the first load."""
+        spark = self.table.location.spark
         version = self.version() if version is None else version
         if not version:
-            return conform(self.table.location.spark.range(0).drop("id"), history_schema(self.source))
-        return self.table.read(None if snapshot is None else [format_batch_id(snapshot)], version)
+            return conform(spark.range(0).drop("id"), history_schema(self.source))
+        only = None if snapshot is None else [format_batch_id(snapshot)]
+        loaded = self.table.read(only, version)
+        adopted, replaced = self._adopted(), self.table.partitions(version)
+        if not adopted or (only and only[0] in replaced):
+            return loaded
+        reader = spark.read.schema(StructType.fromJson(adopted["schema"]))
+        earlier = conform(reader.parquet(Location(spark, adopted["uri"]).pattern), loaded.schema)
+        instants = [parse_batch_id(name) for name in replaced if name != _UNSTAMPED]
+        hidden = F.when(F.isnull(SNAPSHOT), _UNSTAMPED in replaced).otherwise(
+            F.col(SNAPSHOT).isin(instants)
+        )
+        return at_snapshot(earlier, snapshot).where(~hidden).unionByName(loaded)
 
     def load(self, delivery: DataFrame, batch: datetime) -> None:
-        """Store a delivery as the snapshot of a batch, in place of any earlier load of that batch."""
+        """Store a delivery as the snapshot of a batch, in place of any earlier load of it."""
         batch_id = format_batch_id(batch)
         rows = self._conformed(stamp(delivery, batch))
         self.table.replace_partitions(rows, F.lit(batch_id), also=[batch_id])
 
     def load_stamped(self, rows: DataFrame) -> None:
-        """Store rows that carry their own lineage, in place of the snapshots that they belong to."""
+        """Store rows that carry their own lineage, in place of the snapshots they belong to."""
         batch_id = F.coalesce(batch_id_of(SNAPSHOT), F.lit(_UNSTAMPED))
         self.table.replace_partitions(self._conformed(rows), batch_id)
 
+    def _adopted(self) -> dict:
+        note = self.table.location / _ADOPTION_NOTE
+        return json.loads(note.read_text()) if note.exists() else {}
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         known = self.table.schema() if self.table.exists() else history_schema(self.source)
         return conform(rows, known)
@@ -71,12 +113,14 @@ class Warehouse:
         self.spark = root.spark
 
     def location(self, name: str) -> Location:
-        """The folder of a table. Names come from landed files, so ``/`` and the like are escaped."""
+        """The folder of a table. Names come from landed files, so they are escaped."""
         return self.root / quote(name, safe="")
 
     def history(self, source: str) -> History:
         """The table ``<source>_raw``."""
-        return History(PartitionedTable(self.location(history_name(source)), BATCH_PARTITION), source)
+        return History(
+            PartitionedTable(self.location(history_name(source)), BATCH_PARTITION), source
+        )
 
     def table(self, name: str) -> Table:
         """A table that is replaced whole."""
@@ -87,5 +131,5 @@ class Warehouse:
         return LogTable(self.location(name))
 
     def progress(self, table_name: str) -> Location:
-        """The checkpoint of the stream that feeds a table, which lives and moves with that table."""
+        """The checkpoint of the stream that feeds a table, which is kept with that table."""
         return self.location(table_name) / "_progress"

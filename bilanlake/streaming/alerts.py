@@ -48,7 +48,9 @@ def start_alerts(
     return start(critical_rows, raise_new, warehouse.progress(ALERTS_TABLE), every=every)
 
 
-def stream_critical_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_critical_alerts(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch up with the statement history's new files, and return all alerts raised so far."""
     warehouse = Warehouse(work_folder(spark, work_dir))
     statements = stream_history(spark, data_dir, STATEMENTS_SOURCE)

@@ -114,14 +114,18 @@ class LiveMart(_LiveTable):
         self.table.replace_partitions(mart, self._bucket(), also=touched, regroup=True)
 
 
-def stream_upsert_statements(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_upsert_statements(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch up with the statement history's new files, and return the current statements."""
     live = LiveStatements(Warehouse(work_folder(spark, work_dir)))
     live.follow(stream_history(spark, data_dir, STATEMENTS_SOURCE)).awaitTermination()
     return live.table.read()
 
 
-def stream_company_mart(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_company_mart(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch up with both histories' new files, and return the current mart's headline columns."""
     live = LiveMart(Warehouse(work_folder(spark, work_dir)))
     live.follow(

@@ -22,21 +22,19 @@ def stream_files(
     folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
     """New files that match a glob below a folder, with declared columns, however old they are."""
+    if escape_wildcards(folder.qualified()) != folder.qualified():
+        # Spark's file stream would silently read each such file once per file of its increment.
+        raise ValueError(f"Cannot stream from {folder.uri}, which contains a wildcard character")
     reader = folder.spark.readStream.options(
         maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_INCREMENT_BYTES
     )
-    return reader.load(f"{without_wildcards(folder.qualified())}/{names}", file_format, schema)
+    return reader.load((folder / names).uri, file_format, schema)
 
 
-def without_wildcards(name: str) -> str:
-    """The name, if a stream can take it: Spark repeats rows of files with a wildcard in their path."""
-    if escape_wildcards(name) != name:
-        raise ValueError(f"Cannot stream from {name!r}, which contains a wildcard character")
-    return name
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str) -> DataFrame:
-    """A table of a data folder as a stream. The braces let it be a single file as well as a folder."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str
+) -> DataFrame:
+    """A table of a data folder as a stream. The braces let it be a file as well as a folder."""
     return stream_files(Location(spark, data_dir), f"{{{name}.parquet}}", schema)
 
 

@@ -1,5 +1,6 @@
 """Loading every newly landed snapshot exactly once, in whatever order snapshots land."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER, name_parts, snapshot_path
+from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER
 from bilanlake.functions.instants import batch_id_of, parse_batch_id, timestamp_of
 from bilanlake.ingest.catalog import loadable_files
 from bilanlake.ingest.loading import load_files
@@ -18,10 +19,10 @@ from bilanlake.schemas import LINEAGE, SNAPSHOT, SOURCES, history_name
 from bilanlake.session import concurrently
 from bilanlake.sources.landing_zone import LandingZone
 from bilanlake.sources.warehouse import History, Warehouse
-from bilanlake.streaming.increments import start, stream_files, without_wildcards
+from bilanlake.streaming.increments import start, stream_files
 
-_ANY_MONTH = "9999-99".replace("9", "[0-9]")
-_ANY_BATCH = "9999-99-99_99-99-99".replace("9", "[0-9]")
+_MONTH_SHAPE, _BATCH_SHAPE = "9999-99", "9999-99-99_99-99-99"
+_ANY_MONTH, _ANY_BATCH = (shape.replace("9", "[0-9]") for shape in (_MONTH_SHAPE, _BATCH_SHAPE))
 _FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,15 +33,21 @@ def start_ingest(
 
     Files with malformed names are never opened.
     """
+    if not re.fullmatch(r"[\w.-]+", source):
+        raise ValueError(f"Cannot stream {source!r}: its name is not safe in a glob or a URL")
     history = warehouse.history(source)
     rows = _landed_stream(zone, source, _columns(zone, history))
     progress = warehouse.progress(history_name(source))
     return start(rows, lambda increment: _load(zone, history, increment), progress, every=every)
 
 
-def ingest_new_batches(zone: LandingZone, warehouse: Warehouse, sources: Sequence[str] = SOURCES) -> None:
+def ingest_new_batches(
+    zone: LandingZone, warehouse: Warehouse, sources: Sequence[str] = SOURCES
+) -> None:
     """Load all snapshots that have landed since the last call, and return once they are stored."""
-    concurrently(zone.spark, lambda source: start_ingest(zone, warehouse, source).awaitTermination(), sources)
+    concurrently(
+        zone.spark, lambda source: start_ingest(zone, warehouse, source).awaitTermination(), sources
+    )
 
 
 def _columns(zone: LandingZone, history: History) -> StructType:
@@ -55,16 +62,18 @@ def _columns(zone: LandingZone, history: History) -> StructType:
 
 
 def _names(source: str, batch_ids: str, formats: Sequence[str]) -> str:
-    return f"{RAW_FOLDER}/{_ANY_MONTH}/{without_wildcards(source)}__{batch_ids}.{{{','.join(formats)}}}"
+    return f"{RAW_FOLDER}/{_ANY_MONTH}/{source}__{batch_ids}.{{{','.join(formats)}}}"
 
 
 def _landed_stream(zone: LandingZone, source: str, schema: StructType) -> DataFrame:
     """The stamped rows of Parquet snapshots, and one row marked ``_text`` for each CSV file."""
+    # The glob has checked the name's shape, so each row finds the id cheaply, by position.
+    name = F.substring_index("_metadata.file_path", f"/{RAW_FOLDER}/", -1)
+    batch_id = F.substring(name, len(f"{_MONTH_SHAPE}/{source}__") + 1, len(_BATCH_SHAPE))
 
     def landed(extension: str, reader_format: str, columns: StructType | str) -> DataFrame:
         names = _names(source, _ANY_BATCH, [extension])
         files = stream_files(zone.root, names, columns, reader_format)
-        batch_id = name_parts(snapshot_path("_metadata.file_path"))["batch_id"]
         return stamped(stamp(files, timestamp_of(batch_id)))
 
     return stack(
@@ -83,7 +92,9 @@ def _load(zone: LandingZone, history: History, increment: DataFrame) -> None:
     """
     whole = F.col("_text") | F.col(SNAPSHOT).isin(history.snapshots())
     seen = Observation()
-    observed = increment.observe(seen, F.collect_set(F.when(whole, batch_id_of(SNAPSHOT))).alias("ids"))
+    observed = increment.observe(
+        seen, F.collect_set(F.when(whole, batch_id_of(SNAPSHOT))).alias("ids")
+    )
     history.load_stamped(observed.where(~whole).drop("_text"))
     for batch_id in seen.get["ids"]:
         paths = zone.root.glob(_names(history.source, batch_id, LOADABLE_FORMATS))

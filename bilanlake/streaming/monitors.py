@@ -38,7 +38,7 @@ DAY_STATE_PARTITIONS = 4
 
 
 def count_daily_rows(statements_raw: DataFrame) -> DataFrame:
-    """Per UTC day of loading, null for unstamped rows: all rows, faulty rows and the snapshots' span."""
+    """Per UTC day of loading, null if unstamped: all rows, faulty rows and the snapshots' span."""
     return statements_raw.groupBy(utc_day(SNAPSHOT).alias("load_day")).agg(
         *named(
             row_count=F.count("*"),
@@ -82,7 +82,9 @@ def ready_batches(warehouse: Warehouse) -> PartitionedTable:
     return PartitionedTable(warehouse.location(READY_BATCHES_TABLE), "month")
 
 
-def start_batch_monitor(listing: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_batch_monitor(
+    listing: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Start announcing batches as they complete, from a stream of landing-zone entries.
 
     An earlier upload that is reported late corrects the announced times.
@@ -91,8 +93,7 @@ def start_batch_monitor(listing: DataFrame, warehouse: Warehouse, every: str | N
 
     def announce(changed: DataFrame) -> None:
         if not table.exists():
-            table.replace_partitions(changed, month, regroup=True)
-            return
+            table.create(changed.schema)
         with cached(changed):
             stored = table.read(row[0] for row in changed.select(month).distinct().collect())
             merged = stored.join(changed, "batch_id", "left_anti").unionByName(changed)
@@ -108,14 +109,20 @@ def start_batch_monitor(listing: DataFrame, warehouse: Warehouse, every: str | N
     )
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch up with the statement history's new files, and return the daily counts."""
     warehouse = Warehouse(work_folder(spark, work_dir))
-    start_load_monitor(stream_history(spark, data_dir, STATEMENTS_SOURCE), warehouse).awaitTermination()
+    start_load_monitor(
+        stream_history(spark, data_dir, STATEMENTS_SOURCE), warehouse
+    ).awaitTermination()
     return warehouse.table(DAILY_COUNTS_TABLE).read()
 
 
-def stream_complete_batches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_complete_batches(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Catch up with the landing zone's inventory, and return the batches that are ready to load."""
     warehouse = Warehouse(work_folder(spark, work_dir))
     listing = stream_table(spark, data_dir, LISTING_TABLE, LISTING_SCHEMA)

@@ -1,4 +1,4 @@
-"""A small data folder in which rare faults are common. All names and figures are made up for the tests."""
+"""A small data folder in which rare faults are common. All of it is made up for the tests."""
 
 import math
 import random
@@ -23,7 +23,11 @@ SCHEMAS = {
         {"path": pa.string(), "size_bytes": pa.int64(), "updated_at": pa.timestamp("us", "UTC")}
     ),
     "data_sources": pa.schema(
-        {**dict.fromkeys(["name", "description", "url"], "string"), "active": "bool", "format": "string"}
+        {
+            **dict.fromkeys(["name", "description", "url"], "string"),
+            "active": "bool",
+            "format": "string",
+        }
     ),
     "stock_csv_lines": _LINES,
     "ratios_json_lines": _LINES,
@@ -90,12 +94,21 @@ def tables(seed=7):
 
     def spoiled(row, chance):
         lineage = ("extraction_timestamp",)
-        return {name: None if name not in lineage and dice.random() < chance else row[name] for name in row}
+        return {
+            name: None if name not in lineage and dice.random() < chance else row[name]
+            for name in row
+        }
 
     def any_statement(at):
-        figures = {name: dice.choice(UNUSABLE if dice.random() < 0.03 else FIGURES) for name in RATIOS}
+        figures = {
+            name: dice.choice(UNUSABLE if dice.random() < 0.03 else FIGURES) for name in RATIOS
+        }
         if dice.random() < 0.3:
-            figures |= {"taux_d_endettement": 151.0, "autonomie_financiere": 1.0, "ratio_de_liquidite": 0.5}
+            figures |= {
+                "taux_d_endettement": 151.0,
+                "autonomie_financiere": 1.0,
+                "ratio_de_liquidite": 0.5,
+            }
         return statement(
             AGENT if dice.random() < 1 / 3 else dice.choice(SIRENS),
             dice.choice(CLOSINGS),
@@ -107,14 +120,18 @@ def tables(seed=7):
         )
 
     def any_company(at):
-        return company(dice.choice(SIRENS), at, **{name: dice.choice(CODES[name]) for name in CODES})
+        return company(
+            dice.choice(SIRENS), at, **{name: dice.choice(CODES[name]) for name in CODES}
+        )
 
     def snapshots(make, size, instants):
         """Each snapshot repeats most of the one before, restates some of it and adds to it."""
         rows = []
         current = [make(None) for _ in range(size)]
         for at in instants:
-            current = [row for row in current if dice.random() < 0.9] + [make(None) for _ in range(size // 10)]
+            current = [row for row in current if dice.random() < 0.9] + [
+                make(None) for _ in range(size // 10)
+            ]
             for position in dice.sample(range(len(current)), size // 4):
                 name, value = dice.choice(list(make(None).items())[2:])
                 current[position] = {**current[position], name: value}
@@ -132,7 +149,8 @@ def tables(seed=7):
         "stock_entreprises_raw": [row for snapshot in listed for row in snapshot],
         "ratios_inpi": next_filed,
         "stock_entreprises": [
-            row | {"societemissionunitelegale": dice.choice(["O", "N", "", None])} for row in next_listed
+            row | {"societemissionunitelegale": dice.choice(["O", "N", "", None])}
+            for row in next_listed
         ],
         "landing_files": [
             {"path": path, "size_bytes": number % 6, "updated_at": MARCH - timedelta(hours=number)}

@@ -30,7 +30,7 @@ def profiles(last_statements):
 
 
 def assert_nearest(points, found, count):
-    """Sorted (key, rank, neighbour, distance) rows name the closest others of each point's group."""
+    """Sorted (key, rank, neighbour, distance) rows name each point's closest in its group."""
     clouds, answers = defaultdict(list), defaultdict(list)
     for group, position in points.values():
         clouds[group].append(position)
@@ -44,7 +44,9 @@ def assert_nearest(points, found, count):
         for (_, neighbour, distance), best in zip(answers[key], closest):
             assert points[neighbour][0] == group
             assert distance == pytest.approx(best, abs=1e-12)
-            assert distance == pytest.approx(np.linalg.norm(points[neighbour][1] - position), abs=1e-12)
+            assert distance == pytest.approx(
+                np.linalg.norm(points[neighbour][1] - position), abs=1e-12
+            )
 
 
 def best_k_means_cost(positions, k, runs=10):
@@ -57,7 +59,9 @@ def best_k_means_cost(positions, k, runs=10):
             nearest = squared.argmin(axis=1)
             if np.array_equal(nearest, previous):
                 break
-            centres = np.array([positions[nearest == one].mean(axis=0) for one in np.unique(nearest)])
+            centres = np.array(
+                [positions[nearest == one].mean(axis=0) for one in np.unique(nearest)]
+            )
             previous = nearest
         costs.append(squared.min(axis=1).sum())
     return min(costs)

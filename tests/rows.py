@@ -27,7 +27,7 @@ TABLES = (
 
 
 def statement(siren="000000001", closing=2023, at=DECEMBER, revenue=1000, **figures):
-    """A complete statement that raises no alert. ``closing`` is a date, or a year for its last day."""
+    """A complete statement that raises no alert. ``closing`` is a date, or a year for its end."""
     return {
         "siren": siren,
         "date_cloture_exercice": date(closing, 12, 31) if isinstance(closing, int) else closing,
@@ -92,7 +92,7 @@ def run_sql(data_dir, query):
 
 
 def assert_same_table(actual, expected):
-    """Two Arrow tables have the same columns and, in any order and up to rounding, the same rows."""
+    """Two Arrow tables have the same columns and, in any order, nearly equal rows."""
     assert list(map(_column, actual.schema)) == list(map(_column, expected.schema))
     assert actual.num_rows == expected.num_rows
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):

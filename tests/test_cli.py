@@ -12,7 +12,7 @@ from tests.rows import company, statement, values
 
 @pytest.fixture
 def command(spark, tmp_path, capsys):
-    """Runs a command against a small deployment, checks its exit code and returns what it printed."""
+    """Runs a command on a small deployment, checks its exit code and returns what it printed."""
     awkward_data.write_table(tmp_path / "a.parquet", "ratios_inpi", [statement()] * 2)
     awkward_data.write_table(tmp_path / "b.parquet", "stock_entreprises", [company()])
     settings = tmp_path / "settings.toml"
@@ -43,7 +43,7 @@ def test_step_by_step_and_then_in_one_go(spark, command):
 
     assert command("refresh", "--at", "2026-02-02").split().count("succeeded") == 3
     assert "2026-01-05" not in command("batches", "--month", "2026-02")
-    assert command("snapshots").count("ratios_inpi_raw") == 2
+    assert command("snapshots").count("ratios_inpi") == 2
     assert "mart_rows" in command("overview")
     assert "2026-02-02" in command("sql", "SELECT extraction_date FROM v_company_mart")
 
@@ -56,7 +56,13 @@ def test_step_by_step_and_then_in_one_go(spark, command):
 def test_failures_end_with_a_failing_exit_code(command):
     assert "land: failed" in command("refresh", "--source", "unknown", exit_code=1)
     assert "load: failed" in command("refresh", "--skip-landing", exit_code=1)
-    for arguments in (["land", "--source", "unknown"], ["load"], ["publish"], ["export"], ["run", "x", "."]):
+    for arguments in (
+        ["land", "--source", "unknown"],
+        ["load"],
+        ["publish"],
+        ["export"],
+        ["run", "x", "."],
+    ):
         command(*arguments, exit_code=1)
     command("land")
     command("ingest")

@@ -46,8 +46,15 @@ def read_json_line(line):
     record = json.loads(line)
     if not isinstance(record, dict):
         raise ValueError(line)
-    readers = {"date_cloture_exercice": real_date, **dict.fromkeys(AMOUNTS, whole_number), **dict.fromkeys(RATIOS, any_number)}
-    return [None if record.get(name) is None else readers.get(name, str)(record[name]) for name in STATEMENTS_SCHEMA.names]
+    readers = {
+        "date_cloture_exercice": real_date,
+        **dict.fromkeys(AMOUNTS, whole_number),
+        **dict.fromkeys(RATIOS, any_number),
+    }
+    return [
+        None if record.get(name) is None else readers.get(name, str)(record[name])
+        for name in STATEMENTS_SCHEMA.names
+    ]
 
 
 def expected_outcomes(path, read, skipped, width):
@@ -63,12 +70,48 @@ def expected_outcomes(path, read, skipped, width):
 
 def damaged_csv_lines(dice):
     """Lines made up for the test, many of them corrupted on purpose."""
-    texts = ["", '""', "007", " a ", '" a "', '"a,b"', '"a ""b"""', '""""', '""","""', "\\", '"\\"', "#x", "é😀", "null", " ", "\t", "'", "x" * 5000]
-    numbers = ["", '""', "5710", '"-1"', "007", "9223372036854775807"] * 3 + ["9223372036854775808", "1.0", "1e3", "SAS", "12L", "٣", "-"]
-    dates = ["", "2024-02-29", '"0001-01-01"', "1582-10-10"] * 4 + ["2023-02-29", "01/02/2020", "2020", "2020-1-2", "0000-01-01", "2020-01-02T00"]
+    texts = [
+        "",
+        '""',
+        "007",
+        " a ",
+        '" a "',
+        '"a,b"',
+        '"a ""b"""',
+        '""""',
+        '""","""',
+        "\\",
+        '"\\"',
+        "#x",
+        "é😀",
+        "null",
+        " ",
+        "\t",
+        "'",
+        "x" * 5000,
+    ]
+    numbers = ["", '""', "5710", '"-1"', "007", "9223372036854775807"] * 3 + [
+        "9223372036854775808",
+        "1.0",
+        "1e3",
+        "SAS",
+        "12L",
+        "٣",
+        "-",
+    ]
+    dates = ["", "2024-02-29", '"0001-01-01"', "1582-10-10"] * 4 + [
+        "2023-02-29",
+        "01/02/2020",
+        "2020",
+        "2020-1-2",
+        "0000-01-01",
+        "2020-01-02T00",
+    ]
     yield from ["", " ", "siren,nom", "siren", ",", "," * 11, "," * 12]
     for _ in range(3000):
-        fields = [dice.choice({5: numbers, 11: dates}.get(position, texts)) for position in range(14)]
+        fields = [
+            dice.choice({5: numbers, 11: dates}.get(position, texts)) for position in range(14)
+        ]
         yield ",".join(fields[: dice.choice([12] * 9 + [1, 11, 13, 14])])
 
 
@@ -77,25 +120,77 @@ def damaged_json_lines(dice):
     members = {
         "siren": ['"007"', '""', "null", r'"é\"\\\n😀"', '" }]} "'],
         "SIREN": ['"shouted"'],
-        "date_cloture_exercice": ['"2024-02-29"', "null"] * 6 + ['"2023-02-29"', '"2024"', '""', "20240229", "{}"],
-        "ebe": ["0", "-0", "null", "-9223372036854775808"] * 4 + ["9223372036854775808", "1.0", "1e3", '"1"', '""', "true", "[1]"],
-        "marge_ebe": ["1", "-2.5e-3", "null", "123456789012345678901234567890"] * 4 + ['"1.5"', '""', "false", '{"a":1}', "01", ".5"],
+        "date_cloture_exercice": ['"2024-02-29"', "null"] * 6 + [
+            '"2023-02-29"',
+            '"2024"',
+            '""',
+            "20240229",
+            "{}",
+        ],
+        "ebe": ["0", "-0", "null", "-9223372036854775808"] * 4 + [
+            "9223372036854775808",
+            "1.0",
+            "1e3",
+            '"1"',
+            '""',
+            "true",
+            "[1]",
+        ],
+        "marge_ebe": ["1", "-2.5e-3", "null", "123456789012345678901234567890"] * 4 + [
+            '"1.5"',
+            '""',
+            "false",
+            '{"a":1}',
+            "01",
+            ".5",
+        ],
         "other": ['{"siren":"nested","ebe":[1,{"a":null}]}', "[]"],
         "items": ["1"],
         "_corrupt_record": ['"x"'],
     }
-    frames = ["{%s}"] * 12 + [" {%s}\t", "{%s", "{%s,}", "{%s} x", "{%s},", "{%s}{}", "{%s},{}", "[{%s}]", "{%s}]}", '{%s}],"x":[1']
-    yield from ["", "  ", "\t", "null", "1", '"text"', "[]", "{}", "{'siren':'1'}", "{siren:1}", "<html>"]
+    frames = ["{%s}"] * 12 + [
+        " {%s}\t",
+        "{%s",
+        "{%s,}",
+        "{%s} x",
+        "{%s},",
+        "{%s}{}",
+        "{%s},{}",
+        "[{%s}]",
+        "{%s}]}",
+        '{%s}],"x":[1',
+    ]
+    yield from [
+        "",
+        "  ",
+        "\t",
+        "null",
+        "1",
+        '"text"',
+        "[]",
+        "{}",
+        "{'siren':'1'}",
+        "{siren:1}",
+        "<html>",
+    ]
     for _ in range(3000):
         chosen = dice.sample(list(members), dice.randint(1, len(members)))
-        yield dice.choice(frames) % ",".join(f'"{name}":{dice.choice(members[name])}' for name in chosen)
+        yield dice.choice(frames) % ",".join(
+            f'"{name}":{dice.choice(members[name])}' for name in chosen
+        )
 
 
 @pytest.fixture(scope="module")
 def damaged_dir(tmp_path_factory):
     dice = random.Random(5)
-    lines = {"stock_csv_lines": damaged_csv_lines(dice), "ratios_json_lines": damaged_json_lines(dice)}
-    tables = {name: [{"line_id": n, "raw_line": line} for n, line in enumerate(own)] for name, own in lines.items()}
+    lines = {
+        "stock_csv_lines": damaged_csv_lines(dice),
+        "ratios_json_lines": damaged_json_lines(dice),
+    }
+    tables = {
+        name: [{"line_id": n, "raw_line": line} for n, line in enumerate(own)]
+        for name, own in lines.items()
+    }
     return awkward_data.write_folder(tmp_path_factory.mktemp("damaged"), tables)
 
 
@@ -105,7 +200,9 @@ def data_dir(request):
 
 
 def test_csv(spark, data_dir):
-    expected = expected_outcomes(f"{data_dir}/stock_csv_lines.parquet", read_csv_line, "$|siren,", 12)
+    expected = expected_outcomes(
+        f"{data_dir}/stock_csv_lines.parquet", read_csv_line, "$|siren,", 12
+    )
     assert {row[1] for row in expected} == {True, False}
     for ours, theirs in zip(values(convert_csv_source(spark, data_dir)), expected, strict=True):
         assert ours == theirs
@@ -122,5 +219,7 @@ def test_rejected_lines_are_kept_with_their_text(spark, sample_dir, folder):
     outcomes = convert_csv_source(spark, sample_dir, folder.uri)
     export = ConvertedExport(folder / "stock_csv")
     lines = spark.read.parquet(f"{sample_dir}/stock_csv_lines.parquet")
-    assert values(export.quarantined()) == values(lines.join(outcomes.where("NOT accepted"), "line_id", "semi"))
+    assert values(export.quarantined()) == values(
+        lines.join(outcomes.where("NOT accepted"), "line_id", "semi")
+    )
     assert values(export.accepted()) == values(outcomes.where("accepted").drop("accepted"))

@@ -1,4 +1,4 @@
-"""Every limit of the financial rules and every register code, against answers worked out by hand."""
+"""The limits of the financial rules and the register's codes, against answers worked out by hand."""
 
 import math
 
@@ -82,7 +82,12 @@ RULES = [
     (
         "zone_solvabilite",
         "taux_d_endettement",
-        {"SAIN": [-10, 80], "VIGILANCE": [81, 150], "RISQUE ÉLEVÉ": [151, NAN], "NON CLASSE": [None]},
+        {
+            "SAIN": [-10, 80],
+            "VIGILANCE": [81, 150],
+            "RISQUE ÉLEVÉ": [151, NAN],
+            "NON CLASSE": [None],
+        },
     ),
     (
         "zone_solvabilite",
@@ -92,7 +97,11 @@ RULES = [
     ("alerte_endettement_flag", "taux_d_endettement", {True: [80.1, INF], False: [80, NAN, None]}),
     ("alerte_autonomie_flag", "autonomie_financiere", {True: [19.9], False: [20, NAN, None]}),
     ("alerte_liquidite_flag", "ratio_de_liquidite", {True: [0.99], False: [1, NAN, None]}),
-    ("alerte_remboursement_flag", "capacite_de_remboursement", {True: [5.1], False: [5, NAN, None]}),
+    (
+        "alerte_remboursement_flag",
+        "capacite_de_remboursement",
+        {True: [5.1], False: [5, NAN, None]},
+    ),
     ("alerte_bfr", NEED, {True: [60.1], False: [60, NAN, None]}),
     ("score_risque_simple", "taux_d_endettement", {20: [150.1, INF], 0: [150, NAN, None]}),
     ("score_risque_simple", "autonomie_financiere", {20: [14.9, -INF], 0: [15, NAN, None]}),
@@ -106,7 +115,9 @@ RULES = [
 def test_limits(spark, output, measure, cases):
     inputs = [(expected, value) for expected, examples in cases.items() for value in examples]
     rows = [statement(str(expected), **{measure: value}) for expected, value in inputs]
-    for expected, value, actual in values(with_indicators(statements(spark, *rows)), "siren", measure, output):
+    for expected, value, actual in values(
+        with_indicators(statements(spark, *rows)), "siren", measure, output
+    ):
         assert str(actual) == expected, value
 
 
@@ -143,7 +154,9 @@ def test_margins_are_fractions_and_null_without_revenue(spark):
 
 
 def test_divisions_outside_the_list_have_no_sector(spark):
-    activities = spark.range(100).select("id", sector(F.format_string("%02d.10Z", "id")).alias("sector"))
+    activities = spark.range(100).select(
+        "id", sector(F.format_string("%02d.10Z", "id")).alias("sector")
+    )
     unlisted = values(activities.where("sector = 'Non classé'"), "id")
     assert unlisted == [0, 4, 34, 40, 44, 48, 54, 57, 67, 76, 83, 89]
     assert values(activities.groupBy("sector").count(), "count") == [3, 3, 8, 10, 12, 17, 18, 29]
@@ -163,7 +176,9 @@ def test_codes_match_exactly_or_stay_as_they_are(spark):
         company("1", categorieentreprise="GE", etatadministratifunitelegale="C"),
         company("2", categorieentreprise="pme", trancheeffectifsunitelegale="11 "),
     )
-    labels = values(clean_register(entries), "categorie_entreprise", "etat_administratif", "categorie_effectif")
+    labels = values(
+        clean_register(entries), "categorie_entreprise", "etat_administratif", "categorie_effectif"
+    )
     assert labels == [
         ("Grandes Entreprises", "CESSÉ", "10 à 49 salariés"),
         ("pme", "ACTIF", "Non renseigné"),

@@ -46,7 +46,9 @@ def test_ties_go_to_the_smallest_row_with_nan_high_and_null_last(spark):
         statement(revenue=10, taux_d_endettement=math.inf, confidentiality="é"),
         statement(revenue=10, taux_d_endettement=math.inf, confidentiality="z"),
     )
-    winner = values(clean_statements(raw), "chiffre_d_affaires", "taux_d_endettement", "confidentiality")
+    winner = values(
+        clean_statements(raw), "chiffre_d_affaires", "taux_d_endettement", "confidentiality"
+    )
     assert winner == [(10, math.inf, "z")]
 
 
@@ -62,8 +64,12 @@ def test_ties_go_to_the_smallest_row_with_nan_high_and_null_last(spark):
     ids=["before the period", "negative", "years apart", "from zero", "beyond 64 bits"],
 )
 def test_growth_looks_at_statements_that_the_mart_hides(spark, revenues, expected):
-    mart = mart_of(spark, *(statement(closing=year, revenue=euros) for year, euros in revenues.items()))
-    assert values(mart, "chiffre_d_affaires", "chiffre_d_affaires_n1", "taux_croissance_ca") == expected
+    mart = mart_of(
+        spark, *(statement(closing=year, revenue=euros) for year, euros in revenues.items())
+    )
+    assert values(
+        mart, "chiffre_d_affaires", "chiffre_d_affaires_n1", "taux_croissance_ca"
+    ) == expected
 
 
 def test_the_period_includes_both_ends_and_can_be_changed(spark):
@@ -71,7 +77,9 @@ def test_the_period_includes_both_ends_and_can_be_changed(spark):
     clean = clean_statements(statements(spark, *(statement(closing=day) for day in closings)))
     companies = clean_register(register(spark, company()))
     assert values(build_mart(clean, companies), "date_cloture_exercice") == closings[1:3]
-    assert values(build_mart(clean, companies, closings[2:]), "date_cloture_exercice") == closings[2:]
+    assert values(
+        build_mart(clean, companies, closings[2:]), "date_cloture_exercice"
+    ) == closings[2:]
 
 
 def test_a_new_statement_column_reaches_the_mart(spark):
@@ -107,7 +115,9 @@ def test_requests_resolve_exactly_or_to_the_latest(spark):
         "garbage": (False, DECEMBER),
         None: (False, DECEMBER),
     }
-    assert [row[2:] for row in values(resolve_requests(raw, list(requests)))] == list(requests.values())
+    assert [row[2:] for row in values(resolve_requests(raw, list(requests)))] == list(
+        requests.values()
+    )
 
 
 def test_an_unknown_request_warns_or_fails(spark, caplog):

@@ -9,14 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bilanlake.operators import joins
+from bilanlake.operators import joins, ranking
 from bilanlake.operators.clipping import clip_outliers
 from bilanlake.operators.clustering import segment_points
 from bilanlake.operators.columns import conform, keep_columns
 from bilanlake.operators.lineage import stamp_missing
 from bilanlake.operators.neighbours import nearest_neighbours
-from bilanlake.operators.ranking import with_ranks
-from bilanlake.operators.regression import fit_probability, fit_typical_value
+from bilanlake.operators.regression import Trainer
 from bilanlake.operators.versions import newest_per_key, superseded_per_key
 from tests import brute_force
 from tests.rows import DECEMBER, MARCH, NOVEMBER, delivered, frame, statement, statements, values
@@ -27,39 +26,45 @@ def table(spark, columns, rows):
     return frame(spark, (dict(zip(schema.names, row)) for row in rows), schema)
 
 
-@pytest.mark.parametrize("rows_per_slice", [25, 10_000])
-def test_ranks_are_exact_with_hot_values_nulls_and_weights(spark, rows_per_slice):
+@pytest.mark.parametrize(
+    ("rows_per_slice", "broadcast_rows"), [(10**5, 10**5), (25, 10**5), (25, 0)]
+)
+def test_ranks_are_exact_with_hot_values_and_nulls(
+    spark, monkeypatch, rows_per_slice, broadcast_rows
+):
+    monkeypatch.setattr(ranking, "ROWS_PER_SLICE", rows_per_slice)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     dice = random.Random(1)
     rows = [
         (
             key,
-            dice.choice(["hot", "hot", "hot", "cold", None]),
-            dice.randint(1, 3),
+            dice.choice(["hot", "hot", "hot", "cold", ""]),
             dice.choice([0.0, -0.0, 0.0, None, -math.inf, dice.gauss(0, 9), dice.randint(0, 40)]),
             dice.choice([2**62 + dice.randint(0, 9), dice.randint(-5, 500)]),
             dice.choice(["", "é", "😀", "～", "a'b\\", None, str(dice.random())]),
         )
         for key in range(900)
     ]
-    source = table(spark, "key int, g string, w int, x double, n bigint, t string", rows)
-    ranked = with_ranks(source, ["x", "n", "t"], ["g"], row_key=["key"], weight="w", rows_per_slice=rows_per_slice)
-    results = ranked.collect()
+    source = table(spark, "key int, g string, x double, n bigint, t string", rows)
+    results = ranking.with_ranks(source, ["x", "n", "t"], ["g"], row_key=["key"]).collect()
     assert sorted(row.key for row in results) == list(range(900))
     for row in results:
-        for position, name in ((3, "x"), (4, "n"), (5, "t")):
+        for position, name in enumerate("xnt", start=2):
             own = row[name]
-            peers = [(r[position], r[2]) for r in rows if r[1] == row.g and r[position] is not None]
+            peers = [r[position] for r in rows if r[1] == row.g and r[position] is not None]
             expected = own is not None and (
-                sum(weight for value, weight in peers if value < own),
-                sum(weight for value, weight in peers if value == own),
-                sum(weight for _, weight in peers),
+                sum(peer < own for peer in peers),
+                peers.count(own),
+                len(peers),
             )
             assert row[f"{name}_rank"] == (expected or None)
 
 
 def test_winners_and_superseded_rows_add_up(spark):
     dice = random.Random(2)
-    rows = [(dice.choice([0, 0, dice.randint(1, 60)]), dice.choice([1, 1, 2, None])) for _ in range(400)]
+    rows = [
+        (dice.choice([0, 0, dice.randint(1, 60)]), dice.choice([1, 1, 2, None])) for _ in range(400)
+    ]
     source = table(spark, "key int, value int", rows).repartition(5)
     winners = values(newest_per_key(source, ["key"]))
     assert len(winners) == len({key for key, _ in rows})
@@ -67,9 +72,23 @@ def test_winners_and_superseded_rows_add_up(spark):
 
 
 def test_as_of_join_never_looks_ahead(spark):
-    facts = table(spark, "key string, time int", [("a", 1), ("a", 2), ("a", 2), ("a", 4), ("a", 9), ("b", 9), (None, 9)])
-    timeline = table(spark, "key string, time int, state string", [("a", 2, "x"), ("a", 5, None), ("a", 10, "z")])
-    assert [row[2] for row in values(joins.join_as_of(facts, timeline, "key", "time"))] == [None, "x", "x", "x", None, None, None]
+    facts = table(
+        spark,
+        "key string, time int",
+        [("a", 1), ("a", 2), ("a", 2), ("a", 4), ("a", 9), ("b", 9), (None, 9)],
+    )
+    timeline = table(
+        spark, "key string, time int, state string", [("a", 2, "x"), ("a", 5, None), ("a", 10, "z")]
+    )
+    assert [row[2] for row in values(joins.join_as_of(facts, timeline, "key", "time"))] == [
+        None,
+        "x",
+        "x",
+        "x",
+        None,
+        None,
+        None,
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -77,7 +96,9 @@ def test_as_of_join_never_looks_ahead(spark):
 def test_lookup_join_equals_a_plain_join(spark, how, lookup_rows):
     rows = spark.range(500).withColumn("key", F.expr("IF(id < 300, 0, nullif(id % 7, 6))"))
     lookup = table(spark, "key bigint, label string", [(0, "hot"), (3, "cold")])
-    joined = joins.join_lookup(rows, lookup, ["key"], lookup_rows=lookup_rows, spread_by="id", how=how)
+    joined = joins.join_lookup(
+        rows, lookup, ["key"], lookup_rows=lookup_rows, spread_by=["id"], how=how
+    )
     assert values(joined) == values(rows.join(lookup, "key", how))
 
 
@@ -92,11 +113,15 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, cell_size, broadcast_r
         "three": dice.random((3, 3)),
         "alone": dice.random((1, 3)),
     }
-    points = {f"{group}/{n}": (group, at) for group, cloud in groups.items() for n, at in enumerate(cloud)}
+    points = {
+        f"{group}/{n}": (group, at) for group, cloud in groups.items() for n, at in enumerate(cloud)
+    }
     rows = [(key, group, at.tolist()) for key, (group, at) in points.items()]
     source = table(spark, "key string, group string, position array<double>", rows)
     found = nearest_neighbours(source, dimensions=3, count=5, cell_size=cell_size)
-    brute_force.assert_nearest(points, values(found, "key", "rank", "neighbour", "distance"), count=5)
+    brute_force.assert_nearest(
+        points, values(found, "key", "rank", "neighbour", "distance"), count=5
+    )
 
 
 def test_clipping_is_exact_even_when_limits_split_bins(spark):
@@ -126,18 +151,37 @@ def test_every_segment_is_used_despite_a_dominant_position(spark, distinct):
 
 
 def test_regression_shrugs_off_wild_values(spark):
-    wild = [(math.nan, 1.0), (math.inf, 1.0), (None, 1.0), (1e300, -1e300), (0.5, math.nan), (0.5, None)]
+    wild = [
+        (math.nan, 1.0),
+        (math.inf, 1.0),
+        (None, 1.0),
+        (1e300, -1e300),
+        (0.5, math.nan),
+        (0.5, None),
+    ]
     rows = table(spark, "x double, y double", [(n / 500, n / 250) for n in range(500)] + wild)
     rows = rows.withColumns({"constant": F.lit(3), "absent": F.lit(None).cast("double")})
-    estimates = rows.select("x", fit_typical_value(rows, ["x", "constant", "absent"], "y")).collect()
+    estimates = rows.select(
+        "x", Trainer(rows, rows.columns).typical_value("y", ["x", "constant", "absent"])
+    ).collect()
     assert all(math.isfinite(estimate) for _, estimate in estimates)
     assert max(abs(estimate - 2 * x) for x, estimate in estimates[:500]) < 0.06
 
 
+@pytest.mark.parametrize("targets", [[], [7.0], [7.0] * 5, [-1e308, 1e308] * 3, [0.0, 5e-324] * 3])
+def test_estimates_stay_finite_on_degenerate_targets(spark, targets):
+    rows = table(spark, "x int, y double", [*enumerate(targets), (9, None)])
+    estimate = Trainer(rows, ["x", "y"]).typical_value("y", ["x"])
+    assert all(math.isfinite(number) for (number,) in rows.select(estimate).collect())
+
+
 @pytest.mark.parametrize("label", ["id < 50", "true", "false", "CAST(NULL AS BOOLEAN)"])
 def test_probabilities_stay_proper_on_degenerate_labels(spark, label):
     rows = spark.range(100).withColumn("label", F.expr(label))
-    assert all(0 < chance < 1 for (chance,) in rows.select(fit_probability(rows, ["id"], "label")).collect())
+    assert all(
+        0 < chance < 1
+        for (chance,) in rows.select(Trainer(rows, ["id"]).probability("label", ["id"])).collect()
+    )
 
 
 def test_allow_list_keeps_first_mentions_whatever_their_case(spark):
@@ -149,7 +193,9 @@ def test_allow_list_keeps_first_mentions_whatever_their_case(spark):
 
 def test_conform_matches_by_name_and_adds_what_is_new(spark):
     schema = StructType.fromDDL("code string, amount bigint, absent date")
-    conformed = conform(table(spark, "extra int, Amount string, CODE string", [(1, "12", "007")]), schema)
+    conformed = conform(
+        table(spark, "extra int, Amount string, CODE string", [(1, "12", "007")]), schema
+    )
     assert conformed.first().asDict() == {"code": "007", "amount": 12, "absent": None, "extra": 1}
 
 
@@ -162,7 +208,9 @@ def test_conform_refuses_to_lose_a_value(spark, amount):
 
 def test_only_unstamped_rows_are_stamped(spark):
     lineage = ("extraction_timestamp", "extraction_date")
-    rows = statements(spark, statement(at=None, extraction_date=NOVEMBER.date()), statement(extraction_date=None))
+    rows = statements(
+        spark, statement(at=None, extraction_date=NOVEMBER.date()), statement(extraction_date=None)
+    )
     once = stamp_missing(rows, MARCH)
     assert values(once, *lineage) == [(DECEMBER, None), (MARCH, MARCH.date())]
     assert values(stamp_missing(once, NOVEMBER)) == values(once)

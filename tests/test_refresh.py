@@ -31,7 +31,7 @@ from tests.rows import (
 
 @pytest.fixture
 def sources(tmp_path):
-    """Both publishers, each with one company's row: one as Parquet, one as CSV with its own spelling."""
+    """Both publishers, each with one row: one as Parquet, one as CSV in its own spelling."""
     awkward_data.write_table(tmp_path / "statements", "ratios_inpi", [statement()])
     (tmp_path / "register.CSV").write_text(
         "trancheEffectifsUniteLegale,siren,categorieEntreprise,etatAdministratifUniteLegale,"
@@ -57,7 +57,12 @@ def write_file(zone, path, text="Not a snapshot; made up for the test."):
 
 @pytest.mark.parametrize(
     ("url", "declared", "expected"),
-    [("a/PARQUET?from=csv", None, "parquet"), ("a.CSV", None, "csv"), ("a", None, "parquet"), ("a.csv", "JSON", "json")],
+    [
+        ("a/PARQUET?from=csv", None, "parquet"),
+        ("a.CSV", None, "csv"),
+        ("a", None, "parquet"),
+        ("a.csv", "JSON", "json"),
+    ],
 )
 def test_format_is_declared_or_guessed(url, declared, expected):
     assert Source("any", url, format=declared).file_format == expected
@@ -67,7 +72,11 @@ def test_format_is_declared_or_guessed(url, declared, expected):
 def test_landing_is_an_exact_round_trip(spark, zone, file_format):
     notes = [None, "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf\r", "\\", "é😀", "#", "null"]
     figures = [math.nan, math.inf, -math.inf, 1e-300, 0.1, None]
-    rows = [statement(note, confidentiality=note, marge_ebe=figure, ebit=None) for note in notes for figure in figures]
+    rows = [
+        statement(note, confidentiality=note, marge_ebe=figure, ebit=None)
+        for note in notes
+        for figure in figures
+    ]
     original = delivered(statements(spark, *rows, *rows, {}))
     landed = zone.read(zone.put(original, "Dépôts régionaux", MARCH, file_format))
     assert_same_table(conform(landed, original.schema).toArrow(), original.toArrow())
@@ -83,7 +92,9 @@ def test_a_failed_source_leaves_nothing_and_stops_no_other(zone, sources, tmp_pa
         Source("inactive", sources[0].url, active=False),
     ]
     landings = land_sources(zone, more + sources, MARCH)
-    assert [(one.succeeded, one.row_count) for one in landings] == [(False, None)] * 4 + [(True, 1)] * 2
+    assert [
+        (one.succeeded, one.row_count) for one in landings
+    ] == [(False, None)] * 4 + [(True, 1)] * 2
     assert sorted(zone.root.glob("raw_data/*/*")) == [
         "raw_data/2026-03/ratios_inpi__2026-03-08_02-30-00.parquet",
         "raw_data/2026-03/stock_entreprises__2026-03-08_02-30-00.csv",
@@ -96,7 +107,9 @@ def test_one_source_can_be_landed_and_converted(zone, sources):
     assert zone.scan().isEmpty()
     (landing,) = land_sources(zone, sources, MARCH, only="stock_entreprises", to_parquet=True)
     assert values(zone.scan(), "path") == [landing.path] and landing.path.endswith(".parquet")
-    assert values(zone.read(landing.path), "siren", "categoriejuridiqueunitelegale") == [("000000001", 5710)]
+    assert values(zone.read(landing.path), "siren", "categoriejuridiqueunitelegale") == [
+        ("000000001", 5710)
+    ]
 
 
 def test_a_scan_lists_whole_snapshots_and_stray_files(spark, zone):
@@ -105,7 +118,10 @@ def test_a_scan_lists_whole_snapshots_and_stray_files(spark, zone):
     (zone.root / "raw_data/2024-01").make_folder()
     pieces = [file.stat().st_size for file in Path(zone.root.uri, path).glob("part-*")]
     assert len(pieces) == 3
-    assert values(zone.scan(), "path", "size_bytes") == [(path, sum(pieces)), ("raw_data/2025-12/notes é.txt", 4)]
+    assert values(zone.scan(), "path", "size_bytes") == [
+        (path, sum(pieces)),
+        ("raw_data/2025-12/notes é.txt", 4),
+    ]
     assert values(zone.scan("2025-11"), "path") == [path]
     assert zone.scan("2024-01").isEmpty() and zone.scan("1999-01").isEmpty()
 
@@ -123,7 +139,9 @@ def test_a_scan_lists_whole_snapshots_and_stray_files(spark, zone):
         ({"date": "garbage"}, []),
     ],
 )
-def test_a_load_takes_the_requested_batch_or_nothing(spark, zone, warehouse, caplog, asked, expected):
+def test_a_load_takes_the_requested_batch_or_nothing(
+    spark, zone, warehouse, caplog, asked, expected
+):
     for revenue, batch in enumerate((NOVEMBER, DECEMBER, MARCH), start=1):
         land_revenue(spark, zone, batch, revenue)
     write_file(zone, "2026-03/ratios_inpi__2026-03-32_00-00-00.parquet")
@@ -138,7 +156,10 @@ def test_every_source_is_tried_and_success_needs_all(spark, zone, warehouse):
     zone.put(delivered(statements(spark, statement(revenue=2))), "ratios_inpi", MARCH, "csv")
     write_file(zone, "2026-03/broken__2026-03-08_02-30-00.parquet")
     report = load_report(spark, load_batch(zone, warehouse))
-    assert values(report, "source", "rows_loaded", "succeeded") == [("broken", 0, False), ("ratios_inpi", 2, False)]
+    assert values(report, "source", "rows_loaded", "succeeded") == [
+        ("broken", 0, False),
+        ("ratios_inpi", 2, False),
+    ]
 
 
 def test_an_empty_file_fails_its_batch(spark, zone, warehouse):
@@ -160,7 +181,9 @@ def test_a_refresh_publishes_views_that_sql_can_read(spark, zone, warehouse, sou
 
 def test_a_failed_stage_stops_the_run_before_publishing(spark, zone, warehouse, sources):
     refresh(zone, warehouse, sources, batch=NOVEMBER).raise_on_failure()
-    report = refresh(zone, warehouse, [sources[0], Source("stock_entreprises", "/nowhere")], batch=MARCH)
+    report = refresh(
+        zone, warehouse, [sources[0], Source("stock_entreprises", "/nowhere")], batch=MARCH
+    )
     assert list(report.stages.values()) == ["failed", "not reached", "not reached"]
 
     write_file(zone, "2026-03/stock_entreprises__2026-03-08_02-30-00.parquet")
@@ -176,7 +199,9 @@ def test_the_snapshot_option_pins_the_views_but_not_the_load(zone, warehouse, so
     refresh(zone, warehouse, sources, batch=NOVEMBER)
     report = refresh(zone, warehouse, sources, batch=DECEMBER, snapshot=NOVEMBER.isoformat())
     assert report.publication.snapshot == NOVEMBER
-    assert refresh(zone, warehouse, sources, batch=MARCH, skip_load=True).publication.snapshot == DECEMBER
+    assert refresh(
+        zone, warehouse, sources, batch=MARCH, skip_load=True
+    ).publication.snapshot == DECEMBER
 
 
 def test_running_the_same_refresh_again_changes_nothing(spark, awkward_dir, folder, warehouse):
@@ -197,7 +222,9 @@ def test_views_stay_as_published_in_every_session(spark, warehouse, caplog):
 
     other = spark.newSession()
     attach(Warehouse(Location(other, warehouse.root.uri)))
-    assert [values(session.table(MART_VIEW), "chiffre_d_affaires") for session in (spark, other)] == [[1], [1]]
+    assert [
+        values(session.table(MART_VIEW), "chiffre_d_affaires") for session in (spark, other)
+    ] == [[1], [1]]
 
     with pytest.raises(UnknownSnapshot):
         publish(warehouse, "2020-01-01", strict=True)

@@ -5,7 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from bilanlake.audit.sketches import approx_company_counts, approx_heavy_filers, approx_ratio_quantiles
+from bilanlake.audit.sketches import (
+    approx_company_counts,
+    approx_heavy_filers,
+    approx_ratio_quantiles,
+)
 from bilanlake.plans.snapshots import preview_raw
 from bilanlake.schemas import RATIOS
 from bilanlake.sources.datasets import read_statements
@@ -38,16 +42,22 @@ def test_ratio_quantiles(spark, data_dir):
         for name in RATIOS
     }
     estimates = values(approx_ratio_quantiles(spark, data_dir))
-    assert [row[:3] for row in estimates] == sorted((*key, pct) for key in samples for pct in (1, 25, 50, 75, 99))
+    assert [row[:3] for row in estimates] == sorted(
+        (*key, pct) for key in samples for pct in (1, 25, 50, 75, 99)
+    )
     for snapshot, name, pct, count, estimate in estimates:
         sample = samples[snapshot, name]
         assert count == len(sample) and estimate in sample
-        assert 100 * (sample < estimate).mean() - 0.25 <= pct <= 100 * (sample <= estimate).mean() + 0.25
+        assert 100 * (sample < estimate).mean() - 0.25 <= pct <= 100 * (
+            sample <= estimate
+        ).mean() + 0.25
 
 
 def test_heavy_filers(spark, data_dir):
     counts = run_sql(data_dir, "SELECT siren FROM ratios_inpi_raw").to_pandas().siren.value_counts()
-    expected = sorted((siren, n, counts.sum()) for siren, n in counts[counts * 100 >= counts.sum()].items())
+    expected = sorted(
+        (siren, n, counts.sum()) for siren, n in counts[counts * 100 >= counts.sum()].items()
+    )
     assert expected and values(approx_heavy_filers(spark, data_dir)) == expected
 
 

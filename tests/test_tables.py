@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bilanlake.maintenance.exports import MART_TABLE, export_mart, store_clean_tables
-from bilanlake.maintenance.merges import CurrentRegister, merge_statements, sync_register, upsert_statements
+from bilanlake.maintenance.merges import (
+    CurrentRegister,
+    merge_statements,
+    sync_register,
+    upsert_statements,
+)
 from bilanlake.maintenance.retention import apply_retention
 from bilanlake.plans.cleaning import clean_statements
 from bilanlake.sources.datasets import read_statements
@@ -26,7 +31,9 @@ from tests.rows import (
 
 def failing(rows, column):
     """The rows, except that computing them fails on the executors."""
-    return rows.withColumn(column, F.when(F.isnotnull(column), F.raise_error("executor lost")).otherwise(F.col(column)))
+    return rows.withColumn(
+        column, F.when(F.isnotnull(column), F.raise_error("executor lost")).otherwise(F.col(column))
+    )
 
 
 def test_a_failed_write_leaves_the_previous_content(spark, warehouse):
@@ -65,6 +72,36 @@ def test_reloading_a_batch_replaces_only_that_batch(spark, warehouse):
     assert values(history.read(), "chiffre_d_affaires") == [0, 3]
 
 
+def test_an_adopted_table_is_extended_without_being_touched(spark, folder, warehouse):
+    existing = folder / "existing"
+    rows = [statement(at=at, revenue=n) for n, at in enumerate((None, NOVEMBER, DECEMBER))]
+    statements(spark, *rows).write.parquet(existing.uri)
+    files = sorted(existing.glob("*"))
+    history = warehouse.history("ratios_inpi")
+    history.adopt(existing)
+    as_adopted = history.version()
+    history.load(
+        delivered(statements(spark, statement(revenue=7))).withColumn("new", F.lit("x")), DECEMBER
+    )
+    history.load(delivered(statements(spark, statement(revenue=8))), MARCH)
+    history.adopt(existing)
+
+    assert history.snapshots() == [NOVEMBER, DECEMBER, MARCH]
+    assert values(history.read(), "chiffre_d_affaires", "new") == [
+        (0, None),
+        (1, None),
+        (7, "x"),
+        (8, None),
+    ]
+    assert [
+        values(history.read(at), "chiffre_d_affaires") for at in history.snapshots()
+    ] == [[1], [7], [8]]
+    assert values(history.read(version=as_adopted), "chiffre_d_affaires") == [0, 1, 2]
+    assert sorted(existing.glob("*")) == files
+    with pytest.raises(FileExistsError):
+        history.adopt(folder / "another")
+
+
 def test_reading_a_snapshot_opens_only_its_files(spark, warehouse):
     history = warehouse.history("ratios_inpi")
     history.load_stamped(statements(spark, statement(at=NOVEMBER), statement(at=DECEMBER)))
@@ -101,7 +138,9 @@ def test_storing_twice_equals_storing_once(spark, awkward_dir, folder, job):
 def test_the_export_has_all_columns_unless_told_otherwise(spark, awkward_dir, warehouse):
     export_mart(spark, awkward_dir, warehouse.root.uri)
     assert len(warehouse.table(MART_TABLE).schema()) == 61
-    export_mart(spark, awkward_dir, warehouse.root.uri, allowed=["signal_risque", "SIREN", "unknown"])
+    export_mart(
+        spark, awkward_dir, warehouse.root.uri, allowed=["signal_risque", "SIREN", "unknown"]
+    )
     assert warehouse.table(MART_TABLE).schema().names == ["signal_risque", "siren"]
 
 
@@ -110,7 +149,9 @@ def test_retention_keeps_all_or_is_idempotent(spark, awkward_dir, warehouse):
     everything = apply_retention(warehouse, "ratios_inpi", raw, keep_all=True).read()
     assert_same_table(everything.toArrow(), raw.toArrow())
     once = apply_retention(warehouse, "ratios_inpi", raw).read()
-    assert_same_table(apply_retention(warehouse, "ratios_inpi", once).read().toArrow(), once.toArrow())
+    assert_same_table(
+        apply_retention(warehouse, "ratios_inpi", once).read().toArrow(), once.toArrow()
+    )
 
 
 def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, folder):
@@ -128,14 +169,18 @@ def test_a_stopped_merge_leaves_the_table_readable(spark, warehouse):
     table = warehouse.table("statements")
     table.replace(clean_statements(statements(spark, statement(revenue=1))))
     with pytest.raises(Exception, match="executor lost"):
-        merge_statements(table, failing(delivered(statements(spark, statement(revenue=2))), "ebe"), MARCH)
+        merge_statements(
+            table, failing(delivered(statements(spark, statement(revenue=2))), "ebe"), MARCH
+        )
     assert values(table.read(), "chiffre_d_affaires") == [1]
 
 
 def test_a_repeated_synchronisation_logs_each_change_once(spark, warehouse, monkeypatch):
     current = CurrentRegister(warehouse)
     current.start_from(register(spark, company("old"), company("same"), company("moved")))
-    delivery = delivered(register(spark, company("new"), company("same"), company("moved", activity=None)))
+    delivery = delivered(
+        register(spark, company("new"), company("same"), company("moved", activity=None))
+    )
 
     def crash(*_arguments):
         raise OSError("stopped after the log was written")
