@@ -117,7 +117,7 @@ def repair_sirens(statements: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def measure_coverage(statements: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per sector and headcount: active companies, filers, and filers of the mart's last two years."""
+    """Per sector and headcount: active companies, filers, and filers of the last two years."""
     reported = statements.where(closes_in() & has_nonnegative_revenue())
     last_filings = reported.groupBy(SIREN).agg(F.year(F.max(CLOSING)).alias("last_year"))
     cells = (

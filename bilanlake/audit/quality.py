@@ -54,7 +54,7 @@ def count_missing(history: DataFrame, required: Sequence[str]) -> DataFrame:
 
 
 def discarded_statements(raw: DataFrame, snapshot: datetime | None) -> DataFrame:
-    """The whole rows that cleaning drops as ``incomplete``, with their gaps, or as ``duplicate``."""
+    """The rows that cleaning drops as ``incomplete``, with their gaps, or as ``duplicate``."""
     rows = at_snapshot(raw, snapshot)
     incomplete = rows.where(~all_present(REQUIRED_IN_STATEMENTS)).withColumns(
         {"reason": F.lit("incomplete"), "missing_columns": missing_names(REQUIRED_IN_STATEMENTS)}

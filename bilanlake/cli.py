@@ -17,7 +17,7 @@ from bilanlake.ingest.catalog import group_by_batch, loadable_files
 from bilanlake.ingest.landing import UnknownSource, land_sources, landing_report
 from bilanlake.ingest.loading import adopt_histories, load_batch, load_report
 from bilanlake.ingest.refresh import refresh
-from bilanlake.jobs import find_jobs
+from bilanlake.jobs import Catalogue, describe, find_jobs, find_reports
 from bilanlake.maintenance.exports import store_clean, store_mart
 from bilanlake.maintenance.retention import apply_retention
 from bilanlake.plans.publishing import COMPANIES_VIEW, MART_VIEW, STATEMENTS_VIEW, attach, publish
@@ -145,18 +145,33 @@ class Commands:
             table = apply_retention(self._warehouse, source, history, keep_all=keep_all)
             print(f"{source}: {table.current_folder().uri}")
 
+    def reports(self) -> None:
+        """List the reports on the published mart."""
+        print(describe(find_reports()))
+
+    def report(self) -> None:
+        """Run a report on the published mart."""
+        report = self._named(find_reports())
+        attach(self._warehouse)
+        self._deliver(report(self._spark.table(MART_VIEW)))
+
     def jobs(self) -> None:
         """List the jobs that run on a data folder."""
-        for name, job in find_jobs().items():
-            purpose = inspect.getdoc(job).split("\n\n")[0].replace("\n", " ")
-            print(f"{name}: {purpose}")
+        print(describe(find_jobs()))
 
     def run(self) -> None:
         """Run a job on a data folder."""
-        jobs = find_jobs()
-        if self.options.job not in jobs:
-            raise CommandFailed(f"No job is named {self.options.job!r}; `jobs` lists them")
-        self._deliver(jobs[self.options.job](self._spark, self.options.data_dir))
+        job, options = self._named(find_jobs()), self.options
+        extras = {"work_dir": options.work_dir, "batch": options.at, "requested": options.snapshot}
+        given = {name: value for name, value in extras.items() if value is not None}
+        if unused := given.keys() - inspect.signature(job).parameters.keys():
+            raise CommandFailed(f"{options.name} takes no {' or '.join(sorted(unused))}")
+        self._deliver(job(self._spark, options.data_dir, **given))
+
+    def _named(self, catalogue: Catalogue) -> Callable[..., DataFrame]:
+        if self.options.name not in catalogue:
+            raise CommandFailed(f"{self.options.name!r} is none of: {', '.join(catalogue)}")
+        return catalogue[self.options.name]
 
     def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
@@ -187,7 +202,7 @@ class Commands:
 
 
 ARGUMENTS = {
-    "job": {"help": "a name that `jobs` lists"},
+    "name": {"help": "a name from the list of reports or of jobs"},
     "data_dir": {"help": "a folder of <table>.parquet files or folders"},
     "query": {"help": "Spark SQL"},
     "--at": {"type": datetime.fromisoformat, "help": "the batch's ISO 8601 instant; default now"},
@@ -200,6 +215,7 @@ ARGUMENTS = {
     "--month": {"help": "only the folder of this month, yyyy-MM"},
     "--strict": {"action": "store_true", "help": "fail rather than fall back to the latest"},
     "--all-history": {"action": "store_true", "help": "show every record's newest valid version"},
+    "--work-dir": {"help": "where the job keeps its tables; default a new shared folder"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print otherwise"},
 }
@@ -219,8 +235,10 @@ COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.sql: ("query", *_RESULT),
     Commands.export: (),
     Commands.retain: (),
+    Commands.reports: (),
+    Commands.report: ("name", *_RESULT),
     Commands.jobs: (),
-    Commands.run: ("job", "data_dir", *_RESULT),
+    Commands.run: ("name", "data_dir", "--work-dir", "--at", "--snapshot", *_RESULT),
 }
 
 

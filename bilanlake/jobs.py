@@ -1,30 +1,47 @@
-"""Finding the jobs that run on a data folder: public functions of ``(spark, data_dir)``."""
+"""Finding what can be run by name: jobs on a data folder, and reports on a mart."""
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-JOB_PACKAGES = ("ingest", "plans", "maintenance", "audit", "analytics", "models", "streaming")
+Catalogue = dict[str, Callable[..., DataFrame]]
 
+REPORT_PACKAGES = ("analytics", "models")
+JOB_PACKAGES = ("ingest", "plans", "maintenance", "audit", *REPORT_PACKAGES, "streaming")
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name, in the order of the packages."""
-    packages = [import_module(f"bilanlake.{name}") for name in JOB_PACKAGES]
+
+def find_jobs() -> Catalogue:
+    """The public functions from ``(spark, data_dir)`` to a DataFrame."""
+    return _find(JOB_PACKAGES, ["spark", "data_dir"])
+
+
+def find_reports() -> Catalogue:
+    """The public functions from a ``mart`` to a DataFrame."""
+    return _find(REPORT_PACKAGES, ["mart"])
+
+
+def describe(catalogue: Catalogue) -> str:
+    """One line per function, with the first paragraph of its docstring."""
+    purposes = (inspect.getdoc(function).split("\n\n")[0] for function in catalogue.values())
+    return "\n".join(f"{name}: {' '.join(text.split())}" for name, text in zip(catalogue, purposes))
+
+
+def _find(package_names: Sequence[str], parameters: list[str]) -> Catalogue:
+    packages = [import_module(f"{__package__}.{name}") for name in package_names]
     return {
         name: function
         for package in packages
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-        for name, function in inspect.getmembers(import_module(module.name), _is_job)
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name
+        and not name.startswith("_")
+        and _fits(inspect.signature(function), parameters)
     }
 
 
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
+def _fits(signature: inspect.Signature, parameters: list[str]) -> bool:
     required = [one.name for one in signature.parameters.values() if one.default is one.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+    return required == parameters and signature.return_annotation is DataFrame

@@ -67,6 +67,7 @@ def _root_cell() -> Column:
 
 
 def _child_number(offset: Column | float = 0.0) -> Column:
+    """Which part of its cell a point falls in when moved along the axis; null if that is whole."""
     coordinate = F.get("position", F.col("axis")) + offset
     return F.array_size(F.filter("cuts", lambda cut: cut < coordinate))
 
@@ -154,9 +155,8 @@ def _visits(points: DataFrame, levels: list[_Level]) -> DataFrame:
     for level in levels:
         children = F.explode_outer(F.sequence(_child_number(-reach), _child_number(reach)))
         branched = level.join(visits).withColumn("child", children)
-        visits = branched.withColumn("cell", F.concat_ws("/", "cell", "child")).select(
-            visits.columns
-        )
+        descended = branched.withColumn("cell", F.concat_ws("/", "cell", "child"))
+        visits = descended.select(visits.columns)
     return visits.where("cell != home").drop("home")
 
 

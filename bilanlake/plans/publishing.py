@@ -27,6 +27,9 @@ STATEMENTS_VIEW = "v_ratios_cleaned"
 COMPANIES_VIEW = "v_stock_cleaned"
 MART_VIEW = "v_company_mart"
 
+# What a data folder is published at when the caller names no snapshot: the last load of 2025.
+YEAR_END_SNAPSHOT = "2025-12-03T14:30:15"
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -105,7 +108,7 @@ def _last_record_number(warehouse: Warehouse) -> int:
 
 
 def publish_views(
-    spark: SparkSession, data_dir: str, requested: str | None = "2025-12-03T14:30:15"
+    spark: SparkSession, data_dir: str, requested: str | None = YEAR_END_SNAPSHOT
 ) -> DataFrame:
     """Publish a data folder as it stood at a snapshot, and read the mart back through its view."""
     raw = read_statements(spark, data_dir)

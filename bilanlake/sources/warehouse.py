@@ -80,9 +80,8 @@ class History:
         reader = spark.read.schema(StructType.fromJson(adopted["schema"]))
         earlier = conform(reader.parquet(Location(spark, adopted["uri"]).pattern), loaded.schema)
         instants = [parse_batch_id(name) for name in replaced if name != _UNSTAMPED]
-        hidden = F.when(F.isnull(SNAPSHOT), _UNSTAMPED in replaced).otherwise(
-            F.col(SNAPSHOT).isin(instants)
-        )
+        reloaded = F.col(SNAPSHOT).isin(instants)
+        hidden = F.when(F.isnull(SNAPSHOT), _UNSTAMPED in replaced).otherwise(reloaded)
         return at_snapshot(earlier, snapshot).where(~hidden).unionByName(loaded)
 
     def load(self, delivery: DataFrame, batch: datetime) -> None:
@@ -118,9 +117,8 @@ class Warehouse:
 
     def history(self, source: str) -> History:
         """The table ``<source>_raw``."""
-        return History(
-            PartitionedTable(self.location(history_name(source)), BATCH_PARTITION), source
-        )
+        table = PartitionedTable(self.location(history_name(source)), BATCH_PARTITION)
+        return History(table, source)
 
     def table(self, name: str) -> Table:
         """A table that is replaced whole."""

@@ -19,15 +19,13 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_files(
-    folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
+    folder: Location, names: str, schema: StructType | str, file_format: str, **options: int
 ) -> DataFrame:
     """New files that match a glob below a folder, with declared columns, however old they are."""
     if escape_wildcards(folder.qualified()) != folder.qualified():
         # Spark's file stream would silently read each such file once per file of its increment.
         raise ValueError(f"Cannot stream from {folder.uri}, which contains a wildcard character")
-    reader = folder.spark.readStream.options(
-        maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_INCREMENT_BYTES
-    )
+    reader = folder.spark.readStream.options(maxFileAge=_MAX_FILE_AGE, **options)
     return reader.load((folder / names).uri, file_format, schema)
 
 
@@ -35,7 +33,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str
 ) -> DataFrame:
     """A table of a data folder as a stream. The braces let it be a file as well as a folder."""
-    return stream_files(Location(spark, data_dir), f"{{{name}.parquet}}", schema)
+    folder, names = Location(spark, data_dir), f"{{{name}.parquet}}"
+    return stream_files(folder, names, schema, "parquet", maxBytesPerTrigger=MAX_INCREMENT_BYTES)
 
 
 def stream_history(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -31,7 +31,8 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start feeding a source's history from the landing zone, stamping rows from file names.
 
-    Files with malformed names are never opened.
+    Files with malformed names are never opened. Increments are not limited in size, so that a
+    snapshot, which lands at once, is also loaded at once.
     """
     if not re.fullmatch(r"[\w.-]+", source):
         raise ValueError(f"Cannot stream {source!r}: its name is not safe in a glob or a URL")

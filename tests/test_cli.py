@@ -46,6 +46,8 @@ def test_step_by_step_and_then_in_one_go(spark, command):
     assert command("snapshots").count("ratios_inpi") == 2
     assert "mart_rows" in command("overview")
     assert "2026-02-02" in command("sql", "SELECT extraction_date FROM v_company_mart")
+    assert "summarise_results: Revenue" in command("reports")
+    assert "Commerce, transport & tourisme" in command("report", "summarise_results")
 
     exported = command("export").removeprefix("mart: ").strip()
     assert values(spark.read.parquet(exported)) == [("000000001", "OK")]
@@ -75,6 +77,10 @@ def test_jobs_run_on_a_data_folder(spark, command, awkward_dir, tmp_path):
     assert "deduplicated" in command("run", "mart_funnel", awkward_dir)
     command("run", "mart_funnel", awkward_dir, "--output", str(tmp_path / "funnel"))
     assert spark.read.parquet(str(tmp_path / "funnel")).count() == 7
+    assert "2030-01-02" in command(
+        "run", "stamp_lineage", awkward_dir, "--at", "2030-01-02", "--rows", "9999"
+    )
+    command("run", "mart_funnel", awkward_dir, "--at", "2030-01-02", exit_code=1)
     command("adopt", awkward_dir)
     assert "published: 2026-03-08" in command("publish")
 

@@ -1,4 +1,4 @@
-"""The limits of the financial rules and the register's codes, against answers worked out by hand."""
+"""The financial rules' limits and the register's codes, against answers worked out by hand."""
 
 import math
 
