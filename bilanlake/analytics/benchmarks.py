@@ -16,7 +16,8 @@ from bilanlake.functions.numeric import clamp, finite, is_finite
 from bilanlake.operators.clipping import clip_outliers
 from bilanlake.operators.columns import named
 from bilanlake.operators.ranking import rank_values, with_ranks
-from bilanlake.plans.mart import full_mart
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     DEBT,
     EQUITY,
@@ -110,19 +111,19 @@ def typical_margins(mart: DataFrame) -> DataFrame:
 
 def sector_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles per sector and year of the latest mart, to hold single companies against."""
-    return compute_quartiles(full_mart(spark, data_dir))
+    return compute_quartiles(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement of the latest mart, placed among its peers by revenue, margin and debt."""
-    return place_among_peers(full_mart(spark, data_dir))
+    return place_among_peers(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def ratio_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ratios move together within each sector of the latest mart."""
-    return correlate_ratios(full_mart(spark, data_dir))
+    return correlate_ratios(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def clipped_sector_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's typical operating margin per year, free of outliers such as wrong units."""
-    return typical_margins(full_mart(spark, data_dir))
+    return typical_margins(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -9,7 +9,8 @@ from bilanlake.analytics.grains import with_year
 from bilanlake.functions.indicators import CRITICAL
 from bilanlake.functions.numeric import finite, float_sum, percent
 from bilanlake.operators.columns import named
-from bilanlake.plans.mart import full_mart
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     CASH_CYCLE_DAYS,
     HEADCOUNT,
@@ -82,4 +83,4 @@ def chart_figures(mart: DataFrame, charts: Mapping[str, tuple[str, ...]] = CHART
 
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's charts of profitability, solvency, liquidity, working capital and risk."""
-    return chart_figures(full_mart(spark, data_dir))
+    return chart_figures(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -14,7 +14,8 @@ from bilanlake.functions.indicators import CRITICAL
 from bilanlake.functions.numeric import sum_if
 from bilanlake.operators.columns import named
 from bilanlake.operators.reports import over_summary
-from bilanlake.plans.mart import INDICATOR_COLUMNS, full_mart
+from bilanlake.plans.mart import INDICATOR_COLUMNS, ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     HEADCOUNT,
     LEGAL_FORM,
@@ -160,29 +161,29 @@ def follow_cohorts(mart: DataFrame) -> DataFrame:
 
 def critical_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's watch list: critical companies, with their sector and revenue trend."""
-    return currently_critical(full_mart(spark, data_dir))
+    return currently_critical(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's risk figures, precomputed for every setting of the dashboard's filters."""
-    return cube_risk(full_mart(spark, data_dir))
+    return cube_risk(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the latest mart's statements spread over every band and zone, year by year."""
-    return distribute_bands(full_mart(spark, data_dir))
+    return distribute_bands(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each alert fires in the latest mart, and how much revenue it touches."""
-    return rate_alerts(full_mart(spark, data_dir))
+    return rate_alerts(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly transition matrices between the latest mart's risk classes."""
-    return count_migrations(full_mart(spark, data_dir))
+    return count_migrations(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether companies that start risky stop filing sooner, in the latest mart."""
-    return follow_cohorts(full_mart(spark, data_dir))
+    return follow_cohorts(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -8,7 +8,7 @@ from bilanlake.functions.numeric import clamp, float_sum, is_finite, percent, su
 from bilanlake.operators.columns import named
 from bilanlake.operators.ranking import rank_values
 from bilanlake.operators.reports import over_summary
-from bilanlake.plans.mart import amounts_mart_at, full_mart
+from bilanlake.plans.mart import amounts_mart_at, ratios_mart_at
 from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     CASH_CYCLE_DAYS,
@@ -156,12 +156,12 @@ def sector_year_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cash_cycle_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long cash is tied up in each sector and year of the latest mart."""
-    return summarise_cash_cycle(full_mart(spark, data_dir))
+    return summarise_cash_cycle(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def top_companies_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest companies of each sector and year of the latest mart."""
-    return rank_largest(full_mart(spark, data_dir))
+    return rank_largest(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def sector_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

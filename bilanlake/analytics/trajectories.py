@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from bilanlake.analytics.grains import company_timeline, last_of_year, with_year
 from bilanlake.functions.numeric import float_sum, percent
 from bilanlake.operators.columns import named
-from bilanlake.plans.mart import full_mart
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     CLOSING,
     NET_INCOME,
@@ -109,14 +110,14 @@ def smooth_results(mart: DataFrame, years: int = 3) -> DataFrame:
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary record for each company of the latest mart."""
-    return profile_companies(full_mart(spark, data_dir))
+    return profile_companies(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def loss_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's companies that lost money several years running."""
-    return find_loss_streaks(full_mart(spark, data_dir))
+    return find_loss_streaks(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def rolling_company_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's revenue, net margin and risk score, smoothed over three years."""
-    return smooth_results(full_mart(spark, data_dir))
+    return smooth_results(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -102,10 +102,11 @@ def refresh(
     def load() -> None:
         batch_id = None if skip_landing else format_batch_id(batch)
         report.load = load_batch(zone, warehouse, batch_id=batch_id, only=only)
-        expected = {outcome.source for outcome in (*report.landings, *report.load.sources)}
-        missing = expected - {
-            loaded.source for loaded in report.load.sources if loaded.error is None
+        wanted = {
+            source.name for source in sources if source.is_active and only in (None, source.name)
         }
+        expected = wanted | {tried.source for tried in report.load.sources}
+        missing = expected - {tried.source for tried in report.load.sources if tried.error is None}
         if missing or not expected:
             raise RefreshFailed(f"Could not load {', '.join(sorted(missing)) or 'any batch'}")
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.analytics.grains import last_of_year, with_next_year
-from bilanlake.plans.mart import full_mart
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import SCORE, SECTOR
 
 START_SCORES = (0, 20, 40, 60)
@@ -20,27 +21,9 @@ def project_critical_risk(mart: DataFrame, years: int = 10) -> DataFrame:
     single destination that is never left. A score from which no move was seen stays as it is.
     """
     steps = with_next_year(last_of_year(mart), SCORE, "next_score")
-    destinations = [*(f"= {score}" for score in START_SCORES), f">= {CRITICAL_SCORE}"]
-    matrix = [
-        F.array(
-            *(F.expr(f"count_if({SCORE} = {start} AND next_score {to})") for to in destinations)
-        )
-        for start in START_SCORES
-    ]
-    sectors = steps.groupBy(SECTOR).agg(F.array(*matrix).alias("moves"))
-
-    def one_year_more(chances: Column, _year: Column) -> Column:
-        from_destination = F.array_append(chances, 1.0)
-        return F.transform(
-            "moves",
-            lambda moves: _total(F.zip_with(moves, from_destination, mul)) / F.greatest(
-                _total(moves), F.lit(1)
-            ),
-        )
-
-    chances = F.aggregate(
-        F.sequence(F.lit(1), "horizon"), F.lit([0.0] * len(START_SCORES)), one_year_more
-    )
+    sectors = steps.groupBy(SECTOR).agg(F.array(*map(_moves_from, START_SCORES)).alias("moves"))
+    at_once = F.lit([0.0] * len(START_SCORES))
+    chances = F.aggregate(F.sequence(F.lit(1), "horizon"), at_once, _one_year_more)
     by_start = F.map_from_arrays(F.lit(list(START_SCORES)).cast("array<bigint>"), chances)
     return (
         sectors.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(years))))
@@ -49,10 +32,27 @@ def project_critical_risk(mart: DataFrame, years: int = 10) -> DataFrame:
     )
 
 
+def _moves_from(start: int) -> Column:
+    """One row of the matrix: a score's moves to each starting score, then to a critical one."""
+    destinations = [*(f"= {score}" for score in START_SCORES), f">= {CRITICAL_SCORE}"]
+    counts = [f"count_if({SCORE} = {start} AND next_score {to})" for to in destinations]
+    return F.array(*map(F.expr, counts))
+
+
+def _one_year_more(chances: Column, _year: Column) -> Column:
+    """Each score's chance is the mean of the shorter horizon's chances at the ends of its moves."""
+    at_destination = F.array_append(chances, 1.0)
+
+    def mean_chance(moves: Column) -> Column:
+        return _total(F.zip_with(moves, at_destination, mul)) / F.greatest(_total(moves), F.lit(1))
+
+    return F.transform("moves", mean_chance)
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), add)
 
 
 def critical_risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of turning critical within one to ten years, per sector of the latest mart."""
-    return project_critical_risk(full_mart(spark, data_dir))
+    return project_critical_risk(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -8,7 +8,8 @@ from bilanlake.analytics.grains import last_of_company
 from bilanlake.operators.clustering import segment_points
 from bilanlake.operators.neighbours import nearest_neighbours
 from bilanlake.operators.ranking import with_ranks
-from bilanlake.plans.mart import full_mart
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import SECTOR, SIREN
 
 
@@ -45,9 +46,9 @@ def segment_companies(mart: DataFrame, segments: int = 6) -> DataFrame:
 
 def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest financial peers of every company in the latest mart."""
-    return find_peers(full_mart(spark, data_dir))
+    return find_peers(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def cluster_financial_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest mart's companies in six segments of similar margins, debt and liquidity."""
-    return segment_companies(full_mart(spark, data_dir))
+    return segment_companies(ratios_mart_at(*latest_inputs(spark, data_dir)))

@@ -21,8 +21,8 @@ from bilanlake.operators.regression import Trainer
 from bilanlake.operators.reports import stack
 from bilanlake.plans.cleaning import clean_ratios
 from bilanlake.plans.enrichment import ALERT_COUNT, with_risk
-from bilanlake.plans.mart import full_mart
-from bilanlake.plans.snapshots import latest_snapshot
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs, latest_snapshot
 from bilanlake.schemas import (
     AMOUNTS,
     CLOSING,
@@ -77,9 +77,8 @@ def estimate_high_risk(statements: DataFrame) -> DataFrame:
     label = F.lead(RISK_CLASS).over(company_timeline()) == HIGH_RISK
     examples = with_health_features(with_risk(statements)).withColumn("next_high_risk", label)
     examples = materialize(examples.select(*shown, *HEALTH_FEATURES), "examples")
-    probability = _trainer(
-        examples.where("next_high_risk IS NOT NULL"), HEALTH_FEATURES
-    ).probability("next_high_risk", HEALTH_FEATURES)
+    trainer = _trainer(examples.where("next_high_risk IS NOT NULL"), HEALTH_FEATURES)
+    probability = trainer.probability("next_high_risk", HEALTH_FEATURES)
     return examples.select(*shown, probability.alias("probability"))
 
 
@@ -93,9 +92,8 @@ def estimate_cessation(mart: DataFrame) -> DataFrame:
         f"in_sector_{number}": (F.col(SECTOR) == sector).cast("int")
         for number, sector in enumerate(SECTOR_DIVISIONS)
     }
-    companies = last_of_company(with_health_features(mart)).withColumn(
-        "ceased", F.col(STATE) == CEASED
-    )
+    label = F.col(STATE) == CEASED
+    companies = last_of_company(with_health_features(mart)).withColumn("ceased", label)
     examples = materialize(companies.select(*shown, *HEALTH_FEATURES, *named(sectors)), "examples")
     features = [*HEALTH_FEATURES, *sectors]
     probability = _trainer(examples, features).probability("ceased", features)
@@ -125,9 +123,8 @@ def estimate_next_revenue(statements: DataFrame) -> DataFrame:
     features = [*HEALTH_FEATURES, *momentum]
     examples = materialize(examples.select(*shown, *features), "examples")
     outcomes = examples.withColumn("growth", F.log("next_revenue") - size)
-    growth = _trainer(outcomes.where("growth IS NOT NULL"), [*features, "growth"]).typical_value(
-        "growth", features
-    )
+    trainer = _trainer(outcomes.where("growth IS NOT NULL"), [*features, "growth"])
+    growth = trainer.typical_value("growth", features)
     return examples.select(*shown, (F.col(REVENUE) * F.exp(growth)).alias("forecast"))
 
 
@@ -165,7 +162,7 @@ def predict_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_cessation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each company of the latest mart resembles those that have ceased trading."""
-    return estimate_cessation(full_mart(spark, data_dir))
+    return estimate_cessation(ratios_mart_at(*latest_inputs(spark, data_dir)))
 
 
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from bilanlake.analytics.benchmarks import MAIN_RATIOS
 from bilanlake.analytics.grains import company_timeline
 from bilanlake.functions.numeric import finite, percent
 from bilanlake.operators.columns import named
-from bilanlake.plans.mart import full_mart
+from bilanlake.operators.histograms import rough_quantiles
+from bilanlake.plans.mart import ratios_mart_at
+from bilanlake.plans.snapshots import latest_inputs
 from bilanlake.schemas import (
     DEBT,
     OPERATING_MARGIN,
@@ -26,7 +28,6 @@ from bilanlake.schemas import (
 )
 from bilanlake.sources.scratch import materialize
 
-QUANTILE_ACCURACY = 1000
 REVIEW_DEVIATION = 8.0
 
 # The deviation of NaN and of infinities, and the most that any value gets.
@@ -42,22 +43,13 @@ UNBOUNDED_RATIOS = (DEBT, "couverture_des_interets", REPAYMENT_YEARS)
 def score_unusual(mart: DataFrame, review_from: float = REVIEW_DEVIATION) -> DataFrame:
     """Per statement: its greatest deviation of each kind, the greatest of all with the measure
     behind it, and whether that calls for a review."""
-    kinds = {
-        "sector": _levels(),
-        "history": _changes(),
-        "consistency": _mismatches(),
-    }
+    kinds = {"sector": _levels(), "history": _changes(), "consistency": _mismatches()}
     measures = {name: measure for kind in kinds.values() for name, measure in kind.items()}
     measured = materialize(mart.select(*STATEMENT_KEY, SECTOR, *named(measures)), "measures")
 
-    quantiles = F.lit([0.025, 0.5, 0.975])
-    ranges = F.array(
-        *(F.percentile_approx(name, quantiles, QUANTILE_ACCURACY) for name in measures)
-    )
-    numbers = measured.withColumns({name: finite(name) for name in measures})
-    # There is one row of ranges per sector, and the list of sectors is fixed.
-    usual = F.broadcast(numbers.groupBy(SECTOR).agg(ranges.alias("usual")))
-    deviations = F.zip_with(F.array(*measures), "usual", _deviation)
+    # There is one row of quantiles per sector, and the list of sectors is fixed.
+    usual = F.broadcast(rough_quantiles(measured, list(measures), [0.025, 0.5, 0.975], [SECTOR]))
+    deviations = F.zip_with(F.array(*measures), "quantiles", _deviation)
 
     names, worst = list(measures), F.array_max("deviations")
     by_kind = {
@@ -111,4 +103,4 @@ def _deviation(measure: Column, usual: Column) -> Column:
 
 def detect_unusual_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each statement of the latest mart is for its sector and its company's past."""
-    return score_unusual(full_mart(spark, data_dir))
+    return score_unusual(ratios_mart_at(*latest_inputs(spark, data_dir)))

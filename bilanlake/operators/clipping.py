@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bilanlake.operators.columns import named
+from bilanlake.operators.histograms import log_bin
 from bilanlake.operators.joins import join_lookup
 from bilanlake.operators.reports import stack
 from bilanlake.session import ship_with_tasks
@@ -21,8 +22,8 @@ from bilanlake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# A bin spans 0.1% of its values' size, so the range of a double bounds a group's number of bins.
-BINS_PER_LOG_UNIT = 1000
+# Narrow enough that percentages with one decimal each get a bin of their own.
+BIN_WIDTH = 0.001
 
 # A value this close to a limit stays, so that floating-point noise cannot decide its fate.
 TOLERANCE = 1e-9
@@ -61,8 +62,7 @@ def clip_outliers(
 
 
 def _bins(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    bin_key = named(sign=F.signum("value"), size=F.floor(F.log(F.abs("value")) * BINS_PER_LOG_UNIT))
-    return values.groupBy(*groups, "passes", "value_count", *bin_key).agg(
+    return values.groupBy(*groups, "passes", "value_count", *log_bin("value", BIN_WIDTH)).agg(
         *named(
             weight=F.count("*"),
             centre=F.avg("value"),

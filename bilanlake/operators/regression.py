@@ -14,13 +14,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bilanlake.functions.numeric import clamp, finite, is_finite
-
-QUANTILE_ACCURACY = 1000
+from bilanlake.functions.numeric import clamp, is_finite
+from bilanlake.operators.histograms import rough_quantiles
 
 # A column's usual range reaches this many interquartile ranges from its median.
 USUAL_RANGE = 2.5
 _MIN_SPREAD = 1e-100
+_MIN_WEIGHT = 1e-6
 
 # The ridge penalty is this divided by the number of rows, so it fades as evidence grows.
 PRIOR_STRENGTH = {"binomial": 10.0, "gaussian": 0.5}
@@ -51,11 +51,9 @@ class Trainer:
 
     def __init__(self, training: DataFrame, columns: Sequence[str]):
         self._training = training
-        numbers = training.select(*(finite(name).cast("double").alias(name) for name in columns))
-        quartiles = F.lit([0.25, 0.5, 0.75])
-        sketches = [F.percentile_approx(name, quartiles, QUANTILE_ACCURACY) for name in columns]
         self._ranges = {}
-        for name, found in zip(columns, numbers.agg(*sketches).first()):
+        quartiles = rough_quantiles(training, columns, [0.25, 0.5, 0.75]).first().quantiles
+        for name, found in zip(columns, quartiles):
             low, median, high = found or (0.0, 0.0, 0.0)
             spread = high - low if _MIN_SPREAD < high - low < 1 / _MIN_SPREAD else 1.0
             self._ranges[name] = _UsualRange(name, median, USUAL_RANGE * spread)
@@ -84,7 +82,7 @@ class Trainer:
         examples = known.selectExpr(
             "*",
             f"{usual.confined} AS _label",
-            f"pow(greatest(abs({usual.offset}), 1D), -2) AS _weight",
+            f"greatest(pow(greatest(abs({usual.offset}), 1D), -2), {_MIN_WEIGHT}) AS _weight",
         )
         offset = clamp(self._fit(examples, count, features, "gaussian"), -1.0, 1.0)
         return offset * usual.half_width + usual.median

@@ -32,6 +32,7 @@ from bilanlake.schemas import (
     NET_INCOME_GROWTH,
     PREVIOUS_NET_INCOME,
     PREVIOUS_REVENUE,
+    RATIOS,
     REVENUE,
     REVENUE_GROWTH,
     RISK_CLASS,
@@ -154,6 +155,14 @@ def mart_at(
     )
 
 
+def ratios_mart_at(
+    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+) -> DataFrame:
+    """The rows of ``mart_at`` without the statements' text columns, which no report reads."""
+    statements = clean_statements(statements_raw, snapshot, through=RATIOS[-1])
+    return build_mart(statements, clean_register(register_raw, snapshot))
+
+
 def amounts_mart_at(
     statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
 ) -> DataFrame:

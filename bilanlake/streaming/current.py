@@ -19,7 +19,7 @@ from bilanlake.plans.mart import HEADLINE_COLUMNS, build_mart
 from bilanlake.schemas import REGISTER_SOURCE, SIREN, STATEMENT_KEY, STATEMENTS_SOURCE
 from bilanlake.session import concurrently
 from bilanlake.sources.location import Location
-from bilanlake.sources.scratch import cached, work_folder
+from bilanlake.sources.scratch import work_folder
 from bilanlake.sources.tables import PartitionedTable
 from bilanlake.sources.warehouse import Warehouse
 from bilanlake.streaming.increments import start, stream_history
@@ -46,6 +46,9 @@ class _LiveTable:
         return F.pmod(F.xxhash64(siren), F.lit(self._buckets))
 
     def _touched(self, increment: DataFrame, siren: Column | str = SIREN) -> list[str]:
+        """The buckets to rewrite: all at first, later those of the increment's companies."""
+        if not self.table.exists():
+            return [str(bucket) for bucket in range(self._buckets)]
         return [str(row[0]) for row in increment.select(self._bucket(siren)).distinct().collect()]
 
     def _keep_winners(
@@ -71,8 +74,7 @@ class LiveStatements(_LiveTable):
 
     def merge(self, complete: DataFrame) -> None:
         """Merge one increment of complete rows."""
-        with cached(complete):
-            self._keep_winners(self.table, complete, STATEMENT_KEY, self._touched(complete))
+        self._keep_winners(self.table, complete, STATEMENT_KEY, self._touched(complete))
 
 
 class LiveMart(_LiveTable):
@@ -100,6 +102,7 @@ class LiveMart(_LiveTable):
 
     def _merge(self, arrivals: DataFrame) -> None:
         keys = {"statement": STATEMENT_KEY, "company": [SIREN]}
+        touched = self._touched(arrivals, F.coalesce(*(f"{kind}.{SIREN}" for kind in keys)))
 
         def updated(kind: str) -> DataFrame:
             winners = _bucketed(self.table.location / f"_{kind}")
@@ -107,9 +110,7 @@ class LiveMart(_LiveTable):
             self._keep_winners(winners, rows, keys[kind], touched)
             return winners.read(touched)
 
-        with cached(arrivals):
-            touched = self._touched(arrivals, F.coalesce(*(f"{kind}.{SIREN}" for kind in keys)))
-            statements, companies = concurrently(self.table.location.spark, updated, keys)
+        statements, companies = concurrently(self.table.location.spark, updated, keys)
         mart = build_mart(statements, label_companies(companies))
         self.table.replace_partitions(mart, self._bucket(), also=touched, regroup=True)
 

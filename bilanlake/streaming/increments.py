@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 from bilanlake.schemas import history_name, history_schema
 from bilanlake.sources.location import Location, escape_wildcards
 
-# A backlog is worked off in increments of about this size, so a restart repeats no more than one.
-MAX_INCREMENT_BYTES = 2**40
-
 # By default Spark ignores files more than a week older than the newest that it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -19,13 +16,16 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_files(
-    folder: Location, names: str, schema: StructType | str, file_format: str, **options: int
+    folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
-    """New files that match a glob below a folder, with declared columns, however old they are."""
+    """New files that match a glob below a folder, with declared columns, however old they are.
+
+    An increment takes all that has arrived, so a backlog is merged into a table in one go.
+    """
     if escape_wildcards(folder.qualified()) != folder.qualified():
         # Spark's file stream would silently read each such file once per file of its increment.
         raise ValueError(f"Cannot stream from {folder.uri}, which contains a wildcard character")
-    reader = folder.spark.readStream.options(maxFileAge=_MAX_FILE_AGE, **options)
+    reader = folder.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
     return reader.load((folder / names).uri, file_format, schema)
 
 
@@ -33,8 +33,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str
 ) -> DataFrame:
     """A table of a data folder as a stream. The braces let it be a file as well as a folder."""
-    folder, names = Location(spark, data_dir), f"{{{name}.parquet}}"
-    return stream_files(folder, names, schema, "parquet", maxBytesPerTrigger=MAX_INCREMENT_BYTES)
+    return stream_files(Location(spark, data_dir), f"{{{name}.parquet}}", schema)
 
 
 def stream_history(spark: SparkSession, data_dir: str, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ from bilanlake.operators import joins, ranking
 from bilanlake.operators.clipping import clip_outliers
 from bilanlake.operators.clustering import segment_points
 from bilanlake.operators.columns import conform, keep_columns
+from bilanlake.operators.histograms import rough_quantiles
 from bilanlake.operators.lineage import stamp_missing
 from bilanlake.operators.neighbours import nearest_neighbours
 from bilanlake.operators.regression import Trainer
@@ -140,6 +141,18 @@ def test_clipping_is_exact_even_when_limits_split_bins(spark):
         assert figures == pytest.approx(brute_force.clip(groups[group]), rel=1e-12)
 
 
+def test_rough_quantiles_are_close_and_ignore_partitioning(spark):
+    sample = np.random.default_rng(5).standard_cauchy(5001) + 3
+    rows = [("a", x, None) for x in (*sample.tolist(), math.nan, math.inf)] + [("b", None, 7)]
+    source = table(spark, "g string, x double, n int", rows)
+    results = [
+        values(rough_quantiles(source.repartition(pieces), ["x", "n"], [0.01, 0.5, 0.9], ["g"]))
+        for pieces in (1, 7)
+    ]
+    close = pytest.approx(np.quantile(sample, [0.01, 0.5, 0.9]), rel=0.01)
+    assert results[0] == results[1] == [("a", [close, None]), ("b", [None, [7.0] * 3])]
+
+
 @pytest.mark.parametrize("distinct", [1, 4, 6, 7])
 def test_every_segment_is_used_despite_a_dominant_position(spark, distinct):
     rows = [([0.1, 0.1],)] * 3000 + [([0.1 + step * 1e-7, 0.1],) for step in range(1, distinct)]

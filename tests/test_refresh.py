@@ -186,6 +186,9 @@ def test_a_failed_stage_stops_the_run_before_publishing(spark, zone, warehouse,
     )
     assert list(report.stages.values()) == ["failed", "not reached", "not reached"]
 
+    report = refresh(zone, warehouse, sources, skip_landing=True)
+    assert list(report.stages.values()) == ["skipped", "failed", "not reached"]
+
     write_file(zone, "2026-03/stock_entreprises__2026-03-08_02-30-00.parquet")
     report = refresh(zone, warehouse, skip_landing=True)
     assert list(report.stages.values()) == ["skipped", "failed", "not reached"]
