@@ -57,7 +57,8 @@ def clip_outliers(
         open_groups = limits.count()
         if not open_groups:
             return stack(settled)
-        limited = join_lookup(values, limits, groups, lookup_rows=open_groups, spread_by=["value"])
+        sizes = limits.selectExpr(*groups, "value_count AS count")
+        limited = join_lookup(values, limits, sizes, lookup_rows=open_groups, spread_by=["value"])
         pending = limited.where("value BETWEEN low AND high")
 
 

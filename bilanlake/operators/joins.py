@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bilanlake.sources.scratch import materialize
-
 MAX_BROADCAST_ROWS = 200_000
-SALTS = 1024
+PIECES = 20_000
 
 
 def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, time: str) -> DataFrame:
@@ -39,7 +37,7 @@ def join_as_of(facts: DataFrame, timeline: DataFrame, key: str, time: str) -> Da
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    on: Sequence[str],
+    key_counts: DataFrame,
     *,
     lookup_rows: int,
     spread_by: Sequence[str],
@@ -47,13 +45,22 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join to a narrow lookup table whose keys may be very frequent in ``rows``.
 
-    ``lookup_rows`` is the lookup's counted size. A small lookup is broadcast. A large one is
-    shuffled, with each key split by a hash of ``spread_by``; a lookup row is copied only for the
-    pieces that its key really has, so rare keys cost nothing extra.
+    ``key_counts`` has the columns to join on and each key's ``count`` of rows. ``lookup_rows`` is
+    the lookup's counted size. A small lookup is broadcast. A large one is shuffled, with each hot
+    key split by a hash of ``spread_by`` into pieces in proportion to its count.
     """
+    on = [name for name in key_counts.columns if name != "count"]
     if lookup_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
-    salted = materialize(rows.withColumn("_salt", salt), "salted")
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), on, how)
+
+    # A key is hot if it fills more than one piece, so there are fewer hot keys than pieces.
+    share = F.col("count") / key_counts.agg(F.sum("count")).scalar()
+    sized = key_counts.where("count > 1").select(*on, F.ceil(share * PIECES).alias("_pieces"))
+    hot, pieces = F.broadcast(sized.where("_pieces > 1")), F.expr("coalesce(_pieces, 1)")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, on, "left").withColumn("_salt", salt).drop("_pieces")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), pieces))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -29,14 +29,15 @@ _CUT_OFFSETS = (-0.8, 0.0, 0.8)
 
 @dataclass(frozen=True)
 class _Level:
-    """The cells that a level splits (``cell``, ``axis``, ``cuts``, ``diagonal``), and how many."""
+    """The cells that a level splits, each with its ``axis`` and ``cuts``, and how many they are."""
 
     splits: DataFrame
     size: int
 
     def join(self, points: DataFrame) -> DataFrame:
+        cuts, sizes = self.splits.drop("count"), self.splits.select("cell", "count")
         return join_lookup(
-            points, self.splits, ["cell"], lookup_rows=self.size, spread_by=["key"], how="left"
+            points, cuts, sizes, lookup_rows=self.size, spread_by=["key"], how="left"
         )
 
 
@@ -105,15 +106,16 @@ def _split_crowded(placed: DataFrame, dimensions: int, cell_size: int) -> DataFr
         )
         for axis in range(dimensions)
     ]
-    cells = placed.groupBy("cell").agg(F.count("*").alias("size"), F.array(*axes).alias("axes"))
+    cells = placed.groupBy("cell").agg(F.count("*").alias("count"), F.array(*axes).alias("axes"))
     widest = F.array_max("axes")
     cuts = [widest.mean + widest.spread * offset for offset in _CUT_OFFSETS]
     # A cut outside [low, high) would separate nothing; at low it surely shrinks the cell.
     useful_cuts = [
         F.when((cut >= widest.low) & (cut < widest.high), cut).otherwise(widest.low) for cut in cuts
     ]
-    return cells.where(F.col("size") > cell_size).select(
+    return cells.where(F.col("count") > cell_size).select(
         "cell",
+        "count",
         widest.axis.alias("axis"),
         F.array(*useful_cuts).alias("cuts"),
         F.expr(
@@ -189,7 +191,8 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, count: int) -> DataF
     site = ["group", "position"]
     twins = searched.groupBy(site).agg(F.collect_list("key").alias("twins"))
     crowded = materialize(twins.where(F.size("twins") > count), "twins")
-    copies = join_lookup(points, crowded, site, lookup_rows=crowded.count(), spread_by=["key"])
+    sizes = points.groupBy(site).count()
+    copies = join_lookup(points, crowded, sizes, lookup_rows=crowded.count(), spread_by=["key"])
     return copies.where("NOT array_contains(twins, key)").select(
         "key", "group", F.explode("twins").alias("neighbour"), F.lit(0.0).alias("distance")
     )

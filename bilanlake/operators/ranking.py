@@ -1,6 +1,6 @@
 """Exact ranks within groups of any size.
 
-A window sorts a whole group in one task, so it is used directly only on inputs counted to be small.
+A window sorts a whole group in one task, so it is used directly only on groups counted to be small.
 Otherwise rows are first reduced to one count per distinct value, which disposes of hot values. The
 value axis is then cut into slices of about equal population. Each slice is ranked on its own, and
 the totals of the slices before it, a small table, turn those local ranks into exact ones.
@@ -10,7 +10,7 @@ Values may be numbers other than NaN, or text. Group columns must not be null.
 
 import math
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +27,20 @@ PROBES_PER_SLICE = 20
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
+class _RankedCounts(NamedTuple):
+    """Stored counts per distinct value, their number, and the same rows with their ranks."""
+
+    counts: DataFrame
+    size: int
+    ranked: DataFrame
+
+
 def rank_values(counts: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
     """Rank rows that each hold one distinct non-null value of a group, and its ``count``.
 
     Adds ``below``, the summed counts of the group's smaller values, and the group's ``total``.
     """
-    counts = materialize(counts, "value-counts")
-    return _rank_counted(counts, counts.count(), value, groups)
+    return _rank_counts(counts, value, groups).ranked
 
 
 def with_ranks(
@@ -45,23 +52,33 @@ def with_ranks(
     those with the same value, ``total`` those with any value. It is null where the value is.
     """
     rows = materialize(rows, "ranking")
-    if rows.count() <= ROWS_PER_SLICE:
+    _, largest_group = _sizes(rows, groups)
+    if largest_group <= ROWS_PER_SLICE:
         return rows.withColumns({f"{value}_rank": _window_rank(value, groups) for value in values})
 
-    def rank_table(value: str) -> tuple[DataFrame, int]:
-        counts = materialize(
-            rows.where(F.isnotnull(value)).groupBy(*groups, value).count(), "value-counts"
-        )
-        size = counts.count()
-        rank = F.expr(f"struct(below, count AS equal, total) AS {value}_rank")
-        return _rank_counted(counts, size, value, groups).select(*groups, value, rank), size
+    def rank_distinct(value: str) -> _RankedCounts:
+        counts = rows.where(F.isnotnull(value)).groupBy(value, *groups).count()
+        return _rank_counts(counts, value, groups)
 
-    ranked = rows
-    for value, (table, size) in zip(values, concurrently(rows.sparkSession, rank_table, values)):
-        ranked = join_lookup(
-            ranked, table, [value, *groups], lookup_rows=size, spread_by=row_key, how="left"
+    joined = rows
+    for value, distinct in zip(values, concurrently(rows.sparkSession, rank_distinct, values)):
+        rank = F.expr(f"struct(below, count AS equal, total) AS {value}_rank")
+        lookup = distinct.ranked.select(value, *groups, rank)
+        joined = join_lookup(
+            joined,
+            lookup,
+            distinct.counts,
+            lookup_rows=distinct.size,
+            spread_by=row_key,
+            how="left",
         )
-    return ranked.select(*rows.columns, *(f"{value}_rank" for value in values))
+    return joined.select(*rows.columns, *(f"{value}_rank" for value in values))
+
+
+def _sizes(rows: DataFrame, groups: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in all, and in the largest group."""
+    total, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    return total or 0, largest or 0
 
 
 def _window_rank(value: str, groups: Sequence[str]) -> Column:
@@ -74,18 +91,21 @@ def _window_rank(value: str, groups: Sequence[str]) -> Column:
     return F.when(F.isnotnull(value), F.struct(*rank))
 
 
-def _rank_counted(counts: DataFrame, size: int, value: str, groups: Sequence[str]) -> DataFrame:
-    if size <= ROWS_PER_SLICE:
-        return counts.withColumns(_running_counts(groups, value))
+def _rank_counts(counts: DataFrame, value: str, groups: Sequence[str]) -> _RankedCounts:
+    counts = materialize(counts, "value-counts")
+    size, largest_group = _sizes(counts, groups)
+    if largest_group <= ROWS_PER_SLICE:
+        return _RankedCounts(counts, size, counts.withColumns(_running_counts(groups, value)))
     cell = ["_slice", *groups]
     sliced = counts.withColumn("_slice", _slice_number(value, _choose_cuts(counts, size, value)))
     slices = sliced.groupBy(cell).agg(F.sum("count").alias("count"))
     offsets = slices.withColumns(_running_counts(groups, "_slice")).drop("count")
-    return (
+    ranked = (
         sliced.withColumn("_within", _running_counts(cell, value)["below"])
-        .join(offsets, cell)
+        .join(offsets, cell, "left")
         .select(*counts.columns, F.expr("below + _within AS below"), "total")
     )
+    return _RankedCounts(counts, size, ranked)
 
 
 def _running_counts(groups: Sequence[str], order: str) -> dict[str, Column]:

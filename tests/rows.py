@@ -95,10 +95,20 @@ def assert_same_table(actual, expected):
     """Two Arrow tables have the same columns and, in any order, nearly equal rows."""
     assert list(map(_column, actual.schema)) == list(map(_column, expected.schema))
     assert actual.num_rows == expected.num_rows
+    if _identical(actual, expected):
+        return
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, ours, theirs)), f"\n{ours}\n{theirs}"
 
 
+def _identical(actual, expected):
+    """Whether two tables of equal size have exactly the same rows, which is quick to find out."""
+    with duckdb.connect() as connection:
+        connection.register("actual", actual)
+        connection.register("expected", expected)
+        return connection.sql("FROM actual EXCEPT ALL FROM expected").to_arrow_table().num_rows == 0
+
+
 def _column(field):
     if pa.types.is_list(field.type):
         return field.name, [field.type.value_type]

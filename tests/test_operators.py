@@ -97,8 +97,9 @@ def test_as_of_join_never_looks_ahead(spark):
 def test_lookup_join_equals_a_plain_join(spark, how, lookup_rows):
     rows = spark.range(500).withColumn("key", F.expr("IF(id < 300, 0, nullif(id % 7, 6))"))
     lookup = table(spark, "key bigint, label string", [(0, "hot"), (3, "cold")])
+    counts = rows.groupBy("key").count()
     joined = joins.join_lookup(
-        rows, lookup, ["key"], lookup_rows=lookup_rows, spread_by=["id"], how=how
+        rows, lookup, counts, lookup_rows=lookup_rows, spread_by=["id"], how=how
     )
     assert values(joined) == values(rows.join(lookup, "key", how))
 
