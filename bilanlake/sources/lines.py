@@ -50,11 +50,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             StructField(field.name, StringType()) if field.name in dates else field
             for field in schema
         ]
-    ).add("_seal", LongType())
+    ).add("_seal", StringType())
 
     # from_json stops after the first object and overlooks whatever follows it. So the line goes
     # into an array ahead of a seal, which is the second element only if nothing does follow.
-    seal = F.xxhash64(line)
+    seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit('{"items":['), line, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     envelope = StructType().add("items", ArrayType(record)).add(_DAMAGE, StringType())
     parsed = (

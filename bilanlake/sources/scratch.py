@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bilanlake.sources.location import Location
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -26,7 +29,9 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> Location:
     """Where a job stores its tables: the given folder, or else a new one in the shared folder."""
     if work_dir is not None:
         return Location(spark, work_dir)
-    return shared_folder(spark) / f"work-{uuid.uuid4().hex}"
+    folder = shared_folder(spark) / f"work-{uuid.uuid4().hex}"
+    log.info("Storing tables in %s", folder.uri)
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

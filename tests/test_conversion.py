@@ -146,6 +146,7 @@ def damaged_json_lines(dice):
         ],
         "other": ['{"siren":"nested","ebe":[1,{"a":null}]}', "[]"],
         "items": ["1"],
+        "_seal": ['"x"', "{}"],
         "_corrupt_record": ['"x"'],
     }
     frames = ["{%s}"] * 12 + [

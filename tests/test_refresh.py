@@ -1,5 +1,6 @@
 """Landing, loading and publishing on real folders, with the faults that operators meet."""
 
+import json
 import math
 from pathlib import Path
 
@@ -82,6 +83,21 @@ def test_landing_is_an_exact_round_trip(spark, zone, file_format):
     assert_same_table(conform(landed, original.schema).toArrow(), original.toArrow())
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_a_snapshot_without_rows_can_be_landed(spark, zone, file_format):
+    path = zone.put(delivered(statements(spark)), "ratios_inpi", MARCH, file_format)
+    assert zone.read(path).count() == 0
+
+
+def test_a_json_source_is_loaded_once_converted(spark, zone, warehouse, sources, tmp_path):
+    (tmp_path / "flux").write_text(json.dumps(statement(revenue=2**40), default=str))
+    flux = Source("ratios_inpi", str(tmp_path / "flux"), format="json")
+    assert refresh(zone, warehouse, [flux, sources[1]], batch=NOVEMBER).stages["load"] == "failed"
+    refresh(zone, warehouse, [flux, sources[1]], batch=MARCH, to_parquet=True).raise_on_failure()
+    shown = values(spark.table(MART_VIEW), "siren", "chiffre_d_affaires", "extraction_timestamp")
+    assert shown == [("000000001", 2**40, MARCH)]
+
+
 def test_a_failed_source_leaves_nothing_and_stops_no_other(zone, sources, tmp_path):
     (tmp_path / "ragged").write_text("a,b\n1,2\n1,2,3\n")
     more = [
