@@ -70,7 +70,7 @@ class Commands:
             only=self.options.source,
             to_parquet=self._settings.land_as_parquet,
         )
-        landing_report(self._spark, landings).show(len(landings), truncate=False)
+        landing_report(self._zone, landings).show(len(landings), truncate=False)
         if not landings or not all(landing.succeeded for landing in landings):
             raise CommandFailed("The batch is incomplete")
 
@@ -83,7 +83,7 @@ class Commands:
             date=self.options.date,
             only=self.options.source,
         )
-        load_report(self._spark, load).show(len(load.sources) + 1, truncate=False)
+        load_report(self._warehouse, load).show(len(load.sources) + 1, truncate=False)
         if not load.succeeded:
             raise CommandFailed("The load is incomplete")
 

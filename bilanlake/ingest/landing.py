@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bilanlake.functions.file_names import landed_path
-from bilanlake.operators.columns import conform
-from bilanlake.operators.reports import report_rows
+from bilanlake.operators.columns import conform, named
+from bilanlake.operators.reports import report_rows, stack
 from bilanlake.schemas import SOURCES, source_schema
 from bilanlake.session import concurrently
 from bilanlake.sources.datasets import DELIVERY_INSTANT, read_table
@@ -29,13 +30,12 @@ class UnknownSource(LookupError):
 
 @dataclass(frozen=True)
 class Landing:
-    """The outcome for one source. ``row_count`` is what was read back from ``path``."""
+    """The outcome for one source. ``path`` is relative to the landing root."""
 
     source: str
     file_format: str
     path: str
     succeeded: bool
-    row_count: int | None
 
 
 def fetch_url(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,20 +67,27 @@ def land_sources(
             rows = fetch(zone.spark, source)
             if to_parquet:
                 rows = conform(rows, source_schema(source.name))
-            row_count = zone.read(zone.put(rows, source.name, batch, file_format)).count()
+            zone.put(rows, source.name, batch, file_format)
         except Exception as error:
             log.error("Could not land %s: %s", source.name, error)
-            return Landing(source.name, file_format, path, succeeded=False, row_count=None)
-        log.info("Landed %d rows at %s", row_count, path)
-        return Landing(source.name, file_format, path, succeeded=True, row_count=row_count)
+            return Landing(source.name, file_format, path, succeeded=False)
+        log.info("Landed %s", path)
+        return Landing(source.name, file_format, path, succeeded=True)
 
     return concurrently(zone.spark, land, [source for source in chosen if source.is_active])
 
 
-def landing_report(spark: SparkSession, landings: Sequence[Landing]) -> DataFrame:
-    """One row per source that a landing tried."""
+def landing_report(zone: LandingZone, landings: Sequence[Landing]) -> DataFrame:
+    """One row per source that was tried, with the ``row_count`` read back from its path."""
+
+    def read_back(landing: Landing) -> DataFrame:
+        outcome = {name: F.lit(value) for name, value in asdict(landing).items()}
+        return zone.read(landing.path).agg(*named(outcome, row_count=F.count("*")))
+
     columns = "source string, file_format string, path string, succeeded boolean, row_count bigint"
-    return report_rows(spark, columns, map(astuple, landings))
+    failed = [(*astuple(landing), None) for landing in landings if not landing.succeeded]
+    landed = [read_back(landing) for landing in landings if landing.succeeded]
+    return stack([*landed, report_rows(zone.spark, columns, failed)])
 
 
 def land_snapshot(
@@ -100,6 +107,4 @@ def land_snapshot(
     settings = read_table(spark, data_dir, "data_sources").collect()
     sources = [Source(**setting.asDict()) for setting in settings]
     zone = LandingZone(work_folder(spark, work_dir))
-    return landing_report(
-        spark, land_sources(zone, sources, batch, only=only, fetch=fetch_delivery)
-    )
+    return landing_report(zone, land_sources(zone, sources, batch, only=only, fetch=fetch_delivery))

@@ -130,18 +130,27 @@ def load_files(zone: LandingZone, history: History, paths: Iterable[str], batch:
     history.load(stack(conform(zone.read(path), declared) for path in sorted(paths)), batch)
 
 
-def load_report(spark: SparkSession, load: BatchLoad) -> DataFrame:
-    """One row per source of a load, or a single failed row if no batch matched."""
-    loaded = sum(source.error is None for source in load.sources)
-    rows = [
-        (source.source, load.batch_id, source.rows_loaded, loaded, load.succeeded)
-        for source in load.sources
-    ]
-    return report_rows(
-        spark,
-        "source string, batch_id string, rows_loaded long, files_loaded long, succeeded boolean",
-        rows or [(None, None, 0, 0, False)],
-    )
+def load_report(warehouse: Warehouse, load: BatchLoad) -> DataFrame:
+    """Per source of a load, the rows that its history now holds of the batch.
+
+    A request that matched no batch gives a single failed row.
+    """
+    if load.batch_id is None:
+        columns = "source string, batch_id string, rows_loaded long, files_loaded long"
+        unmatched = report_rows(warehouse.spark, columns, [(None, None, 0, 0)])
+        return unmatched.withColumn("succeeded", F.lit(False))
+
+    def read_back(source: str) -> DataFrame:
+        outcome = named(
+            source=F.lit(source),
+            batch_id=F.lit(load.batch_id),
+            rows_loaded=F.count("*"),
+            files_loaded=F.lit(sum(tried.error is None for tried in load.sources)).cast("long"),
+            succeeded=F.lit(load.succeeded),
+        )
+        return warehouse.history(source).read(parse_batch_id(load.batch_id)).agg(*outcome)
+
+    return stack(read_back(tried.source) for tried in load.sources)
 
 
 def count_loaded(rows: DataFrame, *by: str, **more: Column) -> DataFrame:

@@ -4,16 +4,16 @@ The statement history alone decides: its instant then selects the register's row
 """
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.functions.instants import from_unix_micros, parse_instant, utc_text
 from bilanlake.operators.columns import named
 from bilanlake.operators.lineage import stamped
-from bilanlake.operators.reports import report_rows
 from bilanlake.schemas import SNAPSHOT
 from bilanlake.sources.datasets import read_register, read_statements
 
@@ -70,29 +70,30 @@ def find_snapshot(
     history: DataFrame, requested: str | None = None, *, strict: bool = False
 ) -> datetime | None:
     """``choose_snapshot`` among the snapshots of a history's rows."""
-    return choose_snapshot(_latest_and_requested(history, [requested]), requested, strict=strict)
+    candidates = F.max(SNAPSHOT), _if_loaded(requested)
+    found = history.agg(*map(F.unix_micros, candidates)).first()
+    return choose_snapshot(set(map(from_unix_micros, found)) - {None}, requested, strict=strict)
 
 
 def resolve_requests(history: DataFrame, requests: Sequence[str | None]) -> DataFrame:
     """For each request, numbered from 1: whether it names a snapshot, and the one it would get."""
-    loaded = _latest_and_requested(history, requests)
-    return report_rows(
-        history.sparkSession,
-        "request_no int, requested string, matched boolean, resolved timestamp",
-        [
-            (number, request, parse_instant(request) in loaded, choose_snapshot(loaded, request))
-            for number, request in enumerate(requests, start=1)
-        ],
-    )
+
+    def answer(number: int, request: str | None) -> Column:
+        fields = named(
+            request_no=F.lit(number),
+            requested=F.lit(request).cast("string"),
+            matched=_if_loaded(request).isNotNull(),
+            resolved=F.coalesce(_if_loaded(request), F.max(SNAPSHOT)),
+        )
+        return F.struct(*fields)
+
+    answers = F.array(*starmap(answer, enumerate(requests, start=1)))
+    return history.agg(answers.alias("answers")).select(F.inline("answers"))
 
 
-def _latest_and_requested(history: DataFrame, requests: Iterable[str | None]) -> set[datetime]:
-    """The latest snapshot and those of the requested ones that exist, from one pass."""
-    instant = F.col(SNAPSHOT)
-    wanted = {parse_instant(request) for request in requests} - {None}
-    candidates = [instant, *(F.when(instant == one, instant) for one in wanted)]
-    found = history.agg(*(F.unix_micros(F.max(candidate)) for candidate in candidates)).first()
-    return set(map(from_unix_micros, found)) - {None}
+def _if_loaded(request: str | None) -> Column:
+    """The aggregate that gives the requested instant if some row has it, and otherwise null."""
+    return F.max(F.when(F.col(SNAPSHOT) == parse_instant(request), F.col(SNAPSHOT)))
 
 
 def recent_snapshots(history: DataFrame, count: int = 10) -> DataFrame:

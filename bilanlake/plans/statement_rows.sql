@@ -1,4 +1,4 @@
--- Every raw statement row and every row of the pending delivery, with the required columns it lacks.
+-- Every raw statement row and every row of the pending delivery, with its missing columns.
 SELECT
     *,
     list_value(UNPACK(COLUMNS(*)::VARCHAR)) AS cells,

@@ -115,9 +115,8 @@ RULES = [
 def test_limits(spark, output, measure, cases):
     inputs = [(expected, value) for expected, examples in cases.items() for value in examples]
     rows = [statement(str(expected), **{measure: value}) for expected, value in inputs]
-    for expected, value, actual in values(
-        with_indicators(statements(spark, *rows)), "siren", measure, output
-    ):
+    rated = with_indicators(statements(spark, *rows))
+    for expected, value, actual in values(rated, "siren", measure, output):
         assert str(actual) == expected, value
 
 

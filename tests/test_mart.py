@@ -67,9 +67,8 @@ def test_growth_looks_at_statements_that_the_mart_hides(spark, revenues, expecte
     mart = mart_of(
         spark, *(statement(closing=year, revenue=euros) for year, euros in revenues.items())
     )
-    assert values(
-        mart, "chiffre_d_affaires", "chiffre_d_affaires_n1", "taux_croissance_ca"
-    ) == expected
+    growth = values(mart, "chiffre_d_affaires", "chiffre_d_affaires_n1", "taux_croissance_ca")
+    assert growth == expected
 
 
 def test_the_period_includes_both_ends_and_can_be_changed(spark):
@@ -77,9 +76,8 @@ def test_the_period_includes_both_ends_and_can_be_changed(spark):
     clean = clean_statements(statements(spark, *(statement(closing=day) for day in closings)))
     companies = clean_register(register(spark, company()))
     assert values(build_mart(clean, companies), "date_cloture_exercice") == closings[1:3]
-    assert values(
-        build_mart(clean, companies, closings[2:]), "date_cloture_exercice"
-    ) == closings[2:]
+    later = build_mart(clean, companies, period=closings[2:])
+    assert values(later, "date_cloture_exercice") == closings[2:]
 
 
 def test_a_new_statement_column_reaches_the_mart(spark):

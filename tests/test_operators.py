@@ -192,10 +192,8 @@ def test_estimates_stay_finite_on_degenerate_targets(spark, targets):
 @pytest.mark.parametrize("label", ["id < 50", "true", "false", "CAST(NULL AS BOOLEAN)"])
 def test_probabilities_stay_proper_on_degenerate_labels(spark, label):
     rows = spark.range(100).withColumn("label", F.expr(label))
-    assert all(
-        0 < chance < 1
-        for (chance,) in rows.select(Trainer(rows, ["id"]).probability("label", ["id"])).collect()
-    )
+    probability = Trainer(rows, ["id"]).probability("label", ["id"])
+    assert all(0 < chance < 1 for (chance,) in rows.select(probability).collect())
 
 
 def test_allow_list_keeps_first_mentions_whatever_their_case(spark):

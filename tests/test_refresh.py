@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from bilanlake.ingest.landing import UnknownSource, land_sources
+from bilanlake.ingest.landing import UnknownSource, land_sources, landing_report
 from bilanlake.ingest.loading import load_batch, load_report
 from bilanlake.ingest.refresh import RefreshFailed, full_refresh, refresh
 from bilanlake.operators.columns import conform
@@ -108,9 +108,8 @@ def test_a_failed_source_leaves_nothing_and_stops_no_other(zone, sources, tmp_pa
         Source("inactive", sources[0].url, active=False),
     ]
     landings = land_sources(zone, more + sources, MARCH)
-    assert [
-        (one.succeeded, one.row_count) for one in landings
-    ] == [(False, None)] * 4 + [(True, 1)] * 2
+    outcomes = values(landing_report(zone, landings), "succeeded", "row_count")
+    assert outcomes == [(False, None)] * 4 + [(True, 1)] * 2
     assert sorted(zone.root.glob("raw_data/*/*")) == [
         "raw_data/2026-03/ratios_inpi__2026-03-08_02-30-00.parquet",
         "raw_data/2026-03/stock_entreprises__2026-03-08_02-30-00.csv",
@@ -167,11 +166,13 @@ def test_a_load_takes_the_requested_batch_or_nothing(
 
 
 def test_every_source_is_tried_and_success_needs_all(spark, zone, warehouse):
-    assert values(load_report(spark, load_batch(zone, warehouse))) == [(None, None, 0, 0, False)]
+    assert values(load_report(warehouse, load_batch(zone, warehouse))) == [
+        (None, None, 0, 0, False)
+    ]
     land_revenue(spark, zone, MARCH, 1)
     zone.put(delivered(statements(spark, statement(revenue=2))), "ratios_inpi", MARCH, "csv")
     write_file(zone, "2026-03/broken__2026-03-08_02-30-00.parquet")
-    report = load_report(spark, load_batch(zone, warehouse))
+    report = load_report(warehouse, load_batch(zone, warehouse))
     assert values(report, "source", "rows_loaded", "succeeded") == [
         ("broken", 0, False),
         ("ratios_inpi", 2, False),
@@ -218,9 +219,8 @@ def test_the_snapshot_option_pins_the_views_but_not_the_load(zone, warehouse, so
     refresh(zone, warehouse, sources, batch=NOVEMBER)
     report = refresh(zone, warehouse, sources, batch=DECEMBER, snapshot=NOVEMBER.isoformat())
     assert report.publication.snapshot == NOVEMBER
-    assert refresh(
-        zone, warehouse, sources, batch=MARCH, skip_load=True
-    ).publication.snapshot == DECEMBER
+    report = refresh(zone, warehouse, sources, batch=MARCH, skip_load=True)
+    assert report.publication.snapshot == DECEMBER
 
 
 def test_running_the_same_refresh_again_changes_nothing(spark, awkward_dir, folder, warehouse):
@@ -241,9 +241,8 @@ def test_views_stay_as_published_in_every_session(spark, warehouse, caplog):
 
     other = spark.newSession()
     attach(Warehouse(Location(other, warehouse.root.uri)))
-    assert [
-        values(session.table(MART_VIEW), "chiffre_d_affaires") for session in (spark, other)
-    ] == [[1], [1]]
+    for session in (spark, other):
+        assert values(session.table(MART_VIEW), "chiffre_d_affaires") == [1]
 
     with pytest.raises(UnknownSnapshot):
         publish(warehouse, "2020-01-01", strict=True)

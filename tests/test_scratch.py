@@ -13,9 +13,8 @@ def cluster_session(settings):
 
 
 def test_the_folder_comes_from_the_session():
-    assert shared_folder(
-        cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
-    ).uri == "hdfs:///shared"
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session).uri == "hdfs:///shared"
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -93,9 +93,8 @@ def test_an_adopted_table_is_extended_without_being_touched(spark, folder, wareh
         (7, "x"),
         (8, None),
     ]
-    assert [
-        values(history.read(at), "chiffre_d_affaires") for at in history.snapshots()
-    ] == [[1], [7], [8]]
+    for at, revenue in ((NOVEMBER, 1), (DECEMBER, 7), (MARCH, 8)):
+        assert values(history.read(at), "chiffre_d_affaires") == [revenue]
     assert values(history.read(version=as_adopted), "chiffre_d_affaires") == [0, 1, 2]
     assert sorted(existing.glob("*")) == files
     with pytest.raises(FileExistsError):
