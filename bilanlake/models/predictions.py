@@ -78,7 +78,7 @@ def estimate_high_risk(statements: DataFrame) -> DataFrame:
     examples = with_health_features(with_risk(statements)).withColumn("next_high_risk", label)
     examples = materialize(examples.select(*shown, *HEALTH_FEATURES), "examples")
     trainer = _trainer(examples.where("next_high_risk IS NOT NULL"), HEALTH_FEATURES)
-    probability = trainer.probability("next_high_risk", HEALTH_FEATURES)
+    probability = trainer.probability("next_high_risk", HEALTH_FEATURES, trusted=ALERT_COUNT)
     return examples.select(*shown, probability.alias("probability"))
 
 
@@ -96,7 +96,7 @@ def estimate_cessation(mart: DataFrame) -> DataFrame:
     companies = last_of_company(with_health_features(mart)).withColumn("ceased", label)
     examples = materialize(companies.select(*shown, *HEALTH_FEATURES, *named(sectors)), "examples")
     features = [*HEALTH_FEATURES, *sectors]
-    probability = _trainer(examples, features).probability("ceased", features)
+    probability = _trainer(examples, features).probability("ceased", features, trusted=ALERT_COUNT)
     return examples.select(*shown, probability.alias("probability"))
 
 

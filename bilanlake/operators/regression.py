@@ -23,7 +23,10 @@ _MIN_SPREAD = 1e-100
 _MIN_WEIGHT = 1e-6
 
 # The ridge penalty is this divided by the number of rows, so it fades as evidence grows.
-PRIOR_STRENGTH = {"binomial": 10.0, "gaussian": 0.5}
+PRIOR_STRENGTH = {"binomial": 100.0, "gaussian": 0.5}
+
+# A trusted feature is stretched by this factor, which divides its penalty by the square.
+TRUST = 3.0
 
 
 @dataclass(frozen=True)
@@ -58,9 +61,12 @@ class Trainer:
             spread = high - low if _MIN_SPREAD < high - low < 1 / _MIN_SPREAD else 1.0
             self._ranges[name] = _UsualRange(name, median, USUAL_RANGE * spread)
 
-    def probability(self, label: str, features: Sequence[str]) -> Column:
+    def probability(
+        self, label: str, features: Sequence[str], trusted: str | None = None
+    ) -> Column:
         """The chance that a boolean label is true, by logistic regression on labelled rows.
 
+        With few examples it leans on the ``trusted`` feature rather than on chance patterns.
         Without examples of both outcomes it is the smoothed rate of the label.
         """
         labelled = self._training.where(F.isnotnull(label))
@@ -68,7 +74,7 @@ class Trainer:
         if positives in (0, count):
             return F.lit((positives + 1) / (count + 2))
         examples = labelled.selectExpr("*", f"double(`{label}`) AS _label", "1D AS _weight")
-        return 1 / (1 + F.exp(-self._fit(examples, count, features, "binomial")))
+        return 1 / (1 + F.exp(-self._fit(examples, count, features, "binomial", trusted)))
 
     def typical_value(self, target: str, features: Sequence[str]) -> Column:
         """A finite estimate of one of the columns, by least squares; zero if it is never finite.
@@ -87,9 +93,17 @@ class Trainer:
         offset = clamp(self._fit(examples, count, features, "gaussian"), -1.0, 1.0)
         return offset * usual.half_width + usual.median
 
-    def _fit(self, examples: DataFrame, count: int, features: Sequence[str], family: str) -> Column:
+    def _fit(
+        self,
+        examples: DataFrame,
+        count: int,
+        features: Sequence[str],
+        family: str,
+        trusted: str | None = None,
+    ) -> Column:
         """The fitted linear predictor."""
-        inputs = [self._ranges[name].confined for name in features]
+        stretch = {trusted: f" * {TRUST}D"}
+        inputs = [self._ranges[name].confined + stretch.get(name, "") for name in features]
         vector = array_to_vector(F.array(*map(F.expr, inputs))).alias("features")
         model = GeneralizedLinearRegression(
             family=family,
