@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -87,6 +88,15 @@ class Location:
         self._files.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def scratch_child(self, label: str) -> Iterator[Location]:
+        """Create a uniquely named subfolder for the length of a block, and remove it afterwards."""
+        child = self.temporary_child(label)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def _hadoop_path(self, uri: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(uri)
 

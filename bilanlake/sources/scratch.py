@@ -34,14 +34,15 @@ def work_folder(spark: SparkSession, work_dir: str | None = None) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, within: Location | None = None) -> DataFrame:
     """Compute rows once, for a plan that reads them several times.
 
     They are written as Parquet to the shared folder, so they outlive any executor and later scans
-    read only the columns they need. They are removed when the application ends.
+    read only the columns they need. They are removed when the application ends, or together with
+    the scratch folder ``within`` which they were put.
     """
-    table = shared_folder(rows.sparkSession).temporary_child(label) / "rows"
-    rows.write.parquet(table.uri)
+    table = (within or shared_folder(rows.sparkSession)).temporary_child(label) / "rows"
+    rows.write.parquet(table.uri, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
 
