@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from bilanlake.llm import compression_classifier, mixing, quality_rules, warc
 from bilanlake.llm.decontamination import find_contamination
+from bilanlake.llm.html_extraction import extract_main_text
+from bilanlake.llm.jaccard_join import near_duplicate_groups
 from bilanlake.llm.personal_data import BASE_RECOGNIZERS, find_personal_data
+from bilanlake.llm.repeated_passages import remove_repeated_passages
 from bilanlake.llm.url_filter import ALLOW, BLOCK, judge_urls
 from bilanlake.sources.datasets import read_table
 from bilanlake.sources.scratch import materialize, shared_folder
@@ -24,6 +27,13 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 GOOD_SCORE = 0.7
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 1, 2, 3, 1, ... in turn."""
     corpus = mixing.size_up(read_table(spark, data_dir, "documents"))
@@ -56,6 +66,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes or more that repeat."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies: a Jaccard similarity of 0.9 on word triples."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, width=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and digest of the four base kinds, and its spans of every kind."""
     kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
@@ -93,7 +121,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = shared_folder(spark).temporary_child("archive")
     warc.write_archive(read_table(spark, data_dir, "pages"), archive)
     return warc.read_archive(archive, payloads=False).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
