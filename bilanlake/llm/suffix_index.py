@@ -31,7 +31,8 @@ class Level(NamedTuple):
 class SuffixIndex:
     """Finds, batch by batch, the suffixes whose head has been seen more than once.
 
-    Use it as a context manager: leaving removes the levels. Matches stay in ``folder``.
+    Use it as a context manager: leaving removes the levels. Matches stay in ``folder``, whose path
+    must be free of wildcard characters, as Spark requires of a bucketed table.
     """
 
     def __init__(self, folder: Location, buckets: int):
