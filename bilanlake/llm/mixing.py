@@ -179,7 +179,7 @@ def _cut_into_blocks(
     documents: DataFrame, quotas: DataFrame, block_words: int, seed: int
 ) -> DataFrame:
     largest = quotas.agg(F.max("n_docs")).first()[0] or 0
-    slices = piece_count(documents.sparkSession, largest, SLICE_ROWS)
+    bits = piece_count(documents.sparkSession, largest, SLICE_ROWS).bit_length()
     wanted = join_per_group(
         documents.where("size > 0").select("row", "key", "size", "doc.doc_id"),
         quotas.select("key", "quota", _ceil_div("quota", "source_size").alias("epochs")),
@@ -189,7 +189,7 @@ def _cut_into_blocks(
     shuffled = (
         wanted.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
         .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size", "epoch"))
-        .withColumn("slice", F.col("epoch") * slices + F.pmod("draw", F.lit(slices)))
+        .withColumn("slice", F.shiftleft("epoch", bits) + F.shiftright("draw", 64 - bits))
     )
     blocks = F.expr(f"sequence(start div {block_words}, (stop - 1) div {block_words})")
     block_start = F.col("block") * block_words
