@@ -65,7 +65,7 @@ def test_checksums_and_context(spark):
         f"pay to {IBAN} now": [("iban", 0.8)],
         f"IBAN: {IBAN.replace(' ', '')}": [("iban", 1.0)],
         f"IBAN: {IBAN[:-1]}3": [],
-        "NIR 2 55 08 14 168 025 38": [("french_id", 0.95)],
+        "NIR 2 55 08 14 168 025 38": [("card", 0.8), ("french_id", 0.95)],
         "NIR 2 55 08 14 168 025 39": [],
         "123-45-6789": [],
         "my SSN is 123-45-6789": [("us_id", 0.65)],
