@@ -1,16 +1,19 @@
 """Exact iterated sigma clipping of groups of any size.
 
 A pass removes the values that lie too far from the mean of those left, and passes repeat until one
-removes nothing. Rather than scan the data for each pass, a scan sums it up in narrow logarithmic
-bins, and passes run on the bins for as long as they remove whole ones. Only when a limit falls
-inside a bin is that group scanned again, between its new limits.
+removes nothing. Rather than scan the data for each pass, one scan sums it up in narrow logarithmic
+bins, and all passes run on those. Where limits fall inside bins, the outcome is only an estimate.
+Then the bins near all of its limits are split a thousandfold at once, from their own values alone,
+and the passes run again. So the number of scans depends on the values' digits, not on the passes.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bilanlake.operators.columns import named
@@ -24,14 +27,14 @@ ship_with_tasks(__name__)
 
 # Narrow enough that percentages with one decimal each get a bin of their own.
 BIN_WIDTH = 0.001
+SPLIT_INTO = 1000
 
 # A value this close to a limit stays, so that floating-point noise cannot decide its fate.
 TOLERANCE = 1e-9
 
-_PROGRESS = (
-    "value_count bigint, kept_count bigint, passes int, mean double, low double, high double,"
-    " settled boolean"
-)
+_SUMS = ["weight", "centre", "variance", "least", "greatest"]
+_OUTCOME = "value_count bigint, kept_count bigint, passes int, mean double, low double, high double"
+_MAX_RANGES = 64
 
 
 def clip_outliers(
@@ -41,44 +44,63 @@ def clip_outliers(
     something, and the ``mean``, ``low`` and ``high`` of what is left. Groups must not be null."""
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation could remove every value")
-    values = materialize(rows.select(*groups, F.col(value).alias("value")), "clipping")
-    progress_schema = f"{values.select(*groups).schema.toDDL()}, {_PROGRESS}"
+    # Sorted files let a later scan skip to the ranges that it needs.
+    narrow = rows.select(*groups, F.col(value).alias("value")).sortWithinPartitions("value")
+    values = materialize(narrow, "clipping")
+    values = values.withColumn("bin", F.struct(*log_bin("value", BIN_WIDTH)))
+    outcome_schema = f"{values.select(*groups).schema.toDDL()}, {_OUTCOME}, doubtful array<double>"
 
-    def advance(group: tuple, bins: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(*group, *_clip_bins(bins, sigmas))])
+    def clip(group: tuple, own_bins: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*group, *_clip_bins(own_bins, sigmas))])
 
-    settled = []
-    pending = values.withColumns({"passes": F.lit(0), "value_count": F.lit(0)})
+    settled, bins = [], materialize(_summed(values, groups), "bins")
     while True:
-        advanced = _bins(pending, groups).groupBy(*groups).applyInPandas(advance, progress_schema)
-        progress = materialize(advanced, "clipping")
-        settled.append(progress.where("settled").drop("settled"))
-        limits = progress.where("NOT settled")
-        open_groups = limits.count()
-        if not open_groups:
+        clipped = bins.drop("bin").groupBy(*groups).applyInPandas(clip, outcome_schema)
+        outcomes = materialize(clipped, "clipping")
+        settled.append(outcomes.where(F.size("doubtful") == 0).drop("doubtful"))
+        doubtful = outcomes.select(*groups, F.explode("doubtful").alias("least"))
+        if doubtful.isEmpty():
             return stack(settled)
-        sizes = limits.selectExpr(*groups, "value_count AS count")
-        limited = join_lookup(values, limits, sizes, lookup_rows=open_groups, spread_by=["value"])
-        pending = limited.where("value BETWEEN low AND high")
-
-
-def _bins(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return values.groupBy(*groups, "passes", "value_count", *log_bin("value", BIN_WIDTH)).agg(
-        *named(
-            weight=F.count("*"),
-            centre=F.avg("value"),
-            variance=F.var_pop("value"),
-            least=F.min("value"),
-            greatest=F.max("value"),
-        )
+        bins, cell = bins.join(doubtful, list(groups), "left_semi"), [*groups, "least"]
+        finer = _split(bins.join(doubtful, cell, "left_semi"), values, groups)
+        bins = materialize(bins.join(doubtful, cell, "left_anti").unionByName(finer), "bins")
+
+
+def _summed(values: DataFrame, groups: Sequence[str], *finer: Column) -> DataFrame:
+    sums = named(
+        weight=F.count("*"),
+        centre=F.avg("value"),
+        variance=F.var_pop("value"),
+        least=F.min("value"),
+        greatest=F.max("value"),
     )
+    return values.groupBy(*groups, "bin", *finer).agg(*sums).select(*groups, "bin", *_SUMS)
+
+
+def _split(bins: DataFrame, values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each of these bins as many narrower ones. Only the ranges that they span are read."""
+    bins = materialize(bins.select(*groups, "bin", "least", "greatest", "weight"), "doubtful")
+    spans = bins.groupBy(*log_bin("least", 0.1)).agg(F.min("least"), F.max("greatest")).collect()
+    ordered = np.array(sorted(span[2:] for span in spans))
+    ranges = np.array_split(ordered, min(len(ordered), _MAX_RANGES))
+    near = reduce(or_, (F.col("value").between(one.min(), one.max()) for one in ranges))
+
+    sizes = bins.groupBy(*groups, "bin").agg(F.sum("weight").alias("count"))
+    inside = join_lookup(
+        values.where(near), bins, sizes, lookup_rows=bins.count(), spread_by=["value"]
+    ).where("value BETWEEN least AND greatest")
+    part = F.expr(f"floor((value - least) / (greatest - least) * {SPLIT_INTO})")
+    return _summed(inside, groups, part)
 
 
 def _clip_bins(bins: pd.DataFrame, sigmas: float) -> tuple:
-    """Run passes on one group's bins until it is settled or a limit splits a bin."""
-    passes = bins.passes.iloc[0]
-    value_count = bins.value_count.iloc[0] or bins.weight.sum()
-    left = bins[["weight", "centre", "variance", "least", "greatest"]].to_numpy(float)
+    """Run all passes on one group's bins, keeping or removing a cut bin whole by its centre.
+
+    The last value names the bins to split, by their least values. The outcome is exact if it is
+    empty, which it is unless some limit cut a bin.
+    """
+    everything = bins[_SUMS].sort_values("least").to_numpy(float)
+    left, passes, limits, exact = everything, 0, [], True
     while True:
         weight, centre, variance, least, greatest = left.T
         mean = np.average(centre, weights=weight).clip(least.min(), greatest.max())
@@ -86,9 +108,14 @@ def _clip_bins(bins: pd.DataFrame, sigmas: float) -> tuple:
         low = np.fmax(mean - reach - TOLERANCE, least.min())
         high = np.fmin(mean + reach + TOLERANCE, greatest.max())
         inside, outside = (least >= low) & (greatest <= high), (greatest < low) | (least > high)
-        if inside.all():
-            return value_count, int(weight.sum()), passes, mean, low, high, True
-        passes += 1
-        if not (inside | outside).all():
-            return value_count, None, passes, None, low, high, False
-        left = left[inside]
+        exact &= (inside | outside).all()
+        limits += [] if exact else [low, high]
+        stays = inside | (~outside & (centre >= low) & (centre <= high))
+        if stays.all():
+            break
+        left, passes = left[stays], passes + 1
+
+    at_limits = np.searchsorted(everything[:, _SUMS.index("least")], limits, "right") - 1
+    near = np.unique((at_limits[:, None] + [-1, 0, 1]).clip(0, len(everything) - 1))
+    doubtful = [start for *_, start, end in everything[near].tolist() if start < end]
+    return bins.weight.sum(), int(weight.sum()), passes, mean, low, high, doubtful

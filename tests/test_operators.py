@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bilanlake.operators import joins, ranking
+from bilanlake.operators import clipping, joins, ranking
 from bilanlake.operators.clipping import clip_outliers
 from bilanlake.operators.clustering import segment_points
 from bilanlake.operators.columns import conform, keep_columns
@@ -142,6 +143,22 @@ def test_clipping_is_exact_even_when_limits_split_bins(spark):
         assert figures == pytest.approx(brute_force.clip(groups[group]), rel=1e-12)
 
 
+def test_clipping_scans_once_however_many_passes_it_takes(spark, monkeypatch):
+    sample = np.random.default_rng(8).standard_cauchy(300_000).round(4) * 10
+    summed, rows_read = clipping._summed, []
+
+    def counting(rows, *keys):
+        rows_read.append(rows.count())
+        return summed(rows, *keys)
+
+    monkeypatch.setattr(clipping, "_summed", counting)
+    source = spark.createDataFrame(pa.table({"g": np.zeros(len(sample), int), "x": sample}))
+    ((_, *figures),) = values(clip_outliers(source, "x", ["g"]))
+    assert figures == pytest.approx(brute_force.clip(sample), rel=1e-9) and figures[2] > 10
+    assert rows_read[0] == len(sample) and 2 <= len(rows_read) <= 4
+    assert sum(rows_read[1:]) < len(sample) / 100
+
+
 def test_rough_quantiles_are_close_and_ignore_partitioning(spark):
     sample = np.random.default_rng(5).standard_cauchy(5001) + 3
     rows = [("a", x, None) for x in (*sample.tolist(), math.nan, math.inf)] + [("b", None, 7)]
