@@ -1,5 +1,6 @@
 """The operator's view of the landing zone and the history."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,8 +16,12 @@ from bilanlake.plans.mart import amounts_mart_at
 from bilanlake.schemas import RECORD_KEYS, SNAPSHOT, SOURCES
 from bilanlake.sources.datasets import read_history, read_listing, read_register, read_statements
 
-# A snapshot with fewer records than this share of the largest before it was probably cut short.
+# A snapshot with fewer records than this share of those expected was probably cut short.
 MIN_COVERAGE = 0.8
+# A source is taken to grow by at most this share in a year.
+MAX_YEARLY_GROWTH = 0.25
+
+_SECONDS_PER_YEAR = 365 * 24 * 3600
 
 
 def overview(listing: DataFrame, statements_raw: DataFrame, register_raw: DataFrame) -> DataFrame:
@@ -79,8 +84,10 @@ def assess_snapshots(
 ) -> DataFrame:
     """Per source and snapshot: its rows and distinct records, and three signs of a bad load.
 
-    ``coverage`` compares the records with the source's largest earlier snapshot. A snapshot
-    was ``loaded_twice`` if every record is repeated, and is ``unpaired`` if any source lacks it.
+    ``coverage`` compares the records with the most that the source's other snapshots lead one to
+    expect: an earlier one's, or a later one's less the growth that there was time for. It is null
+    for a source's only snapshot. A snapshot was ``loaded_twice`` if every record is repeated, and
+    is ``unpaired`` if any source lacks it.
     """
     snapshots = stack(
         stamped(history)
@@ -92,7 +99,10 @@ def assess_snapshots(
     )
     in_order = Window.partitionBy("source").orderBy(SNAPSHOT)
     largest_before = F.max("record_count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    coverage = F.col("record_count") / largest_before
+    log_growth = F.unix_seconds(SNAPSHOT) / _SECONDS_PER_YEAR * math.log1p(MAX_YEARLY_GROWTH)
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    implied_by_later = F.exp(F.max(F.log("record_count") - log_growth).over(later) + log_growth)
+    coverage = F.col("record_count") / F.greatest(largest_before, implied_by_later)
     signs = {
         "coverage": coverage,
         "cut_short": flag(coverage < min_coverage),

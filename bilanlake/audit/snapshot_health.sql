@@ -22,7 +22,7 @@ SELECT
     extraction_timestamp,
     row_count,
     record_count,
-    record_count / largest_before AS coverage,
+    record_count / expected AS coverage,
     coalesce(coverage < 0.8, false) AS cut_short,
     loaded_twice,
     NOT EXISTS (
@@ -31,9 +31,11 @@ SELECT
     ) AS unpaired
 FROM (
     SELECT *, (
-        SELECT max(record_count)
+        SELECT max(o.record_count / 1.25 ^ (
+            greatest(epoch(o.extraction_timestamp) - epoch(s.extraction_timestamp), 0) / 31536000
+        ))
         FROM snapshots AS o
-        WHERE o.source = s.source AND o.extraction_timestamp < s.extraction_timestamp
-    ) AS largest_before
+        WHERE o.source = s.source AND o.extraction_timestamp <> s.extraction_timestamp
+    ) AS expected
     FROM snapshots AS s
 ) AS s

@@ -9,7 +9,7 @@ import pytest
 from bilanlake.analytics.sectors import bridge_revenue, measure_concentration
 from bilanlake.analytics.trajectories import find_loss_streaks, smooth_results
 from bilanlake.audit.coverage import repair_sirens
-from bilanlake.audit.loads import assess_snapshots
+from bilanlake.audit.loads import assess_snapshots, snapshot_health
 from bilanlake.audit.timelines import label_periods
 from bilanlake.jobs import find_jobs
 from bilanlake.models.outlook import project_critical_risk
@@ -90,12 +90,27 @@ def test_bad_loads_are_recognised(spark):
     }
     health = assess_snapshots(histories).where("source = 'ratios_inpi'").drop("source")
     assert values(health) == [
-        (NOVEMBER, 5, 5, None, False, False, False),
+        (NOVEMBER, 5, 5, pytest.approx(1.349, abs=0.001), False, False, False),
         (DECEMBER, 2, 2, 0.4, True, False, True),
         (MARCH, 8, 4, 0.8, False, True, False),
     ]
 
 
+def test_a_short_first_snapshot_is_recognised_but_growth_is_not_mistaken_for_it(spark):
+    def cut_short(sizes):
+        rows = (statement(str(n), at=at) for at, size in sizes.items() for n in range(size))
+        health = assess_snapshots({"ratios_inpi": statements(spark, *rows)})
+        return [flag for _, flag in values(health, "extraction_timestamp", "cut_short")]
+
+    assert cut_short({NOVEMBER: 2, DECEMBER: 3, MARCH: 10}) == [True, True, False]
+    assert cut_short({MARCH.replace(year=2023): 6, MARCH: 10}) == [False, False]
+
+
+def test_five_statement_snapshots_of_the_sample_are_whole(spark, large_sample_dir):
+    health = snapshot_health(spark, large_sample_dir)
+    assert health.where("source = 'ratios_inpi' AND NOT cut_short").count() == 5
+
+
 def test_mistyped_sirens_get_the_obvious_repair(spark):
     filed = statements(spark, *map(statement, ["000000001", "1", "000 000 002", "", "0000000001"]))
     assert values(repair_sirens(filed, register(spark, company()))) == [
