@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.analytics.grains import with_year
+from bilanlake.analytics.risk import ALERTS
 from bilanlake.functions.indicators import CRITICAL
 from bilanlake.functions.numeric import finite, float_sum, percent
 from bilanlake.operators.columns import named
@@ -16,7 +17,9 @@ from bilanlake.schemas import (
     HEADCOUNT,
     LEGAL_FORM,
     NET_INCOME,
+    NET_INCOME_GROWTH,
     REVENUE,
+    REVENUE_GROWTH,
     RISK_CLASS,
     SCORE,
     SECTOR,
@@ -45,6 +48,8 @@ CHARTS: Mapping[str, tuple[str, ...]] = {
     "liquidity": (SECTOR, "zone_liquidite"),
     "debt_repayment": (SECTOR, "zone_capacite_remboursement"),
     "working_capital": (SECTOR, "zone_bfr_jours"),
+    "working_capital_days": ("classe_bfr_jours",),
+    "stock_turnover": (SECTOR, "zone_rotation_stocks"),
     "payment_terms": ("zone_credit_clients", "zone_credit_fournisseurs"),
     "risk_classes": (SECTOR, RISK_CLASS),
     "risk_signals": (YEAR, SIGNAL),
@@ -76,6 +81,9 @@ def chart_figures(mart: DataFrame, charts: Mapping[str, tuple[str, ...]] = CHART
                 mean_cash_cycle_days=F.avg(finite(CASH_CYCLE_DAYS)),
                 mean_score=F.avg(SCORE),
                 critical_share=F.count_if(F.col(SIGNAL) == CRITICAL) / F.count("*"),
+                mean_revenue_growth_pct=F.avg(REVENUE_GROWTH),
+                mean_net_income_growth_pct=F.avg(NET_INCOME_GROWTH),
+                **{f"{alert}_share": F.count_if(alert) / F.count("*") for alert in ALERTS},
             )
         )
     )

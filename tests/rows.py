@@ -14,6 +14,14 @@ DECEMBER = datetime(2025, 12, 3, 14, 30, 15, tzinfo=UTC)
 # On the test session's clock this time of day does not exist, and it is still the day before.
 MARCH = datetime(2026, 3, 8, 2, 30, tzinfo=UTC)
 
+# Ratios that raise four hard alerts.
+CRITICAL = {
+    "taux_d_endettement": 200.0,
+    "ratio_de_liquidite": 0.5,
+    "autonomie_financiere": 10.0,
+    "capacite_de_remboursement": 6.0,
+}
+
 TABLES = (
     "ratios_inpi_raw",
     "stock_entreprises_raw",
@@ -83,10 +91,10 @@ def values(result, *names):
     return [row[0] for row in rows] if len(names) == 1 else rows
 
 
-def run_sql(data_dir, query):
+def run_sql(data_dir, query, tables=TABLES):
     """The result of DuckDB SQL over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(query).to_arrow_table()
 
@@ -101,6 +109,13 @@ def assert_same_table(actual, expected):
         assert all(map(_same, ours, theirs)), f"\n{ours}\n{theirs}"
 
 
+def assert_same_rows(result, expected):
+    """A result has, in any order, nearly these rows."""
+    actual = result.toArrow()
+    records = pa.array(expected, pa.struct(actual.schema))
+    assert_same_table(actual, pa.Table.from_struct_array(records))
+
+
 def _identical(actual, expected):
     """Whether two tables of equal size have exactly the same rows, which is quick to find out."""
     with duckdb.connect() as connection:
