@@ -17,6 +17,10 @@ _DAMAGE = "_corrupt_record"
 _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": _DAMAGE}
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
+# Spark's CSV parser fails the whole job on a line of more fields. So a line that is long enough
+# for that reaches it only once a pattern has counted the fields.
+_PARSER_FIELDS = 20_000
+
 # Spark's casts also take '12.5' for an integer or '2024' for a date; an export may not.
 _EXACT_SPELLINGS = {
     LongType(): r"\A-?[0-9]+\z",
@@ -24,18 +28,27 @@ _EXACT_SPELLINGS = {
 }
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse comma-separated lines, skipping empty ones and headers wherever they stand.
+def parse_csv_lines(lines: DataFrame, schema: StructType, delimiter: str = ",") -> DataFrame:
+    """Parse delimited lines, skipping empty ones and headers wherever they stand.
 
-    An empty field is null, quoted or not. A line is rejected if it has the wrong number of fields
-    or a value that is not of its type.
+    An empty field is null, quoted or not. A line is rejected if it has the wrong number of fields,
+    however many, or a value that is not of its type.
     """
+    if len(delimiter) != 1:
+        raise ValueError(f"The delimiter must be one character, not {delimiter!r}")
     line = F.col(LINE)
-    records = lines.where((line != "") & ~line.startswith(f"{schema.names[0]},"))
+    records = lines.where((line != "") & ~line.startswith(schema.names[0] + delimiter))
+
+    between = rf"\x{{{ord(delimiter):x}}}"
+    field = rf'(?:"(?:[^"]++|"")*+"|(?!")[^{between}]*+)'
+    has_all_fields = line.rlike(rf"\A{field}(?:{between}{field}){{{len(schema) - 1}}}\z")
+    parsable = F.when((F.length(line) < _PARSER_FIELDS) | has_all_fields, line)
     as_text = ", ".join(f"`{name}` string" for name in [*schema.names, _DAMAGE])
-    parsed = records.withColumn("_record", F.from_csv(line, as_text, _CSV_OPTIONS))
+    record = F.from_csv(parsable, as_text, {**_CSV_OPTIONS, "sep": delimiter})
+    parsed = records.withColumn("_record", record)
     texts = {name: F.expr(f"nullif(_record.`{name}`, '')") for name in schema.names}
-    return _checked(parsed, lines.columns, schema, F.isnull(f"_record.{_DAMAGE}"), texts)
+    well_formed = F.isnotnull("_record") & F.isnull(f"_record.{_DAMAGE}")
+    return _checked(parsed, lines.columns, schema, well_formed, texts)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -8,9 +8,11 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from bilanlake.ingest.conversion import ConvertedExport, convert_csv_source, convert_json_source
 from bilanlake.schemas import AMOUNTS, RATIOS, STATEMENTS_SCHEMA
+from bilanlake.sources.lines import parse_csv_lines
 from tests import awkward_data
 from tests.rows import values
 
@@ -224,3 +226,17 @@ def test_rejected_lines_are_kept_with_their_text(spark, sample_dir, folder):
         lines.join(outcomes.where("NOT accepted"), "line_id", "semi")
     )
     assert values(export.accepted()) == values(outcomes.where("accepted").drop("accepted"))
+
+
+def test_a_line_of_very_many_fields_is_rejected_alone(spark):
+    # Made-up lines that are wider than Spark's CSV parser allows.
+    commas = "," * 21_000
+    lines = [commas, f'"a,"b{commas}"', f'1,"{commas}"', "2,b"]
+    export = spark.createDataFrame(enumerate(lines), "line_id long, raw_line string")
+    parsed = parse_csv_lines(export, StructType.fromDDL("number bigint, text string"))
+    assert values(parsed) == [
+        (0, lines[0], False, None, None),
+        (1, lines[1], False, None, None),
+        (2, lines[2], True, 1, commas),
+        (3, lines[3], True, 2, "b"),
+    ]
