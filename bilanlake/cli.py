@@ -18,17 +18,17 @@ from bilanlake.ingest.landing import UnknownSource, land_sources, landing_report
 from bilanlake.ingest.loading import adopt_histories, load_batch, load_report
 from bilanlake.ingest.refresh import refresh
 from bilanlake.jobs import Catalogue, describe, find_jobs, find_reports
-from bilanlake.maintenance.exports import store_clean, store_mart
-from bilanlake.maintenance.retention import apply_retention
+from bilanlake.maintenance.retention import apply_retention, reclaim
+from bilanlake.maintenance.sharing import SharedTables
 from bilanlake.plans.publishing import COMPANIES_VIEW, MART_VIEW, STATEMENTS_VIEW, attach, publish
 from bilanlake.plans.snapshots import UnknownSnapshot
-from bilanlake.schemas import SNAPSHOT, SOURCES, history_name
+from bilanlake.schemas import SNAPSHOT, SOURCES
 from bilanlake.session import open_session
 from bilanlake.settings import Settings, read_settings
 from bilanlake.sources.landing_zone import LandingZone
 from bilanlake.sources.location import Location
 from bilanlake.sources.warehouse import Warehouse
-from bilanlake.streaming.ingest import ingest_new_batches
+from bilanlake.streaming.ingest import IngestIncomplete, ingest_new_batches
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,12 @@ class Commands:
             skip_landing=self.options.skip_landing,
             skip_load=self.options.skip_load,
             to_parquet=self._settings.land_as_parquet,
+            shared=self._shared if self._settings.share_tables else None,
         )
+        rejected = {landing.source: landing.lines_rejected for landing in report.landings}
+        for load in report.load.sources if report.load else ():
+            lines = rejected.get(load.source, 0)
+            print(f"{load.source}: {load.rows_loaded} rows loaded, {lines} lines rejected")
         for stage, status in report.stages.items():
             print(f"{stage}: {status}")
         if not report.succeeded:
@@ -97,11 +102,15 @@ class Commands:
 
     def publish(self) -> None:
         """Pin the views to a snapshot, by default the latest."""
+        sharing = self._settings.share_tables
+        if sharing:
+            self._shared.update_histories()
         publication = publish(
             self._warehouse,
             self.options.snapshot,
             strict=self.options.strict,
             all_history=self.options.all_history,
+            store=self._shared.store_views if sharing else None,
         )
         print(f"published: {publication.snapshot or 'all history'}")
 
@@ -126,17 +135,20 @@ class Commands:
     def sql(self) -> None:
         """Query the published views and the history tables."""
         attach(self._warehouse)
+        naming = self._settings.naming
         for source, history in self._histories().items():
-            history.createOrReplaceTempView(history_name(source))
+            name = naming.history_table.format(source=source)
+            naming.stored(history).createOrReplaceTempView(name)
         self._deliver(self._spark.sql(self.options.query))
 
     def export(self) -> None:
-        """Store the published views as tables: both clean datasets and the mart."""
-        attach(self._warehouse)
-        view = self._spark.table
-        store_clean(self._warehouse, view(STATEMENTS_VIEW), view(COMPANIES_VIEW))
-        table = store_mart(self._warehouse, view(MART_VIEW), self._settings.export_columns)
-        print(f"mart: {table.current_folder().uri}")
+        """Copy the histories and the published views to their fixed places for other tools."""
+        attach(self._warehouse, self._shared.store_views)
+        self._shared.update_histories()
+        for source in SOURCES:
+            print(f"{source}: {self._shared.history(source).uri}")
+        for view in (STATEMENTS_VIEW, COMPANIES_VIEW, MART_VIEW):
+            print(f"{view}: {self._shared.published(view).uri}")
 
     def retain(self) -> None:
         """Store what the retention setting keeps of each history."""
@@ -145,6 +157,13 @@ class Commands:
             table = apply_retention(self._warehouse, source, history, keep_all=keep_all)
             print(f"{source}: {table.current_folder().uri}")
 
+    def reclaim(self) -> None:
+        """Shrink the live histories by the retention setting, and list what is safe to delete."""
+        reclaimed = reclaim(self._warehouse, keep_all=self._settings.keep_all_versions)
+        self._deliver(reclaimed.counts.orderBy("table_name", SNAPSHOT))
+        for folder in reclaimed.leftovers:
+            print(f"superseded: {folder}")
+
     def reports(self) -> None:
         """List the reports on the published mart."""
         print(describe(find_reports()))
@@ -164,9 +183,12 @@ class Commands:
         job, options = self._named(find_jobs()), self.options
         extras = {"work_dir": options.work_dir, "batch": options.at, "requested": options.snapshot}
         given = {name: value for name, value in extras.items() if value is not None}
-        if unused := given.keys() - inspect.signature(job).parameters.keys():
+        accepted = inspect.signature(job).parameters.keys()
+        if unused := given.keys() - accepted:
             raise CommandFailed(f"{options.name} takes no {' or '.join(sorted(unused))}")
-        self._deliver(job(self._spark, options.data_dir, **given))
+        now_and_latest = {"batch": batch_instant(), "requested": None}
+        defaults = {name: value for name, value in now_and_latest.items() if name in accepted}
+        self._deliver(job(self._spark, options.data_dir, **defaults | given))
 
     def _named(self, catalogue: Catalogue) -> Callable[..., DataFrame]:
         if self.options.name not in catalogue:
@@ -193,12 +215,16 @@ class Commands:
     @cached_property
     def _zone(self) -> LandingZone:
         root = self._settings.landing
-        return LandingZone(Location(self._spark, root))
+        return LandingZone(Location(self._spark, root), self._settings.raw_folder)
 
     @cached_property
     def _warehouse(self) -> Warehouse:
         root = self._settings.warehouse
-        return Warehouse(Location(self._spark, root))
+        return Warehouse(Location(self._spark, root), self._settings.naming)
+
+    @cached_property
+    def _shared(self) -> SharedTables:
+        return SharedTables(self._warehouse, self._settings.export_columns)
 
 
 ARGUMENTS = {
@@ -235,6 +261,7 @@ COMMANDS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.sql: ("query", *_RESULT),
     Commands.export: (),
     Commands.retain: (),
+    Commands.reclaim: _RESULT,
     Commands.reports: (),
     Commands.report: ("name", *_RESULT),
     Commands.jobs: (),
@@ -261,6 +288,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options.command(Commands(options))
     except (
         CommandFailed,
+        IngestIncomplete,
         UnknownSnapshot,
         UnknownSource,
         FileExistsError,

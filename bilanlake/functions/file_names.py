@@ -1,14 +1,16 @@
 """The names of landed snapshots: ``raw_data/<yyyy-MM>/<source>__<batch id>.<format>``."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bilanlake.functions.instants import format_batch_id
+from bilanlake.functions.instants import format_batch_id, parse_batch_id
 
 RAW_FOLDER = "raw_data"
 LOADABLE_FORMATS = ("parquet", "csv")
+SNAPSHOT_ENDINGS = (".parquet", ".csv", ".json")
 
 NAME_PARTS = ("folder_year", "folder_month", "source", "batch_id")
 _LOADABLE_NAME = (
@@ -18,10 +20,21 @@ _LOADABLE_NAME = (
 )
 
 
-def landed_path(source: str, batch: datetime, file_format: str) -> str:
+def landed_path(
+    source: str, batch: datetime, file_format: str, raw_folder: str = RAW_FOLDER
+) -> str:
     """Where a source's snapshot of a batch lies, relative to the landing root."""
     batch_id = format_batch_id(batch)
-    return f"{RAW_FOLDER}/{batch_id[:7]}/{source}__{batch_id}.{file_format}"
+    return f"{raw_folder}/{batch_id[:7]}/{source}__{batch_id}.{file_format}"
+
+
+def source_and_batch(path: str) -> tuple[str, str] | None:
+    """The source and batch id of one path, or None if its name or its instant is malformed."""
+    match = re.fullmatch(_LOADABLE_NAME, path)
+    try:
+        return match and (match[3], format_batch_id(parse_batch_id(match[4])))
+    except ValueError:
+        return None
 
 
 def name_parts(path: Column | str) -> Column:

@@ -1,10 +1,15 @@
 """Converting text exports to typed Parquet, with the bad lines set aside instead of lost."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bilanlake.schemas import REGISTER_SCHEMA, STATEMENTS_SCHEMA
+from bilanlake.functions.instants import format_batch_id
+from bilanlake.schemas import REGISTER_SCHEMA, STATEMENTS_SCHEMA, required_columns
 from bilanlake.sources.datasets import read_table
+from bilanlake.sources.formats import MissingColumns, Source
+from bilanlake.sources.landing_zone import LandingZone
 from bilanlake.sources.lines import LINE, parse_csv_lines, parse_json_lines
 from bilanlake.sources.location import Location
 from bilanlake.sources.scratch import work_folder
@@ -38,6 +43,48 @@ class ConvertedExport:
         return self._table.read().drop(LINE)
 
 
+def land_lines(zone: LandingZone, source: Source, batch: datetime) -> int:
+    """Land a text source's accepted rows as Parquet, and return how many lines were rejected.
+
+    Those go whole into the zone's quarantine, with their source and batch. If no line has some
+    required column, the delivery fails and nothing is landed.
+    """
+    schema = source.line_schema
+    lines = zone.spark.read.text(Location(zone.spark, source.url).pattern).toDF(LINE)
+    if source.file_format == "csv":
+        parsed = parse_csv_lines(lines, schema, source.delimiter)
+    else:
+        parsed = parse_json_lines(lines, schema)
+
+    with zone.root.scratch_child("_parsing") as folder:
+        export = ConvertedExport(folder)
+        export.store(parsed)
+        if missing := _absent_columns(source, lines, export):
+            raise MissingColumns(f"{source.url} lacks {', '.join(missing)}")
+        origin = F.lit(source.name).alias("source"), F.lit(format_batch_id(batch)).alias("batch_id")
+        rejected = export.quarantined().select(*origin, LINE)
+        path = zone.quarantine.put(rejected, source.name, batch)
+        zone.put(export.accepted(), source.name, batch)
+    return zone.read(path).count()
+
+
+def _absent_columns(source: Source, lines: DataFrame, export: ConvertedExport) -> list[str]:
+    """An accepted CSV line has every declared column; a JSON line has the keys that it names."""
+    required, accepted = required_columns(source.name), export.accepted()
+    declared = {name.lower(): name for name in accepted.columns}
+    if undeclared := [name for name in required if name not in declared]:
+        return undeclared
+    rows, *values = accepted.agg(F.count("*"), *map(F.count, required)).first()
+    if not rows:
+        return [] if export.quarantined().isEmpty() else list(required)
+    unfilled = [declared[name] for name, count in zip(required, values) if not count]
+    return [
+        name
+        for name in unfilled
+        if source.file_format == "json" and lines.where(F.col(LINE).contains(f'"{name}"')).isEmpty()
+    ]
+
+
 def convert_csv_source(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

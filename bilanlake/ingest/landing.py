@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.functions.file_names import landed_path
+from bilanlake.ingest.conversion import land_lines
 from bilanlake.operators.columns import conform, named
 from bilanlake.operators.reports import report_rows, stack
 from bilanlake.schemas import SOURCES, source_schema
@@ -36,11 +37,12 @@ class Landing:
     file_format: str
     path: str
     succeeded: bool
+    lines_rejected: int = 0
 
 
 def fetch_url(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that a source currently publishes at its URL."""
-    return read_export(Location(spark, source.url), source.file_format)
+    return read_export(Location(spark, source.url), source.file_format, source.delimiter)
 
 
 def land_sources(
@@ -50,29 +52,33 @@ def land_sources(
     *,
     only: str | None = None,
     to_parquet: bool = False,
-    fetch: Fetch = fetch_url,
+    fetch: Fetch | None = None,
 ) -> list[Landing]:
     """Land every active source, or only the named one. One that fails does not stop the others.
 
-    Snapshots keep their format, unless ``to_parquet`` converts them to typed Parquet.
+    Snapshots keep their format, unless ``to_parquet`` converts them to typed Parquet. Text that is
+    parsed line by line is always converted. ``fetch`` supplies the rows instead of the URLs.
     """
     chosen = [source for source in sources if only in (None, source.name)]
     if only is not None and not chosen:
         raise UnknownSource(f"No source is named {only!r}")
 
     def land(source: Source) -> Landing:
-        file_format = "parquet" if to_parquet else source.file_format
-        path = landed_path(source.name, batch, file_format)
+        by_line = fetch is None and source.parses_lines
+        file_format = "parquet" if to_parquet or by_line else source.file_format
+        path, rejected = landed_path(source.name, batch, file_format, zone.raw_folder), 0
         try:
-            rows = fetch(zone.spark, source)
-            if to_parquet:
-                rows = conform(rows, source_schema(source.name))
-            zone.put(rows, source.name, batch, file_format)
+            if by_line:
+                rejected = land_lines(zone, source, batch)
+            else:
+                rows = (fetch or fetch_url)(zone.spark, source)
+                typed = conform(rows, source_schema(source.name)) if to_parquet else rows
+                zone.put(typed, source.name, batch, file_format)
         except Exception as error:
             log.error("Could not land %s: %s", source.name, error)
             return Landing(source.name, file_format, path, succeeded=False)
-        log.info("Landed %s", path)
-        return Landing(source.name, file_format, path, succeeded=True)
+        log.info("Landed %s, with %d lines rejected", path, rejected)
+        return Landing(source.name, file_format, path, succeeded=True, lines_rejected=rejected)
 
     return concurrently(zone.spark, land, [source for source in chosen if source.is_active])
 
@@ -80,12 +86,15 @@ def land_sources(
 def landing_report(zone: LandingZone, landings: Sequence[Landing]) -> DataFrame:
     """One row per source that was tried, with the ``row_count`` read back from its path."""
 
+    def outcome(landing: Landing) -> dict:
+        names = ("source", "file_format", "path", "succeeded")
+        return {name: F.lit(getattr(landing, name)) for name in names}
+
     def read_back(landing: Landing) -> DataFrame:
-        outcome = {name: F.lit(value) for name, value in asdict(landing).items()}
-        return zone.read(landing.path).agg(*named(outcome, row_count=F.count("*")))
+        return zone.read(landing.path).agg(*named(outcome(landing), row_count=F.count("*")))
 
     columns = "source string, file_format string, path string, succeeded boolean, row_count bigint"
-    failed = [(*astuple(landing), None) for landing in landings if not landing.succeeded]
+    failed = [(*outcome(landing).values(), None) for landing in landings if not landing.succeeded]
     landed = [read_back(landing) for landing in landings if landing.succeeded]
     return stack([*landed, report_rows(zone.spark, columns, failed)])
 

@@ -6,7 +6,6 @@ failed or repeated run can simply be run again.
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bilanlake.functions.instants import parse_batch_id, utc_day
-from bilanlake.ingest.catalog import read_names
 from bilanlake.operators.columns import conform, named
 from bilanlake.operators.lineage import stamp_missing
 from bilanlake.operators.reports import report_rows, stack
@@ -30,13 +28,15 @@ from bilanlake.schemas import (
     STATEMENT_KEY,
     STATEMENTS_SOURCE,
     history_name,
+    required_columns,
     source_schema,
 )
 from bilanlake.session import concurrently
 from bilanlake.sources.datasets import DELIVERY_INSTANT, read_statements, read_table, table_location
+from bilanlake.sources.formats import MissingColumns
 from bilanlake.sources.landing_zone import LandingZone
 from bilanlake.sources.scratch import work_folder
-from bilanlake.sources.warehouse import History, Warehouse
+from bilanlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def load_batch(
     def load(source: str) -> SourceLoad:
         history, batch = warehouse.history(source), parse_batch_id(chosen)
         try:
-            load_files(zone, history, paths[source], batch)
+            history.load(read_landed(zone, source, paths[source]), batch)
             row_count = history.read(batch).count()
         except Exception as error:
             log.error("Could not load %s of batch %s: %s", source, chosen, error)
@@ -98,36 +98,34 @@ def load_batch(
 
 def _find_batch(
     zone: LandingZone, batch_id: str | None, date: str | None, only: str | None
-) -> tuple[str | None, dict[str, set[str]]]:
+) -> tuple[str | None, dict[str, list[str]]]:
     """The id of the newest batch that meets a request, and its files by source."""
     month = re.match(r"[0-9]{4}-[0-9]{2}", batch_id or date or "")
-    names = read_names(zone.scan(month and month.group()))
-    loadable, own_id = F.isnotnull("batch_ts"), F.col("batch_id")
-    wanted = own_id == batch_id if batch_id else own_id.startswith(date or "")
-    if only is not None:
-        wanted &= F.col("source") == only
-
-    # Malformed names form the group without an id, which sorts ahead of the newest batch.
-    groups = names.where(wanted | ~loadable).groupBy(F.when(loadable, own_id).alias("id"))
-    files = F.collect_list(F.when(loadable, F.struct("source", "path")))
-    summaries = groups.agg(*named(size=F.count("*"), example=F.min("path"), files=files))
-    for group in summaries.orderBy(F.desc_nulls_first("id")).take(2):
-        if group.id is None:
-            log.warning(
-                "Skipping %d files with a malformed name, such as %s", group.size, group.example
-            )
-            continue
-        paths = defaultdict(set)
-        for source, path in (*group.files, *zone.uploads_of(group.id)):
-            paths[source].add(path)
-        return group.id, paths
-    return None, {}
-
-
-def load_files(zone: LandingZone, history: History, paths: Iterable[str], batch: datetime) -> None:
-    """Store a source's files of one batch as one snapshot, each read in its own format."""
-    declared = source_schema(history.source)
-    history.load(stack(conform(zone.read(path), declared) for path in sorted(paths)), batch)
+    landed = zone.batches(month and month.group())
+
+    def is_wanted(own_id: str) -> bool:
+        asked_for = own_id == batch_id if batch_id else own_id.startswith(date or "")
+        return asked_for and (only is None or only in landed[own_id])
+
+    chosen = max(filter(is_wanted, landed), default=None)
+    return chosen, landed.get(chosen, {})
+
+
+def read_landed(zone: LandingZone, source: str, paths: Iterable[str]) -> DataFrame:
+    """A source's files of one batch with the declared types, each read in its own format.
+
+    A file that lacks a required column fails, since none of its rows could reach the mart.
+    """
+
+    def read(path: str) -> DataFrame:
+        rows = zone.read(path)
+        present = {name.lower() for name in rows.columns}
+        missing = [name for name in required_columns(source) if name not in present]
+        if missing or not present:
+            raise MissingColumns(f"{path} lacks {', '.join(missing) or 'any column'}")
+        return conform(rows, source_schema(source))
+
+    return stack(map(read, sorted(paths)))
 
 
 def load_report(warehouse: Warehouse, load: BatchLoad) -> DataFrame:

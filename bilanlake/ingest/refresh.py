@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bilanlake.functions.instants import batch_instant, format_batch_id
 from bilanlake.ingest.landing import Landing, land_sources
 from bilanlake.ingest.loading import BatchLoad, adopt_histories, load_batch
+from bilanlake.maintenance.sharing import SharedTables
 from bilanlake.operators.columns import named
 from bilanlake.operators.reports import stack
 from bilanlake.plans.mart import HEADLINE_COLUMNS
@@ -82,13 +83,15 @@ def refresh(
     skip_landing: bool = False,
     skip_load: bool = False,
     to_parquet: bool = False,
+    shared: SharedTables | None = None,
 ) -> RefreshReport:
     """Land the sources as the batch of ``batch`` (by default now), load it and publish the views.
 
     ``only`` restricts landing and loading to one source. With ``skip_landing`` the newest landed
     batch is loaded, which is how a stopped run is resumed. ``snapshot`` is an ISO 8601 instant
     that pins the views, and does not affect what is loaded. A failed stage ends the run, so the
-    views never show a batch of which only a part arrived.
+    views never show a batch of which only a part arrived. With ``shared``, publishing first brings
+    those tables up to date, and fails if they cannot be written.
     """
     batch = batch_instant(batch)
     report = RefreshReport()
@@ -111,7 +114,9 @@ def refresh(
             raise RefreshFailed(f"Could not load {', '.join(sorted(missing)) or 'any batch'}")
 
     def show() -> None:
-        report.publication = publish(warehouse, snapshot)
+        if shared:
+            shared.update_histories()
+        report.publication = publish(warehouse, snapshot, store=shared and shared.store_views)
 
     for stage, run, skipped in zip(STAGES, (land, load, show), (skip_landing, skip_load, False)):
         if skipped:
@@ -127,16 +132,21 @@ def refresh(
     return report
 
 
+def pending_deliveries(spark: SparkSession, data_dir: str) -> list[Source]:
+    """Both sources, as a data folder delivers them."""
+    return [
+        Source(name, table_location(spark, data_dir, name).uri, format="parquet")
+        for name in SOURCES
+    ]
+
+
 def rehearse(
     folder: Location, data_dir: str, batch: datetime, only: str | None = None
 ) -> Publication:
     """Refresh a data folder's history from its pending deliveries, writing only in ``folder``."""
     warehouse = Warehouse(folder / "warehouse")
     adopt_histories(warehouse, data_dir)
-    deliveries = [
-        Source(name, table_location(folder.spark, data_dir, name).uri, format="parquet")
-        for name in SOURCES
-    ]
+    deliveries = pending_deliveries(folder.spark, data_dir)
     report = refresh(LandingZone(folder / "landing"), warehouse, deliveries, batch=batch, only=only)
     report.raise_on_failure()
     return report.publication

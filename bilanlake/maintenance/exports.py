@@ -26,9 +26,7 @@ from bilanlake.schemas import (
     STATEMENTS_SCHEMA,
     STATEMENTS_SOURCE,
     SURNAME,
-    clean_name,
 )
-from bilanlake.session import concurrently
 from bilanlake.sources.scratch import work_folder
 from bilanlake.sources.tables import Table
 from bilanlake.sources.warehouse import Warehouse
@@ -55,13 +53,13 @@ DASHBOARD_COLUMNS = (
 
 
 def store_clean(warehouse: Warehouse, statements: DataFrame, companies: DataFrame) -> None:
-    """Replace the two ``<source>_clean`` tables."""
-    cleaned = {STATEMENTS_SOURCE: statements, REGISTER_SOURCE: companies}
-
-    def store(source: str) -> None:
-        warehouse.table(clean_name(source)).replace(cleaned[source])
-
-    concurrently(warehouse.spark, store, cleaned)
+    """Replace both clean tables, or neither if one cannot be written."""
+    Table.replace_together(
+        {
+            warehouse.clean(STATEMENTS_SOURCE): statements,
+            warehouse.clean(REGISTER_SOURCE): companies,
+        }
+    )
 
 
 def store_mart(
@@ -81,8 +79,8 @@ def store_clean_tables(
     raw, register, snapshot = latest_inputs(spark, data_dir)
     store_clean(warehouse, clean_statements(raw, snapshot), clean_register(register, snapshot))
 
-    filings = filing_totals(warehouse.table(clean_name(STATEMENTS_SOURCE)).read())
-    companies = warehouse.table(clean_name(REGISTER_SOURCE)).read().select(SIREN, SECTOR, STATE)
+    filings = filing_totals(warehouse.clean(STATEMENTS_SOURCE).read())
+    companies = warehouse.clean(REGISTER_SOURCE).read().select(SIREN, SECTOR, STATE)
     return filings.join(companies, SIREN, "full").withColumn(
         "statement_count", F.zeroifnull("statement_count")
     )

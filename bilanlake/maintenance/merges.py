@@ -21,7 +21,6 @@ from bilanlake.schemas import (
     SIREN,
     STATEMENT_KEY,
     STATEMENTS_SOURCE,
-    clean_name,
 )
 from bilanlake.sources.datasets import DELIVERY_INSTANT, read_register, read_table
 from bilanlake.sources.scratch import work_folder
@@ -101,7 +100,7 @@ def upsert_statements(
     batch: datetime = DELIVERY_INSTANT,
 ) -> DataFrame:
     """Merge the pending statements into the stored clean ones, first storing those if need be."""
-    table = Warehouse(work_folder(spark, work_dir)).table(clean_name(STATEMENTS_SOURCE))
+    table = Warehouse(work_folder(spark, work_dir)).clean(STATEMENTS_SOURCE)
     if not table.exists():
         table.replace(clean_ratios(spark, data_dir))
     merge_statements(table, read_table(spark, data_dir, STATEMENTS_SOURCE), batch)

@@ -1,16 +1,44 @@
 """Retention: keeping every loaded version of a record, or only its last."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bilanlake.functions.instants import format_batch_id, from_unix_micros
 from bilanlake.functions.nulls import all_present
+from bilanlake.operators.reports import report_rows
 from bilanlake.operators.versions import newest_per_key
-from bilanlake.schemas import RECORD_KEYS, REGISTER_SOURCE, STATEMENTS_SOURCE
-from bilanlake.sources.datasets import read_history
+from bilanlake.plans.publishing import Publication, last_publication
+from bilanlake.schemas import (
+    RECORD_KEYS,
+    REGISTER_SOURCE,
+    SNAPSHOT,
+    SOURCES,
+    STATEMENTS_SOURCE,
+    history_schema,
+)
+from bilanlake.session import concurrently
+from bilanlake.sources.datasets import read_whole_history
 from bilanlake.sources.scratch import work_folder
 from bilanlake.sources.tables import Table
-from bilanlake.sources.warehouse import Warehouse
+from bilanlake.sources.warehouse import UNSTAMPED, History, Warehouse, batch_partition
+
+_COUNTS = f"table_name string, {SNAPSHOT} timestamp, rows_before bigint, rows_after bigint"
+
+
+@dataclass(frozen=True)
+class Reclaimed:
+    """Each snapshot's rows before and after, and the superseded folders that earlier runs wrote.
+
+    Nothing reads those ``leftovers`` any more, but the library removes only what it wrote in the
+    same run, so deleting them is left to the operator.
+    """
+
+    counts: DataFrame
+    leftovers: Sequence[str]
 
 
 def last_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,11 +55,72 @@ def apply_retention(
     return table
 
 
+def reclaim(warehouse: Warehouse, *, keep_all: bool = False) -> Reclaimed:
+    """Shrink both live histories, unless ``keep_all``, and free their superseded versions.
+
+    The published snapshot stays whole. Elsewhere only each record's last version stays. A history
+    shrinks in one write before anything is removed, so a stopped run can simply be repeated.
+    Adopted tables, landed files and whatever the current publication reads are never touched.
+    """
+    publication = last_publication(warehouse)
+
+    def shrink(source: str) -> list[tuple]:
+        history = warehouse.history(source)
+        before = _snapshot_sizes(history.read())
+        if not keep_all:
+            _shrink(history, before, publication and publication.snapshot)
+        after = _snapshot_sizes(history.read())
+        name = warehouse.naming.history_table.format(source=source)
+        return [(name, snapshot, size, after.get(snapshot, 0)) for snapshot, size in before.items()]
+
+    counts = [row for rows in concurrently(warehouse.spark, shrink, SOURCES) for row in rows]
+    superseded = [
+        folder
+        for history in map(warehouse.history, SOURCES)
+        for folder in history.table.superseded(_published_versions(history, publication))
+    ]
+    leftovers = [folder.uri for folder in superseded if not folder.remove_if_own()]
+    return Reclaimed(report_rows(warehouse.spark, _COUNTS, counts), leftovers)
+
+
+def _shrink(
+    history: History, sizes: dict[datetime | None, int], published: datetime | None
+) -> None:
+    """Rewrite only the snapshots that lose rows, which the keys alone reveal."""
+    keys, rows = RECORD_KEYS[history.source], history.read()
+    last_seen = rows.where(all_present(keys)).groupBy(*keys).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
+    winners = _snapshot_sizes(last_seen)
+    shrinking = [
+        format_batch_id(snapshot) if snapshot else UNSTAMPED
+        for snapshot, size in sizes.items()
+        if winners.get(snapshot, 0) < size and (snapshot is None or snapshot != published)
+    ]
+    if shrinking:
+        kept = last_versions(rows, keys).where(batch_partition().isin(shrinking))
+        history.load_stamped(kept, also=shrinking, regroup=True)
+
+
+def _snapshot_sizes(rows: DataFrame) -> dict[datetime | None, int]:
+    sizes = rows.groupBy(F.unix_micros(SNAPSHOT)).count().collect()
+    return {from_unix_micros(micros): size for micros, size in sizes}
+
+
+def _published_versions(history: History, publication: Publication | None) -> list[int]:
+    """The write that a publication is pinned to, and those that hold its rows."""
+    if publication is None:
+        return []
+    pinned = publication.versions[history.source]
+    shown = publication.snapshot and format_batch_id(publication.snapshot)
+    holders = history.table.revisions(pinned)
+    return [pinned, *(number for name, number in holders.items() if shown in (None, name))]
+
+
 def retain_latest_ratios(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store and return the statement history shrunk to each statement's last loaded version."""
-    return _retain(spark, data_dir, work_dir, STATEMENTS_SOURCE)
+    retained = _retain(spark, data_dir, work_dir, STATEMENTS_SOURCE)
+    return retained.select(history_schema(STATEMENTS_SOURCE).names)
 
 
 def retain_latest_companies(
@@ -43,4 +132,4 @@ def retain_latest_companies(
 
 def _retain(spark: SparkSession, data_dir: str, work_dir: str | None, source: str) -> DataFrame:
     warehouse = Warehouse(work_folder(spark, work_dir))
-    return apply_retention(warehouse, source, read_history(spark, data_dir, source)).read()
+    return apply_retention(warehouse, source, read_whole_history(spark, data_dir, source)).read()

@@ -21,7 +21,7 @@ from bilanlake.plans.cleaning import (
     clean_statements,
 )
 from bilanlake.plans.enrichment import ALERT_COUNT, with_indicators
-from bilanlake.plans.snapshots import latest_inputs
+from bilanlake.plans.snapshots import latest_inputs, latest_snapshot
 from bilanlake.schemas import (
     ACCOUNT_TYPE,
     CASH_CYCLE_DAYS,
@@ -40,8 +40,9 @@ from bilanlake.schemas import (
     SIGNAL,
     SIREN,
     STATEMENT_KEY,
+    STATEMENTS_SOURCE,
 )
-from bilanlake.sources.datasets import read_register, read_statements
+from bilanlake.sources.datasets import read_register, read_statements, read_whole_history
 
 Period = tuple[date, date]
 
@@ -172,13 +173,14 @@ def amounts_mart_at(
 
 
 def full_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart of the latest snapshot, with all 61 columns."""
-    return mart_at(*latest_inputs(spark, data_dir))
+    """The mart of the latest snapshot, with all 61 columns and any that the statements gained."""
+    raw = read_whole_history(spark, data_dir, STATEMENTS_SOURCE)
+    return mart_at(raw, read_register(spark, data_dir), latest_snapshot(raw))
 
 
 def company_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline columns of the latest snapshot's mart."""
-    return full_mart(spark, data_dir).select(*HEADLINE_COLUMNS)
+    return mart_at(*latest_inputs(spark, data_dir)).select(*HEADLINE_COLUMNS)
 
 
 def company_mart_all_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ loads do not show until they are published again.
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -27,9 +28,11 @@ STATEMENTS_VIEW = "v_ratios_cleaned"
 COMPANIES_VIEW = "v_stock_cleaned"
 MART_VIEW = "v_company_mart"
 
-# What a data folder is published at when the caller names no snapshot: the last load of 2025.
+# The snapshot that the job publish_views rehearses with, unless it is given another or None.
 YEAR_END_SNAPSHOT = "2025-12-03T14:30:15"
 
+Views = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Publication:
@@ -40,9 +43,13 @@ class Publication:
 
 
 def create_views(
-    statements_raw: DataFrame, register_raw: DataFrame, snapshot: datetime | None
+    statements_raw: DataFrame,
+    register_raw: DataFrame,
+    snapshot: datetime | None,
+    store: Callable[[Views], None] | None = None,
 ) -> None:
-    """Create or replace the three views in the session. If one cannot be built, none changes."""
+    """Create or replace the three views in the session, after passing them to ``store``. If one
+    cannot be built or stored, none changes."""
     statements = clean_statements(statements_raw, snapshot)
     companies = clean_register(register_raw, snapshot)
     mart = build_mart(statements, companies)
@@ -50,9 +57,11 @@ def create_views(
         log.warning(
             "The register lacks snapshot %s, so the companies and the mart are empty", snapshot
         )
-    statements.createOrReplaceTempView(STATEMENTS_VIEW)
-    companies.createOrReplaceTempView(COMPANIES_VIEW)
-    mart.createOrReplaceTempView(MART_VIEW)
+    views = {STATEMENTS_VIEW: statements, COMPANIES_VIEW: companies, MART_VIEW: mart}
+    if store:
+        store(views)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def publish(
@@ -61,11 +70,13 @@ def publish(
     *,
     strict: bool = False,
     all_history: bool = False,
+    store: Callable[[Views], None] | None = None,
 ) -> Publication:
     """Publish a warehouse at the requested ISO 8601 instant, or else at its latest snapshot.
 
     With ``all_history`` the views show the newest valid version of every statement and company.
-    The choice is recorded in the warehouse, for other sessions to ``attach`` to.
+    The choice is recorded in the warehouse, for other sessions to ``attach`` to, once
+    ``store`` has written the views' rows wherever else they are wanted.
     """
     versions = {source: warehouse.history(source).version() for source in SOURCES}
     if not any(versions.values()):
@@ -73,29 +84,38 @@ def publish(
     loaded = warehouse.history(STATEMENTS_SOURCE).snapshots()
     snapshot = None if all_history else choose_snapshot(loaded, requested, strict=strict)
     publication = Publication(snapshot, versions)
-    _show(warehouse, publication)
+    _show(warehouse, publication, store)
     record = {"snapshot": snapshot and snapshot.isoformat(), "versions": versions}
     _record(warehouse, _last_record_number(warehouse) + 1).create_text(json.dumps(record))
     return publication
 
 
-def attach(warehouse: Warehouse) -> Publication:
+def attach(warehouse: Warehouse, store: Callable[[Views], None] | None = None) -> Publication:
     """Create in this session the views that were last published, by whichever session."""
+    publication = last_publication(warehouse)
+    if publication is None:
+        raise FileNotFoundError(f"Nothing has been published in {warehouse.root.uri}")
+    _show(warehouse, publication, store)
+    return publication
+
+
+def last_publication(warehouse: Warehouse) -> Publication | None:
+    """What is published now, or None before the first publication."""
     number = _last_record_number(warehouse)
     if not number:
-        raise FileNotFoundError(f"Nothing has been published in {warehouse.root.uri}")
+        return None
     record = json.loads(_record(warehouse, number).read_text())
-    publication = Publication(parse_instant(record["snapshot"]), record["versions"])
-    _show(warehouse, publication)
-    return publication
+    return Publication(parse_instant(record["snapshot"]), record["versions"])
 
 
-def _show(warehouse: Warehouse, publication: Publication) -> None:
+def _show(
+    warehouse: Warehouse, publication: Publication, store: Callable[[Views], None] | None
+) -> None:
     statements_raw, register_raw = (
         warehouse.history(source).read(publication.snapshot, publication.versions[source])
         for source in SOURCES
     )
-    create_views(statements_raw, register_raw, publication.snapshot)
+    create_views(statements_raw, register_raw, publication.snapshot, store)
 
 
 def _record(warehouse: Warehouse, number: int) -> Location:

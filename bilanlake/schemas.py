@@ -138,6 +138,12 @@ def source_schema(source: str) -> StructType:
     return declared.get(source, StructType())
 
 
+def required_columns(source: str) -> tuple[str, ...]:
+    """The columns without which no row of a source could reach the mart."""
+    required = {STATEMENTS_SOURCE: REQUIRED_IN_STATEMENTS, REGISTER_SOURCE: REQUIRED_IN_REGISTER}
+    return tuple(required.get(source, ()))
+
+
 def history_schema(source: str) -> StructType:
     """The declared columns of a source, followed by the lineage columns."""
     return StructType([*source_schema(source), *LINEAGE_SCHEMA])

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
-from bilanlake.maintenance.exports import DASHBOARD_COLUMNS
+from bilanlake.functions.file_names import RAW_FOLDER
 from bilanlake.sources.formats import Source
+from bilanlake.sources.warehouse import Naming
 
 
 @dataclass(frozen=True)
@@ -16,9 +17,12 @@ class Settings:
     landing: str
     warehouse: str
     sources: Sequence[Source] = ()
+    raw_folder: str = RAW_FOLDER
+    naming: Naming = Naming()
     land_as_parquet: bool = False
     keep_all_versions: bool = False
-    export_columns: Sequence[str] = DASHBOARD_COLUMNS
+    share_tables: bool = False
+    export_columns: Sequence[str] | None = None
 
 
 def read_settings(path: str | Path) -> Settings:
@@ -26,7 +30,8 @@ def read_settings(path: str | Path) -> Settings:
     values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     try:
         sources = [Source(**source) for source in values.pop("sources", [])]
-        settings = Settings(sources=sources, **values)
+        naming = Naming(**values.pop("naming", {}))
+        settings = Settings(sources=sources, naming=naming, **values)
     except TypeError as error:
         raise ValueError(f"{path}: {error}") from error
     if len({source.name for source in sources}) < len(sources):

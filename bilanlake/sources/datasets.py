@@ -4,13 +4,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bilanlake.operators.columns import conform
 from bilanlake.schemas import REGISTER_SOURCE, STATEMENTS_SOURCE, history_name, history_schema
 from bilanlake.sources.location import Location
 
 LISTING_TABLE = "landing_files"
 LISTING_SCHEMA = "path string, size_bytes bigint, updated_at timestamp"
 
-# The instant given to a data folder's pending deliveries when the caller names none.
+# The instant at which jobs rehearse a data folder's pending deliveries, so that a call without one
+# is repeatable. The command line and a real refresh use the current time.
 DELIVERY_INSTANT = datetime(2026, 10, 1, 2, tzinfo=UTC)
 
 
@@ -30,6 +32,12 @@ def read_history(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return spark.read.schema(history_schema(source)).parquet(table.pattern)
 
 
+def read_whole_history(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """``read_history``, followed by the columns that any of its files has gained."""
+    table = table_location(spark, data_dir, history_name(source))
+    return conform(spark.read.parquet(table.pattern, mergeSchema=True), history_schema(source))
+
+
 def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history of financial statements."""
     return read_history(spark, data_dir, STATEMENTS_SOURCE)

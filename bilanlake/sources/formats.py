@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from bilanlake.schemas import source_schema
 from bilanlake.sources.location import Location
 
 _CSV_DIALECT = {"header": "true", "escape": '"'}
@@ -26,15 +28,25 @@ _WRITE_OPTIONS = {
 _CSV_COPY_OPTIONS = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0null"}
 
 
+class MissingColumns(ValueError):
+    """A delivery lacks a column that its source requires."""
+
+
 @dataclass(frozen=True)
 class Source:
-    """A dataset that is published as whole snapshots, at a URL that Spark can read."""
+    """A dataset that is published as whole snapshots, at a URL that Spark can read.
+
+    A text source may declare its ``schema``, as in ``siren string, ebe bigint``, in the order of a
+    CSV line's fields. It is then parsed line by line, and a bad line is set aside.
+    """
 
     name: str
     url: str
     description: str | None = None
     active: bool | None = True
     format: str | None = None
+    schema: str | None = None
+    delimiter: str = ","
 
     @property
     def is_active(self) -> bool:
@@ -46,6 +58,21 @@ class Source:
         """The declared format, or else the one that the URL suggests."""
         return guess_format(self.url) if self.format is None else self.format.lower()
 
+    @property
+    def parses_lines(self) -> bool:
+        """Whether a delivery is read line by line, rather than taken or refused as a whole.
+
+        JSON names its values, so for a source that the mart knows it needs no declaration.
+        """
+        if self.file_format == "json":
+            return bool(self.schema or source_schema(self.name))
+        return self.file_format == "csv" and bool(self.schema)
+
+    @property
+    def line_schema(self) -> StructType:
+        """The declared columns, or else those that the mart knows."""
+        return StructType.fromDDL(self.schema) if self.schema else source_schema(self.name)
+
 
 def guess_format(url: str) -> str:
     """CSV if the URL mentions it and does not mention Parquet; otherwise Parquet."""
@@ -53,10 +80,13 @@ def guess_format(url: str) -> str:
     return "csv" if "csv" in hints and "parquet" not in hints else "parquet"
 
 
-def read_export(location: Location, file_format: str | None = None) -> DataFrame:
+def read_export(
+    location: Location, file_format: str | None = None, delimiter: str = ","
+) -> DataFrame:
     """A publisher's file or folder. CSV fields stay text, so codes keep their leading zeros."""
     file_format = _supported(file_format or guess_format(location.uri))
-    return location.spark.read.load(location.pattern, file_format, **_EXPORT_OPTIONS[file_format])
+    reader = location.spark.read.options(**_EXPORT_OPTIONS[file_format], sep=delimiter)
+    return reader.load(location.pattern, file_format)
 
 
 def write_copy(rows: DataFrame, location: Location, file_format: str) -> None:

@@ -1,25 +1,45 @@
 """The landing zone: an untouched copy of every snapshot ever taken, filed by month."""
 
+import logging
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER, landed_path, snapshot_path
-from bilanlake.operators.reports import report_rows
-from bilanlake.sources.datasets import LISTING_SCHEMA
+from bilanlake.functions.file_names import (
+    RAW_FOLDER,
+    SNAPSHOT_ENDINGS,
+    landed_path,
+    snapshot_path,
+    source_and_batch,
+)
 from bilanlake.sources.formats import read_copy, read_export, write_copy
-from bilanlake.sources.location import Location
+from bilanlake.sources.location import Entry, Location
+
+log = logging.getLogger(__name__)
+
+_LISTING = pa.struct(
+    {"path": pa.string(), "size_bytes": pa.int64(), "updated_at": pa.timestamp("ms", "UTC")}
+)
 
 
 class LandingZone:
-    """A root folder whose ``raw_data`` holds snapshots, each one file or one folder of pieces."""
+    """A root whose raw folder holds snapshots, each one file or one folder of pieces."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, raw_folder: str = RAW_FOLDER):
         self.root = root
+        self.raw_folder = raw_folder
         self.spark = root.spark
 
+    @property
+    def quarantine(self) -> "LandingZone":
+        """Where the rejected lines of text deliveries are filed, under the same names."""
+        return LandingZone(self.root, f"{self.raw_folder}_quarantine")
+
     def put(
         self, rows: DataFrame, source: str, batch: datetime, file_format: str = "parquet"
     ) -> str:
@@ -29,8 +49,10 @@ class LandingZone:
         """
         if not re.fullmatch(r"[^_./:][^/:]*", source):
             raise ValueError(f"{source!r} cannot be part of a visible file name")
-        path = landed_path(source, batch, file_format)
-        if not (self.root / path).exists():
+        path = landed_path(source, batch, file_format, self.raw_folder)
+        if (self.root / path).exists():
+            log.warning("%s was landed before and is kept; this delivery is not stored", path)
+        else:
             draft = self.root.temporary_child("_landing") / "snapshot"
             write_copy(rows, draft, file_format)
             draft.move_to(self.root / path)
@@ -42,25 +64,54 @@ class LandingZone:
         read = read_copy if snapshot.is_folder() else read_export
         return read(snapshot, path.rpartition(".")[2])
 
-    def uploads_of(self, batch_id: str) -> list[tuple[str, str]]:
-        """The source and path of a batch's objects in its own month, even those without content.
+    def batches(self, month: str | None = None) -> dict[str, dict[str, list[str]]]:
+        """The paths by batch id and source, of all months or of one ``yyyy-MM``.
 
-        An empty upload must fail its batch, which would look complete if the file went unseen.
+        Only names count, so an empty upload belongs to its batch like any other, and no snapshot's
+        pieces are listed. Malformed names are skipped with a warning.
         """
-        names = f"{RAW_FOLDER}/{batch_id[:7]}/[^._]*__{batch_id}.{{{','.join(LOADABLE_FORMATS)}}}"
-        return [(path.split("/")[-1].rpartition("__")[0], path) for path in self.root.glob(names)]
+        found, malformed = defaultdict(lambda: defaultdict(list)), []
+        for path, _ in self._objects(self._folder(month)):
+            if named := source_and_batch(path):
+                source, batch_id = named
+                found[batch_id][source].append(path)
+            else:
+                malformed.append(path)
+        if malformed:
+            log.warning(
+                "Skipping %d files with a malformed name, such as %s", len(malformed), malformed[0]
+            )
+        return {batch_id: dict(paths) for batch_id, paths in found.items()}
 
     def scan(self, month: str | None = None) -> DataFrame:
         """One row per landed object, of all months or of one ``yyyy-MM``. No content is read.
 
-        Folders, bookkeeping files and files without content are not listed.
+        Folders and bookkeeping files are not listed; an empty object is, with size 0.
         """
-        folder = self.root / (f"{RAW_FOLDER}/{month}" if month else RAW_FOLDER)
-        if not folder.exists():
-            return report_rows(self.spark, LISTING_SCHEMA, [])
+        folder = self.root / self._folder(month)
+        named = [(path, 0, one.modified_millis) for path, one in self._objects(self._folder(month))]
+        objects = self.spark.createDataFrame(pa.Table.from_struct_array(pa.array(named, _LISTING)))
+        if not named:
+            return objects
+        # Spark sums up the pieces, but would by itself overlook whatever has no content.
         files = self.spark.read.load(folder.pattern, "binaryFile", recursiveFileLookup=True)
         root_length = len(self.root.qualified().removesuffix("/") + "/")
         path = snapshot_path(F.substr("path", F.lit(root_length + 1)))
-        return files.groupBy(path.alias("path")).agg(
-            F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("updated_at")
+        return (
+            objects.union(files.select(path, "length", "modificationTime"))
+            .groupBy("path")
+            .agg(F.sum("size_bytes").alias("size_bytes"), F.max("updated_at").alias("updated_at"))
         )
+
+    def _folder(self, month: str | None) -> str:
+        return f"{self.raw_folder}/{month}" if month else self.raw_folder
+
+    def _objects(self, folder: str) -> Iterator[tuple[str, Entry]]:
+        for entry in (self.root / folder).entries():
+            path = f"{folder}/{entry.name}"
+            if entry.name.startswith(("_", ".")):
+                continue
+            if entry.is_folder and not entry.name.endswith(SNAPSHOT_ENDINGS):
+                yield from self._objects(path)
+            else:
+                yield path, entry

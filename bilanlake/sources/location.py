@@ -8,15 +8,28 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made for itself. The library removes no others.
+_OWN_FOLDERS: set[str] = set()
+
 
 def escape_wildcards(name: str) -> str:
     """A glob that matches only this name."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
 
+class Entry(NamedTuple):
+    """Something in a folder. A folder's own size is 0."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified_millis: int
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -51,6 +64,19 @@ class Location:
         """Whether this folder holds nothing."""
         return len(self._files.listStatus(self._path)) == 0
 
+    def entries(self) -> list[Entry]:
+        """What lies directly in this folder; nothing if there is no folder."""
+        listed = self._files.listStatus(self._path) if self.is_folder() else []
+        return [
+            Entry(
+                status.getPath().getName(),
+                is_folder := status.isDirectory(),
+                0 if is_folder else status.getLen(),
+                status.getModificationTime(),
+            )
+            for status in listed
+        ]
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it."""
         matches = self._files.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
@@ -61,6 +87,20 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
+    def claim(self) -> Location:
+        """Reserve a path that is still free for a folder that this run is about to write."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        _OWN_FOLDERS.add(self.qualified())
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this run claimed and wrote it, and say whether it did."""
+        if self.qualified() not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(self.qualified())
+        return self._files.delete(self._path, True)
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must still be free."""
         if target.exists():

@@ -1,17 +1,18 @@
 """Parquet tables that a failed or repeated write cannot damage.
 
 Every write goes to a new folder, ``<table>/version=<n>``, and counts once its ``_schema.json``
-is there, which is created last. Nothing is changed in place or removed. So readers never see half
-a write, a job can read the table that it replaces, and a DataFrame keeps working after later
+is there, which is created last. No write changes or removes what is there. So readers never see
+half a write, a job can read the table that it replaces, and a DataFrame keeps working after later
 writes. Each table expects one writer at a time.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
+from bilanlake.session import concurrently
 from bilanlake.sources.location import Location
 
 _SCHEMA_FILE = "_schema.json"
@@ -21,7 +22,7 @@ def _number(path: str) -> int:
     return int(path.split("/")[0].removeprefix("version="))
 
 
-class _Versioned:
+class VersionedTable:
     """The numbered folders of a table. Subclasses decide which of them are current."""
 
     def __init__(self, location: Location):
@@ -50,7 +51,10 @@ class _Versioned:
         return self.location / f"version={version:06d}"
 
     def _next_folder(self) -> Location:
-        return self._folder(max(map(_number, self.location.glob("version=*")), default=0) + 1)
+        return self._folder(max(self._begun(), default=0) + 1).claim()
+
+    def _begun(self) -> list[int]:
+        return sorted(map(_number, self.location.glob("version=*")))
 
     def _finish(self, folder: Location, schema: StructType) -> None:
         (folder / _SCHEMA_FILE).create_text(schema.json())
@@ -60,14 +64,21 @@ class _Versioned:
         return reader.parquet(*(folder.pattern for folder in folders))
 
 
-class Table(_Versioned):
+class Table(VersionedTable):
     """A table that each write replaces whole."""
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's content."""
-        folder = self._next_folder()
-        rows.write.parquet(folder.uri)
-        self._finish(folder, rows.schema)
+        Table.replace_together({self: rows})
+
+    @staticmethod
+    def replace_together(contents: Mapping["Table", DataFrame]) -> None:
+        """Replace several tables, finishing none until all of them are written."""
+        folders = {table: table._next_folder() for table in contents}
+        spark = next(iter(folders.values())).spark
+        concurrently(spark, lambda one: contents[one].write.parquet(folders[one].uri), folders)
+        for table, folder in folders.items():
+            table._finish(folder, contents[table].schema)
 
     def current_folder(self) -> Location:
         """The plain Parquet folder with the current content, for tools other than Spark."""
@@ -79,22 +90,7 @@ class Table(_Versioned):
         return self._scan([self._folder(version)], version)
 
 
-class LogTable(_Versioned):
-    """A table that each write adds to."""
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        folder = self._next_folder()
-        rows.write.parquet(folder.uri)
-        self._finish(folder, rows.schema)
-        return self._scan([folder], self._last_version())
-
-    def read(self) -> DataFrame:
-        """Everything that was ever added."""
-        return self._scan(map(self._folder, self.versions()), self._last_version())
-
-
-class PartitionedTable(_Versioned):
+class PartitionedTable(VersionedTable):
     """A table of which each write replaces some partitions and leaves the others unread."""
 
     def __init__(self, location: Location, partition_name: str):
@@ -122,16 +118,28 @@ class PartitionedTable(_Versioned):
             (folder / f"{self._partition_name}={value}").make_folder()
         self._finish(folder, rows.schema)
 
-    def partitions(self, version: int | None = None) -> dict[str, Location]:
-        """The folder that holds each partition as of a write, by default the last."""
+    def revisions(self, version: int | None = None) -> dict[str, int]:
+        """The write that holds each partition as of a write, by default the last."""
         finished = {number for number in self.versions() if version is None or number <= version}
         written = self.location.glob(f"version=*/{self._partition_name}=*")
         return {
-            path.rpartition("=")[2]: self.location / path
+            path.rpartition("=")[2]: _number(path)
             for path in sorted(written, key=_number)
             if _number(path) in finished
         }
 
+    def partitions(self, version: int | None = None) -> dict[str, Location]:
+        """The folder that holds each partition as of a write, by default the last."""
+        return {
+            value: self._folder(number) / f"{self._partition_name}={value}"
+            for value, number in self.revisions(version).items()
+        }
+
+    def superseded(self, pinned: Iterable[int] = ()) -> list[Location]:
+        """The folders of earlier writes, finished or not, that hold no current partition."""
+        last, needed = max(self.versions(), default=0), {*self.revisions().values(), *pinned}
+        return [self._folder(one) for one in self._begun() if one < last and one not in needed]
+
     def read(self, only: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
         """All partitions or only some, as of a write, by default the last."""
         version = version or self._last_version()

@@ -1,25 +1,61 @@
 """The warehouse: one history table per source, and the tables derived from them."""
 
 import json
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bilanlake.functions.instants import batch_id_of, format_batch_id, parse_batch_id
 from bilanlake.operators.columns import conform
-from bilanlake.operators.lineage import at_snapshot, stamp, stamped
-from bilanlake.schemas import SNAPSHOT, history_name, history_schema
+from bilanlake.operators.lineage import stamp, stamped
+from bilanlake.operators.reports import stack
+from bilanlake.schemas import SNAPSHOT, SNAPSHOT_DAY, clean_name, history_name, history_schema
 from bilanlake.sources.location import Location
-from bilanlake.sources.tables import LogTable, PartitionedTable, Table
+from bilanlake.sources.tables import PartitionedTable, Table
 
 BATCH_PARTITION = "load_batch"
-_UNSTAMPED = "unstamped"
+UNSTAMPED = "unstamped"
 _ADOPTION_NOTE = "_adopted.json"
 
 
+@dataclass(frozen=True)
+class Naming:
+    """What a warehouse calls its tables, and the lineage columns of its stored histories.
+
+    Jobs always see the lineage columns under their standard names.
+    """
+
+    history_table: str = history_name("{source}")
+    clean_table: str = clean_name("{source}")
+    timestamp_column: str = SNAPSHOT
+    date_column: str = SNAPSHOT_DAY
+
+    def __post_init__(self):
+        patterns = {self.history_table, self.clean_table}
+        if len(patterns) < 2 or not all("{source}" in pattern for pattern in patterns):
+            raise ValueError("The two table names must differ, and each must contain {source}")
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Rows with their lineage columns named as they are stored."""
+        names = {SNAPSHOT: self.timestamp_column, SNAPSHOT_DAY: self.date_column}
+        return rows.withColumnsRenamed(names)
+
+    def standard(self, rows: DataFrame) -> DataFrame:
+        """The inverse of ``stored``."""
+        names = {self.timestamp_column: SNAPSHOT, self.date_column: SNAPSHOT_DAY}
+        return rows.withColumnsRenamed(names)
+
+
+def batch_partition(timestamp: str = SNAPSHOT) -> Column:
+    """The name of the partition that a history keeps a row in."""
+    return F.coalesce(batch_id_of(timestamp), F.lit(UNSTAMPED))
+
+
 class History:
     """Every loaded snapshot of one source, with one partition per batch.
 
@@ -27,9 +63,10 @@ class History:
     one is added, reading as null in earlier snapshots, and a known one keeps its type.
     """
 
-    def __init__(self, table: PartitionedTable, source: str):
+    def __init__(self, table: PartitionedTable, source: str, naming: Naming = Naming()):
         self.table = table
         self.source = source
+        self.naming = naming
 
     def version(self) -> int:
         """The number of the last finished write, 0 before the first."""
@@ -46,14 +83,14 @@ class History:
         if self._adopted() or self.table.partitions():
             raise FileExistsError(f"{self.table.location.uri} already has a history")
         rows = existing.spark.read.parquet(existing.pattern)
-        conformed = self._conformed(rows)
+        conformed = conform(self.naming.standard(rows), self._schema())
         batches = stamped(conformed).select(SNAPSHOT).distinct().select(batch_id_of(SNAPSHOT))
         note = {
             "uri": existing.qualified(),
             "schema": rows.schema.jsonValue(),
             "batch_ids": [row[0] for row in batches.collect()],
         }
-        self.table.create(conformed.schema)
+        self.table.create(self.naming.stored(conformed).schema)
         (self.table.location / _ADOPTION_NOTE).create_text(json.dumps(note))
 
     def snapshots(self) -> list[datetime]:
@@ -63,52 +100,81 @@ class History:
             name: not folder.is_empty() for name, folder in self.table.partitions().items()
         }
         return sorted(
-            parse_batch_id(name) for name in has_rows if has_rows[name] and name != _UNSTAMPED
+            parse_batch_id(name) for name in has_rows if has_rows[name] and name != UNSTAMPED
         )
 
+    def revisions(self) -> dict[str, int]:
+        """The write that holds each partition, even an empty one; 0 for the adopted table's."""
+        adopted = dict.fromkeys([UNSTAMPED, *self._adopted().get("batch_ids", ())], 0)
+        return adopted | self.table.revisions()
+
     def read(self, snapshot: datetime | None = None, version: int | None = None) -> DataFrame:
         """One snapshot or the whole history, as of a write. Empty before the first load."""
+        only = None if snapshot is None else [format_batch_id(snapshot)]
+        return self.read_partitions(only, version)
+
+    def read_partitions(self, only: list[str] | None, version: int | None = None) -> DataFrame:
+        """The named partitions, or all for None, as of a write."""
         spark = self.table.location.spark
         version = self.version() if version is None else version
         if not version:
             return conform(spark.range(0).drop("id"), history_schema(self.source))
-        only = None if snapshot is None else [format_batch_id(snapshot)]
-        loaded = self.table.read(only, version)
-        adopted, replaced = self._adopted(), self.table.partitions(version)
-        if not adopted or (only and only[0] in replaced):
+        loaded = self.naming.standard(self.table.read(only, version))
+        adopted = self._adopted()
+        showing = {UNSTAMPED, *adopted.get("batch_ids", ())} - self.table.revisions(version).keys()
+        wanted = showing if only is None else showing & set(only)
+        if not adopted or not wanted:
             return loaded
         reader = spark.read.schema(StructType.fromJson(adopted["schema"]))
-        earlier = conform(reader.parquet(Location(spark, adopted["uri"]).pattern), loaded.schema)
-        instants = [parse_batch_id(name) for name in replaced if name != _UNSTAMPED]
-        reloaded = F.col(SNAPSHOT).isin(instants)
-        hidden = F.when(F.isnull(SNAPSHOT), _UNSTAMPED in replaced).otherwise(reloaded)
-        return at_snapshot(earlier, snapshot).where(~hidden).unionByName(loaded)
+        existing = reader.parquet(Location(spark, adopted["uri"]).pattern)
+        is_wanted = F.col(SNAPSHOT).isin(list(map(parse_batch_id, sorted(wanted - {UNSTAMPED}))))
+        if UNSTAMPED in wanted:
+            is_wanted |= F.isnull(SNAPSHOT)
+        earlier = conform(self.naming.standard(existing), loaded.schema)
+        return earlier.where(is_wanted).unionByName(loaded)
 
     def load(self, delivery: DataFrame, batch: datetime) -> None:
         """Store a delivery as the snapshot of a batch, in place of any earlier load of it."""
-        batch_id = format_batch_id(batch)
-        rows = self._conformed(stamp(delivery, batch))
-        self.table.replace_partitions(rows, F.lit(batch_id), also=[batch_id])
-
-    def load_stamped(self, rows: DataFrame) -> None:
-        """Store rows that carry their own lineage, in place of the snapshots they belong to."""
-        batch_id = F.coalesce(batch_id_of(SNAPSHOT), F.lit(_UNSTAMPED))
-        self.table.replace_partitions(self._conformed(rows), batch_id)
+        self.load_all({batch: delivery})
+
+    def load_all(self, deliveries: Mapping[datetime, DataFrame]) -> None:
+        """Store the deliveries of several batches in one write, as if one after the other."""
+        schema, snapshots = self._schema(), []
+        for batch, delivery in deliveries.items():
+            snapshots.append(conform(stamp(self.naming.standard(delivery), batch), schema))
+            schema = snapshots[-1].schema
+        batch_ids = list(map(format_batch_id, deliveries))
+        if len(batch_ids) > 1:
+            self.load_stamped(stack(snapshots), also=batch_ids)
+        else:
+            rows = self.naming.stored(*snapshots)
+            self.table.replace_partitions(rows, F.lit(*batch_ids), also=batch_ids)
+
+    def load_stamped(
+        self, rows: DataFrame, *, also: Iterable[str] = (), regroup: bool = False
+    ) -> None:
+        """Store rows that carry their own lineage, in place of the snapshots they belong to and of
+        the partitions in ``also``. ``regroup`` is for rows that a shuffle has mixed."""
+        stored = self.naming.stored(conform(rows, self._schema()))
+        partition = batch_partition(self.naming.timestamp_column)
+        self.table.replace_partitions(stored, partition, also=also, regroup=regroup)
 
     def _adopted(self) -> dict:
         note = self.table.location / _ADOPTION_NOTE
         return json.loads(note.read_text()) if note.exists() else {}
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        known = self.table.schema() if self.table.exists() else history_schema(self.source)
-        return conform(rows, known)
+    def _schema(self) -> StructType:
+        if not self.table.exists():
+            return history_schema(self.source)
+        return self.naming.standard(self.table.read(only=[])).schema
 
 
 class Warehouse:
     """A folder of named tables. Each is created by its first write."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, naming: Naming = Naming()):
         self.root = root
+        self.naming = naming
         self.spark = root.spark
 
     def location(self, name: str) -> Location:
@@ -116,18 +182,18 @@ class Warehouse:
         return self.root / quote(name, safe="")
 
     def history(self, source: str) -> History:
-        """The table ``<source>_raw``."""
-        table = PartitionedTable(self.location(history_name(source)), BATCH_PARTITION)
-        return History(table, source)
+        """Every loaded snapshot of a source."""
+        folder = self.location(self.naming.history_table.format(source=source))
+        return History(PartitionedTable(folder, BATCH_PARTITION), source, self.naming)
+
+    def clean(self, source: str) -> Table:
+        """The stored clean rows of a source."""
+        return self.table(self.naming.clean_table.format(source=source))
 
     def table(self, name: str) -> Table:
         """A table that is replaced whole."""
         return Table(self.location(name))
 
-    def log(self, name: str) -> LogTable:
-        """A table that is only added to."""
-        return LogTable(self.location(name))
-
     def progress(self, table_name: str) -> Location:
         """The checkpoint of the stream that feeds a table, which is kept with that table."""
         return self.location(table_name) / "_progress"

@@ -17,7 +17,8 @@ from bilanlake.schemas import (
     STATEMENT_KEY,
     STATEMENTS_SOURCE,
 )
-from bilanlake.sources.scratch import materialize, work_folder
+from bilanlake.sources.keyed import KeyedTable
+from bilanlake.sources.scratch import materialize, shared_folder, work_folder
 from bilanlake.sources.warehouse import Warehouse
 from bilanlake.streaming.increments import start, stream_history
 
@@ -31,17 +32,29 @@ def start_alerts(
 
     The alert table itself says what was already raised, so neither a later snapshot nor a replayed
     increment repeats an alert. Repeats within an increment are merged before they are shuffled,
-    which a streaming ``dropDuplicates`` would not do.
+    which a streaming ``dropDuplicates`` would not do. Earlier alerts and labels are read only for
+    the increment's companies, and an increment without a new alert writes nothing.
     """
-    alerts, key = warehouse.log(ALERTS_TABLE), list(STATEMENT_KEY)
-    labels = materialize(companies.select(SIREN, SECTOR, STATE), "labels")
+    alerts, key = KeyedTable(warehouse.location(ALERTS_TABLE)), list(STATEMENT_KEY)
+    labels = KeyedTable(shared_folder(warehouse.spark).temporary_child("labels"))
+    labels.replace(companies.select(SIREN, SECTOR, STATE))
+
+    def labelled(sightings: DataFrame, touched: DataFrame | None) -> DataFrame:
+        joined = sightings.join(labels.read(touched), SIREN, "left")
+        return joined.select(*key, f"first.{SCORE}", f"first.{SNAPSHOT}", SECTOR, STATE)
 
     def raise_new(critical: DataFrame) -> None:
         sightings = critical.groupBy(key).agg(F.min(F.struct(SNAPSHOT, SCORE)).alias("first"))
-        if alerts.exists():
-            sightings = sightings.join(alerts.read().select(key), key, "left_anti")
-        labelled = sightings.join(labels, SIREN, "left")
-        alerts.append(labelled.select(*key, f"first.{SCORE}", f"first.{SNAPSHOT}", SECTOR, STATE))
+        if not alerts.exists():
+            alerts.replace(labelled(sightings, touched=None))
+            return
+        with alerts.location.scratch_child("_increment") as scratch:
+            seen = materialize(sightings, "seen", scratch)
+            raised = alerts.read(seen.select(SIREN).distinct())
+            new = materialize(seen.join(raised, key, "left_anti"), "new", scratch)
+            if not new.isEmpty():
+                touched = new.select(SIREN).distinct()
+                alerts.replace(alerts.read(touched).unionByName(labelled(new, touched)), touched)
 
     scored = with_risk(complete_statements(statements_raw))
     critical_rows = scored.where(F.col(SIGNAL) == CRITICAL).select(*key, SCORE, SNAPSHOT)
@@ -55,4 +68,4 @@ def stream_critical_alerts(
     warehouse = Warehouse(work_folder(spark, work_dir))
     statements = stream_history(spark, data_dir, STATEMENTS_SOURCE)
     start_alerts(statements, clean_companies(spark, data_dir), warehouse).awaitTermination()
-    return warehouse.log(ALERTS_TABLE).read()
+    return KeyedTable(warehouse.location(ALERTS_TABLE)).read()

@@ -2,13 +2,13 @@
 
 The stored tables are the state. Each holds the winning version of every record, and choosing a
 winner gives the same answer in any order and however often a row is seen. So late rows, repeated
-rows and replayed increments need no special handling. Tables are split into buckets of companies,
-and an increment reads and rewrites only the buckets that it touches.
+rows and replayed increments need no special handling. An increment reads and writes only the
+rows of the companies that it mentions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,9 +18,8 @@ from bilanlake.plans.cleaning import complete_statements, label_companies, valid
 from bilanlake.plans.mart import HEADLINE_COLUMNS, build_mart
 from bilanlake.schemas import REGISTER_SOURCE, SIREN, STATEMENT_KEY, STATEMENTS_SOURCE
 from bilanlake.session import concurrently
-from bilanlake.sources.location import Location
-from bilanlake.sources.scratch import cached, work_folder
-from bilanlake.sources.tables import PartitionedTable
+from bilanlake.sources.keyed import KeyedTable
+from bilanlake.sources.scratch import materialize, work_folder
 from bilanlake.sources.warehouse import Warehouse
 from bilanlake.streaming.increments import start, stream_history
 
@@ -28,45 +27,12 @@ STATEMENTS_TABLE = f"{STATEMENTS_SOURCE}_live"
 MART_TABLE = "company_mart_live"
 
 
-class _LiveTable:
-    """A table that a stream maintains, in buckets of companies.
-
-    The number of buckets is fixed when the table is created, by default at one per core.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, buckets: int | None):
-        self.table = _bucketed(warehouse.location(name))
-        self._progress = warehouse.progress(name)
-        note = self.table.location / "_buckets"
-        if not note.exists():
-            note.create_text(str(buckets or warehouse.spark.sparkContext.defaultParallelism))
-        self._buckets = int(note.read_text())
-
-    def _bucket(self, siren: Column | str = SIREN) -> Column:
-        return F.pmod(F.xxhash64(siren), F.lit(self._buckets))
-
-    def _touched(self, increment: DataFrame, siren: Column | str = SIREN) -> list[str]:
-        """The buckets to rewrite: all at first, later those of the increment's companies."""
-        if not self.table.exists():
-            return [str(bucket) for bucket in range(self._buckets)]
-        return [str(row[0]) for row in increment.select(self._bucket(siren)).distinct().collect()]
-
-    def _keep_winners(
-        self, table: PartitionedTable, arrivals: DataFrame, keys: Sequence[str], touched: list[str]
-    ) -> None:
-        candidates = stack([table.read(touched), arrivals]) if table.exists() else arrivals
-        table.replace_partitions(newest_per_key(candidates, keys), self._bucket(), regroup=True)
-
-
-def _bucketed(location: Location) -> PartitionedTable:
-    return PartitionedTable(location, "bucket")
-
-
-class LiveStatements(_LiveTable):
+class LiveStatements:
     """Each statement's newest complete version. Nothing is ever deleted."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int | None = None):
-        super().__init__(warehouse, STATEMENTS_TABLE, buckets)
+    def __init__(self, warehouse: Warehouse):
+        self.table = KeyedTable(warehouse.location(STATEMENTS_TABLE))
+        self._progress = warehouse.progress(STATEMENTS_TABLE)
 
     def follow(self, statements_raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start merging a stream of raw statement rows."""
@@ -74,19 +40,24 @@ class LiveStatements(_LiveTable):
 
     def merge(self, complete: DataFrame) -> None:
         """Merge one increment of complete rows."""
-        self._keep_winners(self.table, complete, STATEMENT_KEY, self._touched(complete))
+        if not self.table.exists():
+            _keep_winners(self.table, complete, STATEMENT_KEY)
+            return
+        with self.table.location.scratch_child("_increment") as scratch:
+            _keep_winners(self.table, materialize(complete, "rows", scratch), STATEMENT_KEY)
 
 
-class LiveMart(_LiveTable):
+class LiveMart:
     """The full mart of the newest valid version of every statement and company.
 
     The winners of both sources are kept beside it, including those that the mart does not show.
-    A touched bucket is rebuilt from them, which corrects growth and labels and removes rows that
+    A touched company is rebuilt from them, which corrects growth and labels and removes rows that
     no longer qualify.
     """
 
-    def __init__(self, warehouse: Warehouse, buckets: int | None = None):
-        super().__init__(warehouse, MART_TABLE, buckets)
+    def __init__(self, warehouse: Warehouse):
+        self.table = KeyedTable(warehouse.location(MART_TABLE))
+        self._progress = warehouse.progress(MART_TABLE)
 
     def follow(
         self, statements_raw: DataFrame, register_raw: DataFrame, every: str | None = None
@@ -101,19 +72,34 @@ class LiveMart(_LiveTable):
         return start(arrivals, self._merge, self._progress, every=every)
 
     def _merge(self, arrivals: DataFrame) -> None:
+        if not self.table.exists():
+            self._rebuild(arrivals, touched=None)
+            return
+        with self.table.location.scratch_child("_increment") as scratch:
+            stored = materialize(arrivals, "rows", scratch)
+            siren = F.coalesce(f"statement.{SIREN}", f"company.{SIREN}").alias(SIREN)
+            if not stored.isEmpty():
+                self._rebuild(stored, stored.select(siren).distinct())
+
+    def _rebuild(self, arrivals: DataFrame, touched: DataFrame | None) -> None:
         keys = {"statement": STATEMENT_KEY, "company": [SIREN]}
 
         def updated(kind: str) -> DataFrame:
-            winners = _bucketed(self.table.location / f"_{kind}")
+            winners = KeyedTable(self.table.location / f"_{kind}")
             rows = arrivals.where(F.isnotnull(kind)).select(f"{kind}.*")
-            self._keep_winners(winners, rows, keys[kind], touched)
+            _keep_winners(winners, rows, keys[kind])
             return winners.read(touched)
 
-        with cached(arrivals):
-            touched = self._touched(arrivals, F.coalesce(*(f"{kind}.{SIREN}" for kind in keys)))
-            statements, companies = concurrently(self.table.location.spark, updated, keys)
-        mart = build_mart(statements, label_companies(companies))
-        self.table.replace_partitions(mart, self._bucket(), also=touched, regroup=True)
+        statements, companies = concurrently(self.table.location.spark, updated, keys)
+        self.table.replace(build_mart(statements, label_companies(companies)), touched)
+
+
+def _keep_winners(table: KeyedTable, arrivals: DataFrame, keys: Sequence[str]) -> None:
+    if not table.exists():
+        table.replace(newest_per_key(arrivals, keys))
+    elif not arrivals.isEmpty():
+        touched = arrivals.select(SIREN).distinct()
+        table.replace(newest_per_key(stack([table.read(touched), arrivals]), keys), touched)
 
 
 def stream_upsert_statements(

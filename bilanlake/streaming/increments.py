@@ -12,20 +12,22 @@ from bilanlake.sources.location import Location, escape_wildcards
 # By default Spark ignores files more than a week older than the newest that it has seen.
 _MAX_FILE_AGE = "36500d"
 
+# A longer backlog is worked through in several increments.
+MAX_INCREMENT_BYTES = 64 << 30
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_files(
     folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:
-    """New files that match a glob below a folder, with declared columns, however old they are.
-
-    An increment takes all that has arrived, so a backlog is merged into a table in one go.
-    """
+    """New files that match a glob below a folder, with declared columns, however old they are."""
     if escape_wildcards(folder.qualified()) != folder.qualified():
         # Spark's file stream would silently read each such file once per file of its increment.
         raise ValueError(f"Cannot stream from {folder.uri}, which contains a wildcard character")
-    reader = folder.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    reader = folder.spark.readStream.options(
+        maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_INCREMENT_BYTES
+    )
     return reader.load((folder / names).uri, file_format, schema)
 
 

@@ -1,102 +1,110 @@
-"""Loading every newly landed snapshot exactly once, in whatever order snapshots land."""
+"""Loading every newly landed snapshot exactly once, in whatever order snapshots land.
 
+The stream carries the names of new files. Each snapshot is then read as a batch load reads it, with
+its own columns converted to the declared types, so the two always store the same history.
+"""
+
+import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-
-from bilanlake.functions.file_names import LOADABLE_FORMATS, RAW_FOLDER
-from bilanlake.functions.instants import batch_id_of, parse_batch_id, timestamp_of
-from bilanlake.ingest.catalog import loadable_files
-from bilanlake.ingest.loading import load_files
-from bilanlake.operators.columns import conform
-from bilanlake.operators.lineage import stamp, stamped
-from bilanlake.operators.reports import stack
-from bilanlake.schemas import LINEAGE, SNAPSHOT, SOURCES, history_name
+
+from bilanlake.functions.file_names import LOADABLE_FORMATS
+from bilanlake.functions.instants import parse_batch_id, timestamp_of
+from bilanlake.ingest.loading import read_landed
+from bilanlake.schemas import SOURCES
 from bilanlake.session import concurrently
 from bilanlake.sources.landing_zone import LandingZone
-from bilanlake.sources.warehouse import History, Warehouse
+from bilanlake.sources.warehouse import Warehouse
 from bilanlake.streaming.increments import start, stream_files
 
+log = logging.getLogger(__name__)
+
+SNAPSHOTS_PER_WRITE = 32
+
 _MONTH_SHAPE, _BATCH_SHAPE = "9999-99", "9999-99-99_99-99-99"
 _ANY_MONTH, _ANY_BATCH = (shape.replace("9", "[0-9]") for shape in (_MONTH_SHAPE, _BATCH_SHAPE))
 _FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def start_ingest(
-    zone: LandingZone, warehouse: Warehouse, source: str, every: str | None = None
-) -> StreamingQuery:
-    """Start feeding a source's history from the landing zone, stamping rows from file names.
+class IngestIncomplete(RuntimeError):
+    """Some landed snapshots could not be loaded. All others were."""
+
+
+class Ingest:
+    """Feeds one source's history from the landing zone, stamping rows from file names.
 
-    Files with malformed names are never opened. Increments are not limited in size, so that a
-    snapshot, which lands at once, is also loaded at once.
+    Files with malformed names are never opened. A snapshot that cannot be loaded holds up no other:
+    it is noted, and stays overdue until a load of it succeeds.
     """
-    if not re.fullmatch(r"[\w.-]+", source):
-        raise ValueError(f"Cannot stream {source!r}: its name is not safe in a glob or a URL")
-    history = warehouse.history(source)
-    rows = _landed_stream(zone, source, _columns(zone, history))
-    progress = warehouse.progress(history_name(source))
-    return start(rows, lambda increment: _load(zone, history, increment), progress, every=every)
+
+    def __init__(self, zone: LandingZone, warehouse: Warehouse, source: str):
+        if not re.fullmatch(r"[\w.-]+", source):
+            raise ValueError(f"Cannot stream {source!r}: its name is not safe in a glob or a URL")
+        self._zone = zone
+        self._history = warehouse.history(source)
+        self._failures = self._history.table.location / "_failed"
+
+    def follow(self, every: str | None = None) -> StreamingQuery:
+        """Start loading the snapshots of which a new file appears."""
+        files = stream_files(self._zone.root, self._names(_ANY_BATCH), _FILE_ENTRY, "binaryFile")
+        batch_id = F.regexp_extract("path", rf".*__({_ANY_BATCH})\.", 1)
+        batch_ids = files.where(timestamp_of(batch_id).isNotNull()).select(batch_id)
+
+        def load(increment: DataFrame) -> None:
+            new = sorted(row[0] for row in increment.distinct().collect())
+            for first in range(0, len(new), SNAPSHOTS_PER_WRITE):
+                self._load(new[first : first + SNAPSHOTS_PER_WRITE])
+
+        return start(batch_ids, load, self._history.table.location / "_progress", every=every)
+
+    def catch_up(self) -> list[str]:
+        """Load what is new, try again what is overdue, and return the batches that still are."""
+        self.follow().awaitTermination()
+        for batch_id in self.overdue():
+            self._load([batch_id])
+        return self.overdue()
+
+    def overdue(self) -> list[str]:
+        """The landed batches that were never loaded, such as empty uploads, or failed since."""
+        loaded_in = self._history.revisions()
+        failures = [name.split(".") for name in self._failures.glob(f"{_ANY_BATCH}.*")]
+        failed = {name for name, version in failures if loaded_in.get(name, 0) <= int(version)}
+        return sorted(
+            batch_id
+            for batch_id, paths in self._zone.batches().items()
+            if self._history.source in paths and (batch_id in failed or batch_id not in loaded_in)
+        )
+
+    def _load(self, batch_ids: Sequence[str]) -> None:
+        """Store whole snapshots in one write, which is idempotent; failing that, one by one."""
+        try:
+            self._history.load_all({parse_batch_id(one): self._read(one) for one in batch_ids})
+        except Exception as error:
+            if len(batch_ids) > 1:
+                for batch_id in batch_ids:
+                    self._load([batch_id])
+                return
+            log.error("Could not load %s of batch %s: %s", self._history.source, *batch_ids, error)
+            (self._failures / f"{batch_ids[0]}.{self._history.version()}").make_folder()
+
+    def _read(self, batch_id: str) -> DataFrame:
+        paths = self._zone.root.glob(self._names(batch_id))
+        return read_landed(self._zone, self._history.source, paths)
+
+    def _names(self, batch_ids: str) -> str:
+        name = f"{self._history.source}__{batch_ids}.{{{','.join(LOADABLE_FORMATS)}}}"
+        return f"{self._zone.raw_folder}/{_ANY_MONTH}/{name}"
 
 
 def ingest_new_batches(
     zone: LandingZone, warehouse: Warehouse, sources: Sequence[str] = SOURCES
 ) -> None:
     """Load all snapshots that have landed since the last call, and return once they are stored."""
-    concurrently(
-        zone.spark, lambda source: start_ingest(zone, warehouse, source).awaitTermination(), sources
-    )
-
-
-def _columns(zone: LandingZone, history: History) -> StructType:
-    """The declared and stored columns, and any that the newest snapshot has gained.
-
-    A stream's columns are fixed while it runs, so it must be restarted to see a later addition.
-    """
-    known = history.read().drop(*LINEAGE).schema
-    own = (F.col("source") == history.source) & F.col("path").endswith(".parquet")
-    (newest,) = loadable_files(zone.scan()).where(own).agg(F.max_by("path", "batch_id")).first()
-    return known if newest is None else conform(zone.read(newest), known).drop(*LINEAGE).schema
-
-
-def _names(source: str, batch_ids: str, formats: Sequence[str]) -> str:
-    return f"{RAW_FOLDER}/{_ANY_MONTH}/{source}__{batch_ids}.{{{','.join(formats)}}}"
-
-
-def _landed_stream(zone: LandingZone, source: str, schema: StructType) -> DataFrame:
-    """The stamped rows of Parquet snapshots, and one row marked ``_text`` for each CSV file."""
-    # The glob has checked the name's shape, so each row finds the id cheaply, by position.
-    name = F.substring_index("_metadata.file_path", f"/{RAW_FOLDER}/", -1)
-    batch_id = F.substring(name, len(f"{_MONTH_SHAPE}/{source}__") + 1, len(_BATCH_SHAPE))
-
-    def landed(extension: str, reader_format: str, columns: StructType | str) -> DataFrame:
-        names = _names(source, _ANY_BATCH, [extension])
-        files = stream_files(zone.root, names, columns, reader_format)
-        return stamped(stamp(files, timestamp_of(batch_id)))
-
-    return stack(
-        [
-            landed("parquet", "parquet", schema).withColumn("_text", F.lit(False)),
-            landed("csv", "binaryFile", _FILE_ENTRY).select(*LINEAGE, F.lit(True).alias("_text")),
-        ]
-    )
-
-
-def _load(zone: LandingZone, history: History, increment: DataFrame) -> None:
-    """Store the increment's new Parquet snapshots in one write.
-
-    Rows of a batch that the history already has are a replay or a further piece of it, and CSV
-    needs its header. Such batches are loaded whole from their files, which is idempotent.
-    """
-    whole = F.col("_text") | F.col(SNAPSHOT).isin(history.snapshots())
-    seen = Observation()
-    observed = increment.observe(
-        seen, F.collect_set(F.when(whole, batch_id_of(SNAPSHOT))).alias("ids")
-    )
-    history.load_stamped(observed.where(~whole).drop("_text"))
-    for batch_id in seen.get["ids"]:
-        paths = zone.root.glob(_names(history.source, batch_id, LOADABLE_FORMATS))
-        load_files(zone, history, paths, parse_batch_id(batch_id))
+    overdue = concurrently(zone.spark, lambda one: Ingest(zone, warehouse, one).catch_up(), sources)
+    failed = [f"{source} of {one}" for source, own in zip(sources, overdue) for one in own]
+    if failed:
+        raise IngestIncomplete(f"Could not load {', '.join(failed)}")

@@ -7,7 +7,7 @@ import pytest
 from bilanlake.cli import main
 from bilanlake.settings import read_settings
 from tests import awkward_data
-from tests.rows import company, statement, values
+from tests.rows import MARCH, company, statement, values
 
 
 @pytest.fixture
@@ -20,6 +20,9 @@ def command(spark, tmp_path, capsys):
         f"""
         landing = "{tmp_path}/landing"
         warehouse = "{tmp_path}/warehouse"
+        raw_folder = "snapshots"
+        share_tables = true
+        naming = {{ history_table = "all_{{source}}", timestamp_column = "loaded_at" }}
         export_columns = ["siren", "signal_risque"]
         sources = [
             {{ name = "ratios_inpi", url = "{tmp_path}/a.parquet" }},
@@ -49,11 +52,16 @@ def test_step_by_step_and_then_in_one_go(spark, command):
     assert "summarise_results: Revenue" in command("reports")
     assert "Commerce, transport & tourisme" in command("report", "summarise_results")
 
-    exported = command("export").removeprefix("mart: ").strip()
+    exported = command("export").splitlines()[-1].removeprefix("v_company_mart: ")
     assert values(spark.read.parquet(exported)) == [("000000001", "OK")]
     retained = command("retain").splitlines()[0].removeprefix("ratios_inpi: ")
     assert spark.read.parquet(retained).count() == 1
 
+    loads = "SELECT concat('loads=', count(DISTINCT loaded_at)) FROM all_ratios_inpi"
+    assert "loads=2" in command("sql", loads)
+    assert "all_ratios_inpi" in command("reclaim")
+    assert "loads=1" in command("sql", loads)
+
 
 def test_failures_end_with_a_failing_exit_code(command):
     assert "land: failed" in command("refresh", "--source", "unknown", exit_code=1)
@@ -85,6 +93,14 @@ def test_jobs_run_on_a_data_folder(spark, command, awkward_dir, tmp_path):
     assert "published: 2026-03-08" in command("publish")
 
 
+def test_jobs_default_to_now_and_to_the_latest_snapshot(spark, command, awkward_dir, tmp_path):
+    for _ in range(2):
+        command("run", "full_refresh", awkward_dir, "--work-dir", str(tmp_path / "work"))
+    assert len(list(tmp_path.glob("work/landing/raw_data/*/ratios_inpi__*"))) == 2
+    command("run", "publish_views", awkward_dir)
+    assert set(values(spark.table("v_ratios_cleaned"), "extraction_timestamp")) == {MARCH}
+
+
 def test_settings_are_checked(tmp_path):
     example = Path(__file__).parents[1] / "bilanlake.example.toml"
     assert [source.file_format for source in read_settings(example).sources] == ["parquet", "csv"]

@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from bilanlake.ingest.landing import UnknownSource, land_sources, landing_report
 from bilanlake.ingest.loading import load_batch, load_report
 from bilanlake.ingest.refresh import RefreshFailed, full_refresh, refresh
 from bilanlake.operators.columns import conform
-from bilanlake.plans.publishing import MART_VIEW, attach, publish
+from bilanlake.plans.publishing import MART_VIEW, attach, last_publication, publish
 from bilanlake.plans.snapshots import UnknownSnapshot
 from bilanlake.sources.formats import Source
 from bilanlake.sources.location import Location
@@ -29,6 +30,8 @@ from tests.rows import (
     values,
 )
 
+REGISTER_LINE = "000000001;PME;A;5710;47.11B;NAFRev2;N;11"
+
 
 @pytest.fixture
 def sources(tmp_path):
@@ -89,13 +92,55 @@ def test_a_snapshot_without_rows_can_be_landed(spark, zone, file_format):
     assert zone.read(path).count() == 0
 
 
-def test_a_json_source_is_loaded_once_converted(spark, zone, warehouse, sources, tmp_path):
-    (tmp_path / "flux").write_text(json.dumps(statement(revenue=2**40), default=str))
-    flux = Source("ratios_inpi", str(tmp_path / "flux"), format="json")
-    assert refresh(zone, warehouse, [flux, sources[1]], batch=NOVEMBER).stages["load"] == "failed"
-    refresh(zone, warehouse, [flux, sources[1]], batch=MARCH, to_parquet=True).raise_on_failure()
+def text_sources(folder, json_lines, csv_lines):
+    (folder / "flux").write_text("\n".join(json_lines))
+    (folder / "stock").write_text("\n".join(csv_lines))
+    columns = ", ".join(f"{name} string" for name in list(company())[:8])
+    return [
+        Source("ratios_inpi", str(folder / "flux"), format="json"),
+        Source("stock_entreprises", f"{folder}/stock", format="csv", schema=columns, delimiter=";"),
+    ]
+
+
+def test_text_sources_are_typed_and_their_bad_lines_set_aside(spark, zone, warehouse, tmp_path):
+    # The broken lines are made up for the test.
+    wide, cut_off = "x;" * 21_000, '{"siren": "0'
+    filed = json.dumps(statement(revenue=2**40), default=str)
+    sources = text_sources(tmp_path, [cut_off, filed], ["siren;size", wide, REGISTER_LINE, ""])
+    for _ in range(2):
+        report = refresh(zone, warehouse, sources, batch=MARCH)
+        assert [landing.lines_rejected for landing in report.landings] == [1, 1]
+        assert [load.rows_loaded for load in report.load.sources] == [1, 1]
+
     shown = values(spark.table(MART_VIEW), "siren", "chiffre_d_affaires", "extraction_timestamp")
     assert shown == [("000000001", 2**40, MARCH)]
+    assert [values(zone.read(path)) for path in values(zone.quarantine.scan(), "path")] == [
+        [("ratios_inpi", "2026-03-08_02-30-00", cut_off)],
+        [("stock_entreprises", "2026-03-08_02-30-00", wide)],
+    ]
+
+
+def test_a_text_delivery_without_a_required_column_is_not_landed(zone, tmp_path):
+    def landed(filed, entry, batch):
+        sources = text_sources(tmp_path, [json.dumps(filed, default=str)], [entry])
+        return [landing.succeeded for landing in land_sources(zone, sources, batch)]
+
+    without_ebe = {name: value for name, value in statement().items() if name != "ebe"}
+    assert landed(without_ebe, REGISTER_LINE.replace(";", ","), NOVEMBER) == [False, False]
+    assert zone.scan().isEmpty()
+    assert landed(statement(ebe=None), ";" * 7, MARCH) == [True, True]
+
+
+def test_a_file_without_a_required_column_is_not_loaded(zone, warehouse, sources, tmp_path):
+    refresh(zone, warehouse, sources, batch=NOVEMBER).raise_on_failure()
+    history = warehouse.history("stock_entreprises")
+    before, export = history.read().toArrow(), tmp_path / "register.CSV"
+    export.write_text(export.read_text().replace(",", ";"))
+    assert refresh(zone, warehouse, sources, batch=DECEMBER).stages["load"] == "failed"
+    assert history.read().toArrow() == before and attach(warehouse).snapshot == NOVEMBER
+
+    declared = [sources[0], replace(sources[1], delimiter=";")]
+    assert refresh(zone, warehouse, declared, batch=MARCH).succeeded
 
 
 def test_a_failed_source_leaves_nothing_and_stops_no_other(zone, sources, tmp_path):
@@ -185,6 +230,28 @@ def test_an_empty_file_fails_its_batch(spark, zone, warehouse):
     assert not load_batch(zone, warehouse).succeeded
 
 
+def test_a_batch_of_only_empty_files_is_not_passed_over(zone, warehouse, sources):
+    land_sources(zone, sources, MARCH.replace(day=1))
+    names = [f"{source.name}__2026-03-08_02-30-00.{source.file_format}" for source in sources]
+    for name in names:
+        write_file(zone, f"2026-03/{name}", "")
+    empty = values(zone.scan().where("size_bytes = 0"), "path")
+    assert empty == [f"raw_data/2026-03/{name}" for name in names]
+    for asked in ({}, {"date": "2026-03"}):
+        load = load_batch(zone, warehouse, **asked)
+        assert (load.batch_id, load.succeeded) == ("2026-03-08_02-30-00", False)
+    assert refresh(zone, warehouse, sources, skip_landing=True).stages["load"] == "failed"
+    assert last_publication(warehouse) is None
+
+
+def test_finding_a_batch_opens_no_snapshot(zone, sources, monkeypatch):
+    land_sources(zone, sources, MARCH)
+    entries, listed = Location.entries, []
+    monkeypatch.setattr(Location, "entries", lambda one: listed.append(one.uri) or entries(one))
+    assert list(zone.batches()) == ["2026-03-08_02-30-00"]
+    assert [Path(uri).name for uri in listed] == ["raw_data", "2026-03"]
+
+
 def test_a_refresh_publishes_views_that_sql_can_read(spark, zone, warehouse, sources):
     report = refresh(zone, warehouse, sources, batch=MARCH)
     assert list(report.stages.values()) == ["succeeded"] * 3

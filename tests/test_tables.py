@@ -1,17 +1,22 @@
 """Stored tables survive failed, repeated and overlapping work."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from bilanlake.maintenance.exports import MART_TABLE, export_mart, store_clean_tables
+from bilanlake.maintenance.exports import MART_TABLE, export_mart, store_clean, store_clean_tables
 from bilanlake.maintenance.merges import (
     CurrentRegister,
     merge_statements,
     sync_register,
     upsert_statements,
 )
-from bilanlake.maintenance.retention import apply_retention
+from bilanlake.maintenance.retention import apply_retention, retain_latest_companies
+from bilanlake.operators.reports import report_rows
 from bilanlake.plans.cleaning import clean_statements
+from bilanlake.plans.mart import full_mart
+from bilanlake.sources import keyed
 from bilanlake.sources.datasets import read_statements
 from bilanlake.sources.tables import Table
 from bilanlake.sources.warehouse import Warehouse
@@ -193,3 +198,44 @@ def test_a_repeated_synchronisation_logs_each_change_once(spark, warehouse, monk
     assert values(current.table.read()) == values(delivery)
     changes = values(current.changes.read(), "siren", "outcome")
     assert changes == [("moved", "updated"), ("new", "inserted"), ("old", "deleted")]
+
+
+def test_the_clean_tables_change_together_or_not_at_all(spark, warehouse):
+    store_clean(warehouse, spark.range(1), spark.range(1))
+    with pytest.raises(Exception, match="executor lost"):
+        store_clean(warehouse, spark.range(2), failing(spark.range(2), "id"))
+    assert values(warehouse.clean("ratios_inpi").read(), "id") == [0]
+
+
+def test_columns_that_a_history_gained_reach_retention_and_the_mart(spark, tmp_path):
+    histories = {
+        "ratios_inpi_raw": statements(spark, statement("a"), statement("b")),
+        "stock_entreprises_raw": register(spark, company("a"), company("b")),
+    }
+    for name, rows in histories.items():
+        path = str(tmp_path / f"{name}.parquet")
+        rows.where("siren = 'a'").write.parquet(path)
+        rows.where("siren = 'b'").withColumn("gained", F.lit("O")).write.parquet(path, "append")
+    for job in (retain_latest_companies, full_mart):
+        assert values(job(spark, str(tmp_path)), "siren", "gained") == [("a", None), ("b", "O")]
+
+
+def test_a_keyed_table_keeps_few_parts_over_many_writes(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 100)
+    table, draw = keyed.KeyedTable(folder), random.Random(4)
+    table.replace(spark.range(1000).selectExpr("string(id) AS siren", "0 AS edition"))
+    (base,) = table.parts()
+    expected = dict.fromkeys(map(str, range(1000)), 0)
+    for edition in range(1, 51):
+        changed, removed = map(str, draw.sample(range(30), 2))
+        touched = report_rows(spark, "siren string", [(changed,), (removed,)])
+        rows = report_rows(spark, "siren string, edition int", [(changed, edition)])
+        table.replace(rows, touched)
+        expected[changed] = edition
+        expected.pop(removed, None)
+        assert table.parts()[0] == base and len(table.parts()) <= keyed.MAX_PARTS
+
+    assert values(table.read()) == sorted(expected.items())
+    assert values(table.read(touched)) == [(changed, 50)]
+    opened = [one for one in table.read(touched).inputFiles() if f"={base.version:06d}/" in one]
+    assert base.buckets == 10 and 1 <= len(opened) <= 2
