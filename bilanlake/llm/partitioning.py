@@ -37,6 +37,15 @@ def join_per_group(
     )
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on the same key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. The
+    aggregate would be joined where it was computed, so it is dealt out anew first.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

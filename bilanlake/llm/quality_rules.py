@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bilanlake.llm.expressions import WORD, let, matches, or_empty
-from bilanlake.llm.partitioning import free_name, join_per_group
+from bilanlake.llm.partitioning import free_name, join_per_group, join_summary
 from bilanlake.sources.scratch import materialize
 
 MIN_WORDS = 50
@@ -95,12 +95,10 @@ def calibrate(
         .groupBy("doc_id")
         .agg((F.max("quality") == 1).alias("good"))
     )
-    holdout = (
-        measured.where(~F.col("base_failed"))
-        .select("doc_id", _key(stratum).alias("key"), _steps().alias("steps"))
-        .join(verdicts, "doc_id")
-        .distinct()
+    passing = measured.where(~F.col("base_failed")).select(
+        "doc_id", _key(stratum).alias("key"), _steps().alias("steps")
     )
+    holdout = join_summary(passing, verdicts, "doc_id").distinct()
     histogram = materialize(
         holdout.select("key", "good", F.inline("steps"))
         .groupBy("key", "rule", "step")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bilanlake.llm.expressions import ascii_lower, or_empty
-from bilanlake.llm.partitioning import free_name, piece_count
+from bilanlake.llm.partitioning import free_name, join_summary, piece_count
 from bilanlake.session import ship_with_tasks
 from bilanlake.sources.scratch import materialize
 
@@ -62,7 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         "rule": F.col(winner).text,
         "verdict": F.coalesce(F.col(winner).verdict, F.lit(default)),
     }
-    joined = located.join(winners.toDF(address, winner), address, "left")
+    joined = join_summary(located, winners.toDF(address, winner), address, "left")
     return joined.withColumns(results).drop(address, winner)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bilanlake.llm.expressions import or_empty
-from bilanlake.llm.partitioning import piece_count
+from bilanlake.llm.partitioning import join_summary, piece_count
 from bilanlake.llm.seekable import FrameReader, FrameWriter
 from bilanlake.session import ship_with_tasks
 from bilanlake.sources.location import Location
@@ -108,7 +108,7 @@ def write_archive(
     (archive / "bundles").make_folder()
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_bundles, _bundles_uri(archive), date, layout)
-    records = rows.join(originals, "content", "left").drop("content")
+    records = join_summary(rows, originals, "content", "left").drop("content")
     index = records.mapInArrow(write, from_arrow_schema(_INDEX))
     index.write.parquet((archive / "index").uri, compression="zstd")
 
