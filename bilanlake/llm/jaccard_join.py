@@ -10,6 +10,9 @@ link that could join two components is verified, and pairs within one are never
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
 
@@ -56,23 +59,9 @@ def near_duplicate_groups(
     are copies and each get a row. A null doc_id takes part, but names no component. Other columns
     are not returned.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and the width positive")
-    exact = Fraction(threshold).limit_denominator(10_000)
-
-    texts = docs.select("doc_id", _digest(), "text")
-    members = materialize(
-        texts.select("doc_id", "digest", F.octet_length("text").alias("bytes")), "members"
-    )
-    total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
-
-    with shared_folder(docs.sparkSession).scratch_child("jaccard-join") as folder:
-        profiles = profile_texts(texts, total_bytes, width, exact)
-        numbered = profiles.withColumn("node", F.monotonically_increasing_id())
-        profiles = materialize(numbered, "profiles", folder)
-        roots = _Join(profiles.where("unique IS NOT NULL"), width, exact, folder).roots(boundary)
-        labelled = _with_root(profiles.select("digest", "size", "node"), roots).drop("node")
-        placed = materialize(members.drop("bytes").join(labelled, "digest"), "components")
+    with _prepared(docs, width, threshold, boundary) as join:
+        labelled = _with_root(join.profiles.select("digest", "size", "node"), join.roots())
+        placed = materialize(join.members.join(labelled.drop("node"), "digest"), "components")
 
     names = placed.groupBy("root").agg(
         F.min("doc_id").alias("first"), F.min("digest").alias("group")
@@ -87,6 +76,29 @@ def near_duplicate_groups(
     )
 
 
+def linked_pairs(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    boundary: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different texts, and which documents have those texts.
+
+    The first table has the digests ``one`` and ``other``, the smaller first; the second has doc_id
+    and digest for each row. Sets and links are those of ``near_duplicate_groups``. Unlike its
+    result, this one grows with the square of a group of near copies.
+    """
+    with _prepared(docs, width, threshold, boundary) as join:
+        digests = join.profiles.select("node", "digest")
+        pairs = (
+            join.links()
+            .join(digests.toDF("a", "first"), "a")
+            .join(digests.toDF("b", "second"), "b")
+            .selectExpr("least(first, second) AS one", "greatest(first, second) AS other")
+        )
+        return materialize(pairs.distinct(), "links"), join.members
+
+
 def keep_one_per_group(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -129,20 +141,51 @@ def cheapest_boundary(classes: list[Row], threshold: Fraction) -> int:
     return min(sorted([0, *(one.largest + 1 for one in classes)]), key=cost)
 
 
-class _Join:
-    """The join proper, on the profiles of the texts that may have a partner."""
+@contextmanager
+def _prepared(
+    docs: DataFrame, width: int, threshold: float, boundary: int | None
+) -> Iterator["_Join"]:
+    """The join of these documents, whose working tables are removed afterwards."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and the width positive")
+    exact = Fraction(threshold).limit_denominator(10_000)
+
+    texts = docs.select("doc_id", _digest(), "text")
+    sized = texts.select("doc_id", "digest", F.octet_length("text").alias("bytes"))
+    members = materialize(sized, "members")
+    total_bytes = members.agg(F.sum("bytes")).first()[0] or 0
 
-    def __init__(self, sets: DataFrame, width: int, threshold: Fraction, folder: Location):
-        self.sets = sets
-        self.width = width
-        self.threshold = threshold
-        self.folder = folder
+    with shared_folder(docs.sparkSession).scratch_child("jaccard-join") as folder:
+        profiles = profile_texts(texts, total_bytes, width, exact)
+        numbered = profiles.withColumn("node", F.monotonically_increasing_id())
+        stored = materialize(numbered, "profiles", folder)
+        yield _Join(members.drop("bytes"), stored, width, exact, boundary, folder)
 
-    def roots(self, boundary: int | None) -> DataFrame:
+
+@dataclass(frozen=True)
+class _Join:
+    """The documents' digests, the profile of each distinct text, and the join among those."""
+
+    members: DataFrame
+    profiles: DataFrame
+    width: int
+    threshold: Fraction
+    boundary: int | None
+    folder: Location
+
+    @property
+    def sets(self) -> DataFrame:
+        """The profiles of the texts that may have a partner."""
+        return self.profiles.where("unique IS NOT NULL")
+
+    def links(self) -> DataFrame:
+        """All pairs of nodes (a, b) that link."""
+        each_alone = self._entries().withColumn("root", F.col("node"))
+        return self._verified(self._across_components(each_alone))
+
+    def roots(self) -> DataFrame:
         """The connected components of all links, as (node, root)."""
-        if boundary is None:
-            boundary = cheapest_boundary(self._size_classes(), self.threshold)
-        entries = self._entries(boundary)
+        entries = self._entries()
         roots = connected_components(self._verified(self._to_centres(entries)), self.folder)
 
         remaining = self._stored(self._across_components(_with_root(entries, roots)), "candidates")
@@ -165,9 +208,12 @@ class _Join:
             .collect()
         )
 
-    def _entries(self, boundary: int) -> DataFrame:
+    def _entries(self) -> DataFrame:
         """The lists' entries: list, node, size, and as ``rest`` the largest overlap that is left
         if this is the rarest subset or shingle that the node shares with another."""
+        boundary = self.boundary
+        if boundary is None:
+            boundary = cheapest_boundary(self._size_classes(), self.threshold)
         part, whole = self.threshold.as_integer_ratio()
         size, shared = F.col("size"), F.col("size") - F.col("unique")
         shingles = self.sets.select(

@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from bilanlake.llm import jaccard_join
 from bilanlake.llm.components import connected_components
 from bilanlake.llm.hashing import hash_words
-from bilanlake.llm.jaccard_join import cheapest_boundary, keep_one_per_group, near_duplicate_groups
+from bilanlake.llm.jaccard_join import (
+    cheapest_boundary,
+    keep_one_per_group,
+    linked_pairs,
+    near_duplicate_groups,
+)
 from tests.llm.corpora import prose, texts
 
 
@@ -22,12 +27,19 @@ def compare_every_pair(samples, width, threshold):
         starts = range(max(len(words) - width + 1, 1))
         return {tuple(words[at : at + width]) for at in starts} - {()}
 
-    sets, roots = list(map(shingles, samples)), list(range(len(samples)))
-    for one, other in combinations(range(len(sets)), 2):
-        common = len(sets[one] & sets[other])
-        if common and common >= Fraction(str(threshold)) * len(sets[one] | sets[other]):
-            low, high = sorted([roots[one], roots[other]])
-            roots = [low if root == high else root for root in roots]
+    def link(one, other):
+        return one & other and len(one & other) >= Fraction(str(threshold)) * len(one | other)
+
+    sets = list(map(shingles, samples))
+    pairs = combinations(range(len(sets)), 2)
+    return sets, [(one, other) for one, other in pairs if link(sets[one], sets[other])]
+
+
+def components_of(sets, links):
+    roots = list(range(len(sets)))
+    for one, other in links:
+        low, high = sorted([roots[one], roots[other]])
+        roots = [low if root == high else root for root in roots]
     return [(at, len(own), roots[at]) for at, own in enumerate(sets)]
 
 
@@ -54,7 +66,15 @@ def test_equals_all_pairs_wherever_the_boundary_is(spark, monkeypatch, width, th
     samples += [None, "", " ", " ", "Up É", "uP\tÉ", "up é", prose(1, 40_000), prose(1, 39_000)]
     groups = near_duplicate_groups(texts(spark, enumerate(samples)), width, threshold, boundary)
     found = sorted(groups.select("doc_id", "n_shingles", "component_id").collect())
-    assert found == compare_every_pair(samples, width, threshold)
+    assert found == components_of(*compare_every_pair(samples, width, threshold))
+
+
+def test_no_link_between_different_texts_is_lost(spark):
+    samples = list(dict.fromkeys(drifting_copies(300)))
+    pairs, members = linked_pairs(texts(spark, enumerate(samples)), 3, 0.8, boundary=30)
+    ids = {bytes(digest): doc_id for doc_id, digest in members.collect()}
+    found = [tuple(sorted(ids[bytes(digest)] for digest in pair)) for pair in pairs.collect()]
+    assert sorted(found) == compare_every_pair(samples, 3, 0.8)[1]
 
 
 def test_one_row_of_each_group_stays(spark):
