@@ -36,7 +36,7 @@ def unmarked_page(number):
     blocks = [prose(f"p{number}.{at}", 3 if number == 0 else 40) for at in range(count)]
     menu = "".join(f"<li><a href=/>{prose(draw.random(), 1)}</a>" for _ in range(5))
     replies = "".join(
-        f"<div class=r><div class=n>{prose(draw.random(), 1)}</div><p>{prose(draw.random(), 25)}</div>"
+        f"<div class=r><h4>{prose(draw.random(), 1)}</h4><p>{prose(draw.random(), 25)}</div>"
         for _ in range(4 if number == 0 else draw.randint(0, 8))
     )
     page = (
@@ -51,7 +51,7 @@ def unmarked_page(number):
 
 def test_mismatches_become_slots_optionals_and_repeats():
     first = "<h1>Books</h1><h2>Ann</h2><dl><dt>a<dd>1<dt>b<dd>2</dl><ul><li>x</ul>"
-    second = "<h1>Books</h1><h2>Bo</h2><p>new<dl><dt>c<dd>3<dt>d<dd>4<dt>e<dd>5</dl><ul><li>y<li>z</ul>"
+    second = "<h1>Books</h1><h2>Bo</h2><p>new<dl><dt>c<dd>3<dt>d<dd>4<dt>e<dd>5</dl><ul><li>y<li>z"
     assert str(wrapper_of(first, second)) == (
         "(h1(#fixed) h2(#slot) p(#fixed)? dl((dt(#slot) dd(#slot))+) ul(li(#slot)+))"
     )
@@ -80,7 +80,7 @@ def test_a_page_on_its_own(page, text):
 
 def test_free_form_articles_keep_every_block_in_order():
     draw, pages = random.Random(2), {}
-    shapes = ["<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>", "<section><p>{}</section>"]
+    shapes = ["<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<h3>{}</h3>", "<section><p>{}</section>"]
     for _ in range(60):
         blocks = [prose(draw.random(), 8) for _ in range(draw.choice([1, 3, 9, 200]))]
         body = "".join(draw.choice(shapes).format(block) for block in blocks)

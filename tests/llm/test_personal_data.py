@@ -1,4 +1,4 @@
-"""Personal data: offsets, validators, context and masking. All addresses and numbers are made up."""
+"""Personal data: offsets, validators, context and masking. All of it is made up."""
 
 import hashlib
 import random
