@@ -65,8 +65,8 @@ def test_a_failed_publication_changes_no_table_and_no_view(spark, warehouse):
     load(warehouse, MARCH, 2)
 
     def lose_the_mart(views):
-        failing = views[MART_VIEW].withColumn("siren", F.raise_error("executor lost").cast("string"))
-        shared.store_views(views | {MART_VIEW: failing})
+        failure = F.raise_error("executor lost").cast("string")
+        shared.store_views(views | {MART_VIEW: views[MART_VIEW].withColumn("siren", failure)})
 
     with pytest.raises(Exception, match="executor lost"):
         publish(warehouse, store=lose_the_mart)
