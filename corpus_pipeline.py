@@ -44,7 +44,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.coalesce(length, "row.n_chars"))
+        is_masked = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(is_masked, length).otherwise(F.col("row.n_chars")))
     return changed.select(row.alias("row")).select("row.*")
 
 
