@@ -4,7 +4,7 @@ A text compresses better with the dictionary of the class that it resembles. The
 two sizes, normalised for length, is turned into a probability by Platt scaling.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -23,6 +23,12 @@ ship_with_tasks(__name__)
 
 LEVEL = 3
 
+# A long text soon becomes its own dictionary. In pieces, all of it counts and not just its start.
+PIECE_BYTES = 512
+
+# Added to each length, so that a byte more or less cannot decide about a text of a few words.
+_DAMPING_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Training:
@@ -47,19 +53,19 @@ class CompressionClassifier:
     intercept: float = 0.0
 
     def margin(self, text: Column) -> Column:
-        """The bytes that the good dictionary saves over the bad one, by the root of both sizes.
-
-        A dictionary helps mostly at the start of a text, so the saving grows more slowly than the
-        text; dividing by the size itself would leave all long texts undecided.
-        """
+        """What the good dictionary saves over the bad one, per byte of a text."""
         dictionaries = self.dictionaries
 
         @F.arrow_udf("double")
         def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            compressors = [_compressor(dictionary) for dictionary in dictionaries]
+            bad, good = (_compressor(dictionary).compress for dictionary in dictionaries)
+
+            def margin(data: bytes) -> float:
+                saved = sum(len(bad(piece)) - len(good(piece)) for piece in _pieces(data))
+                return saved / (len(data) + _DAMPING_BYTES)
+
             for texts in batches:
-                bad, good = (_sizes(compressor, utf8(texts)) for compressor in compressors)
-                yield pa.array((bad - good) / np.sqrt(bad + good))
+                yield pa.array(map(margin, utf8(texts)), pa.float64())
 
         return margins(text)
 
@@ -160,7 +166,7 @@ def _dictionaries(examples: DataFrame, training: Training) -> tuple[bytes, bytes
             return b"", b""
         chosen = usable.where((F.col("label") == label) & (F.col("draw") <= fitting[-1]))
         texts = sorted(chosen.select("draw", "text").distinct().collect())
-        samples.append([text.encode() for _, text in texts])
+        samples.append([piece for _, text in texts for piece in _pieces(text.encode())])
 
     size = min(training.dictionary_bytes, *(sum(map(len, texts)) for texts in samples))
     return _dictionary(samples[0], size), _dictionary(samples[1], size)
@@ -179,5 +185,5 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(LEVEL, dict_data=loaded, write_dict_id=False)
 
 
-def _sizes(compressor: zstandard.ZstdCompressor, texts: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter((len(compressor.compress(text)) for text in texts), float)
+def _pieces(data: bytes) -> Iterator[bytes]:
+    return (data[start : start + PIECE_BYTES] for start in range(0, len(data), PIECE_BYTES))

@@ -27,8 +27,8 @@ def test_held_out_accuracy_and_calibration(spark, large_sample_dir):
     labels = [row for row in stored_rows(large_sample_dir, "labels") if is_held_out(row["doc_id"])]
     truth = np.array([row["quality"] for row in labels])
     scores = np.array([scored[row["doc_id"]].score for row in labels])
-    assert (scores[truth == 1] >= 0.7).mean() > 0.97
-    assert (scores[truth == 0] < 0.7).mean() > 0.85
+    assert (scores[truth == 1] >= 0.7).mean() > 0.98
+    assert (scores[truth == 0] < 0.7).mean() > 0.95
     assert abs(scores.mean() - truth.mean()) < 0.02
 
 
@@ -46,13 +46,14 @@ def test_few_odd_examples(spark):
     # Made-up junk: words drowned in symbols.
     rows = [(at, prose(at) if at % 2 else prose(at).replace(" ", "$$$ | ")) for at in range(60)]
     rows += [rows[0], (None, "x"), (70, None), (71, ""), (72, prose(72, 100_000))]
+    rows += [(73, prose(73, 2000) + prose(74, 20_000).replace(" ", "$$$ | "))]
     labels = [(at, at % 2) for at in (*range(40), 1, 70, 71, 72, 99)] + [(41, None), (None, 1)]
     docs = texts(spark, rows).withColumns({"score": F.lit("mine"), "label": F.lit(7)})
     classifier = train(docs, spark.createDataFrame(labels, LABELS), Training(rows_per_class=20))
     scored = by_id(classifier.score(docs))
     assert all((scored[at].score > 0.5) == at % 2 for at in range(40, 60))
     assert all(0 <= row.score <= 1 and row.label == 7 for row in scored.values())
-    assert scored[70].score == scored[71].score
+    assert scored[70].score == scored[71].score and scored[72].score > 0.5 > scored[73].score
 
 
 @pytest.mark.parametrize("labels, prior", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
