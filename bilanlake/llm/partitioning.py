@@ -27,14 +27,16 @@ def join_per_group(
     size = settings.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(settings), key, "left")
-    return join_lookup(
-        rows,
+    packed = rows.select(key, F.xxhash64(*spread_by).alias("_spread"), F.struct("*").alias("_row"))
+    joined = join_lookup(
+        packed,
         settings,
         rows.groupBy(key).count(),
         lookup_rows=MAX_BROADCAST_ROWS + 1,
-        spread_by=spread_by,
+        spread_by=["_spread"],
         how="left",
     )
+    return joined.select("_row.*", *settings.drop(key).columns)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -72,11 +72,11 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     probes = materialize(_probes(addresses, deepest), "url-keys")
     events = intervals.unionByName(probes, allowMissingColumns=True)
 
-    is_probe = F.isnull("rule")
-    ranges = _ranges_reached(F.col("key"), is_probe, _range_limits(events))
+    is_probe, limits = F.isnull("rule"), _range_limits(events)
+    ranges = _ranges_reached(F.col("key"), is_probe, limits)
     in_order = (
         events.withColumn("range", F.explode(ranges))
-        .repartition("range")
+        .repartitionById(len(limits) + 1, "range")
         .sortWithinPartitions("range", "key", is_probe)
     )
     fits = in_order.mapInArrow(_sweep, events.select("address", "rule").schema)
