@@ -1,7 +1,7 @@
 """The warehouse: one history table per source, and the tables derived from them."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import quote
@@ -56,6 +56,13 @@ def batch_partition(timestamp: str = SNAPSHOT) -> Column:
     return F.coalesce(batch_id_of(timestamp), F.lit(UNSTAMPED))
 
 
+def _in_partitions(names: Collection[str]) -> Column:
+    """``batch_partition().isin(names)`` in a form that Parquet scans can use."""
+    instants = [parse_batch_id(name) for name in sorted(names) if name != UNSTAMPED]
+    named = F.col(SNAPSHOT).isin(instants)
+    return F.isnull(SNAPSHOT) | named if UNSTAMPED in names else F.isnotnull(SNAPSHOT) & named
+
+
 class History:
     """Every loaded snapshot of one source, with one partition per batch.
 
@@ -120,16 +127,14 @@ class History:
         if not version:
             return conform(spark.range(0).drop("id"), history_schema(self.source))
         loaded = self.naming.standard(self.table.read(only, version))
-        adopted = self._adopted()
-        showing = {UNSTAMPED, *adopted.get("batch_ids", ())} - self.table.revisions(version).keys()
+        adopted, replaced = self._adopted(), self.table.revisions(version).keys()
+        showing = {UNSTAMPED, *adopted.get("batch_ids", ())} - replaced
         wanted = showing if only is None else showing & set(only)
         if not adopted or not wanted:
             return loaded
         reader = spark.read.schema(StructType.fromJson(adopted["schema"]))
         existing = reader.parquet(Location(spark, adopted["uri"]).pattern)
-        is_wanted = F.col(SNAPSHOT).isin(list(map(parse_batch_id, sorted(wanted - {UNSTAMPED}))))
-        if UNSTAMPED in wanted:
-            is_wanted |= F.isnull(SNAPSHOT)
+        is_wanted = ~_in_partitions(replaced) if only is None else _in_partitions(wanted)
         earlier = conform(self.naming.standard(existing), loaded.schema)
         return earlier.where(is_wanted).unionByName(loaded)
 
