@@ -5,6 +5,7 @@ Those are aligned in turn, in two salted steps. A page is then matched against i
 which tells where the site keeps its prose and which of its texts are fixed or mere links.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from bilanlake.llm.markup import tokens
 from bilanlake.llm.partitioning import free_name, join_per_group
 from bilanlake.llm.url_filter import url_host
 from bilanlake.llm.wrappers import (
+    GROUP,
     PAGE,
     TEXT,
     Node,
@@ -37,6 +39,9 @@ ship_with_tasks(__name__)
 # A text counts as part of the template once it has been the same this many times.
 MIN_FIXED_MATCHES = 5
 MAX_LINK_SHARE = 0.7
+MAX_NAME_CHARS = 40
+# A box beside the body continues it if it holds at least this share of the body's prose.
+MIN_CONTINUATION = 0.3
 
 _SALTS = 1024
 _HOSTS_IN_MEMORY = 256
@@ -85,31 +90,53 @@ def main_text(html: str, wrapper: Node | None) -> str:
     """The blocks that a page has in the wrapper's richest region, under the page's title."""
     page = page_wrapper(tokens(html), keep_text=True)
     matched = generalised(wrapper, page) if wrapper else page
-    region = max(_regions(matched, None), key=lambda one: one.score).root
+    region = max(_regions(matched, matched, None), key=lambda one: one.score)
+    article = region.article or _with_title_and_continuations(region.body, region.parent)
 
-    slots = list(_content(region))
+    slots = list(_content(article, region.body))
     fixed = sum(slot.chars for slot in slots if _is_fixed(slot))
     if 2 * fixed < sum(slot.chars for slot in slots):
         slots = [slot for slot in slots if not _is_fixed(slot)]
-    slots += list(_titles(region, True)) or list(_titles(matched, False))[:1]
+    slots += list(_titles(article, True)) or list(_titles(matched, False))[:1]
     blocks = {block for slot in slots for block in blocks_of(slot)}
     return "\n".join(text for _, text in sorted(blocks))
 
 
 class _Region(NamedTuple):
+    """A container, what it lies in, and the ``article`` element around it, if any."""
+
     score: float
-    root: Node
+    body: Node
+    parent: Node
+    article: Node | None
 
 
-def _regions(node: Node, article: Node | None) -> Iterator[_Region]:
-    """The page's containers by their prose per match. One in an article stands for all of it."""
+def _regions(node: Node, parent: Node, article: Node | None) -> Iterator[_Region]:
+    """The page's containers, scored by their prose per match and by the marks of an article."""
     article = article or (node if node.tag == "article" else None)
     if _is_container(node) and node.blocks is not None:
         marks = [article, node.tag == "main", any(child.tag == "h1" for child in node.children)]
-        yield _Region(_prose(node) / node.matches * 4 ** sum(map(bool, marks)), article or node)
+        score = _prose(node) / node.matches * 4 ** sum(map(bool, marks))
+        yield _Region(score, node, parent, article)
     for child in node.children:
         if not _is_furniture(child):
-            yield from _regions(child, article)
+            yield from _regions(child, node, article)
+
+
+def _with_title_and_continuations(body: Node, parent: Node) -> Node:
+    """If the title stands beside the body, so may further boxes of the same text."""
+
+    def is_title(node: Node) -> bool:
+        return node.tag in ("h1", "h2") and not any(map(_is_fixed, node.children))
+
+    def continues(node: Node) -> bool:
+        least = MIN_CONTINUATION * _prose(body) / body.matches
+        return _is_container(node) and _prose(node) / node.matches >= least
+
+    if any(node.tag == "h1" for node in body.children) or not any(map(is_title, parent.children)):
+        return body
+    parts = (node for node in parent.children if is_title(node) or continues(node))
+    return Node(GROUP, (body, *parts))
 
 
 def _prose(node: Node) -> float:
@@ -120,12 +147,21 @@ def _prose(node: Node) -> float:
     return sum(map(_prose, flow))
 
 
-def _content(node: Node) -> Iterator[Node]:
+def _content(node: Node, body: Node) -> Iterator[Node]:
     if node.label == TEXT and node.link_chars <= MAX_LINK_SHARE * node.chars:
         yield node
     for child in node.children:
-        if not _is_furniture(child):
-            yield from _content(child)
+        if not (_is_furniture(child) or _is_reply(child, body)):
+            yield from _content(child, body)
+
+
+def _is_reply(node: Node, body: Node) -> bool:
+    """Comments are repeated boxes that open with a name, where a chapter has a heading."""
+    if not (node.repeated and _is_container(node)) or any(one is body for one in descendants(node)):
+        return False
+    while node.children and not re.fullmatch("h[1-6]", node.tag):
+        node = node.children[0]
+    return node.label == TEXT and node.chars <= MAX_NAME_CHARS * node.matches
 
 
 def _titles(node: Node, in_article: bool, in_header: bool = False) -> Iterator[Node]:

@@ -21,8 +21,11 @@ PAGE, TEXT, GROUP, ANY_ORDER = "#page", "#text", "#group", "#any-order"
 MAX_DEPTH = 40
 MAX_GROUP = 4
 MAX_WIDTH = 32
+MAX_LABELS = 256
 MAX_NODES = 1000
 
+_KEPT = ("article", "h1", "main", "p")
+
 
 class Node(NamedTuple):
     """An element, group or text of a wrapper, with counts over everything it has matched."""
@@ -54,7 +57,9 @@ class Node(NamedTuple):
 
 
 def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
-    """The wrapper of one page. Elements deeper than ``MAX_DEPTH`` dissolve into their parent."""
+    """The wrapper of one page. Elements deeper than ``MAX_DEPTH`` dissolve into their parent, and
+    those beyond its first ``MAX_LABELS`` different labels lose their names."""
+    labels: set[str] = set()
     stack: list[tuple[Open, list[Node]]] = [(Open(PAGE, PAGE, False), [])]
     dissolved: list[bool] = []
     present = () if keep_text else None
@@ -73,8 +78,11 @@ def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
         elif isinstance(token, Open):
             if len(stack) > MAX_DEPTH:
                 dissolved.append(in_furniture or token.furniture)
-            else:
+            elif token.label in labels or len(labels) < MAX_LABELS:
+                labels.add(token.label)
                 stack.append((token, []))
+            else:
+                stack.append((token._replace(label=token.tag if token.tag in _KEPT else "div"), []))
         elif dissolved:
             dissolved.pop()
         else:
@@ -169,7 +177,7 @@ def _likeness(one: Node, other: Node) -> float:
 
 def _alike(one: Node, other: Node) -> bool:
     """A nameless container says nothing by its label, so its content must be similar too."""
-    if one.label in ("div", "td", GROUP):
+    if one.label in ("div", "td", "tr", GROUP):
         return _likeness(one, other) > 1.7
     return _kind(one) == _kind(other)
 

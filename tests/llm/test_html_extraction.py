@@ -78,6 +78,40 @@ def test_a_page_on_its_own(page, text):
     assert main_text(page, None) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<table><tr><td>{menu}<tr><td>{side}<td><h1>{title}</h1>{top}{rest}<tr><td>Terms</table>",
+        "<div>{menu}</div><div><div><h1>{title}</h1>{top}{rest}</div><div>{side}</div></div>",
+        "<div class=a><h1>{title}</h1><div class=b>{top}{rest}</div><div class=c>{replies}</div>",
+        "<div class=a><h1>Site</h1>{menu}</div><div class=b><h2>{title}</h2><div>{top}{rest}</div>",
+        "<div class=a>{side}</div><div class=b><h1>{title}</h1>{top}{rest}<div class=c>{replies}",
+        "<h1>{title}</h1><div class=a>{top}</div><div class=ad>{side}</div><div class=b>{rest}",
+        "<div><h1>{title}</h1>{top}{rest}</div><article>{side}</article><article>{side}</article>",
+        "{menu}<main><h1>{title}</h1><section>{top}</section><section>{rest}</section></main>",
+    ],
+)
+def test_common_layouts(layout):
+    draw, pages = random.Random(layout), {}
+
+    def words(count):
+        return prose(draw.random(), count)
+
+    for _ in range(30):
+        title, blocks = words(5), [words(draw.randint(5, 60)) for _ in range(draw.randint(4, 8))]
+        page = layout.format(
+            title=title,
+            top="".join(f"<p>{block}</p>" for block in blocks[:3]),
+            rest="".join(f"<p>{block}</p>" for block in blocks[3:]),
+            menu=f"<ul><li><a href=/>{words(1)}</a><li><a href=/>{words(1)}</a></ul>",
+            side=f"<h3><a href=/>{words(4)}</a></h3><p>{words(15)}</p>",
+            replies=f"<div><b>{words(1)}</b><p>{words(30)}</div>" * draw.randint(0, 9),
+        )
+        pages[page] = "\n".join([title, *blocks])
+    wrapper = wrapper_of(*pages)
+    assert {page: main_text(page, wrapper) for page in pages} == pages
+
+
 def test_free_form_articles_keep_every_block_in_order():
     draw, pages = random.Random(2), {}
     shapes = ["<p>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<h3>{}</h3>", "<section><p>{}</section>"]
