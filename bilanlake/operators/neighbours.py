@@ -6,6 +6,7 @@ cells within that radius. Identical points cannot be cut apart, so just enough o
 search, and the rest take those as their neighbours at distance zero.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,15 +136,27 @@ def _search(placed: DataFrame, levels: list[_Level], count: int) -> DataFrame:
     def search_home(residents: pd.DataFrame) -> pd.DataFrame:
         return search(residents.assign(reach=np.inf), residents).assign(reach=residents.reach)
 
-    residents = placed.groupBy("cell")
-    found = residents.applyInPandas(search_home, schema)
+    def search_away(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A cell's residents come first, so its visitors can pass through a batch at a time."""
+        current, residents = None, []
+        for batch in batches:
+            for (cell, visiting), rows in batch.groupby(["cell", "visiting"], sort=False):
+                if cell != current:
+                    current, residents = cell, []
+                if not visiting:
+                    residents.append(rows)
+                elif residents:
+                    yield search(rows.drop(columns="visiting"), pd.concat(residents))
+
+    found = placed.groupBy("cell").applyInPandas(search_home, schema)
     if levels:
         at_home = materialize(found, "neighbours")
         radius = F.coalesce(F.get("distances", count - 1), "reach")
         visits = _visits(at_home.withColumn("reach", radius), levels)
-        found = at_home.unionByName(
-            visits.groupBy("cell").cogroup(residents).applyInPandas(search, schema)
-        )
+        hosts = placed.select(*visits.columns, F.lit(False).alias("visiting"))
+        by_cell = hosts.union(visits.withColumn("visiting", F.lit(True))).repartition("cell")
+        away = by_cell.sortWithinPartitions("cell", "visiting").mapInPandas(search_away, schema)
+        found = at_home.unionByName(away)
     pairs = F.inline(F.arrays_zip("neighbours", "distances")).alias("neighbour", "distance")
     return found.select("key", "group", pairs)
 
