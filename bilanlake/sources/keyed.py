@@ -3,7 +3,7 @@
 Each write adds a part with the new rows of some companies and a marker for each of them, which
 hides their rows in all earlier parts. Parts are split into buckets of bounded size, so looking up a
 few companies opens a few buckets however large the table is. When parts become many, the newest
-are merged; a part takes part only if it is not much larger than all after it together.
+are merged; a part is included only if it is not much larger than all after it together.
 """
 
 import json
@@ -22,6 +22,9 @@ from bilanlake.sources.tables import VersionedTable
 MAX_PARTS = 8
 BUCKET_ROWS = 2_000_000
 
+# A reader can rely on its files for this many further writes.
+GRACE_WRITES = 16
+
 _PARTS_FILE = "_parts.json"
 
 
@@ -36,11 +39,11 @@ class Part(NamedTuple):
 class KeyedTable(VersionedTable):
     """Rows with a non-null siren. Each write replaces all rows of the companies that it names."""
 
-    def parts(self) -> list[Part]:
-        """The writes that a read opens, oldest first."""
+    def parts(self, version: int | None = None) -> list[Part]:
+        """The writes that a read opens, oldest first, as of a write, by default the last."""
         if not self.exists():
             return []
-        note = self._folder(self._last_version()) / _PARTS_FILE
+        note = self._folder(version or self._last_version()) / _PARTS_FILE
         return [Part(*part) for part in json.loads(note.read_text())]
 
     def read(self, companies: DataFrame | None = None) -> DataFrame:
@@ -66,6 +69,14 @@ class KeyedTable(VersionedTable):
         needed = merged if first else merged.where("NOT _marker")
         buckets = max(math.ceil(_rows(parts[first:]) / BUCKET_ROWS), 1)
         self._write(needed, rows.schema, parts[:first], buckets)
+        self._free_merged_parts()
+
+    def _free_merged_parts(self) -> None:
+        """A stream that keeps running removes the parts that it wrote and has long since merged."""
+        old = self.versions()[:-GRACE_WRITES]
+        needed = {part.version for part in self.parts(old[-1])} if old else set()
+        for version in set(old) - needed:
+            self._folder(version).remove_if_own()
 
     def _write(
         self, content: DataFrame, schema: StructType, earlier: Sequence[Part], buckets: int

@@ -236,6 +236,7 @@ def test_a_keyed_table_keeps_few_parts_over_many_writes(spark, folder, monkeypat
         assert table.parts()[0] == base and len(table.parts()) <= keyed.MAX_PARTS
 
     assert values(table.read()) == sorted(expected.items())
+    assert len(folder.glob("version=*")) <= keyed.GRACE_WRITES + 2 * keyed.MAX_PARTS
     assert values(table.read(touched)) == [(changed, 50)]
     opened = [one for one in table.read(touched).inputFiles() if f"={base.version:06d}/" in one]
     assert base.buckets == 10 and 1 <= len(opened) <= 2
