@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bilanlake.llm.expressions import or_empty
 from bilanlake.llm.hashing import in_chunks, utf8
 from bilanlake.llm.intervals import merged, outside
-from bilanlake.llm.partitioning import join_per_group, piece_count
+from bilanlake.llm.partitioning import join_per_group, join_summary, piece_count
 from bilanlake.llm.suffix_index import SuffixIndex
 from bilanlake.llm.suffixes import Elected, elect_suffixes, head_bytes, window_classes
 from bilanlake.session import ship_with_tasks
@@ -63,7 +63,7 @@ def remove_repeated_passages(
     )
     schema = f"{_doc_field(texts)}, n_bytes long, spans array<struct<start:long,end:long>>"
     return (
-        texts.join(spans, "doc", "left")
+        join_summary(texts, spans, "doc", "left")
         .mapInArrow(_cut_out, f"{schema}, kept binary")
         .select("doc.doc_id", "n_bytes", "spans", "kept")
     )
@@ -107,7 +107,7 @@ def _contexts(texts: DataFrame, matches: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct(group, "offset", "before", "after")).alias("wanted")
     schema = f"{_doc_field(texts)}, group long, start long, before int, context binary"
     return (
-        texts.join(matches.groupBy("doc").agg(wanted), "doc")
+        join_summary(texts, matches.groupBy("doc").agg(wanted), "doc")
         .mapInArrow(_cut_contexts, schema)
         .repartition("group")
         .sortWithinPartitions("group")
