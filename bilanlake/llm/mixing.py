@@ -119,16 +119,18 @@ def source_slots(shares: DataFrame) -> DataFrame:
     ``blocks`` such steps gets exactly that many slots. Points beyond the last source stay unused.
     """
     spark = shares.sparkSession
-    total = shares.agg(F.sum("blocks")).first()[0] or 0
+    total, sources = shares.agg(F.zeroifnull(F.sum("blocks")), F.count("*")).first()
     bits = max(total - 1, 1).bit_length()
     stride = max((1 << bits) // piece_count(spark, 1 << bits, SLICE_ROWS), 1)
+    # Points meet sources in cells no wider than the average source, so each meets about two.
+    width = min(stride, max(total // max(sources, 1), 1))
 
     mirrored = F.conv(F.reverse(F.lpad(F.bin("slot"), bits, "0")), 2, 10).cast("long")
     points = spark.range(1 << bits).toDF("slot").withColumn("point", mirrored)
-    cells = F.sequence(F.expr(f"(high - blocks) div {stride}"), F.expr(f"(high - 1) div {stride}"))
+    cells = F.sequence(F.expr(f"(high - blocks) div {width}"), F.expr(f"(high - 1) div {width}"))
     intervals = shares.withColumn("high", F.sum("blocks").over(Window.orderBy("key")))
     dealt = (
-        points.withColumn("cell", F.expr(f"point div {stride}"))
+        points.withColumn("cell", F.expr(f"point div {width}"))
         .join(materialize(intervals.withColumn("cell", F.explode(cells)), "intervals"), "cell")
         .where("point >= high - blocks AND point < high")
         .select("slot", "key", F.expr(f"slot div {stride}").alias("slice"), F.lit(1).alias("size"))
