@@ -7,6 +7,7 @@ links is aggregated in parts. Every step is stored, which cuts the lineage.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bilanlake.llm.partitioning import join_summary
 from bilanlake.sources.location import Location
 from bilanlake.sources.scratch import materialize
 
@@ -37,7 +38,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the smallest node that it knows."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    moved = edges.join(lowest, "root", "left")
+    moved = join_summary(edges, lowest, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -45,4 +46,4 @@ def _small_stars(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     both_ends = F.explode(F.array("node", "root"))
-    return _downwards(edges.join(lowest, "node").select(both_ends, "lowest"))
+    return _downwards(join_summary(edges, lowest, "node").select(both_ends, "lowest"))

@@ -24,7 +24,7 @@ from bilanlake.functions.nulls import quoted
 from bilanlake.llm.components import connected_components
 from bilanlake.llm.expressions import or_empty
 from bilanlake.llm.hashing import utf8
-from bilanlake.llm.partitioning import free_name
+from bilanlake.llm.partitioning import free_name, join_summary
 from bilanlake.llm.shingle_profiles import SKETCH_WORDS, profile_texts, shingles_of
 from bilanlake.session import ship_with_tasks
 from bilanlake.sources.location import Location
@@ -67,7 +67,7 @@ def near_duplicate_groups(
         F.min("doc_id").alias("first"), F.min("digest").alias("group")
     )
     has_words = F.col("size") > 0
-    return placed.join(names, "root").select(
+    return join_summary(placed, names, "root").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),
@@ -240,7 +240,7 @@ class _Join:
         central = F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")
         centres = entries.groupBy("list").agg(F.max(central).alias("b"))
         others = entries.select("list", F.struct("node", "size", "rest").alias("a"))
-        return _distinct_pairs(others.join(centres, "list").where(self._can_overlap()))
+        return _distinct_pairs(join_summary(others, centres, "list").where(self._can_overlap()))
 
     def _across_components(self, entries: DataFrame) -> DataFrame:
         """Scan each list with its entries from outside its largest component."""
@@ -256,7 +256,7 @@ class _Join:
             .where("components > 1")
         )
         sketches = self.sets.select("node", "unique", "sketch")
-        mixed = self._stored(entries.join(lists, "list").join(sketches, "node"), "mixed-lists")
+        mixed = self._stored(join_summary(entries, lists, "list").join(sketches, "node"), "mixed")
 
         entry = F.struct("node", "root", "size", "rest", "unique", "sketch")
         scanning = mixed.where("root != largest").select(
