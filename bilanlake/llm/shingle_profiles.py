@@ -2,7 +2,7 @@
 
 Texts are compressed and dealt into blocks of bounded size. Each block sends its shingles, packed,
 to the shards that count them, and gets back how frequent they are in the whole corpus. That takes
-about three bytes per shingle, where a row for each would take some twenty.
+about three bytes per shingle, and one row for each block and shard that have one in common.
 """
 
 import math
@@ -13,17 +13,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from bilanlake.llm.hashing import hash_windows, hash_words, in_chunks, scramble, utf8
-from bilanlake.llm.partitioning import piece_count
 from bilanlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 6 << 20
+MAX_TASKS = 100_000
 SKETCH_WORDS = 4
 
 _HALF = np.uint64(32)
@@ -54,7 +54,8 @@ def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fra
       shingles, and of their pairs, hold;
     - ``packed`` is the lower-cased, compressed text.
     """
-    blocks = piece_count(texts.sparkSession, total_bytes, BLOCK_BYTES)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(total_bytes / BLOCK_BYTES), cores)
 
     def ask(block: pa.Table) -> pa.Table:
         return _ask(block, width, blocks)
@@ -62,15 +63,18 @@ def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fra
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _profile(block, answers, width, blocks, threshold)
 
+    def evenly_by(column: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(min(blocks, MAX_TASKS), column).groupBy(column)
+
     stored = (
         texts.select("digest", "text")
         .mapInArrow(_pack_new_texts, "digest binary, packed binary")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+        .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
     )
-    message = "asker long, shard long, content binary"
-    questions = stored.groupBy("block").applyInArrow(ask, message)
-    answers = questions.groupBy("shard").applyInArrow(_answer, message)
-    both = stored.groupBy("block").cogroup(answers.groupBy("asker"))
+    message = "asker int, shard int, content binary"
+    questions = evenly_by("block", stored).applyInArrow(ask, message)
+    answers = evenly_by("shard", questions).applyInArrow(_answer, message)
+    both = evenly_by("block", stored).cogroup(evenly_by("asker", answers))
     return both.applyInArrow(profile, from_arrow_schema(_PROFILES))
 
 
@@ -131,7 +135,7 @@ def _ask(block: pa.Table, width: int, shards: int) -> pa.Table:
     return pa.table(
         {
             "asker": pa.repeat(block["block"][0], len(firsts)),
-            "shard": (keys[firsts] >> _HALF).astype(np.int64),
+            "shard": (keys[firsts] >> _HALF).astype(np.int32),
             "content": pa.array(contents, pa.binary()),
         }
     )
