@@ -243,20 +243,26 @@ class _Join:
         return _distinct_pairs(join_summary(others, centres, "list").where(self._can_overlap()))
 
     def _across_components(self, entries: DataFrame) -> DataFrame:
-        """Scan each list with its entries from outside its largest component."""
+        """Scan each list with its entries from outside its largest component.
+
+        An entry with too little left to link even with the list's smallest set takes no part.
+        """
         lists = (
             entries.groupBy("list", "root")
-            .count()
+            .agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
             .groupBy("list")
             .agg(
                 F.max(F.struct("count", "root")).root.alias("largest"),
+                F.min("smallest").alias("smallest"),
                 F.ceil(F.sum("count") / TILE_ENTRIES).alias("tiles"),
                 F.count("*").alias("components"),
             )
             .where("components > 1")
         )
+        can_link = self._enough("rest", "size + smallest")
+        hopeful = join_summary(entries, lists, "list").where(can_link)
         sketches = self.sets.select("node", "unique", "sketch")
-        mixed = self._stored(join_summary(entries, lists, "list").join(sketches, "node"), "mixed")
+        mixed = self._stored(hopeful.join(sketches, "node"), "mixed-lists")
 
         entry = F.struct("node", "root", "size", "rest", "unique", "sketch")
         scanning = mixed.where("root != largest").select(
@@ -268,9 +274,12 @@ class _Join:
         return _distinct_pairs(pairs.where(apart & self._can_overlap() & self._sketches_agree()))
 
     def _can_overlap(self) -> Column:
+        return self._enough("least(a.rest, b.rest)", "a.size + b.size")
+
+    def _enough(self, overlap: str, sizes: str) -> Column:
         """A similarity of t needs an overlap of t / (1 + t) of both sizes together."""
         part, whole = self.threshold.as_integer_ratio()
-        return F.expr(f"least(a.rest, b.rest) * {whole + part} >= (a.size + b.size) * {part}")
+        return F.expr(f"{overlap} * {whole + part} >= ({sizes}) * {part}")
 
     def _sketches_agree(self) -> Column:
         """Each unique shingle and each differing bit stands for a shingle of only one set."""

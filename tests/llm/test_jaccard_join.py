@@ -77,6 +77,22 @@ def test_no_link_between_different_texts_is_lost(spark):
     assert sorted(found) == compare_every_pair(samples, 3, 0.8)[1]
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    verify, compared = jaccard_join._Join._verified, []
+
+    def counting(join, pairs):
+        compared.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, "_verified", counting)
+    near = [f"{prose(0, 200)} {prose(at, 3)}" for at in range(1, 1001)]
+    too_far = [f"{prose(0, 200)} {prose(at, 60)}" for at in range(1001, 1501)]
+    groups = near_duplicate_groups(texts(spark, enumerate(near + too_far + near[:1] * 1000)))
+    sizes = Counter(row.component_id for row in groups.collect())
+    assert sizes == {0: 2000} | dict.fromkeys(range(1000, 1500), 1)
+    assert sum(compared) < 2 * len(near)
+
+
 def test_one_row_of_each_group_stays(spark):
     # Of 100 shingles, 80 are exactly enough and 79 are too few.
     rows = [(5, prose(1, 104)), (3, prose(1, 84)), (6, prose(2, 104)), (7, prose(2, 83))]
