@@ -138,7 +138,8 @@ def cheapest_boundary(classes: list[Row], threshold: Fraction) -> int:
         light = sum(one.light for one in classes if one.smallest < boundary)
         return light + sum(one.heavy for one in classes if one.largest >= threshold * boundary)
 
-    return min(sorted([0, *(one.largest + 1 for one in classes)]), key=cost)
+    beyond_all = max((one.largest for one in classes), default=0) // threshold + 1
+    return min([*sorted(one.smallest for one in classes), beyond_all], key=cost)
 
 
 @contextmanager

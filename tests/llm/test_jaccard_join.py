@@ -111,10 +111,11 @@ def test_empty_table(spark):
 
 def test_the_boundary_has_the_least_cost():
     size_class = Row("smallest", "largest", "light", "heavy")
-    classes = [size_class(1, 4, 10, 900), size_class(20, 25, 50, 80), size_class(90, 99, 5000, 70)]
-    assert cheapest_boundary(classes, Fraction(4, 5)) == 6
-    assert cheapest_boundary(classes, Fraction(1)) == 26
-    assert cheapest_boundary(classes[2:], Fraction(1)) == 0
+    classes = [size_class(1, 4, 10, 900), size_class(20, 25, 50, 80), size_class(30, 99, 5000, 70)]
+    # At 20 the cost is 10 + 80 + 70. At 30 it is 10 + 50 + 70, and 80 more if 25 can link with 30.
+    assert cheapest_boundary(classes, Fraction(1)) == 30
+    assert cheapest_boundary(classes, Fraction(4, 5)) == 20
+    assert cheapest_boundary(classes[:1], Fraction(4, 5)) == 6
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
