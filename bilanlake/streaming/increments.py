@@ -19,15 +19,19 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_files(
-    folder: Location, names: str, schema: StructType | str, file_format: str = "parquet"
+    folder: Location,
+    names: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    max_bytes: int | None = MAX_INCREMENT_BYTES,
 ) -> DataFrame:
     """New files that match a glob below a folder, with declared columns, however old they are."""
     if escape_wildcards(folder.qualified()) != folder.qualified():
         # Spark's file stream would silently read each such file once per file of its increment.
         raise ValueError(f"Cannot stream from {folder.uri}, which contains a wildcard character")
-    reader = folder.spark.readStream.options(
-        maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=MAX_INCREMENT_BYTES
-    )
+    reader = folder.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.load((folder / names).uri, file_format, schema)
 
 

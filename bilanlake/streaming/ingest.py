@@ -7,6 +7,7 @@ its own columns converted to the declared types, so the two always store the sam
 import logging
 import re
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,8 +50,13 @@ class Ingest:
         self._failures = self._history.table.location / "_failed"
 
     def follow(self, every: str | None = None) -> StreamingQuery:
-        """Start loading the snapshots of which a new file appears."""
-        files = stream_files(self._zone.root, self._names(_ANY_BATCH), _FILE_ENTRY, "binaryFile")
+        """Start loading the snapshots of which a new file appears.
+
+        Increments are not limited in size, so that a snapshot, which lands at once, is loaded once.
+        """
+        name = f"{self._history.source}__{_ANY_BATCH}.{{{','.join(LOADABLE_FORMATS)}}}"
+        names = f"{self._zone.raw_folder}/{_ANY_MONTH}/{name}"
+        files = stream_files(self._zone.root, names, _FILE_ENTRY, "binaryFile", max_bytes=None)
         batch_id = F.regexp_extract("path", rf".*__({_ANY_BATCH})\.", 1)
         batch_ids = files.where(timestamp_of(batch_id).isNotNull()).select(batch_id)
 
@@ -82,7 +88,7 @@ class Ingest:
     def _load(self, batch_ids: Sequence[str]) -> None:
         """Store whole snapshots in one write, which is idempotent; failing that, one by one."""
         try:
-            self._history.load_all({parse_batch_id(one): self._read(one) for one in batch_ids})
+            self._history.load_all(self._deliveries(batch_ids))
         except Exception as error:
             if len(batch_ids) > 1:
                 for batch_id in batch_ids:
@@ -91,13 +97,12 @@ class Ingest:
             log.error("Could not load %s of batch %s: %s", self._history.source, *batch_ids, error)
             (self._failures / f"{batch_ids[0]}.{self._history.version()}").make_folder()
 
-    def _read(self, batch_id: str) -> DataFrame:
-        paths = self._zone.root.glob(self._names(batch_id))
-        return read_landed(self._zone, self._history.source, paths)
-
-    def _names(self, batch_ids: str) -> str:
-        name = f"{self._history.source}__{batch_ids}.{{{','.join(LOADABLE_FORMATS)}}}"
-        return f"{self._zone.raw_folder}/{_ANY_MONTH}/{name}"
+    def _deliveries(self, batch_ids: Sequence[str]) -> dict[datetime, DataFrame]:
+        landed, source = self._zone.batches(), self._history.source
+        return {
+            parse_batch_id(batch_id): read_landed(self._zone, source, landed[batch_id][source])
+            for batch_id in batch_ids
+        }
 
 
 def ingest_new_batches(
