@@ -1,19 +1,21 @@
 """What a set similarity join needs to know about each distinct text: its size and rarest shingles.
 
-Texts are compressed and dealt into blocks of bounded size. Each block sends its shingles, packed,
-to the shards that count them, and gets back how frequent they are in the whole corpus. That takes
-about three bytes per shingle, and one row for each block and shard that have one in common.
+Texts are compressed and dealt into blocks of bounded size. Each block counts its own shingles,
+sends the counts, packed, to the shards that add them up, and gets back how frequent each is in the
+whole corpus. That takes about three bytes per shingle, and one row for each block and shard that
+have one in common. A shard holds only its distinct shingles, however often one of them occurs.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +29,7 @@ MAX_TASKS = 100_000
 SKETCH_WORDS = 4
 
 _HALF = np.uint64(32)
+_MESSAGES = "asker int, shard int, content binary"
 _PROFILES = pa.schema(
     {
         "digest": pa.binary(),
@@ -63,18 +66,22 @@ def profile_texts(texts: DataFrame, total_bytes: int, width: int, threshold: Fra
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _profile(block, answers, width, blocks, threshold)
 
-    def evenly_by(column: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(min(blocks, MAX_TASKS), column).groupBy(column)
+    def evenly_by(column: str, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(min(blocks, MAX_TASKS), column)
 
-    stored = (
+    sent = (
         texts.select("digest", "text")
         .mapInArrow(_pack_new_texts, "digest binary, packed binary")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)).cast("int"))
     )
-    message = "asker int, shard int, content binary"
-    questions = evenly_by("block", stored).applyInArrow(ask, message)
-    answers = evenly_by("shard", questions).applyInArrow(_answer, message)
-    both = evenly_by("block", stored).cogroup(evenly_by("asker", answers))
+    distinct = evenly_by("block", sent).dropDuplicates(["block", "digest"]).groupBy("block")
+    answers = (
+        evenly_by("shard", distinct.applyInArrow(ask, _MESSAGES))
+        .withColumn("counted", F.explode(F.lit([False, True])))
+        .sortWithinPartitions("shard", "counted")
+        .mapInArrow(_answer, _MESSAGES)
+    )
+    both = distinct.cogroup(evenly_by("asker", answers).groupBy("asker"))
     return both.applyInArrow(profile, from_arrow_schema(_PROFILES))
 
 
@@ -97,10 +104,6 @@ def _pack_new_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch(columns, names=["digest", "packed"])
 
 
-def _distinct_texts(block: pa.Table) -> dict[bytes, bytes]:
-    return dict(zip(block["digest"].to_pylist(), block["packed"].to_pylist()))
-
-
 def _hashed_sets(packed: Sequence[bytes], width: int) -> list[np.ndarray]:
     sets = []
     for texts in in_chunks(map(zstandard.ZstdDecompressor().decompress, packed)):
@@ -123,15 +126,16 @@ def _counting_keys(sets: list[np.ndarray], shards: int) -> np.ndarray:
 
 
 def _ask(block: pa.Table, width: int, shards: int) -> pa.Table:
-    """For each shard, the gaps between the block's sorted keys, compressed byte plane by plane."""
-    sets = _hashed_sets(list(_distinct_texts(block).values()), width)
-    keys = np.sort(_counting_keys(sets, shards))
+    """For each shard, the gaps between the block's distinct keys and how many texts have each,
+    compressed byte plane by plane."""
+    sets = _hashed_sets(block["packed"].to_pylist(), width)
+    keys, counts = np.unique(_counting_keys(sets, shards), return_counts=True)
     firsts = np.flatnonzero(np.diff((keys >> _HALF).astype(int), prepend=-1))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    contents = [
-        compress(np.diff(own, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes())
-        for own in np.split(keys.astype(np.uint32), firsts)[1:]
-    ]
+    entries = np.column_stack([keys.astype(np.uint32), counts.astype(np.uint32)])
+    compress, contents = zstandard.ZstdCompressor(level=1).compress, []
+    for own in np.split(entries, firsts)[1:]:
+        own[1:, 0] = np.diff(own[:, 0])
+        contents.append(compress(own.view(np.uint8).T.tobytes()))
     return pa.table(
         {
             "asker": pa.repeat(block["block"][0], len(firsts)),
@@ -141,30 +145,55 @@ def _ask(block: pa.Table, width: int, shards: int) -> pa.Table:
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """For each key asked about, twice the binary logarithm of its count: 0 only if it is unique."""
-    asked = []
-    for planes in map(zstandard.ZstdDecompressor().decompress, questions["content"].to_pylist()):
-        gaps = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32)
-        asked.append(np.cumsum(gaps, dtype=np.uint32))
-    _, kinds, counts = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
-    grades = np.round(2 * np.log2(counts)).astype(np.uint8)[kinds]
-    ends = np.cumsum([len(own) for own in asked])
-    contents = pa.array([own.tobytes() for own in np.split(grades, ends[:-1])], pa.binary())
-    return questions.select(["asker", "shard"]).append_column("content", contents)
+def _asked(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys and counts of some questions, end to end, and where each question ends."""
+    entries = [
+        np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.uint32)
+        for planes in map(zstandard.ZstdDecompressor().decompress, questions["content"].to_pylist())
+    ]
+    return (
+        np.concatenate([np.cumsum(own[:, 0], dtype=np.uint32) for own in entries]),
+        np.concatenate([own[:, 1] for own in entries]),
+        np.cumsum([len(own) for own in entries]),
+    )
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each key asked about, twice the binary logarithm of its count: 0 only if it is unique.
+
+    A shard's questions stream past twice, first to be counted and then to be answered.
+    """
+    for _, runs in groupby(_runs(batches), lambda run: run["shard"][0].as_py()):
+        known, totals = np.empty(0, np.uint32), np.empty(0)
+        for run in runs:
+            keys, counts, ends = _asked(run)
+            if not run["counted"][0].as_py():
+                known, kinds = np.unique(np.append(known, keys), return_inverse=True)
+                totals = np.bincount(kinds, np.append(totals, counts))
+                continue
+            grades = np.round(2 * np.log2(totals[np.searchsorted(known, keys)])).astype(np.uint8)
+            contents = pa.array([own.tobytes() for own in np.split(grades, ends[:-1])], pa.binary())
+            yield run.select(["asker", "shard"]).append_column("content", contents)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever ``counted`` changes, as it does at each new shard."""
+    for batch in filter(len, batches):
+        changes = np.flatnonzero(np.diff(batch["counted"].to_numpy(zero_copy_only=False))) + 1
+        yield from (batch[a:b] for a, b in pairwise([0, *changes.tolist(), len(batch)]))
 
 
 def _profile(
     block: pa.Table, answers: pa.Table, width: int, shards: int, threshold: Fraction
 ) -> pa.Table:
-    texts = _distinct_texts(block)
-    sets = _hashed_sets(list(texts.values()), width)
+    digests, packed = block["digest"].to_pylist(), block["packed"].to_pylist()
+    sets = _hashed_sets(packed, width)
     in_key_order = b"".join(answers.sort_by("shard")["content"].to_pylist())
-    grades = np.empty(len(in_key_order), np.uint8)
-    grades[np.argsort(_counting_keys(sets, shards))] = np.frombuffer(in_key_order, np.uint8)
+    _, kinds = np.unique(_counting_keys(sets, shards), return_inverse=True)
+    grades = np.frombuffer(in_key_order, np.uint8)[kinds]
 
     own_grades = np.split(grades, np.cumsum([len(own) for own in sets])[:-1])
-    rows = map(partial(_describe, threshold), texts.keys(), texts.values(), sets, own_grades)
+    rows = map(partial(_describe, threshold), digests, packed, sets, own_grades)
     return pa.Table.from_pylist(list(rows), _PROFILES)
 
 

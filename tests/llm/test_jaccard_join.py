@@ -5,11 +5,13 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from bilanlake.llm import jaccard_join
+from bilanlake.llm import jaccard_join, shingle_profiles
 from bilanlake.llm.components import connected_components
 from bilanlake.llm.hashing import hash_words
 from bilanlake.llm.jaccard_join import (
@@ -93,6 +95,31 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert sum(compared) < 2 * len(near)
 
 
+def test_a_common_shingle_leaves_a_block_once_and_is_summed_over_batches():
+    def questions(block, counted):
+        packed = [zstandard.compress(f"common own{block}.{at}".encode()) for at in range(512)]
+        asked = shingle_profiles._ask(pa.table({"block": [block] * 512, "packed": packed}), 1, 1)
+        return asked.append_column("counted", [[counted]]).to_batches()[0]
+
+    stream = (questions(block, counted) for counted in (False, True) for block in range(8))
+    grades = [Counter(answer["content"][0].as_py()) for answer in shingle_profiles._answer(stream)]
+    # 8 * 512 = 2 ** 12 texts have the common word.
+    assert grades == [{0: 512, 24: 1}] * 8
+
+
+def test_profiles_do_not_depend_on_blocks_and_tasks(spark, monkeypatch):
+    samples = drifting_copies(100)
+    docs = texts(spark, enumerate(samples * 3)).withColumn("digest", F.unhex(F.md5("text")))
+
+    def profiles():
+        return sorted(shingle_profiles.profile_texts(docs, 50_000, 3, Fraction(4, 5)).collect())
+
+    in_few_blocks = profiles()
+    monkeypatch.setattr(shingle_profiles, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(shingle_profiles, "MAX_TASKS", 3)
+    assert len(in_few_blocks) == len(set(samples)) and profiles() == in_few_blocks
+
+
 def test_one_row_of_each_group_stays(spark):
     # Of 100 shingles, 80 are exactly enough and 79 are too few.
     rows = [(5, prose(1, 104)), (3, prose(1, 84)), (6, prose(2, 104)), (7, prose(2, 83))]
