@@ -2,11 +2,14 @@
 
 Batches of documents enter a logarithmic family of sparse suffix arrays, which reports the suffixes
 that share a head. Only for those is the text around them fetched and compared byte by byte.
+
+``remove_repeated_passages`` does it all at once. A corpus that grows keeps its index between runs,
+with ``open_index``, ``index_batch`` and ``remove_indexed_passages``.
 """
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,7 @@ from bilanlake.llm.partitioning import join_per_group, join_summary, piece_count
 from bilanlake.llm.suffix_index import SuffixIndex
 from bilanlake.llm.suffixes import Elected, elect_suffixes, head_bytes, window_classes
 from bilanlake.session import ship_with_tasks
+from bilanlake.sources.location import Location
 from bilanlake.sources.scratch import materialize, shared_folder
 
 ship_with_tasks(__name__)
@@ -47,13 +51,60 @@ def remove_repeated_passages(
     row is a copy like any other. Other columns are not returned. ``batches`` and ``max_group``
     change how the work is dealt out, never the result.
     """
+    texts = _texts(docs)
+    total_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
+    batch_of = F.pmod(F.xxhash64("doc"), F.lit(batches))
+    with shared_folder(docs.sparkSession).scratch_child("suffix-index") as folder:
+        with open_index(folder, total_bytes, min_bytes) as index:
+            for batch in range(batches):
+                index.add(str(batch), _sorted_runs(texts.where(batch_of == batch), min_bytes))
+            matches = _once_each(index.matches())
+    return _without_repeats(texts, texts, matches, min_bytes, max_group)
+
+
+def open_index(folder: Location, expected_bytes: int, min_bytes: int = MIN_BYTES) -> SuffixIndex:
+    """The index stored in a folder, or a new one there with enough buckets for a corpus that will
+    grow to ``expected_bytes``. Use it as a context manager."""
+    suffixes = 2 * expected_bytes // (min_bytes - head_bytes(min_bytes) + 2)
+    return SuffixIndex(folder, min_bytes, piece_count(folder.spark, suffixes, BUCKET_SUFFIXES))
+
+
+def index_batch(index: SuffixIndex, name: str, docs: DataFrame) -> None:
+    """Add documents (doc_id, text) to the index, without reading any earlier text.
+
+    A name that the index knows is skipped, so running a job again makes no batch a copy of itself.
+    """
+    index.add(name, _sorted_runs(_texts(docs), index.contents.length))
+
+
+def remove_indexed_passages(
+    index: SuffixIndex, docs: DataFrame, corpus: DataFrame, max_group: int = MAX_GROUP
+) -> DataFrame:
+    """The rows that ``remove_repeated_passages(corpus)`` has for ``docs``, such as a new batch.
+
+    ``corpus`` is all that has been indexed, ``docs`` included. Only the matches that these
+    documents take part in are compared.
+    """
+    texts, found = _texts(docs), index.matches().withColumn("doc", F.col("place.doc"))
+    routes = join_summary(found, texts.select("doc").distinct(), "doc").select("route").distinct()
+    matches = _once_each(join_summary(found, routes, "route"))
+    return _without_repeats(texts, _texts(corpus), matches, index.contents.length, max_group)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """Each text's bytes, under a key that tells different texts with one id apart."""
     data = or_empty("text").cast("binary")
     doc = F.struct("doc_id", F.xxhash64(data).alias("variant"))
-    texts = docs.select(doc.alias("doc"), data.alias("data"))
+    return docs.select(doc.alias("doc"), data.alias("data"))
 
-    matches = _with_salts(_matching_suffixes(texts, min_bytes, batches), max_group)
-    whole = _contexts(texts, matches.where("salts = 1"))
-    split = _contexts(texts, matches.where("salts > 1"))
+
+def _without_repeats(
+    texts: DataFrame, corpus: DataFrame, matches: DataFrame, min_bytes: int, max_group: int
+) -> DataFrame:
+    """Compare the matches on the bytes of the corpus, and cut what repeats out of the texts."""
+    matches = _with_salts(matches, max_group)
+    whole = _contexts(corpus, matches.where("salts = 1"))
+    split = _contexts(corpus, matches.where("salts > 1"))
     spans = (
         whole.mapInArrow(partial(_compare, min_bytes), _span_schema(texts))
         .unionByName(_repeats_in_split_groups(split, min_bytes))
@@ -69,27 +120,20 @@ def remove_repeated_passages(
     )
 
 
-def _matching_suffixes(texts: DataFrame, length: int, batches: int) -> DataFrame:
-    """The elected suffixes whose head occurs twice: doc, offset, before, after, echo and route."""
-    spark = texts.sparkSession
-    total_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
-    expected = 2 * total_bytes // (length - head_bytes(length) + 2)
+def _sorted_runs(texts: DataFrame, length: int) -> DataFrame:
     schema = (
         f"head binary, place struct<{_doc_field(texts)}, offset long, before int, after int,"
         " echo long>, leads boolean, shared boolean"
     )
-    batch_of = F.pmod(F.xxhash64("doc"), F.lit(batches))
+    return texts.mapInArrow(partial(_sort, length), schema)
+
 
-    with shared_folder(spark).scratch_child("suffix-index") as folder:
-        with SuffixIndex(folder, piece_count(spark, expected, BUCKET_SUFFIXES)) as index:
-            found = [
-                index.add(texts.where(batch_of == batch).mapInArrow(partial(_sort, length), schema))
-                for batch in range(batches)
-            ]
-        # A suffix can be reported twice, and its windows in two parts.
-        extents = (F.max(name).alias(name) for name in ("before", "after", "echo", "route"))
-        places = reduce(DataFrame.union, found).select("route", "place.*")
-        return materialize(places.groupBy("doc", "offset").agg(*extents), "suffix-matches")
+def _once_each(found: DataFrame) -> DataFrame:
+    """Matches as doc, offset, before, after, echo and route. The index can report a suffix twice,
+    and its windows in two parts."""
+    extents = (F.max(name).alias(name) for name in ("before", "after", "echo", "route"))
+    places = found.select("route", "place.*")
+    return materialize(places.groupBy("doc", "offset").agg(*extents), "suffix-matches")
 
 
 def _with_salts(matches: DataFrame, max_group: int) -> DataFrame:

@@ -3,12 +3,16 @@
 A level is a table of suffixes with distinct heads, bucketed by head and sorted within each bucket.
 All levels have the same buckets, so scanning one against another and merging two are sort-merge
 joins without a shuffle. Each suffix is shuffled once, and rewritten a logarithmic number of times.
+
+Every change writes new folders and then a numbered note that lists the current ones. So a run that
+fails leaves the index as it was, and a later run goes on from the last note.
 """
 
+import json
 import uuid
 from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,91 +24,138 @@ from bilanlake.sources.scratch import materialize
 GROWTH = 1.5
 
 
-class Level(NamedTuple):
-    """A stored suffix array (head, place), its length, and what removes it."""
+@dataclass(frozen=True)
+class Contents:
+    """What an index for repeats of ``length`` bytes consists of."""
 
-    suffixes: DataFrame
-    size: int
-    storage: ExitStack
+    length: int
+    buckets: int
+    revision: int = 0
+    place_type: str | None = None
+    levels: dict[str, int] = field(default_factory=dict)  # each level's size, oldest first
+    batches: dict[str, str] = field(default_factory=dict)  # the folder of each batch's matches
 
 
 class SuffixIndex:
     """Finds, batch by batch, the suffixes whose head has been seen more than once.
 
-    Use it as a context manager: leaving removes the levels. Matches stay in ``folder``, whose path
-    must be free of wildcard characters, as Spark requires of a bucketed table.
+    It is stored in ``folder``, whose path must be free of wildcard characters, as Spark requires of
+    a bucketed table. An index that is already there keeps its own number of buckets. Use it as a
+    context manager, one writer at a time: within the block its levels are in the catalog.
     """
 
-    def __init__(self, folder: Location, buckets: int):
+    def __init__(self, folder: Location, length: int, buckets: int):
         self.folder = folder
-        self.buckets = buckets
-        self.levels: list[Level] = []
+        self.contents = Contents(length, buckets)
+        if notes := folder.glob("contents-*.json"):
+            self.contents = Contents(**json.loads((folder / max(notes)).read_text()))
+        if self.contents.length != length:
+            raise ValueError(f"{folder.uri} indexes repeats of {self.contents.length} bytes")
+        self._registered = ExitStack()
 
     def __enter__(self) -> "SuffixIndex":
+        columns = f"head binary, place {self.contents.place_type}, first boolean, last boolean"
+        for level in self.contents.levels:
+            self._unregister_on_exit(level)
+            self.folder.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {level} ({columns}) USING parquet CLUSTERED BY (head)"
+                f" SORTED BY (head) INTO {self.contents.buckets} BUCKETS LOCATION :path",
+                {"path": (self.folder / level).qualified()},
+            )
         return self
 
     def __exit__(self, *_) -> None:
-        while self.levels:
-            self.levels.pop().storage.close()
+        self._registered.close()
 
-    def add(self, runs: DataFrame) -> DataFrame:
-        """Index a batch, and return every suffix, old or new, that it matches: its ``place``, and
-        as ``route`` a hash of its head.
+    def add(self, name: str, runs: DataFrame) -> None:
+        """Index a batch and record its matches, unless one of this name is in the index already.
 
         ``runs`` (head, place, leads, shared) are the batch's suffixes as each task sorted them:
         of those with one head only the first ``leads``, and all are ``shared``. Only the leaders
         are shuffled, so a head that is in every document fills no bucket.
         """
+        if name in self.contents.batches:
+            return
+        place_type = runs.schema["place"].dataType.simpleString()
+        if self.contents.place_type not in (None, place_type):
+            raise ValueError(f"The index holds {self.contents.place_type}, not {place_type}")
+
         self._merge_equal_levels()
+        levels, matches = self.contents.levels, f"suffix_matches_{uuid.uuid4().hex}"
         with self.folder.scratch_child("runs") as scratch:
             runs = materialize(runs, "runs", scratch)
-            batch, repeated = self._sort(runs.where("leads"))
-            found = [runs.where("shared").select("head", "place"), repeated]
-            found += [_merge_scan(batch, level) for level in self.levels]
-            self.levels.append(batch)
-            route = F.xxhash64("head").alias("route")
-            matches = reduce(DataFrame.union, found).select(route, "place")
-            return materialize(matches, "matches", self.folder)
-
-    def _sort(self, suffixes: DataFrame) -> tuple[Level, DataFrame]:
-        """A batch's level, and the places of suffixes that share their head with a neighbour."""
+            new, size = self._store(self._sorted(runs.where("leads")))
+            repeated = self.folder.spark.table(new).where("NOT (first AND last)")
+            found = [runs.where("shared"), repeated]
+            found += [self._merge_scan(new, level) for level in levels]
+            routed = (one.select(F.xxhash64("head").alias("route"), "place") for one in found)
+            writer = reduce(DataFrame.union, routed).write
+            writer.parquet((self.folder / matches).uri, compression="zstd")
+        batches = self.contents.batches | {name: matches}
+        self._commit(place_type=place_type, levels=levels | {new: size}, batches=batches)
+
+    def matches(self) -> DataFrame:
+        """Every suffix whose head has occurred twice: its ``place``, and as ``route`` a hash of its
+        head. One that later batches matched again is listed again."""
+        if not self.contents.batches:
+            raise FileNotFoundError(f"No batch has been indexed at {self.folder.uri}")
+        reader = self.folder.spark.read.schema(f"route long, place {self.contents.place_type}")
+        return reader.parquet(*((self.folder / one).uri for one in self.contents.batches.values()))
+
+    def suffixes(self, level: str) -> DataFrame:
+        """A level's head and place, for the first suffix with each head."""
+        return self.folder.spark.table(level).where("first").select("head", "place")
+
+    def superseded(self) -> list[Location]:
+        """Folders that may be deleted: those of failed runs, and merged levels of earlier ones."""
+        unused = set(self.folder.glob("suffix_*")) - set(self.contents.levels)
+        return [self.folder / one for one in sorted(unused - set(self.contents.batches.values()))]
+
+    def _sorted(self, suffixes: DataFrame) -> DataFrame:
+        """A batch in its buckets, with the first and the last suffix of each head marked."""
         in_order = Window.partitionBy("head").orderBy("place")
-        flagged = suffixes.repartition(self.buckets, "head").select(
+        return suffixes.repartition(self.contents.buckets, "head").select(
             "head",
             "place",
             F.isnull(F.lag("head").over(in_order)).alias("first"),
             F.isnull(F.lead("head").over(in_order)).alias("last"),
         )
-        stored = self._store(flagged)
-        table = stored.suffixes
-        repeated = table.where("NOT (first AND last)").select("head", "place")
-        return stored._replace(suffixes=table.where("first").select("head", "place")), repeated
+
+    def _merge_scan(self, new: str, level: str) -> DataFrame:
+        pairs = self._side_by_side(new, level, "inner")
+        return pairs.select("head", F.explode(F.array("a", "b")).alias("place"))
 
     def _merge_equal_levels(self) -> None:
-        while len(self.levels) > 1 and self.levels[-2].size <= GROWTH * self.levels[-1].size:
-            older, newer = self.levels[-2:]
-            both = _side_by_side(older, newer, "full")
-            merged = both.select("head", F.coalesce("a", "b").alias("place"))
-            self.levels[-2:] = [self._store(merged)]
-            older.storage.close()
-            newer.storage.close()
-
-    def _store(self, suffixes: DataFrame) -> Level:
-        spark, name = self.folder.spark, f"suffix_level_{uuid.uuid4().hex}"
-        with ExitStack() as storage:
-            path = storage.enter_context(self.folder.scratch_child("level")) / "suffixes"
-            storage.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
-            writer = suffixes.write.bucketBy(self.buckets, "head").sortBy("head")
-            writer.saveAsTable(name, format="parquet", path=path.qualified(), compression="zstd")
-            table = spark.table(name)
-            return Level(table, table.count(), storage.pop_all())
-
-
-def _merge_scan(batch: Level, level: Level) -> DataFrame:
-    pairs = _side_by_side(batch, level, "inner")
-    return pairs.select("head", F.explode(F.array("a", "b")).alias("place"))
-
-
-def _side_by_side(one: Level, other: Level, how: str) -> DataFrame:
-    left, right = one.suffixes.toDF("head", "a"), other.suffixes.toDF("head", "b")
-    return left.join(right.hint("merge"), "head", how)
+        while len(self.contents.levels) > 1:
+            *others, (older, older_size), (newer, newer_size) = self.contents.levels.items()
+            if older_size > GROWTH * newer_size:
+                return
+            merged = self._side_by_side(older, newer, "full").selectExpr(
+                "head", "coalesce(a, b) AS place", "true AS first", "true AS last"
+            )
+            self._commit(levels=dict([*others, self._store(merged)]))
+            for level in (older, newer):
+                (self.folder / level).remove_if_own()
+
+    def _side_by_side(self, one: str, other: str, how: str) -> DataFrame:
+        left, right = self.suffixes(one).toDF("head", "a"), self.suffixes(other).toDF("head", "b")
+        return left.join(right.hint("merge"), "head", how)
+
+    def _store(self, suffixes: DataFrame) -> tuple[str, int]:
+        """Write a level, and return its name and size."""
+        level = f"suffix_level_{uuid.uuid4().hex}"
+        path = (self.folder / level).claim().qualified()
+        self._unregister_on_exit(level)
+        writer = suffixes.write.bucketBy(self.contents.buckets, "head").sortBy("head")
+        writer.saveAsTable(level, format="parquet", path=path, compression="zstd")
+        return level, self.folder.spark.table(level).count()
+
+    def _unregister_on_exit(self, level: str) -> None:
+        """A level is an external table, so its files stay."""
+        self._registered.callback(self.folder.spark.sql, f"DROP TABLE IF EXISTS {level}")
+
+    def _commit(self, **changes) -> None:
+        contents = replace(self.contents, revision=self.contents.revision + 1, **changes)
+        note = self.folder / f"contents-{contents.revision:09d}.json"
+        note.create_text(json.dumps(asdict(contents)))
+        self.contents = contents

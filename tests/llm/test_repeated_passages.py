@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bilanlake.llm.queries import passage_removal
-from bilanlake.llm.repeated_passages import remove_repeated_passages
+from bilanlake.llm.repeated_passages import (
+    index_batch,
+    open_index,
+    remove_indexed_passages,
+    remove_repeated_passages,
+)
 from bilanlake.llm.suffix_index import SuffixIndex
 from bilanlake.sources.location import Location
 from tests.llm.corpora import by_id, physical_plan, prose, stored_rows, texts
@@ -33,12 +38,20 @@ def count_every_window(rows, length):
         yield doc_id, len(data), tuple(zip(edges[::2], edges[1::2])), kept
 
 
+def counted(result):
+    return Counter((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in result.collect())
+
+
 def assert_exact(docs, rows, length, **settings):
-    result = remove_repeated_passages(docs, length, **settings).collect()
-    found = Counter((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in result)
+    found = counted(remove_repeated_passages(docs, length, **settings))
     assert found == Counter(count_every_window(rows, length))
 
 
+def suffixes_with(spark, *heads):
+    rows = [(str(head).encode(), head, True, False) for head in heads]
+    return spark.createDataFrame(rows, "head binary, place long, leads boolean, shared boolean")
+
+
 def test_edges_and_odd_rows(spark):
     passage = prose(0, 200).replace("é", "e")
     samples = [None, "", "short", "short", f"A{passage[:400]}B", f"C{passage[:400]}D"]
@@ -76,18 +89,43 @@ def test_sample_corpus(spark, sample_dir):
         assert found[doc_id] == (doc_id, size, size - len(kept), len(spans), digest)
 
 
-def test_levels_merge_geometrically_and_are_scanned_without_a_shuffle(spark, tmp_path):
+def test_a_later_run_adds_its_batch_to_the_stored_index(spark, tmp_path):
+    folder, once, twice = Location(spark, tmp_path / "Noël's index"), prose("a"), prose("b")
+    earlier = [(1, f"{prose(1)} {once}"), (2, f"{twice} {prose(2)}"), (3, twice), (4, None)]
+    new = [(5, f"{once} {prose(5)} {twice}"), (None, prose(6)), (7, prose(7) * 2), (8, "")]
+    with open_index(folder, expected_bytes=0) as index:
+        index_batch(index, "monday", texts(spark, earlier))
+    with open_index(folder, expected_bytes=10**12) as index:
+        for _ in range(2):
+            index_batch(index, "tuesday", texts(spark, new))
+        result = remove_indexed_passages(index, texts(spark, new), texts(spark, earlier + new))
+    assert counted(result) == Counter(list(count_every_window(earlier + new, 400))[4:])
+    with pytest.raises(ValueError, match="400 bytes"):
+        open_index(folder, 0, min_bytes=100)
+
+
+def test_a_failed_batch_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch):
     folder = Location(spark, tmp_path)
+    with SuffixIndex(folder, 400, buckets=2) as index, pytest.raises(ZeroDivisionError):
+        index.add("first", suffixes_with(spark, 1, 2))
+        monkeypatch.setattr(index, "_merge_scan", lambda *_: 1 / 0)
+        index.add("second", suffixes_with(spark, 2, 3))
+    with SuffixIndex(folder, 400, buckets=2) as index:
+        index.add("second", suffixes_with(spark, 2, 3))
+        assert [row.place for row in index.matches().collect()] == [2, 2]
+        assert len(index.superseded()) == 1
 
-    def batch(*heads):
-        rows = [(str(head).encode(), head, True, False) for head in heads]
-        return spark.createDataFrame(rows, "head binary, place long, leads boolean, shared boolean")
 
-    with SuffixIndex(folder, buckets=2) as index:
+def test_levels_merge_geometrically_and_are_scanned_without_a_shuffle(spark, tmp_path):
+    folder = Location(spark, tmp_path)
+    with SuffixIndex(folder, 400, buckets=2) as index:
         for number in range(4):
-            assert index.add(batch(number, 10 + number)).isEmpty()
-        assert sorted(row.place for row in index.add(batch(1, 20)).collect()) == [1, 1]
-        assert [level.size for level in index.levels] == [8, 2]
-        older, newer = (level.suffixes for level in index.levels)
+            index.add(str(number), suffixes_with(spark, number, 10 + number))
+        assert index.matches().isEmpty()
+        index.add("last", suffixes_with(spark, 1, 20))
+    with SuffixIndex(folder, 400, buckets=2) as index:
+        assert [row.place for row in index.matches().collect()] == [1, 1]
+        assert list(index.contents.levels.values()) == [8, 2]
+        older, newer = map(index.suffixes, index.contents.levels)
         assert "Exchange" not in physical_plan(older.join(newer.hint("merge"), "head"))
-    assert not folder.glob("level-*") and not spark.catalog.listTables(pattern="suffix_level_*")
+    assert not index.superseded() and not spark.catalog.listTables(pattern="suffix_level_*")
