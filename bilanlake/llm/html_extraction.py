@@ -5,9 +5,9 @@ Those are aligned in turn, in two salted steps. A page is then matched against i
 which tells where the site keeps its prose and which of its texts are fixed or mere links.
 """
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bilanlake.llm.expressions import or_empty
-from bilanlake.llm.markup import tokens
+from bilanlake.llm.markup import FURNITURE_CAPTION, HEADINGS, tokens
 from bilanlake.llm.partitioning import free_name, join_per_group
 from bilanlake.llm.url_filter import url_host
 from bilanlake.llm.wrappers import (
@@ -39,7 +39,10 @@ ship_with_tasks(__name__)
 # A text counts as part of the template once it has been the same this many times.
 MIN_FIXED_MATCHES = 5
 MAX_LINK_SHARE = 0.7
+# The usual lengths, in characters, by which names, bylines and teasers differ from articles.
 MAX_NAME_CHARS = 40
+MAX_BYLINE_CHARS = 80
+MAX_TEASER_CHARS = 200
 # A box beside the body continues it if it holds at least this share of the body's prose.
 MIN_CONTINUATION = 0.3
 
@@ -90,6 +93,7 @@ def main_text(html: str, wrapper: Node | None) -> str:
     """The blocks that a page has in the wrapper's richest region, under the page's title."""
     page = page_wrapper(tokens(html), keep_text=True)
     matched = generalised(wrapper, page) if wrapper else page
+    matched = _with_marks_checked(matched, matched)
     region = max(_regions(matched, matched, None), key=lambda one: one.score)
     article = region.article or _with_title_and_continuations(region.body, region.parent)
 
@@ -97,11 +101,45 @@ def main_text(html: str, wrapper: Node | None) -> str:
     fixed = sum(slot.chars for slot in slots if _is_fixed(slot))
     if 2 * fixed < sum(slot.chars for slot in slots):
         slots = [slot for slot in slots if not _is_fixed(slot)]
-    slots += list(_titles(article, True)) or list(_titles(matched, False))[:1]
-    blocks = {block for slot in slots for block in blocks_of(slot)}
+    blocks = {block for slot in slots + _title(article, matched) for block in blocks_of(slot)}
     return "\n".join(text for _, text in sorted(blocks))
 
 
+def _with_marks_checked(node: Node, page: Node) -> Node:
+    """A mark is not believed on an element that holds the page's main part."""
+    if not node.children or (node.furniture and not _holds_main_part(node, page)):
+        return node
+    children = tuple(_with_marks_checked(child, page) for child in node.children)
+    return node._replace(furniture=False, children=children)
+
+
+def _holds_main_part(node: Node, page: Node) -> bool:
+    """Whether tags say so, or the element has the page's top heading and most of its prose."""
+    tags = {below.tag for below in descendants(node)}
+    if "main" in tags or {"article", "h1"} <= tags:
+        return True
+    if tags.isdisjoint(HEADINGS) or not (node.tag in _CONTAINERS or node.tag == "form"):
+        return False
+    top = _top_heading(node)
+    has_title = top is not None and (top[0] == "h1" or top == _top_heading(page))
+    per_page = _usual_prose(node) * max(node.matches / page.matches, 1)
+    return has_title and per_page > max(MAX_TEASER_CHARS, _usual_prose(page) / 2)
+
+
+def _top_heading(node: Node) -> tuple[str, int] | None:
+    """The tag and position of the first of the highest headings that vary between pages."""
+    found = (
+        (heading.tag, position)
+        for heading in descendants(node)
+        if heading.tag in HEADINGS
+        for slot in heading.children
+        if slot.label == TEXT and not _is_fixed(slot)
+        for position, text in blocks_of(slot)
+        if not FURNITURE_CAPTION.fullmatch(text)
+    )
+    return min(found, default=None)
+
+
 class _Region(NamedTuple):
     """A container, what it lies in, and the ``article`` element around it, if any."""
 
@@ -115,18 +153,27 @@ def _regions(node: Node, parent: Node, article: Node | None) -> Iterator[_Region
     """The page's containers, scored by their prose per match and by the marks of an article."""
     article = article or (node if node.tag == "article" else None)
     if _is_container(node) and node.blocks is not None:
-        marks = [article, node.tag == "main", any(child.tag == "h1" for child in node.children)]
+        marks = [article, node.tag == "main", _has_title(node, parent)]
         score = _prose(node) / node.matches * 4 ** sum(map(bool, marks))
         yield _Region(score, node, parent, article)
     for child in node.children:
-        if not _is_furniture(child):
+        if not child.furniture:
             yield from _regions(child, node, article)
 
 
+def _has_title(node: Node, parent: Node) -> bool:
+    """Whether a container holds an ``h1``, or is the run of like boxes that follows one."""
+    if node.repeated and any(a.tag == "h1" and b is node for a, b in pairwise(parent.children)):
+        return True
+    return any(child.tag == "h1" for child in node.children)
+
+
 def _with_title_and_continuations(body: Node, parent: Node) -> Node:
-    """If the title stands beside the body, so may further boxes of the same text."""
+    """If the title stands beside the body, so may a lead and further boxes of the same text."""
 
     def is_title(node: Node) -> bool:
+        if node.tag == "div" and len(node.children) == 1:
+            return is_title(node.children[0])
         return node.tag in ("h1", "h2") and not any(map(_is_fixed, node.children))
 
     def continues(node: Node) -> bool:
@@ -136,43 +183,79 @@ def _with_title_and_continuations(body: Node, parent: Node) -> Node:
     if any(node.tag == "h1" for node in body.children) or not any(map(is_title, parent.children)):
         return body
     parts = (node for node in parent.children if is_title(node) or continues(node))
-    return Node(GROUP, (body, *parts))
+    leads = (
+        node
+        for before, node in pairwise(parent.children)
+        if is_title(before) and node.tag == "p" and _usual_prose(node) > MAX_BYLINE_CHARS
+    )
+    return Node(GROUP, (body, *parts, *leads))
 
 
 def _prose(node: Node) -> float:
-    """The characters outside links in a container's own flow. A fixed text counts once."""
+    """The characters outside links in a container's own flow. A fixed text counts once, and list
+    items that are signed like comments do not count."""
     if node.label == TEXT:
         return (node.chars - node.link_chars) / (1 if node.constant is None else node.matches)
-    flow = (one for one in node.children if not (_is_container(one) or _is_furniture(one)))
-    return sum(map(_prose, flow))
+    if node.tag == "li" and len(node.children) > 1 and _opens_with_name(node):
+        return 0
+    return sum(_prose(one) for one in node.children if not (one.furniture or _is_container(one)))
+
+
+def _usual_prose(node: Node) -> float:
+    """The prose per match of an element and of all boxes in it."""
+    return sum(_prose(slot) for slot in descendants(node) if slot.label == TEXT) / node.matches
 
 
 def _content(node: Node, body: Node) -> Iterator[Node]:
-    if node.label == TEXT and node.link_chars <= MAX_LINK_SHARE * node.chars:
+    if node.label == TEXT and not _is_link(node):
         yield node
     for child in node.children:
-        if not (_is_furniture(child) or _is_reply(child, body)):
+        if not (child.furniture or _is_reply_or_teaser(child, body)):
             yield from _content(child, body)
 
 
-def _is_reply(node: Node, body: Node) -> bool:
-    """Comments are repeated boxes that open with a name, where a chapter has a heading."""
+def _is_reply_or_teaser(node: Node, body: Node) -> bool:
+    """Both are repeated boxes. Where a chapter has a heading, a comment opens with a name or is an
+    article of its own, and a teaser is short and opens with a link."""
     if not (node.repeated and _is_container(node)) or any(one is body for one in descendants(node)):
         return False
-    while node.children and not re.fullmatch("h[1-6]", node.tag):
+    if node.tag == "article" or _opens_with_name(node):
+        return True
+    opens_with_link = any(map(_is_link, descendants(_opening(node))))
+    return opens_with_link and _usual_prose(node) <= MAX_TEASER_CHARS
+
+
+def _opening(node: Node) -> Node:
+    """The heading or text that an element starts with."""
+    while node.children and node.tag not in HEADINGS:
         node = node.children[0]
-    return node.label == TEXT and node.chars <= MAX_NAME_CHARS * node.matches
+    return node
 
 
-def _titles(node: Node, in_article: bool, in_header: bool = False) -> Iterator[Node]:
-    """The page's top headings. Outside the article, one that stays the same names the site."""
+def _opens_with_name(node: Node) -> bool:
+    first = _opening(node)
+    return first.label == TEXT and first.chars <= MAX_NAME_CHARS * first.matches
+
+
+def _title(article: Node, page: Node) -> list[Node]:
+    """The article's ``h1``, or else the page's first, or else an ``h2`` in the article's header."""
+    headers = (node for node in article.children[:1] if node.tag == "header")
+    return (
+        list(_headings(article, "h1", article.tag not in (PAGE, "html", "body")))
+        or list(_headings(page, "h1", False))[:1]
+        or [slot for node in headers for slot in _headings(node, "h2", article.tag == "article")]
+    )
+
+
+def _headings(node: Node, tag: str, in_article: bool, in_header: bool = False) -> Iterator[Node]:
+    """The texts of headings. Outside the article, one that stays the same names the site."""
     for child in node.children:
-        if node.tag == "h1" and child.label == TEXT and child.blocks:
+        if node.tag == tag and child.label == TEXT and child.blocks:
             names_site = _is_fixed(child) or (in_header and child.constant is not None)
             if in_article or not names_site:
                 yield child
-        elif "header" in child.label or not _is_furniture(child):
-            yield from _titles(child, in_article, in_header or child.furniture)
+        elif "header" in child.label or not child.furniture:
+            yield from _headings(child, tag, in_article, in_header or child.furniture)
 
 
 def _is_container(node: Node) -> bool:
@@ -181,12 +264,8 @@ def _is_container(node: Node) -> bool:
     return node.tag in _CONTAINERS and not (node.repeated and plain)
 
 
-def _is_furniture(node: Node) -> bool:
-    """A mark is not believed on an element that holds the page's main part."""
-    if not node.furniture:
-        return False
-    tags = {below.tag for below in descendants(node)}
-    return not ("main" in tags or {"article", "h1"} <= tags)
+def _is_link(slot: Node) -> bool:
+    return slot.link_chars > MAX_LINK_SHARE * slot.chars
 
 
 def _is_fixed(slot: Node) -> bool:

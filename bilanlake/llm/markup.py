@@ -27,7 +27,8 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_ENDED_BY_ANY_BLOCK = frozenset("h1 h2 h3 h4 h5 h6 head p".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_ENDED_BY_ANY_BLOCK = HEADINGS | {"head", "p"}
 
 # Tags, and words in a class, id or role, by which authors mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
@@ -38,6 +39,15 @@ _FURNITURE_NAME = re.compile(
     r"|promo|related|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
 )
 
+# Whole captions by which a box announces comments, an advert or further reading.
+FURNITURE_CAPTION = re.compile(
+    r"(?:(?:[0-9]+ |reader )?(?:comentarios?|commentaires?|comments?|kommentare?)"
+    r"|[0-9]+ (?:replies|reply|responses?)|leave a (?:comment|reply)"
+    r"|advertisement|anzeige|publicidad|publicité|sponsored"
+    r"|related (?:articles|posts|stories))(?: \([0-9]+\))?:?",
+    re.IGNORECASE,
+)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(iframe|noscript|script|style|svg|template|textarea|title)(?=[\s/>])
@@ -97,7 +107,7 @@ def tokens(html: str) -> Iterator[Token]:
 def _unbalanced(html: str) -> Iterator[Open | Text | str]:
     """Texts, start tags, and the names of end tags as the page has them."""
     pieces, link_chars, in_link, position = [], 0, False, 0
-    muted, muted_tag = 0, ""
+    muted, muted_tag, in_code = 0, "", False
     for match in _MARKUP.finditer(html):
         if match.start() > position and not muted:
             pieces.append(_decoded(html[position : match.start()]))
@@ -105,14 +115,17 @@ def _unbalanced(html: str) -> Iterator[Open | Text | str]:
         position = match.end()
         _, slash, tag, attributes = match.groups("")
         tag = tag.lower()
+        # In a listing, a class such as "comment" names syntax.
+        in_code = not slash if tag in ("code", "pre") else in_code
 
         if tag == "br":
             pieces.append(" ")
         elif tag in _INLINE:
             in_link = not slash if tag == "a" else in_link
+            may_mute = not (muted or slash or in_code or tag in _VOID)
             if muted and tag == muted_tag:
                 muted += -1 if slash else 1
-            elif not (muted or slash or tag in _VOID) and _open(tag, attributes).furniture:
+            elif may_mute and _open(tag, attributes).furniture:
                 muted, muted_tag = 1, tag
         elif tag or not match[0]:
             if text := " ".join("".join(pieces).split()):
@@ -135,5 +148,6 @@ def _open(tag: str, attributes: str) -> Open:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = tag in _FURNITURE_TAGS or hidden or bool(_FURNITURE_NAME.search(names))
+    named = tag not in HEADINGS and bool(_FURNITURE_NAME.search(names))
+    furniture = tag in _FURNITURE_TAGS or hidden or named
     return Open(tag, ".".join([tag, *re.findall("[a-z][a-z_-]{0,30}", names)[:1]]), furniture)

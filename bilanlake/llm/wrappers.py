@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from bilanlake.llm.markup import Open, Text, Token
+from bilanlake.llm.markup import FURNITURE_CAPTION, HEADINGS, Open, Text, Token
 from bilanlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -66,6 +66,8 @@ def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
     for position, token in enumerate(stream):
         in_furniture = bool(dissolved) and dissolved[-1]
         if isinstance(token, Text):
+            if not stack[-1][1] and FURNITURE_CAPTION.fullmatch(token.text):
+                _mark_captioned_box(stack)
             slot = Node(
                 TEXT,
                 furniture=in_furniture,
@@ -160,6 +162,14 @@ def from_json(text: str) -> Node:
     return node(*json.loads(text))
 
 
+def _mark_captioned_box(stack: list[tuple[Open, list[Node]]]) -> None:
+    """A caption marks the box that it opens, whether as its own text or as a subheading."""
+    depth = -2 if stack[-1][0].tag in HEADINGS - {"h1"} else -1
+    box, children = stack[depth]
+    if box.tag in ("div", "section") and not children:
+        stack[depth] = (box._replace(furniture=True), children)
+
+
 def _kind(node: Node) -> tuple[str, bool]:
     return node.label, node.furniture
 

@@ -69,6 +69,10 @@ def test_mismatches_become_slots_optionals_and_repeats():
         ("<p>a <button>b</button><span hidden>c<span>d</span>e</span>f", "a f"),
         ("<form><main class=has-sidebar><p>a</div><p>b</main><p>c</form>", "a\nb"),
         ("<article><p>a<div id=comments><p>longer than the article</div></article>", "a"),
+        ("<p>a<h2 id=related-work>b</h2><pre>c <span class=comment># d</pre>", "a\nb\nc # d"),
+        ("<article><h1>Comments</h1><table><tr><td>Sponsored</table>", "Comments\nSponsored"),
+        ("<div class=header><h1>The Site</h1><p>Its motto</div>", ""),
+        (f"<div><p>a</div><div><h3>Comments</h3><p>{prose(0)}</div>", "a"),
         ("<div>" * 5000 + "a<nav>b</nav>c", "a\nc"),
         ("<p>&#" + "1" * 5000 + "<a " * 100_000, "\ufffd"),
     ],
@@ -89,6 +93,20 @@ def test_a_page_on_its_own(page, text):
         "<h1>{title}</h1><div class=a>{top}</div><div class=ad>{side}</div><div class=b>{rest}",
         "<div><h1>{title}</h1>{top}{rest}</div><article>{side}</article><article>{side}</article>",
         "{menu}<main><h1>{title}</h1><section>{top}</section><section>{rest}</section></main>",
+        "<form>{menu}<div class=a><h1>{title}</h1>{top}{rest}</div></form><p>Terms",
+        "<div class=sidebar-left><div><h1>{title}</h1>{top}{rest}</div><div class=sidebar>{side}",
+        "<div class=widget><div><h3>{title}</h3>{top}{rest}</div></div><div class=widget>{menu}",
+        "<article class='post tag-social'><h2>{title}</h2>{top}{rest}</article><p>Terms",
+        "<h1>Site</h1><article><header><h2>{title}</h2></header><div>{top}{rest}</div></article>",
+        "<div class=a><div class=b><h2>{title}</h2></div><div class=c>{top}{rest}</div></div>",
+        "<div class=a><h1>{title}</h1>{boxed}</div><div class=b>{side}{side}{side}{side}</div>",
+        "<div class=a><h1>{title}</h1>{lead}<div class=b>{after_lead}</div></div>",
+        "<div class=a><h1>{title}</h1>{top}<div class=b><i>Advertisement</i>{side}</div>{rest}",
+        "<div class=a><h1>{title}</h1>{top}{rest}<div class=b>{side}</div><div class=b>{side}",
+        "<h1>{title}</h1><div class=a>{top}{rest}</div><div class=b><h3>{count} replies</h3>{talk}",
+        "<h1>{title}</h1><div class=a>{top}{rest}</div><div class=b><ol>{signed}</ol></div>",
+        "<h1>{title}</h1><div class=a>{top}{rest}</div><div class=b>{unsigned}</div>",
+        "<article><h1>{title}</h1>{top}{rest}<article>{talk}</article><article>{side}</article>",
     ],
 )
 def test_common_layouts(layout):
@@ -106,6 +124,13 @@ def test_common_layouts(layout):
             menu=f"<ul><li><a href=/>{words(1)}</a><li><a href=/>{words(1)}</a></ul>",
             side=f"<h3><a href=/>{words(4)}</a></h3><p>{words(15)}</p>",
             replies=f"<div><b>{words(1)}</b><p>{words(30)}</div>" * draw.randint(0, 9),
+            lead=f"<p>{blocks[0]}</p>",
+            after_lead="".join(f"<p>{block}</p>" for block in blocks[1:]),
+            boxed="".join(f"<div class=block><p>{block}</p></div>" for block in blocks),
+            count=len(pages),
+            talk=f"<p>{prose(title, 150)}</p>",
+            signed=f"<li><b>{prose(title, 2)}</b><p>{prose(title, 60)}</li>" * 9,
+            unsigned=f"<div><p>{prose(title, 30)}</div>" * 9,
         )
         pages[page] = "\n".join([title, *blocks])
     wrapper = wrapper_of(*pages)
