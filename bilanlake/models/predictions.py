@@ -137,6 +137,7 @@ def estimate_missing_ratios(raw: DataFrame) -> DataFrame:
     shares = {f"{name}_share": F.try_divide(name, REVENUE) for name in AMOUNTS if name != REVENUE}
     rows = with_held_out(raw.where(F.isnotnull(SIREN))).withColumns(shares)
     figures = [*RATIOS, *shares]
+    rows = materialize(rows.select(*STATEMENT_KEY, HELD_OUT, *figures), "examples")
     trainer = _trainer(rows, figures)
 
     def estimate(target: str) -> DataFrame:
