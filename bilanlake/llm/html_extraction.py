@@ -6,7 +6,7 @@ which tells where the site keeps its prose and which of its texts are fixed or m
 """
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -28,7 +28,6 @@ from bilanlake.llm.wrappers import (
     from_json,
     generalised,
     page_wrapper,
-    pruned,
     to_json,
 )
 from bilanlake.session import ship_with_tasks
@@ -107,7 +106,7 @@ def main_text(html: str, wrapper: Node | None) -> str:
 
 def _with_marks_checked(node: Node, page: Node) -> Node:
     """A mark is not believed on an element that holds the page's main part."""
-    if not node.children or (node.furniture and not _holds_main_part(node, page)):
+    if node.absent or not node.children or (node.furniture and not _holds_main_part(node, page)):
         return node
     children = tuple(_with_marks_checked(child, page) for child in node.children)
     return node._replace(furniture=False, children=children)
@@ -157,7 +156,7 @@ def _regions(node: Node, parent: Node, article: Node | None) -> Iterator[_Region
         score = _prose(node) / node.matches * 4 ** sum(map(bool, marks))
         yield _Region(score, node, parent, article)
     for child in node.children:
-        if not child.furniture:
+        if not (child.furniture or child.absent):
             yield from _regions(child, node, article)
 
 
@@ -285,18 +284,22 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
 
 
 def _per_host(parts: Iterator[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
-    """Combine wrappers by host in bounded memory. Sorted input gives one for each host."""
-    held: dict[str, Node] = {}
+    """Combine wrappers by host, keeping every node. Sorted input gives one for each host.
+
+    Wrappers of about as many pages are paired, so one that keeps growing is not walked per page.
+    """
+    held: dict[str, list[Node]] = {}
 
     def released() -> pa.RecordBatch:
-        texts = pa.array(map(to_json, held.values()), pa.string())
+        texts = pa.array((to_json(reduce(generalised, own)) for own in held.values()), pa.string())
         return pa.record_batch({"host": pa.array(held.keys(), pa.string()), "wrapper": texts})
 
     for host, wrapper in parts:
-        if host in held:
-            wrapper = generalised(held[host], wrapper)
-        elif len(held) == _HOSTS_IN_MEMORY:
+        if host not in held and len(held) == _HOSTS_IN_MEMORY:
             yield released()
             held.clear()
-        held[host] = pruned(wrapper)
+        earlier = held.setdefault(host, [])
+        while earlier and earlier[-1].matches < 2 * wrapper.matches:
+            wrapper = generalised(earlier.pop(), wrapper)
+        earlier.append(wrapper)
     yield released()

@@ -22,7 +22,6 @@ MAX_DEPTH = 40
 MAX_GROUP = 4
 MAX_WIDTH = 32
 MAX_LABELS = 256
-MAX_NODES = 1000
 
 _KEPT = ("article", "h1", "main", "p")
 
@@ -46,6 +45,11 @@ class Node(NamedTuple):
         """The label without the element's name."""
         return self.label.partition(".")[0]
 
+    @property
+    def absent(self) -> bool:
+        """Whether this is an element or text that only other pages than the one at hand have."""
+        return self.blocks is None and self.label not in (GROUP, ANY_ORDER)
+
     def __str__(self) -> str:
         """The expression in its usual notation."""
         inner = " ".join(map(str, self.children))
@@ -134,23 +138,9 @@ def descendants(node: Node) -> Iterator[Node]:
         pending += node.children
 
 
-def pruned(wrapper: Node) -> Node:
-    """At most ``MAX_NODES`` nodes, without the rarest. A page that has such a part still yields
-    its text, judged from that page alone."""
-    counts = sorted((node.matches for node in descendants(wrapper)), reverse=True)
-    if len(counts) <= MAX_NODES:
-        return wrapper
-
-    def common(node: Node) -> Node:
-        kept = (child for child in node.children if child.matches > counts[MAX_NODES])
-        return node._replace(children=tuple(map(common, kept)))
-
-    return common(wrapper)
-
-
 def to_json(wrapper: Node) -> str:
     """A wrapper as it is shuffled and stored."""
-    return json.dumps(pruned(wrapper), separators=(",", ":"))
+    return json.dumps(wrapper, separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:

@@ -12,14 +12,7 @@ from bilanlake.llm import partitioning
 from bilanlake.llm.html_extraction import extract_main_text, infer_wrappers, main_text
 from bilanlake.llm.markup import tokens
 from bilanlake.llm.queries import main_texts
-from bilanlake.llm.wrappers import (
-    MAX_NODES,
-    descendants,
-    from_json,
-    generalised,
-    page_wrapper,
-    to_json,
-)
+from bilanlake.llm.wrappers import descendants, from_json, generalised, page_wrapper, to_json
 from tests.llm.corpora import by_id, prose, stored_rows
 
 PAGES = "page_id long, url string, html string"
@@ -49,6 +42,28 @@ def unmarked_page(number):
     return page, "\n".join([title, *blocks])
 
 
+def class_name(number):
+    """A name of its own for each number, in letters, since labels leave digits out."""
+    return "k" + "".join(chr(ord("q") + int(digit)) for digit in str(number))
+
+
+def large_menu(size):
+    """Links that do not fold into a repeat: a label and two nodes for each."""
+    items = (f"<li class={class_name(at)}><a href=/>entry {at}</a>" for at in range(size))
+    return f"<ul>{''.join(items)}</ul>"
+
+
+def grown(page):
+    menus = "".join(f"<div class={class_name(at)}>{large_menu(100)}</div>" for at in range(6))
+    return page.replace("<body>", f"<body><div class=g>{menus}</div>")
+
+
+def extracted(spark, pages):
+    rows = [(at, f"http://site.test/{at}", page) for at, page in enumerate(pages)]
+    found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
+    return tuple(found[at].text for at in range(len(pages)))
+
+
 def test_mismatches_become_slots_optionals_and_repeats():
     first = "<h1>Books</h1><h2>Ann</h2><dl><dt>a<dd>1<dt>b<dd>2</dl><ul><li>x</ul>"
     second = "<h1>Books</h1><h2>Bo</h2><p>new<dl><dt>c<dd>3<dt>d<dd>4<dt>e<dd>5</dl><ul><li>y<li>z"
@@ -149,13 +164,27 @@ def test_free_form_articles_keep_every_block_in_order():
     assert {page: main_text(page, wrapper) for page in pages} == pages
 
 
-def test_wrappers_stay_bounded_without_losing_text():
-    pages = [f"<article><p class={prose(at, 1)}x>{at}</article>" for at in range(MAX_NODES)]
+def test_wrappers_keep_every_node_and_lose_no_text():
+    pages = [f"<article><p class={class_name(at)}>{at}</article>" for at in range(1000)]
     wrapper = wrapper_of(*pages)
-    assert len(list(descendants(wrapper))) <= MAX_NODES
+    assert [node.matches for node in descendants(wrapper) if node.tag == "p"] == [1] * 1000
     assert main_text(pages[7], wrapper) == "7"
 
 
+def test_a_host_of_large_pages_gets_its_wrapper(spark):
+    pages, expected = zip(*map(unmarked_page, range(30)))
+    pages = list(map(grown, pages))
+    assert len(list(descendants(page_wrapper(tokens(pages[0]))))) > 1000
+    assert extracted(spark, pages) == expected
+
+
+def test_a_further_template_is_learned_beside_a_large_one(spark):
+    pages, expected = zip(*map(unmarked_page, range(60)))
+    large = list(map(grown, pages[10:]))
+    further = [page.replace("class=", "class=z") for page in pages[:10]]
+    assert extracted(spark, large + further) == expected[10:] + expected[:10]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_host_tells_what_one_page_cannot(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
