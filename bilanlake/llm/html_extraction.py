@@ -23,12 +23,14 @@ from bilanlake.llm.wrappers import (
     PAGE,
     TEXT,
     Node,
+    Steps,
     blocks_of,
     descendants,
     from_json,
     generalised,
     page_wrapper,
     to_json,
+    unwound,
 )
 from bilanlake.session import ship_with_tasks
 from bilanlake.sources.scratch import materialize
@@ -92,8 +94,8 @@ def main_text(html: str, wrapper: Node | None) -> str:
     """The blocks that a page has in the wrapper's richest region, under the page's title."""
     page = page_wrapper(tokens(html), keep_text=True)
     matched = generalised(wrapper, page) if wrapper else page
-    matched = _with_marks_checked(matched, matched)
-    region = max(_regions(matched, matched, None), key=lambda one: one.score)
+    matched = unwound(_with_marks_checked(matched, matched))
+    region = max(_regions(matched), key=lambda one: one.score)
     article = region.article or _with_title_and_continuations(region.body, region.parent)
 
     slots = list(_content(article, region.body))
@@ -104,12 +106,14 @@ def main_text(html: str, wrapper: Node | None) -> str:
     return "\n".join(text for _, text in sorted(blocks))
 
 
-def _with_marks_checked(node: Node, page: Node) -> Node:
+def _with_marks_checked(node: Node, page: Node) -> Steps[Node]:
     """A mark is not believed on an element that holds the page's main part."""
     if node.absent or not node.children or (node.furniture and not _holds_main_part(node, page)):
         return node
-    children = tuple(_with_marks_checked(child, page) for child in node.children)
-    return node._replace(furniture=False, children=children)
+    children = []
+    for child in node.children:
+        children.append((yield _with_marks_checked(child, page)) if child.children else child)
+    return node._replace(furniture=False, children=tuple(children))
 
 
 def _holds_main_part(node: Node, page: Node) -> bool:
@@ -148,16 +152,19 @@ class _Region(NamedTuple):
     article: Node | None
 
 
-def _regions(node: Node, parent: Node, article: Node | None) -> Iterator[_Region]:
+def _regions(page: Node) -> Iterator[_Region]:
     """The page's containers, scored by their prose per match and by the marks of an article."""
-    article = article or (node if node.tag == "article" else None)
-    if _is_container(node) and node.blocks is not None:
-        marks = [article, node.tag == "main", _has_title(node, parent)]
-        score = _prose(node) / node.matches * 4 ** sum(map(bool, marks))
-        yield _Region(score, node, parent, article)
-    for child in node.children:
-        if not (child.furniture or child.absent):
-            yield from _regions(child, node, article)
+    pending = [(page, page, None)]
+    while pending:
+        node, parent, article = pending.pop()
+        article = article or (node if node.tag == "article" else None)
+        if _is_container(node) and node.blocks is not None:
+            marks = [article, node.tag == "main", _has_title(node, parent)]
+            score = _prose(node) / node.matches * 4 ** sum(map(bool, marks))
+            yield _Region(score, node, parent, article)
+        for child in reversed(node.children):
+            if child.children and not (child.furniture or child.absent):
+                pending.append((child, node, article))
 
 
 def _has_title(node: Node, parent: Node) -> bool:
@@ -171,8 +178,8 @@ def _with_title_and_continuations(body: Node, parent: Node) -> Node:
     """If the title stands beside the body, so may a lead and further boxes of the same text."""
 
     def is_title(node: Node) -> bool:
-        if node.tag == "div" and len(node.children) == 1:
-            return is_title(node.children[0])
+        while node.tag == "div" and len(node.children) == 1:
+            node = node.children[0]
         return node.tag in ("h1", "h2") and not any(map(_is_fixed, node.children))
 
     def continues(node: Node) -> bool:
@@ -193,11 +200,14 @@ def _with_title_and_continuations(body: Node, parent: Node) -> Node:
 def _prose(node: Node) -> float:
     """The characters outside links in a container's own flow. A fixed text counts once, and list
     items that are signed like comments do not count."""
-    if node.label == TEXT:
-        return (node.chars - node.link_chars) / (1 if node.constant is None else node.matches)
-    if node.tag == "li" and len(node.children) > 1 and _opens_with_name(node):
-        return 0
-    return sum(_prose(one) for one in node.children if not (one.furniture or _is_container(one)))
+    total, pending = 0, [node]
+    while pending:
+        node = pending.pop()
+        if node.label == TEXT:
+            total += (node.chars - node.link_chars) / (1 if node.constant is None else node.matches)
+        elif not (node.tag == "li" and len(node.children) > 1 and _opens_with_name(node)):
+            pending += [one for one in node.children if not (one.furniture or _is_container(one))]
+    return total
 
 
 def _usual_prose(node: Node) -> float:
@@ -206,11 +216,14 @@ def _usual_prose(node: Node) -> float:
 
 
 def _content(node: Node, body: Node) -> Iterator[Node]:
-    if node.label == TEXT and not _is_link(node):
-        yield node
-    for child in node.children:
-        if not (child.furniture or _is_reply_or_teaser(child, body)):
-            yield from _content(child, body)
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        if node.label == TEXT and not _is_link(node):
+            yield node
+        for child in node.children:
+            if not (child.furniture or _is_reply_or_teaser(child, body)):
+                pending.append(child)
 
 
 def _is_reply_or_teaser(node: Node, body: Node) -> bool:
@@ -246,21 +259,25 @@ def _title(article: Node, page: Node) -> list[Node]:
     )
 
 
-def _headings(node: Node, tag: str, in_article: bool, in_header: bool = False) -> Iterator[Node]:
+def _headings(node: Node, tag: str, in_article: bool) -> Iterator[Node]:
     """The texts of headings. Outside the article, one that stays the same names the site."""
-    for child in node.children:
-        if node.tag == tag and child.label == TEXT and child.blocks:
-            names_site = _is_fixed(child) or (in_header and child.constant is not None)
+    pending = [(child, node, False) for child in reversed(node.children)]
+    while pending:
+        node, parent, in_header = pending.pop()
+        if node.label == TEXT and node.blocks and parent.tag == tag:
+            names_site = _is_fixed(node) or (in_header and node.constant is not None)
             if in_article or not names_site:
-                yield child
-        elif "header" in child.label or not child.furniture:
-            yield from _headings(child, tag, in_article, in_header or child.furniture)
+                yield node
+        elif "header" in node.label or not node.furniture:
+            pending += [(one, node, in_header or node.furniture) for one in reversed(node.children)]
 
 
 def _is_container(node: Node) -> bool:
     """Repeated sections, and repeated boxes of plain text, are part of their parent's flow."""
+    if node.tag not in _CONTAINERS:
+        return False
     plain = node.tag == "section" or all(child.label == TEXT for child in node.children)
-    return node.tag in _CONTAINERS and not (node.repeated and plain)
+    return not (node.repeated and plain)
 
 
 def _is_link(slot: Node) -> bool:

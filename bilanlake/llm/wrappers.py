@@ -8,8 +8,8 @@ repeated group. The result is again a wrapper, so those of different tasks can b
 
 import json
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Generator, Iterable, Iterator, Sequence
+from typing import Any, NamedTuple, TypeVar
 
 from bilanlake.llm.markup import FURNITURE_CAPTION, HEADINGS, Open, Text, Token
 from bilanlake.session import ship_with_tasks
@@ -18,12 +18,11 @@ ship_with_tasks(__name__)
 
 PAGE, TEXT, GROUP, ANY_ORDER = "#page", "#text", "#group", "#any-order"
 
-MAX_DEPTH = 40
 MAX_GROUP = 4
 MAX_WIDTH = 32
-MAX_LABELS = 256
 
-_KEPT = ("article", "h1", "main", "p")
+Result = TypeVar("Result")
+Steps = Generator[Generator, Any, Result]
 
 
 class Node(NamedTuple):
@@ -52,29 +51,41 @@ class Node(NamedTuple):
 
     def __str__(self) -> str:
         """The expression in its usual notation."""
-        inner = " ".join(map(str, self.children))
-        if self.label == TEXT:
-            body = "#slot" if self.constant is None else "#fixed"
-        else:
-            body = f"{'' if self.label.startswith('#') else self.label}({inner})"
-        return body + [["", "+"], ["?", "*"]][self.optional][self.repeated]
+        return unwound(_notation(self))
+
+
+def unwound(steps: Steps[Result]) -> Result:
+    """Run a recursion on a stack of its own, since pages may nest deeper than Python's allows.
+
+    A step yields each call that it needs, and is sent that call's result.
+    """
+    pending, result = [steps], None
+    while pending:
+        try:
+            pending.append(pending[-1].send(result))
+            result = None
+        except StopIteration as done:
+            pending.pop()
+            result = done.value
+    return result
 
 
 def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
-    """The wrapper of one page. Elements deeper than ``MAX_DEPTH`` dissolve into their parent, and
-    those beyond its first ``MAX_LABELS`` different labels lose their names."""
-    labels: set[str] = set()
+    """The wrapper of one page, with every element under its own label, however deep it lies."""
     stack: list[tuple[Open, list[Node]]] = [(Open(PAGE, PAGE, False), [])]
-    dissolved: list[bool] = []
     present = () if keep_text else None
+
+    def closed() -> Node:
+        start, parts = stack.pop()
+        children = unwound(_folded(parts)) if len(parts) > 1 else tuple(parts)
+        return Node(start.label, children, start.furniture, blocks=present)
+
     for position, token in enumerate(stream):
-        in_furniture = bool(dissolved) and dissolved[-1]
         if isinstance(token, Text):
             if not stack[-1][1] and FURNITURE_CAPTION.fullmatch(token.text):
                 _mark_captioned_box(stack)
             slot = Node(
                 TEXT,
-                furniture=in_furniture,
                 chars=len(token.text),
                 link_chars=token.link_chars,
                 constant=zlib.crc32(token.text.encode()),
@@ -82,41 +93,16 @@ def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
             )
             stack[-1][1].append(slot)
         elif isinstance(token, Open):
-            if len(stack) > MAX_DEPTH:
-                dissolved.append(in_furniture or token.furniture)
-            elif token.label in labels or len(labels) < MAX_LABELS:
-                labels.add(token.label)
-                stack.append((token, []))
-            else:
-                stack.append((token._replace(label=token.tag if token.tag in _KEPT else "div"), []))
-        elif dissolved:
-            dissolved.pop()
+            stack.append((token, []))
         else:
-            start, children = stack.pop()
-            element = Node(start.label, _folded(children), start.furniture, blocks=present)
+            element = closed()
             stack[-1][1].append(element)
-    return Node(PAGE, _folded(stack[0][1]), blocks=present)
+    return closed()
 
 
 def generalised(one: Node, other: Node) -> Node:
     """The expression that matches whatever either of two with the same label matches."""
-    blocks = tuple(part for part in (one.blocks, other.blocks) if part is not None)
-    if one.label == ANY_ORDER:
-        children = _in_any_order([one, other]).children
-    else:
-        children = _aligned(one.children, other.children)
-    return Node(
-        one.label,
-        children,
-        one.furniture,
-        one.optional or other.optional,
-        one.repeated or other.repeated,
-        one.matches + other.matches,
-        one.chars + other.chars,
-        one.link_chars + other.link_chars,
-        one.constant if one.constant == other.constant else None,
-        blocks or None,
-    )
+    return unwound(_generalised(one, other))
 
 
 def blocks_of(slot: Node) -> Iterator[tuple[int, str]]:
@@ -139,17 +125,29 @@ def descendants(node: Node) -> Iterator[Node]:
 
 
 def to_json(wrapper: Node) -> str:
-    """A wrapper as it is shuffled and stored."""
-    return json.dumps(wrapper, separators=(",", ":"))
+    """A wrapper as it is shuffled and stored: a flat list, each node with its child count."""
+    rows = [(node.label, len(node.children), *node[2:]) for node in descendants(wrapper)]
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
     """The inverse of ``to_json``."""
-
-    def node(label: str, children: list, *rest) -> Node:
-        return Node(label, tuple(node(*child) for child in children), *rest)
-
-    return node(*json.loads(text))
+    built: list[Node] = []
+    for label, child_count, *rest in reversed(json.loads(text)):
+        first = len(built) - child_count
+        built[first:] = [Node(label, tuple(built[first:]), *rest)]
+    return built[0]
+
+
+def _notation(node: Node) -> Steps[str]:
+    inner = []
+    for child in node.children:
+        inner.append((yield _notation(child)))
+    if node.label == TEXT:
+        body = "#slot" if node.constant is None else "#fixed"
+    else:
+        body = f"{'' if node.label.startswith('#') else node.label}({' '.join(inner)})"
+    return body + [["", "+"], ["?", "*"]][node.optional][node.repeated]
 
 
 def _mark_captioned_box(stack: list[tuple[Open, list[Node]]]) -> None:
@@ -186,12 +184,43 @@ def _all_alike(ones: Sequence[Node], others: Sequence[Node]) -> bool:
     return len(ones) == len(others) and all(map(_alike, ones, others))
 
 
-def _aligned(ones: Sequence[Node], others: Sequence[Node]) -> tuple[Node, ...]:
+def _generalised(one: Node, other: Node) -> Steps[Node]:
+    if one.label == ANY_ORDER:
+        children = (yield from _in_any_order([one, other])).children
+    elif _all_alike(one.children, other.children):
+        children = yield from _paired(one.children, other.children)
+    else:
+        children = yield from _aligned(one.children, other.children)
+    return _summed(one, other, children)
+
+
+def _summed(one: Node, other: Node, children: tuple[Node, ...] = ()) -> Node:
+    blocks = tuple(part for part in (one.blocks, other.blocks) if part is not None)
+    return Node(
+        one.label,
+        children,
+        one.furniture,
+        one.optional or other.optional,
+        one.repeated or other.repeated,
+        one.matches + other.matches,
+        one.chars + other.chars,
+        one.link_chars + other.link_chars,
+        one.constant if one.constant == other.constant else None,
+        blocks or None,
+    )
+
+
+def _paired(ones: Sequence[Node], others: Sequence[Node]) -> Steps[tuple[Node, ...]]:
+    done = []
+    for one, other in zip(ones, others):
+        done.append(_summed(one, other) if one.label == TEXT else (yield _generalised(one, other)))
+    return tuple(done)
+
+
+def _aligned(ones: Sequence[Node], others: Sequence[Node]) -> Steps[tuple[Node, ...]]:
     """Pair the most similar parts in order; what is left on either side is optional."""
-    if _all_alike(ones, others):
-        return tuple(map(generalised, ones, others))
     if any(node.label == ANY_ORDER for node in (*ones, *others)):
-        return (_in_any_order([*ones, *others]),)
+        return ((yield from _in_any_order([*ones, *others])),)
 
     best = [[0.0] * (len(others) + 1) for _ in range(len(ones) + 1)]
     for i, one in enumerate(ones):
@@ -209,38 +238,38 @@ def _aligned(ones: Sequence[Node], others: Sequence[Node]) -> tuple[Node, ...]:
             backwards.append(ones[i]._replace(optional=True))
         else:
             i, j = i - 1, j - 1
-            backwards.append(generalised(ones[i], others[j]))
-    return _folded(backwards[::-1])
+            backwards.append((yield _generalised(ones[i], others[j])))
+    return (yield from _folded(backwards[::-1]))
 
 
-def _folded(parts: Sequence[Node]) -> tuple[Node, ...]:
+def _folded(parts: Sequence[Node]) -> Steps[tuple[Node, ...]]:
     """Turn squares into repeats. A sequence that stays long becomes ``(a? b? ...)+``."""
     done: list[Node] = []
     for part in parts:
         done.append(part)
-        while len(done) > 1 and _fold_tail(done):
+        while len(done) > 1 and (yield from _fold_tail(done)):
             continue
-    return tuple(done) if len(done) <= MAX_WIDTH else (_in_any_order(done),)
+    return tuple(done) if len(done) <= MAX_WIDTH else ((yield from _in_any_order(done)),)
 
 
-def _fold_tail(parts: list[Node]) -> bool:
+def _fold_tail(parts: list[Node]) -> Steps[bool]:
     """Fold one square at the end of the list, in place, if there is one."""
     if _alike(*parts[-2:]):
-        parts[-2:] = [generalised(*parts[-2:])._replace(repeated=True)]
+        parts[-2:] = [(yield _generalised(*parts[-2:]))._replace(repeated=True)]
         return True
     for width in range(2, min(MAX_GROUP, len(parts) - 1) + 1):
         tail, previous = parts[-width:], parts[-width - 1]
         if previous.label == GROUP and _all_alike(previous.children, tail):
-            parts[-width - 1 :] = [generalised(previous, Node(GROUP, tuple(tail)))]
+            parts[-width - 1 :] = [(yield _generalised(previous, Node(GROUP, tuple(tail))))]
             return True
         if _all_alike(parts[-2 * width : -width], tail):
-            body = tuple(map(generalised, parts[-2 * width : -width], tail))
+            body = yield from _paired(parts[-2 * width : -width], tail)
             parts[-2 * width :] = [Node(GROUP, body, repeated=True)]
             return True
     return False
 
 
-def _in_any_order(parts: Sequence[Node]) -> Node:
+def _in_any_order(parts: Sequence[Node]) -> Steps[Node]:
     kinds: dict[tuple[str, bool], Node] = {}
     pending = list(parts)
     while pending:
@@ -249,7 +278,7 @@ def _in_any_order(parts: Sequence[Node]) -> Node:
             pending += part.children
         else:
             known = kinds.get(_kind(part))
-            kinds[_kind(part)] = generalised(known, part) if known else part
+            kinds[_kind(part)] = (yield _generalised(known, part)) if known else part
     body = tuple(kinds[kind]._replace(optional=True) for kind in sorted(kinds))
     matches = max((part.matches for part in body), default=1)
     return Node(ANY_ORDER, body, repeated=True, matches=matches)

@@ -185,6 +185,26 @@ def test_a_further_template_is_learned_beside_a_large_one(spark):
     assert extracted(spark, large + further) == expected[10:] + expected[:10]
 
 
+@pytest.mark.parametrize("labels, depth", [(10, 1), (300, 1), (10, 45), (3000, 5000)])
+def test_an_article_is_the_same_among_many_labels_and_at_any_depth(labels, depth):
+    pages = {}
+    for number in range(6):
+        title, first, second = prose(f"t{number}", 4), prose(f"a{number}"), prose(f"b{number}")
+        cells = [prose(f"c{number}.{at}", 1) for at in range(6)]
+        rows = "".join(f"<tr><td>{a}<td>{b}" for a, b in zip(cells[::2], cells[1::2]))
+        page = (
+            large_menu(labels)
+            + "<div>" * depth
+            + f"<div class=a>{prose(f's{number}', 9)}</div>"
+            + f"<article><header class=entry-header><h1>{title}</h1></header>"
+            + f"<p>{first}<table>{rows}</table><p>{second}</article>"
+            + f"<div class=b><h4>{prose(number, 1)}</h4><p>{prose(f'r{number}', 25)}</div>"
+        )
+        pages[page] = "\n".join([title, first, *cells, second])
+    for wrapper in (None, wrapper_of(*pages)):
+        assert [main_text(page, wrapper) for page in pages] == list(pages.values())
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_host_tells_what_one_page_cannot(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
