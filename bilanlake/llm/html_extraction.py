@@ -5,7 +5,7 @@ Those are aligned in turn, in two salted steps. A page is then matched against i
 which tells where the site keeps its prose and which of its texts are fixed or mere links.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
@@ -20,11 +20,13 @@ from bilanlake.llm.partitioning import free_name, join_per_group
 from bilanlake.llm.url_filter import url_host
 from bilanlake.llm.wrappers import (
     GROUP,
+    MIN_FIXED_PAGES,
     PAGE,
     TEXT,
     Node,
     Steps,
     blocks_of,
+    checksum,
     descendants,
     from_json,
     generalised,
@@ -37,8 +39,8 @@ from bilanlake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# A text counts as part of the template once it has been the same this many times.
-MIN_FIXED_MATCHES = 5
+# A text of the template is on at least this share of the host's pages of one layout.
+MIN_FIXED_SHARE = 0.2
 MAX_LINK_SHARE = 0.7
 # The usual lengths, in characters, by which names, bylines and teasers differ from articles.
 MAX_NAME_CHARS = 40
@@ -96,16 +98,37 @@ def main_text(html: str, wrapper: Node | None) -> str:
     matched = generalised(wrapper, page) if wrapper else page
     matched = unwound(_with_marks_checked(matched, matched))
     region = max(_regions(matched), key=lambda one: one.score)
-    article = region.article or _with_title_and_continuations(region.body, region.parent)
+    own = _own_texts(region.article or region.body, region.body, matched)
+    article = region.article or _with_title_and_continuations(region.body, region.parent, own)
+    title = _title(article, matched, own)
+    own = own._replace(title=frozenset(_lengths(one for one in title if one.constant is None)))
 
     slots = list(_content(article, region.body))
-    fixed = sum(slot.chars for slot in slots if _is_fixed(slot))
-    if 2 * fixed < sum(slot.chars for slot in slots):
-        slots = [slot for slot in slots if not _is_fixed(slot)]
-    blocks = {block for slot in slots + _title(article, matched) for block in blocks_of(slot)}
+    kept = [slot for slot in slots if not _is_fixed(slot, own)]
+    if 2 * sum(slot.chars for slot in kept) > sum(slot.chars for slot in slots):
+        slots = kept
+    blocks = {block for slot in slots + title for block in blocks_of(slot)}
     return "\n".join(text for _, text in sorted(blocks))
 
 
+class _Own(NamedTuple):
+    """The checksums by which copies of the article at hand are known, its prose with lengths, and
+    the number of the wrapper's pages that have its layout."""
+
+    prose: dict[int, int]
+    pages: int
+    title: frozenset[int] = frozenset()
+
+
+def _own_texts(article: Node, body: Node, page: Node) -> _Own:
+    pages, slots = min(page.matches, body.matches) - 1, list(_content(article, body))
+    return _Own(_lengths([slot for slot in slots if not _is_common(slot, pages)] or slots), pages)
+
+
+def _lengths(slots: Iterable[Node]) -> dict[int, int]:
+    return {checksum(text): len(text) for slot in slots for _, text in blocks_of(slot)}
+
+
 def _with_marks_checked(node: Node, page: Node) -> Steps[Node]:
     """A mark is not believed on an element that holds the page's main part."""
     if node.absent or not node.children or (node.furniture and not _holds_main_part(node, page)):
@@ -123,20 +146,22 @@ def _holds_main_part(node: Node, page: Node) -> bool:
         return True
     if tags.isdisjoint(HEADINGS) or not (node.tag in _CONTAINERS or node.tag == "form"):
         return False
-    top = _top_heading(node)
-    has_title = top is not None and (top[0] == "h1" or top == _top_heading(page))
     per_page = _usual_prose(node) * max(node.matches / page.matches, 1)
-    return has_title and per_page > max(MAX_TEASER_CHARS, _usual_prose(page) / 2)
+    if per_page <= MAX_TEASER_CHARS or per_page <= _usual_prose(page) / 2:
+        return False
+    own = _own_texts(node, node, page)
+    top = _top_heading(node, own)
+    return top is not None and (top[0] == "h1" or top == _top_heading(page, own))
 
 
-def _top_heading(node: Node) -> tuple[str, int] | None:
+def _top_heading(node: Node, own: _Own) -> tuple[str, int] | None:
     """The tag and position of the first of the highest headings that vary between pages."""
     found = (
         (heading.tag, position)
         for heading in descendants(node)
         if heading.tag in HEADINGS
         for slot in heading.children
-        if slot.label == TEXT and not _is_fixed(slot)
+        if slot.label == TEXT and not _is_fixed(slot, own)
         for position, text in blocks_of(slot)
         if not FURNITURE_CAPTION.fullmatch(text)
     )
@@ -174,13 +199,13 @@ def _has_title(node: Node, parent: Node) -> bool:
     return any(child.tag == "h1" for child in node.children)
 
 
-def _with_title_and_continuations(body: Node, parent: Node) -> Node:
+def _with_title_and_continuations(body: Node, parent: Node, own: _Own) -> Node:
     """If the title stands beside the body, so may a lead and further boxes of the same text."""
 
     def is_title(node: Node) -> bool:
         while node.tag == "div" and len(node.children) == 1:
             node = node.children[0]
-        return node.tag in ("h1", "h2") and not any(map(_is_fixed, node.children))
+        return node.tag in ("h1", "h2") and not any(_is_fixed(one, own) for one in node.children)
 
     def continues(node: Node) -> bool:
         least = MIN_CONTINUATION * _prose(body) / body.matches
@@ -200,16 +225,25 @@ def _with_title_and_continuations(body: Node, parent: Node) -> Node:
 def _prose(node: Node) -> float:
     """The characters outside links in a container's own flow. A fixed text counts once, and list
     items that are signed like comments do not count."""
-    total, pending = 0, [node]
+    total, matches, pending = 0, node.matches, [node]
     while pending:
         node = pending.pop()
         if node.label == TEXT:
-            total += (node.chars - node.link_chars) / (1 if node.constant is None else node.matches)
+            total += (node.chars - node.link_chars) / _recurrences(node, matches)
         elif not (node.tag == "li" and len(node.children) > 1 and _opens_with_name(node)):
             pending += [one for one in node.children if not (one.furniture or _is_container(one))]
     return total
 
 
+def _recurrences(slot: Node, container_matches: int) -> float:
+    """How often a text comes again, other than through exact copies of a few pages."""
+    if slot.seen is None:
+        return 1
+    if len(slot.seen.pages) >= MIN_FIXED_PAGES:
+        return slot.matches
+    return len(slot.seen.pages) * max(slot.matches / container_matches, 1)
+
+
 def _usual_prose(node: Node) -> float:
     """The prose per match of an element and of all boxes in it."""
     return sum(_prose(slot) for slot in descendants(node) if slot.label == TEXT) / node.matches
@@ -249,23 +283,23 @@ def _opens_with_name(node: Node) -> bool:
     return first.label == TEXT and first.chars <= MAX_NAME_CHARS * first.matches
 
 
-def _title(article: Node, page: Node) -> list[Node]:
+def _title(article: Node, page: Node, own: _Own) -> list[Node]:
     """The article's ``h1``, or else the page's first, or else an ``h2`` in the article's header."""
     headers = (node for node in article.children[:1] if node.tag == "header")
     return (
-        list(_headings(article, "h1", article.tag not in (PAGE, "html", "body")))
-        or list(_headings(page, "h1", False))[:1]
-        or [slot for node in headers for slot in _headings(node, "h2", article.tag == "article")]
+        list(_headings(article, "h1", article.tag not in (PAGE, "html", "body"), own))
+        or list(_headings(page, "h1", False, own))[:1]
+        or [slot for one in headers for slot in _headings(one, "h2", article.tag == "article", own)]
     )
 
 
-def _headings(node: Node, tag: str, in_article: bool) -> Iterator[Node]:
+def _headings(node: Node, tag: str, in_article: bool, own: _Own) -> Iterator[Node]:
     """The texts of headings. Outside the article, one that stays the same names the site."""
     pending = [(child, node, False) for child in reversed(node.children)]
     while pending:
         node, parent, in_header = pending.pop()
         if node.label == TEXT and node.blocks and parent.tag == tag:
-            names_site = _is_fixed(node) or (in_header and node.constant is not None)
+            names_site = _is_fixed(node, own) or (in_header and node.constant is not None)
             if in_article or not names_site:
                 yield node
         elif "header" in node.label or not node.furniture:
@@ -284,8 +318,20 @@ def _is_link(slot: Node) -> bool:
     return slot.link_chars > MAX_LINK_SHARE * slot.chars
 
 
-def _is_fixed(slot: Node) -> bool:
-    return slot.constant is not None and slot.matches >= MIN_FIXED_MATCHES
+def _is_common(slot: Node, pages: int) -> bool:
+    """Whether a text is the same on enough different pages. The page at hand counts once."""
+    if slot.seen is None or len(slot.seen.pages) < MIN_FIXED_PAGES:
+        return False
+    return slot.matches - (not slot.absent) >= MIN_FIXED_SHARE * pages
+
+
+def _is_fixed(slot: Node, own: _Own) -> bool:
+    """A common text is the template's, unless it only ever comes with this article's title or with
+    most of its prose: then its pages are copies, whatever else differs between them."""
+    if not _is_common(slot, own.pages) or (own.title and own.title <= slot.seen.company):
+        return False
+    shared = sum(own.prose[text] for text in slot.seen.company.intersection(own.prose))
+    return 2 * shared <= sum(own.prose.values())
 
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

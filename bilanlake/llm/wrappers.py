@@ -9,7 +9,9 @@ repeated group. The result is again a wrapper, so those of different tasks can b
 import json
 import zlib
 from collections.abc import Generator, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple, TypeVar
+from weakref import WeakKeyDictionary
 
 from bilanlake.llm.markup import FURNITURE_CAPTION, HEADINGS, Open, Text, Token
 from bilanlake.session import ship_with_tasks
@@ -20,11 +22,32 @@ PAGE, TEXT, GROUP, ANY_ORDER = "#page", "#text", "#group", "#any-order"
 
 MAX_GROUP = 4
 MAX_WIDTH = 32
+# A text can be part of the template once it has been the same on this many different pages.
+MIN_FIXED_PAGES = 5
 
 Result = TypeVar("Result")
 Steps = Generator[Generator, Any, Result]
 
 
+@dataclass(frozen=True)
+class Sightings:
+    """Where a text was seen: the checksums of enough different ``pages`` to tell whether there are
+    ``MIN_FIXED_PAGES``, and those of its ``company``, the texts that all of its pages have."""
+
+    pages: tuple[int, ...]
+    company: frozenset[int]
+    _joined: WeakKeyDictionary = field(default_factory=WeakKeyDictionary, compare=False, repr=False)
+
+    def joined(self, other: "Sightings") -> "Sightings":
+        """The sightings of both. Texts of the same pages share one result, worked out once."""
+        if other is self:
+            return self
+        if (both := self._joined.get(other)) is None:
+            pages = sorted({*self.pages, *other.pages})[:MIN_FIXED_PAGES]
+            both = self._joined[other] = Sightings(tuple(pages), self.company & other.company)
+        return both
+
+
 class Node(NamedTuple):
     """An element, group or text of a wrapper, with counts over everything it has matched."""
 
@@ -38,6 +61,7 @@ class Node(NamedTuple):
     link_chars: int = 0
     constant: int | None = None  # the checksum of a text that never varied
     blocks: tuple | None = None  # what it matched in the page at hand; null if it is not there
+    seen: Sightings | None = None  # only for a text that never varied
 
     @property
     def tag(self) -> str:
@@ -70,8 +94,16 @@ def unwound(steps: Steps[Result]) -> Result:
     return result
 
 
+def checksum(text: str) -> int:
+    """The number by which a wrapper knows a text."""
+    return zlib.crc32(text.encode())
+
+
 def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
     """The wrapper of one page, with every element under its own label, however deep it lies."""
+    stream = list(stream)
+    texts = [token.text for token in stream if isinstance(token, Text)]
+    seen = Sightings((checksum("\n".join(texts)),), frozenset(map(checksum, texts)))
     stack: list[tuple[Open, list[Node]]] = [(Open(PAGE, PAGE, False), [])]
     present = () if keep_text else None
 
@@ -88,8 +120,9 @@ def page_wrapper(stream: Iterable[Token], keep_text: bool = False) -> Node:
                 TEXT,
                 chars=len(token.text),
                 link_chars=token.link_chars,
-                constant=zlib.crc32(token.text.encode()),
+                constant=checksum(token.text),
                 blocks=(position, token.text) if keep_text else None,
+                seen=seen,
             )
             stack[-1][1].append(slot)
         elif isinstance(token, Open):
@@ -125,17 +158,23 @@ def descendants(node: Node) -> Iterator[Node]:
 
 
 def to_json(wrapper: Node) -> str:
-    """A wrapper as it is shuffled and stored: a flat list, each node with its child count."""
-    rows = [(node.label, len(node.children), *node[2:]) for node in descendants(wrapper)]
-    return json.dumps(rows, separators=(",", ":"))
+    """A wrapper as it is shuffled and stored: a flat list, each node with its child count, and
+    the sightings that the nodes refer to by number."""
+    rows, numbers = [], {}
+    for label, children, *rest, seen in descendants(wrapper):
+        rows.append((label, len(children), *rest, seen and numbers.setdefault(seen, len(numbers))))
+    sightings = [(seen.pages, sorted(seen.company)) for seen in numbers]
+    return json.dumps([rows, sightings], separators=(",", ":"))
 
 
 def from_json(text: str) -> Node:
     """The inverse of ``to_json``."""
+    rows, listed = json.loads(text)
+    sightings = [Sightings(tuple(pages), frozenset(company)) for pages, company in listed]
     built: list[Node] = []
-    for label, child_count, *rest in reversed(json.loads(text)):
-        first = len(built) - child_count
-        built[first:] = [Node(label, tuple(built[first:]), *rest)]
+    for label, child_count, *rest, number in reversed(rows):
+        first, seen = len(built) - child_count, None if number is None else sightings[number]
+        built[first:] = [Node(label, tuple(built[first:]), *rest, seen)]
     return built[0]
 
 
@@ -196,6 +235,7 @@ def _generalised(one: Node, other: Node) -> Steps[Node]:
 
 def _summed(one: Node, other: Node, children: tuple[Node, ...] = ()) -> Node:
     blocks = tuple(part for part in (one.blocks, other.blocks) if part is not None)
+    unchanged = one.constant is not None and one.constant == other.constant
     return Node(
         one.label,
         children,
@@ -205,8 +245,9 @@ def _summed(one: Node, other: Node, children: tuple[Node, ...] = ()) -> Node:
         one.matches + other.matches,
         one.chars + other.chars,
         one.link_chars + other.link_chars,
-        one.constant if one.constant == other.constant else None,
+        one.constant if unchanged else None,
         blocks or None,
+        one.seen.joined(other.seen) if unchanged else None,
     )
 
 

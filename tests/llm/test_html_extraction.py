@@ -58,6 +58,18 @@ def grown(page):
     return page.replace("<body>", f"<body><div class=g>{menus}</div>")
 
 
+def article_page(number, extra="", comment="", title=None, edit=""):
+    """An article with a notice of the site's and perhaps a quotation, and its main text."""
+    title = title or prose(f"t{number}", 4)
+    first, second = (f"{prose(f'{at}.{number}', 40)}{edit}" for at in range(2))
+    page = (
+        f"<article><h1>{title}</h1><p>{first}<p>{second}"
+        + f"<blockquote>{extra}</blockquote>" * bool(extra)
+        + f"<div class=d>Tell your friends</div></article><div id=comments>{comment}</div>"
+    )
+    return page, "\n".join(filter(None, [title, first, second, extra]))
+
+
 def extracted(spark, pages):
     rows = [(at, f"http://site.test/{at}", page) for at, page in enumerate(pages)]
     found = by_id(extract_main_text(spark.createDataFrame(rows, PAGES)), "page_id")
@@ -205,6 +217,44 @@ def test_an_article_is_the_same_among_many_labels_and_at_any_depth(labels, depth
         assert [main_text(page, wrapper) for page in pages] == list(pages.values())
 
 
+@pytest.mark.parametrize("copies", [3, 4, 200])
+@pytest.mark.parametrize("varying", [{}, {"comment": 150}, {"title": 4}, {"edit": 1}], ids=str)
+def test_copies_keep_a_block_that_no_other_article_has(copies, varying):
+    made = [article_page(number) for number in range(1, 30)]
+    for copy in range(copies):
+        changes = {part: prose(copy, count) for part, count in varying.items()}
+        made.append(article_page(0, prose("quotation", 12), **changes))
+    pages, expected = zip(*made)
+    wrapper = wrapper_of(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == expected
+
+
+def test_exact_copies_in_a_layout_of_their_own_remain_the_article():
+    side, title, body = "<div class=z><p>{}</div>", prose("title", 4), prose("body", 40)
+    copy = f"<article class=x><h1>{title}</h1><p>{body}</article>" + side.format(prose(0, 10))
+    others = [article_page(at)[0] + side.format(prose(at, 10)) for at in range(1, 30)]
+    assert main_text(copy, wrapper_of(*others, *[copy] * 200)) == f"{title}\n{body}"
+
+
+def test_copies_are_recognised_across_tasks(spark):
+    made = [article_page(0, prose("quotation", 12), prose(copy)) for copy in range(60)]
+    pages, expected = zip(*made, *map(article_page, range(1, 20)))
+    assert extracted(spark, pages) == expected
+
+
+def test_a_block_that_a_few_of_many_articles_share_is_kept():
+    made = (article_page(number, prose("quotation", 12) * (number < 6)) for number in range(200))
+    pages, expected = zip(*made)
+    wrapper = wrapper_of(*pages)
+    assert tuple(main_text(page, wrapper) for page in pages) == expected
+
+
+@pytest.mark.parametrize("count, kept", [(4, True), (5, False)])
+def test_the_page_at_hand_counts_once(count, kept):
+    pages = [article_page(number)[0] for number in range(count)]
+    assert ("Tell your friends" in main_text(pages[0], wrapper_of(*pages))) == kept
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_the_host_tells_what_one_page_cannot(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
