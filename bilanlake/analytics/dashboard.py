@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bilanlake.analytics.grains import with_year
@@ -57,23 +57,32 @@ CHARTS: Mapping[str, tuple[str, ...]] = {
 
 
 def chart_figures(mart: DataFrame, charts: Mapping[str, tuple[str, ...]] = CHARTS) -> DataFrame:
-    """One row per point of each chart, with the same measures for all. An unused axis is null."""
+    """One row per point of each chart, with the same measures for all. An unused axis is null.
+
+    A company counts at the first of its statements to reach a point, so a task holds one set of
+    totals per point; a distinct count would hold one per point and company. Any of the statements
+    may come first, so the window asks for no order and the mart is not sorted again.
+    """
+    passed = Window.partitionBy(SIREN).rowsBetween(Window.unboundedPreceding, -1)
 
     def point(chart: str, columns: tuple[str, ...]) -> Column:
         category, series = (*columns, "NULL", "NULL")[:2]
         axes = F.expr(f"string({category}) AS category"), F.expr(f"string({series}) AS series")
-        return F.struct(F.lit(chart).alias("chart"), *axes)
+        place = F.array(*axes)
+        counted = F.array_contains(F.collect_set(place).over(passed), place)
+        return F.struct(F.lit(chart).alias("chart"), *axes, counted.alias("_counted"))
 
-    points = F.inline(F.array(*(point(chart, columns) for chart, columns in charts.items())))
+    points = F.array(*(point(chart, columns) for chart, columns in charts.items()))
     revenue = F.sum(REVENUE)
     return (
         with_year(mart)
-        .select("*", points)
+        .withColumn("_points", points)
+        .select("*", F.inline("_points"))
         .groupBy("chart", "category", "series")
         .agg(
             *named(
                 statement_count=F.count("*"),
-                company_count=F.count_distinct(SIREN),
+                company_count=F.count_if(F.isnotnull(SIREN) & ~F.col("_counted")),
                 total_revenue=revenue,
                 total_net_income=F.sum(NET_INCOME),
                 ebe_margin_pct=percent(float_sum("ebe"), revenue),

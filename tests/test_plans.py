@@ -57,6 +57,13 @@ def test_shuffles_are_few_and_no_row_meets_python_or_every_other_row(plan_of, na
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+def test_charts_keep_no_totals_per_company_and_sort_no_more_than_the_mart(plan_of):
+    plan = plan_of("dashboard_charts")
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", re.sub(r"#\d+", "", plan))
+    assert set(keys) == {"chart, category, series"}
+    assert plan.count("Sort [") == plan_of("full_mart").count("Sort [")
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of("solvency_kpis"))
     assert len(columns.split(",")) == 5

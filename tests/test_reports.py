@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from bilanlake.analytics.dashboard import chart_figures
 from bilanlake.analytics.sectors import bridge_revenue, measure_concentration
 from bilanlake.analytics.trajectories import find_loss_streaks, smooth_results
 from bilanlake.audit.coverage import repair_sirens
@@ -69,6 +70,29 @@ def test_turning_critical_counts_even_if_the_company_recovers(spark):
     assert set(values(outlook.where("start_score > 0"), "probability")) == {0}
 
 
+def test_a_company_counts_once_at_a_chart_point_however_often_it_returns(spark):
+    shaken = [statement("shaken", 2021), statement("shaken", 2022, **CRITICAL), statement("shaken")]
+    twice = [statement("twice", date(2023, 6, 30)), statement("twice")]
+    charts = {"all": (), "signals": ("signal_risque",), "years": ("closing_year", "signal_risque")}
+    figures = chart_figures(mart_of(spark, *shaken, *twice), charts)
+    assert [row[:5] for row in values(figures)] == [
+        ("all", None, None, 5, 2),
+        ("signals", "Critique", None, 1, 1),
+        ("signals", "OK", None, 4, 2),
+        ("years", "2021", "OK", 1, 1),
+        ("years", "2022", "Critique", 1, 1),
+        ("years", "2023", "OK", 3, 2),
+    ]
+
+
+def test_charts_count_companies_among_scattered_repeated_and_null_rows(spark):
+    mart = mart_of(spark, *(statement(siren, year) for siren in "abc" for year in (2022, 2023)))
+    scattered = mart.union(mart).replace("c", None, "siren").repartition(5)
+    figures = chart_figures(scattered, {"previous": ("taux_croissance_ca",)})
+    counts = values(figures, "category", "statement_count", "company_count")
+    assert counts == [("0.0", 6, 2), (None, 6, 2)]
+
+
 def test_a_change_back_starts_a_new_period(spark):
     states = {NOVEMBER: "A", DECEMBER: "C", MARCH: "A"}
     entries = [company(at=at, etatadministratifunitelegale=state) for at, state in states.items()]
