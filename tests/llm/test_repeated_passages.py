@@ -5,11 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from bilanlake.llm.hashing import CHUNK_BYTES
 from bilanlake.llm.queries import passage_removal
 from bilanlake.llm.repeated_passages import (
+    _cut_contexts,
+    _cut_out,
     index_batch,
     open_index,
     remove_indexed_passages,
@@ -52,6 +56,11 @@ def suffixes_with(spark, *heads):
     return spark.createDataFrame(rows, "head binary, place long, leads boolean, shared boolean")
 
 
+def long_text(doc):
+    """Random bytes, made up for the test."""
+    return random.Random(doc).randbytes(CHUNK_BYTES * 2 // 3)
+
+
 def test_edges_and_odd_rows(spark):
     passage = prose(0, 200).replace("é", "e")
     samples = [None, "", "short", "short", f"A{passage[:400]}B", f"C{passage[:400]}D"]
@@ -77,6 +86,30 @@ def test_overlapping_scraps_of_one_text(spark, length, batches, max_group):
     assert_exact(texts(spark, rows), rows, length, batches=batches, max_group=max_group)
 
 
+def test_contexts_of_long_documents_are_cut_a_chunk_at_a_time():
+    docs, offsets = [0, 1, 1, 2, 1, 3], range(300, len(long_text(0)) - 400, 100)
+    wanted = [{"group": at, "offset": at, "before": 300, "after": 400} for at in offsets]
+    rows = [{"doc": doc, "data": long_text(doc), "wanted": wanted[doc:]} for doc in docs]
+    chunks = list(_cut_contexts([pa.RecordBatch.from_pylist(rows)]))
+    assert [tuple(row.values()) for chunk in chunks for row in chunk.to_pylist()] == [
+        (row["doc"], at, at - 300, 300, row["data"][at - 300 : at + 400])
+        for row in rows[:4] + rows[5:]
+        for at in offsets[row["doc"] :]
+    ]
+    assert max(chunk.nbytes for chunk in chunks) < 2 * CHUNK_BYTES
+
+
+def test_long_documents_lose_their_spans_a_chunk_at_a_time():
+    rows = [
+        {"doc": doc, "data": long_text(doc), "spans": [{"start": 0, "end": 400 + doc}]}
+        for doc in range(7)
+    ]
+    chunks = list(_cut_out([pa.RecordBatch.from_pylist(rows)]))
+    kept = [(row["doc"], row["kept"]) for chunk in chunks for row in chunk.to_pylist()]
+    assert kept == [(doc, long_text(doc)[400 + doc :]) for doc in range(7)]
+    assert max(chunk.nbytes for chunk in chunks) < 2 * CHUNK_BYTES
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(texts(spark, []), batches=2).isEmpty()
 
@@ -116,6 +149,17 @@ def test_a_failed_batch_leaves_the_index_as_it_was(spark, tmp_path, monkeypatch)
         assert len(index.superseded()) == 1
 
 
+def test_files_of_matches_follow_the_size_of_the_batch(spark, tmp_path, monkeypatch):
+    with SuffixIndex(Location(spark, tmp_path), 400, buckets=8) as index:
+        for name in ("first", "second"):
+            index.add(name, suffixes_with(spark, *range(100)))
+        assert sorted(row.place for row in index.matches().collect()) == sorted([*range(100)] * 2)
+        assert len(index.matches().inputFiles()) == 2
+        monkeypatch.setattr("bilanlake.llm.suffix_index.SUFFIXES_PER_FILE", 40)
+        index.add("third", suffixes_with(spark, *range(100)))
+        assert len(index.matches().inputFiles()) == 2 + 3
+
+
 def test_levels_merge_geometrically_and_are_scanned_without_a_shuffle(spark, tmp_path):
     folder = Location(spark, tmp_path)
     with SuffixIndex(folder, 400, buckets=2) as index:
