@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bilanlake.maintenance.exports import MART_TABLE
 from bilanlake.operators.columns import keep_columns
+from bilanlake.plans.mart import build_mart
 from bilanlake.plans.publishing import COMPANIES_VIEW, MART_VIEW, STATEMENTS_VIEW
 from bilanlake.schemas import REGISTER_SOURCE, SOURCES, STATEMENTS_SOURCE
 from bilanlake.session import concurrently
@@ -49,16 +50,22 @@ class SharedTables:
         concurrently(self.warehouse.spark, self._update_history, SOURCES)
 
     def store_views(self, views: Mapping[str, DataFrame]) -> None:
-        """Replace the three published tables, or none if one cannot be written."""
-        if self._mart_columns is not None:
-            views = {**views, MART_VIEW: keep_columns(views[MART_VIEW], self._mart_columns)}
+        """Replace the three published tables, or none if one cannot be written.
+
+        The mart comes last, so that it can read the written statements instead of cleaning again.
+        """
         with self.root.scratch_child("_draft") as scratch:
             draft = scratch / "published"
+            tables = {view: draft / name for view, name in self._table_names.items()}
 
             def write(view: str) -> None:
-                views[view].write.parquet((draft / self._table_names[view]).uri)
+                views[view].write.parquet(tables[view].uri)
 
-            concurrently(self.warehouse.spark, write, self._table_names)
+            concurrently(self.warehouse.spark, write, (STATEMENTS_VIEW, COMPANIES_VIEW))
+            mart = _mart_from_written_statements(views, tables[STATEMENTS_VIEW])
+            if self._mart_columns is not None:
+                mart = keep_columns(mart, self._mart_columns)
+            mart.write.parquet(tables[MART_VIEW].uri)
             self._swap(draft, self.root / "published")
 
     def _update_history(self, source: str) -> None:
@@ -97,3 +104,17 @@ class SharedTables:
             if earlier.exists():
                 earlier.move_to(place)
             raise
+
+
+def _mart_from_written_statements(views: Mapping[str, DataFrame], table: Location) -> DataFrame:
+    """The views' mart, with its clean statements read from ``table``. A mart that the caller has
+    altered is returned as it is.
+
+    The companies are not read back: their labels are wider to shuffle and sort than the raw codes.
+    """
+    statements, companies, mart = views[STATEMENTS_VIEW], views[COMPANIES_VIEW], views[MART_VIEW]
+    standard = build_mart(statements, companies)
+    # sameSemantics ignores column names.
+    if mart.schema != standard.schema or not mart.sameSemantics(standard):
+        return mart
+    return build_mart(table.spark.read.schema(statements.schema).parquet(table.pattern), companies)

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from bilanlake.ingest.loading import adopt_histories
 from bilanlake.maintenance.retention import reclaim
 from bilanlake.maintenance.sharing import SharedTables
 from bilanlake.plans.publishing import MART_VIEW, STATEMENTS_VIEW, attach, publish
@@ -15,6 +17,7 @@ from tests.rows import (
     DECEMBER,
     MARCH,
     NOVEMBER,
+    assert_same_table,
     company,
     delivered,
     register,
@@ -76,6 +79,68 @@ def test_a_failed_publication_changes_no_table_and_no_view(spark, warehouse):
     assert attach(warehouse).snapshot == NOVEMBER
 
 
+def test_a_publication_reads_the_statement_history_once(warehouse, monkeypatch):
+    load(warehouse, NOVEMBER, 1)
+    write, readers = DataFrameWriter.parquet, []
+
+    def record(writer, path):
+        if any("/ratios_inpi_raw/" in file for file in writer._df.inputFiles()):
+            readers.append(Path(path).name)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    publish(warehouse, store=SharedTables(warehouse).store_views)
+    assert readers == ["ratios_inpi_clean"]
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "unstamped_dir", "empty_dir"])
+def test_shared_tables_equal_their_views_on_null_repeated_and_no_rows(
+    spark, warehouse, request, data
+):
+    adopt_histories(warehouse, request.getfixturevalue(data))
+    shared = SharedTables(warehouse)
+    publish(warehouse, store=shared.store_views)
+    for view in (STATEMENTS_VIEW, MART_VIEW):
+        stored = spark.read.parquet(shared.published(view).pattern)
+        assert_same_table(stored.toArrow(), spark.table(view).toArrow())
+
+
+@pytest.mark.parametrize(
+    "alter",
+    [lambda mart: mart.where(f"{REVENUE} > 1"), lambda mart: mart.withColumnRenamed("siren", "id")],
+    ids=["filtered", "renamed"],
+)
+def test_an_altered_mart_is_shared_as_it_is_given(spark, warehouse, alter):
+    shared = SharedTables(warehouse)
+    load(warehouse, NOVEMBER, 1)
+
+    def store(views):
+        shared.store_views(views | {MART_VIEW: alter(views[MART_VIEW])})
+
+    publish(warehouse, store=store)
+    stored = spark.read.parquet(shared.published(MART_VIEW).pattern)
+    assert_same_table(stored.toArrow(), alter(spark.table(MART_VIEW)).toArrow())
+
+
+def test_clean_tables_stay_unpublished_if_the_mart_cannot_be_written(warehouse, monkeypatch):
+    shared, write = SharedTables(warehouse), DataFrameWriter.parquet
+    load(warehouse, NOVEMBER, 1)
+    publish(warehouse, store=shared.store_views)
+    load(warehouse, MARCH, 2)
+
+    def refuse_the_mart(writer, path):
+        if Path(path).name == "company_mart":
+            raise OSError("disk full")  # Made up for the test.
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", refuse_the_mart)
+    with pytest.raises(OSError, match="disk full"):
+        publish(warehouse, store=shared.store_views)
+    for view in (STATEMENTS_VIEW, MART_VIEW):
+        assert plain_read(shared.published(view), REVENUE) == [1]
+    assert not shared.root.glob("_draft*")
+
+
 @pytest.fixture
 def crowded(spark, warehouse):
     """Revenues 1 and 2 are superseded, 3 has no key, 4 to 6 are last versions, 7 is published."""
