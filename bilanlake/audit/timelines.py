register_change_history: shuffle codes instead of labels

Symptom: Collapsing the register into periods shuffled four times as many bytes as it read.
Evidence: On 12 MB of input the shuffle by company wrote 34 of the 50 MB, as each row carried six long labels twice, as columns and as the struct compared with the previous row.
Fix: Gather and sort each company's rows while they still hold codes, in the session's number of partitions, and label them afterwards; repeats are still dropped first, so a company has at most one row per snapshot there.
Effect: at 1 GB of input CPU 251 -> 292 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 572 -> 572 s, shuffle 3.37 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 229 -> 268 s, shuffle 0.55 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -96,7 +96,7 @@ def label_periods(register_raw: DataFrame) -> DataFrame:
     labels = F.struct(*LABELS)
     timeline = Window.partitionBy(SIREN).orderBy(SNAPSHOT)
     whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sightings = clean_register_per_snapshot(register_raw).withColumns(
+    sightings = clean_register_per_snapshot(register_raw, by_company=True).withColumns(
         {
             "is_change": ~labels.eqNullSafe(F.lag(labels).over(timeline)),
             "sighting": F.row_number().over(timeline),

@@ -110,9 +110,18 @@ def clean_register(raw: DataFrame, snapshot: datetime | None = None) -> DataFram
     return label_companies(newest_per_key(valid_companies(at_snapshot(raw, snapshot)), [SIREN]))
 
 
-def clean_register_per_snapshot(raw: DataFrame) -> DataFrame:
-    """``clean_register`` of every snapshot at once, each on its own."""
-    return label_companies(newest_per_key(valid_companies(stamped(raw)), [SIREN, SNAPSHOT]))
+def clean_register_per_snapshot(raw: DataFrame, *, by_company: bool = False) -> DataFrame:
+    """``clean_register`` of every snapshot at once, each on its own.
+
+    ``by_company`` is for a caller that follows each company through time. It gathers and orders a
+    company's rows once repeats are gone, but while they still hold short codes instead of labels.
+    """
+    entries = newest_per_key(valid_companies(stamped(raw)), [SIREN, SNAPSHOT])
+    if by_company:
+        # Codes compress so well that merging partitions by their bytes would enlarge each sort.
+        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        entries = entries.repartition(partitions, SIREN).sortWithinPartitions(SIREN, SNAPSHOT)
+    return label_companies(entries)
 
 
 def clean_ratios(spark: SparkSession, data_dir: str, *, through: str | None = None) -> DataFrame:

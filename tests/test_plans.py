@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bilanlake.jobs import find_jobs
+from bilanlake.schemas import LABELS
 
 JOBS = find_jobs()
 MART_SHUFFLES = 3
@@ -64,6 +65,22 @@ def test_charts_keep_no_totals_per_company_and_sort_no_more_than_the_mart(plan_o
     assert plan.count("Sort [") == plan_of("full_mart").count("Sort [")
 
 
+def test_label_periods_shuffle_and_sort_neither_labels_nor_repeats(plan_of):
+    plan = plan_of("register_change_history")
+    up_to_last_sort = plan[plan.index("Sort [") :]
+    assert plan.count("Exchange") == up_to_last_sort.count("Exchange") == 2
+    assert not [label for label in LABELS if f"{label}#" in up_to_last_sort]
+    assert re.search(r"Exchange.*extraction_timestamp.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize("partitions", [3, 11])
+def test_label_periods_are_sorted_in_the_sessions_partitions(spark, awkward_dir, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    periods = JOBS["register_change_history"](session, awkward_dir)
+    assert periods.rdd.getNumPartitions() == partitions
+
+
 def test_scans_read_only_the_columns_in_use(plan_of):
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of("solvency_kpis"))
     assert len(columns.split(",")) == 5

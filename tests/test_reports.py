@@ -104,6 +104,31 @@ def test_a_change_back_starts_a_new_period(spark):
     ]
 
 
+def test_periods_follow_labels_through_recoded_tied_repeated_and_null_rows(spark):
+    # The sirens and the surname are made up for the test.
+    entries = [
+        company("recoded", NOVEMBER, "47.11B", trancheeffectifsunitelegale="11"),
+        company("recoded", DECEMBER, None),
+        company("recoded", MARCH, "55.10Z", trancheeffectifsunitelegale="12"),
+        company("tied", NOVEMBER),
+        company("tied", DECEMBER),
+        company("tied", DECEMBER, nomunitelegale="EXEMPLE", etatadministratifunitelegale="C"),
+        company("tied", None),
+        company("", MARCH, etatadministratifunitelegale="a"),
+        company("unassigned", MARCH, "00.00Z"),
+        company(None),
+    ]
+    periods = label_periods(register(spark, *entries, *entries).repartition(5))
+    shown = "siren", "version_no", "valid_from", "valid_to", "snapshot_count", "etat_administratif"
+    assert values(periods, *shown) == [
+        ("", 1, MARCH, None, 1, "a"),
+        ("recoded", 1, NOVEMBER, None, 2, "ACTIF"),
+        ("tied", 1, NOVEMBER, DECEMBER, 1, "ACTIF"),
+        ("tied", 2, DECEMBER, None, 1, "CESSÉ"),
+    ]
+    assert label_periods(register(spark)).isEmpty()
+
+
 def test_bad_loads_are_recognised(spark):
     sirens = {NOVEMBER: "abcde", DECEMBER: "ab", MARCH: "abcdabcd"}
     histories = {
